@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3600
+HOUR = timedelta(hours=1)
 
 
 def month_of(time: Column | str) -> Column:
@@ -24,7 +24,12 @@ def day_of_week(time: Column | str) -> Column:
 
 def at_hour(date: Column, hours: Column) -> Column:
     """The wall-clock time a whole number of hours after the start of a date."""
-    return date.cast("timestamp_ntz") + hours * duration(timedelta(hours=1))
+    return date.cast("timestamp_ntz") + hours * duration(HOUR)
+
+
+def period_number(time: Column | str, length: timedelta) -> Column:
+    """The number of whole periods of the given length since the start of 1970."""
+    return F.floor(F.unix_timestamp(time) / int(length.total_seconds()))
 
 
 def hour_number(time: Column | str) -> Column:

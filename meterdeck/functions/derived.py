@@ -18,6 +18,11 @@ def hour_of_day(pickup: Column | str) -> Column:
     return F.hour(pickup)
 
 
+def unrounded_speed(miles: Column, minutes: Column) -> Column:
+    """Miles per hour, or 0 unless the duration is positive."""
+    return F.when(minutes > 0, miles / (minutes / 60)).otherwise(0.0)
+
+
 def speed_mph(miles: Column, minutes: Column) -> Column:
     """Miles per hour rounded to two decimals, or 0 unless the duration is positive."""
-    return F.when(minutes > 0, round_to_hundredths(miles / (minutes / 60))).otherwise(0.0)
+    return round_to_hundredths(unrounded_speed(miles, minutes))

@@ -1,6 +1,7 @@
 """Rounding and tests for unusable numbers."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 def round_to_hundredths(value: Column) -> Column:
     """`round(value, 2)` for non-negative doubles, in plain arithmetic.
 
-    Spark's `round` builds a BigDecimal from the text of every value, which triples the time of a
+    Spark's `round` builds a BigDecimal from the text of every value, which doubles the time of a
     scan of the trips. A double's shortest decimal form reaches a halfway point exactly when the
     double reaches that point's nearest double, so one comparison gives the same answer.
     """
@@ -18,6 +19,13 @@ def round_to_hundredths(value: Column) -> Column:
     return (hundredths_below + reaches_halfway.cast("double")) / 100
 
 
+def rounds_below(value: Column, limit: float) -> Column:
+    """Whether `round_to_hundredths(value) < limit`, as one comparison that is cheap to repeat in a filter."""
+    if math.isinf(limit):
+        return value < limit
+    return value < (math.ceil(Decimal(str(limit)) * 100) - 0.5) / 100
+
+
 def round_mean(mean: Column) -> Column:
     """A mean rounded half up to two decimals, whatever order its terms were added in.
 

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterdeck.functions.derived import unrounded_speed
+from meterdeck.functions.numeric import rounds_below
 from meterdeck.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 
 
@@ -65,7 +67,8 @@ def plausible_duration(limits: Limits = Limits()) -> Column:
 
 
 def plausible_speed(limits: Limits = Limits()) -> Column:
-    return F.col("speed_mph") < limits.max_speed
+    """`speed_mph < max_speed`, tested without rounding, which most queries would need for nothing else."""
+    return rounds_below(unrounded_speed(F.col("trip_distance"), F.col("trip_duration_mins")), limits.max_speed)
 
 
 def field_rules(limits: Limits = Limits()) -> dict[str, Column]:
@@ -104,6 +107,4 @@ def failed_rules(limits: Limits = Limits()) -> Column:
     def broken(rules: dict[str, Column]) -> Column:
         return F.concat_ws(",", *[F.when(rule, None).otherwise(name) for name, rule in rules.items()])
 
-    return F.when(has_valid_fields(limits), broken(derived_rules(limits))).otherwise(
-        broken(field_rules(limits))
-    )
+    return F.when(has_valid_fields(limits), broken(derived_rules(limits))).otherwise(broken(field_rules(limits)))

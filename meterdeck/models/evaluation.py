@@ -5,7 +5,7 @@ from itertools import accumulate, combinations, product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.models.fare import FEATURES, LABEL, MODEL_COLUMNS, TERM_SCHEMA, model_input
@@ -103,9 +103,8 @@ def backtest_by_month(trips: DataFrame) -> DataFrame:
 
 def fold_moments(trips: DataFrame, folds: int = 5, seed: int = 42) -> list[Moments]:
     """Deal the model rows into random folds of about equal size and summarise each."""
-    dealt = deal(model_input(trips), [1 / folds] * folds, seed, strata=["hour_of_day"])
-    by_fold = moments_by(dealt, MODEL_COLUMNS, "part")
-    return [by_fold[fold] for fold in sorted(by_fold)]
+    shares = {f"fold {number}": 1 / folds for number in range(folds)}
+    return list(deal(model_input(trips), shares, seed).moments.values())
 
 
 def cross_validate(

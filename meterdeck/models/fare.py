@@ -14,7 +14,7 @@ from meterdeck.functions.numeric import is_finite
 from meterdeck.functions.rules import all_of
 from meterdeck.models.linear import LinearFormula
 from meterdeck.models.moments import Moments, moments_of
-from meterdeck.models.split import train_test_split
+from meterdeck.models.split import Split, train_test_split
 from meterdeck.sources.scratch import small_frame
 
 LABEL = "fare_amount"
@@ -51,12 +51,13 @@ def assemble_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", F.array(*[F.col(name).cast("double") for name in FEATURES]))
 
 
-def split_model_rows(trips: DataFrame, settings: FareSettings = FareSettings()) -> DataFrame:
-    """The model's input with `split_name`."""
+def split_model_rows(trips: DataFrame, settings: FareSettings = FareSettings()) -> Split:
+    """The model's input, dealt to the parts `train` and `test`."""
     return train_test_split(model_input(trips), settings.train_share, settings.seed)
 
 
 def fare_estimator(settings: FareSettings = FareSettings()) -> Pipeline:
+    """The MLlib pipeline that packs the features into a vector and fits the elastic net."""
     regression = LinearRegression(
         labelCol=LABEL,
         maxIter=settings.max_iterations,
@@ -67,7 +68,7 @@ def fare_estimator(settings: FareSettings = FareSettings()) -> Pipeline:
 
 
 def fit_from_moments(
-    spark: SparkSession, moments: Moments, settings: FareSettings = FareSettings()
+    spark: SparkSession, moments: Moments | None, settings: FareSettings = FareSettings()
 ) -> PipelineModel:
     """The model that MLlib fits to the rows behind `moments`.
 
@@ -75,6 +76,8 @@ def fit_from_moments(
     takes it two passes that build a vector per row. It is given fourteen rows with the same means and
     covariances instead, two along each principal axis, and arrives at the same model.
     """
+    if moments is None:
+        raise ValueError("There are no trips to train the fare model on")
     variances, axes = np.linalg.eigh(moments.correlation)
     offsets = (axes * np.sqrt(len(variances) * np.maximum(variances, 0))).T * moments.deviation
     points = moments.mean + np.vstack([offsets, -offsets])
@@ -86,10 +89,12 @@ def fit_from_moments(
 
 def fit_fare_model(train: DataFrame, settings: FareSettings = FareSettings()) -> PipelineModel:
     """Fit the standardised elastic net with an intercept, in one scan of the training rows."""
-    moments = moments_of(train, MODEL_COLUMNS)
-    if moments is None:
-        raise ValueError("There are no trips to train the fare model on")
-    return fit_from_moments(train.sparkSession, moments, settings)
+    return fit_from_moments(train.sparkSession, moments_of(train, MODEL_COLUMNS), settings)
+
+
+def fit_training_part(split: Split, settings: FareSettings = FareSettings()) -> PipelineModel:
+    """`fit_fare_model` on the training rows of a split, without scanning them again."""
+    return fit_from_moments(split.rows.sparkSession, split.moments.get("train"), settings)
 
 
 def save_fare_model(model: PipelineModel, path: str) -> None:
@@ -121,9 +126,9 @@ def predict_fares(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def holdout_predictions(trips: DataFrame, settings: FareSettings = FareSettings()) -> DataFrame:
     """Every model row with its `split_name` and the `prediction` of a model fitted to the training rows."""
     split = split_model_rows(trips, settings)
-    if split.isEmpty():
-        return split.withColumn("prediction", F.lit(None).cast("double"))
-    return predict_fares(fit_fare_model(split.where(F.col("split_name") == "train"), settings), split)
+    if not split.moments:
+        return split.rows.withColumn("prediction", F.lit(None).cast("double"))
+    return predict_fares(fit_training_part(split, settings), split.rows)
 
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:

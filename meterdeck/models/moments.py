@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORIGIN_ROWS = 25
@@ -51,8 +51,11 @@ def combined(parts: Iterable[Moments]) -> Moments:
     return reduce(operator.add, parts)
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], key: Column | str) -> dict[object, Moments]:
-    """The moments of `columns` for each value of a key that has few values, such as a month or a fold."""
+def moments_by(rows: DataFrame, columns: Sequence[str], *keys: str) -> dict[object, Moments]:
+    """The moments of `columns` per group, for keys with few values such as the month, hour or fold.
+
+    Groups are named by the key's value, or by a tuple unless there is exactly one key.
+    """
     values = [F.col(name).cast("double") for name in columns]
     # Sums of products lose precision far from zero, so they are taken around a typical row.
     typical = rows.select(*values).head(ORIGIN_ROWS)
@@ -62,7 +65,7 @@ def moments_by(rows: DataFrame, columns: Sequence[str], key: Column | str) -> di
     shifted = [value - float(centre) for value, centre in zip(values, origin)]
     upper = np.triu_indices(len(columns))
 
-    groups = rows.groupBy(key).agg(
+    groups = rows.groupBy(*keys).agg(
         F.count("*"),
         F.array(*map(F.min, values)),
         F.array(*map(F.max, values)),
@@ -70,15 +73,16 @@ def moments_by(rows: DataFrame, columns: Sequence[str], key: Column | str) -> di
         F.array(*[F.sum(shifted[i] * shifted[j]) for i, j in zip(*upper)]),
     )
     moments = {}
-    for group, count, lowest, highest, totals, products in groups.collect():
+    for *group, count, lowest, highest, totals, products in groups.collect():
         offset, varies = np.array(totals) / count, np.less(lowest, highest)
         second = np.empty((len(columns), len(columns)))
         second[upper] = second.T[upper] = np.array(products) / count
         covariance = (second - np.outer(offset, offset)) * np.outer(varies, varies)
-        moments[group] = Moments(tuple(columns), count, np.where(varies, origin + offset, lowest), covariance)
+        mean = np.where(varies, origin + offset, lowest)
+        moments[group[0] if len(keys) == 1 else tuple(group)] = Moments(tuple(columns), count, mean, covariance)
     return moments
 
 
 def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
     """The moments of all rows, or None if there are none."""
-    return moments_by(rows, columns, F.lit("all")).get("all")
+    return moments_by(rows, columns).get(())

@@ -5,31 +5,49 @@ follows from a hash of its values, so it is the same in every run, retry and lay
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import uniform_hash
-from meterdeck.functions.rules import all_of
+from meterdeck.models.moments import Moments, combined, moments_by
 
 COPIES_PER_BLOCK = 500_000
 
 
-def _part(shares: Sequence[float], seed: int, names: Sequence[str]) -> Column:
+@dataclass(frozen=True)
+class Split:
+    """Numeric rows with their `split_name`, and the moments of every part that has a row."""
+
+    rows: DataFrame
+    moments: Mapping[str, Moments]
+
+    def part(self, name: str) -> DataFrame:
+        return self.rows.where(F.col("split_name") == name).drop("split_name")
+
+    def size(self, name: str) -> int:
+        return self.moments[name].count if name in self.moments else 0
+
+
+def _part_number(shares: Sequence[float], seed: int, names: Sequence[str]) -> Column:
     lot = uniform_hash(F.lit(seed), *names)
     return sum([(lot >= bound).cast("int") for bound in accumulate(shares[:-1])], F.lit(0))
 
 
-def _is_balanced(dealt: DataFrame, shares: Sequence[float], strata: Sequence[str]) -> bool:
-    """Whether every part of every stratum is within about five standard errors of its share."""
-    size = F.count("*")
-    close = [
-        F.abs(F.count_if(F.col("part") == part) / size - share) <= 0.01 + 2 / F.sqrt(size)
+def _is_balanced(cells: Mapping[tuple, Moments], shares: Sequence[float]) -> bool:
+    """Whether every part is within about five standard errors of its share, overall and in every stratum."""
+    strata: dict[object, Counter] = defaultdict(Counter)
+    for (part, stratum), moments in cells.items():
+        strata[stratum][part] = moments.count
+    return all(
+        abs(counts[part] - share * counts.total()) <= 0.01 * counts.total() + 2 * math.sqrt(counts.total())
+        for counts in (*strata.values(), sum(strata.values(), Counter()))
         for part, share in enumerate(shares)
-    ]
-    return dealt.groupBy(*strata).agg(all_of(close).alias("close")).where(~F.col("close")).isEmpty()
+    )
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
@@ -45,19 +63,32 @@ def number_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def deal(rows: DataFrame, shares: Sequence[float], seed: int, strata: Sequence[str]) -> DataFrame:
-    """Add `part`, numbered from 0, so that each part holds about its share of every stratum.
+def deal(rows: DataFrame, shares: Mapping[str, float], seed: int, stratum: str = "hour_of_day") -> Split:
+    """Deal the rows to the named parts, so that each holds about its share, overall and of every stratum.
 
     Equal rows stay together, which keeps a test row's twin out of the training data. If one row is so
-    common that this upsets the shares, copies are dealt one by one instead.
+    common that this upsets the shares, copies are dealt one by one instead. The scan that checks the
+    shares also gathers the moments, so a linear fit needs no further one.
     """
-    together = rows.withColumn("part", _part(shares, seed, rows.columns))
-    if _is_balanced(together, shares, strata):
-        return together
-    return number_copies(rows).withColumn("part", _part(shares, seed, [*rows.columns, "copy"])).drop("copy")
+    names, sizes = list(shares), list(shares.values())
+
+    def dealt(candidates: DataFrame) -> tuple[DataFrame, dict[tuple, Moments]]:
+        numbered = candidates.withColumn("part", _part_number(sizes, seed, candidates.columns))
+        return numbered, moments_by(numbered, rows.columns, "part", stratum)
+
+    numbered, cells = dealt(rows)
+    if not _is_balanced(cells, sizes):
+        numbered, cells = dealt(number_copies(rows))
+
+    by_name: dict[str, list[Moments]] = {}
+    for part, value in sorted(cells):
+        by_name.setdefault(names[part], []).append(cells[part, value])
+    return Split(
+        numbered.select(*rows.columns, F.lit(names)[F.col("part")].alias("split_name")),
+        {name: combined(parts) for name, parts in by_name.items()},
+    )
 
 
-def train_test_split(rows: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:
-    """Add `split_name`, `train` or `test`, with about `train_share` of every hour's rows in training."""
-    dealt = deal(rows, (train_share, 1 - train_share), seed, strata=["hour_of_day"])
-    return dealt.select(*rows.columns, F.when(F.col("part") == 0, "train").otherwise("test").alias("split_name"))
+def train_test_split(rows: DataFrame, train_share: float = 0.8, seed: int = 42) -> Split:
+    """The parts `train` and `test`, with about `train_share` of every hour's rows in training."""
+    return deal(rows, {"train": train_share, "test": 1 - train_share}, seed)

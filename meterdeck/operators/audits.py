@@ -12,7 +12,7 @@ from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.quantiles import measure_values, value_counts
 from meterdeck.operators.ranking import share_within
 from meterdeck.operators.routes import location_traffic
-from meterdeck.operators.running import running
+from meterdeck.operators.running import Running
 from meterdeck.operators.totals import trip_totals
 from meterdeck.schema import PICKUP_TIME, ROUTE, TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
@@ -123,7 +123,7 @@ def monthly_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) ->
         .groupBy(*keys, "value")
         .agg(F.sum("step").alias("step"))
     )
-    gaps = running(steps, keys, [F.asc("value")], F.sum, {"gap": "step"})
+    gaps = Running(keys, [F.asc("value")], F.sum, {"gap": "step"}).over(steps)
     distances = gaps.groupBy(*keys).agg(F.max(F.abs("gap")).alias("ks_distance"))
     return (
         months.where(F.col("previous_month").isNotNull())

@@ -1,7 +1,8 @@
 """How busy the cabs are: the wait for the next rider and the number of trips under way at once.
 
 Both questions compare each trip with its neighbours in time. They are answered by ordering pickups
-and drop-offs within short periods, never by joining trips to trips.
+and drop-offs within short periods, never by joining trips to trips. Once events are counted per instant,
+the size of a minute is bounded by the clock's resolution, however many trips there are.
 """
 
 from datetime import timedelta
@@ -9,44 +10,51 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterdeck.functions.clock import duration, seconds_between
+from meterdeck.functions.clock import duration, period_number, seconds_between
 from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.routes import trip_ends
-from meterdeck.operators.running import running
-from meterdeck.schema import PICKUP_TIME
+from meterdeck.operators.running import Running, fits_in_window
 from meterdeck.sources.scratch import materialize
 
+MINUTE = timedelta(minutes=1)
 
-def wait_for_next_pickup(trips: DataFrame, max_wait: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Per drop-off location and hour: how many drop-offs see a pickup there within `max_wait`, and how soon.
 
-    Time is cut into periods of `max_wait`, so the next pickup is either later in the same period or the
+def _dropoffs_with_next_pickup(trips: DataFrame, horizon: timedelta) -> DataFrame:
+    """Drop-off times with their number of `events` and the location's `next_pickup`, exact within `horizon`.
+
+    Time is cut into periods of that length, so such a pickup is either later in the same period or the
     first one of the following period, which is handed back to it.
     """
-    period = F.floor(F.unix_timestamp("time") / int(max_wait.total_seconds()))
-    events = trip_ends(trips).withColumn("period", period)
-    first_pickups = materialize(
-        trips.select(F.col("pulocationid").alias("locationid"), F.col(PICKUP_TIME).alias("time"))
-        .groupBy("locationid", (period - 1).alias("period"))
-        .agg(F.min("time").alias("time"), F.lit(True).alias("is_pickup"))
+    time, is_pickup = F.col("time"), F.col("is_pickup")
+    pickup = F.when(is_pickup, time)
+    period = ["locationid", "period"]
+    events = trip_ends(trips).withColumn("period", period_number(time, horizon))
+    periods = materialize(events.groupBy(*period).agg(F.count("*").alias("size"), F.min(pickup).alias("time")))
+    handed_back = periods.where(time.isNotNull()).select(
+        "locationid", (F.col("period") - 1).alias("period"), time, F.lit(True).alias("is_pickup")
     )
-    time, is_pickup, next_pickup = F.col("time"), F.col("is_pickup"), F.col("next_pickup")
-    backwards = running(
-        events.unionByName(first_pickups).withColumn("pickup", F.when(is_pickup, time)),
-        keys=["locationid", "period"],
-        order=[time.desc(), is_pickup.desc()],
-        combine=F.min,
-        columns={"next_pickup": "pickup"},
-    )
-    wait = F.when(next_pickup <= time + duration(max_wait), seconds_between(time, next_pickup))
+    events = events.unionByName(handed_back)
+
+    backwards = Running(period, [time.desc(), is_pickup.desc()], F.min, {"next_pickup": "pickup"})
+    if fits_in_window(periods.agg(F.max("size")).first()[0]):
+        ordered = backwards.over_small_groups(events.withColumn("pickup", pickup)).withColumn("events", F.lit(1))
+    else:
+        instants = events.groupBy(*events.columns).agg(F.count("*").alias("events"))
+        ordered = backwards.over_slices(instants.withColumn("pickup", pickup), -period_number(time, MINUTE))
+    return ordered.where(~is_pickup)
+
+
+def wait_for_next_pickup(trips: DataFrame, max_wait: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per drop-off location and hour: how many drop-offs see a pickup there within `max_wait`, and how soon."""
+    time, next_pickup = F.col("time"), F.col("next_pickup")
+    matched = F.when(next_pickup <= time + duration(max_wait), F.col("events")).otherwise(0)
     return (
-        backwards.where(~is_pickup)
-        .select(F.col("locationid").alias("dolocationid"), F.hour(time).alias("dropoff_hour"), wait.alias("wait"))
-        .groupBy("dolocationid", "dropoff_hour")
+        _dropoffs_with_next_pickup(trips, max_wait)
+        .groupBy(F.col("locationid").alias("dolocationid"), F.hour(time).alias("dropoff_hour"))
         .agg(
-            F.count("*").alias("dropoff_count"),
-            F.count("wait").alias("matched_count"),
-            F.avg("wait").alias("avg_wait_secs"),
+            F.sum("events").alias("dropoff_count"),
+            F.sum(matched).alias("matched_count"),
+            F.try_divide(F.sum(matched * seconds_between(time, next_pickup)), F.sum(matched)).alias("avg_wait_secs"),
         )
     )
 
@@ -62,8 +70,9 @@ def _minutes_that_may_hold_the_peak(events: DataFrame) -> DataFrame:
     A minute with a pickup reaches at least the level that it closes on, and at most its opening level
     plus its pickups. Minutes whose best case is below another minute's worst case are ruled out.
     """
-    minutes = materialize(events.groupBy("pickup_date", "minute").agg(*_pickups_and_change()))
-    levels = running(minutes, [], [F.asc("pickup_date"), F.asc("minute")], F.sum, {"closing": "change"})
+    pickup_date = F.to_date(F.min("time")).alias("pickup_date")
+    minutes = materialize(events.groupBy("minute").agg(pickup_date, *_pickups_and_change()))
+    levels = Running([], [F.asc("minute")], F.sum, {"closing": "change"}).over(minutes)
     day = Window.partitionBy("pickup_date")
     return (
         levels.where(F.col("pickups") > 0)
@@ -75,7 +84,7 @@ def _minutes_that_may_hold_the_peak(events: DataFrame) -> DataFrame:
             }
         )
         .where(F.col("opening") + F.col("pickups") >= F.col("surely_reached"))
-        .select("pickup_date", "minute", "opening", "trip_count")
+        .select("minute", "pickup_date", "opening", "trip_count")
     )
 
 
@@ -84,17 +93,12 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
 
     Counts per minute rule out most of the day; only the remaining minutes are followed to the microsecond.
     """
-    minute = ["pickup_date", "minute"]
-    events = trip_ends(trips).withColumns(
-        {"pickup_date": F.to_date("time"), "minute": F.hour("time") * 60 + F.minute("time")}
-    )
+    events = trip_ends(trips).withColumn("minute", period_number("time", MINUTE))
     candidates = materialize(_minutes_that_may_hold_the_peak(events))
-    instants = materialize(
-        join_lookup(events, candidates, minute)
-        .groupBy(*candidates.columns, "time")
-        .agg(*_pickups_and_change())
+    instants = (
+        join_lookup(events, candidates, ["minute"]).groupBy(*candidates.columns, "time").agg(*_pickups_and_change())
     )
-    levels = running(instants, minute, [F.asc("time")], F.sum, {"gained": "change"})
+    levels = Running(["minute"], [F.asc("time")], F.sum, {"gained": "change"}).over_small_groups(instants)
     highest_then_earliest = F.struct((-F.col("opening") - F.col("gained")).alias("depth"), "time")
     return (
         levels.where(F.col("pickups") > 0)

@@ -15,11 +15,15 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 32
 
 
-def _measured_bytes(lookup: DataFrame) -> int:
-    """The size of a flat table in memory: eight bytes a field, plus the text."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(text, F.lit(8 * (len(lookup.columns) + 1)).cast("long"))
-    return lookup.agg(F.sum(row_bytes)).first()[0] or 0
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Measure a flat table, at eight bytes a field plus its text. Materialize it first if it is costly."""
+    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    row_bytes = sum(text, F.lit(8 * (len(table.columns) + 1)).cast("long"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_in_broadcast(table) else table
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,7 +32,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     The lookup is measured, and broadcast if it is small. Otherwise it is repeated once per salt, and
     the rows of a hot key spread over the salts by the input partition they come from.
     """
-    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_in_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -38,7 +42,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on `keys` with null matching null, keeping the left side's key columns.
 
-    Both sides are shuffled afresh, which lets adaptive execution split a hot key on the left.
+    Unless `right` is broadcast, both sides are shuffled afresh, which lets adaptive execution split a
+    hot key on the left.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -46,6 +46,7 @@ def describe_numeric(table: DataFrame, measures: Sequence[str] = PROFILED_MEASUR
     squared_deviations = F.sum((F.col("value") - F.col("mean_value")) ** 2 * F.col("occurrences"))
     described = (
         ranked_values(finite, "measure")
+        .withColumn("mean_value", F.col("value_sum") / F.col("value_count"))
         .groupBy("measure")
         .agg(
             F.max("value_count").alias("value_count"),

@@ -1,7 +1,7 @@
 """Exact quantiles that never hold a group's values in one place.
 
 Spark's `percentile` keeps all distinct values of a group in memory in a single task. Here the values
-are counted, the counts are accumulated in order by `running`, and an ordinary aggregation picks the
+are counted, the counts are accumulated in order by `Running`, and an ordinary aggregation picks the
 values whose span of ranks covers the wanted position.
 """
 
@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.operators.joins import join_null_safe
-from meterdeck.operators.running import running
+from meterdeck.operators.running import Running
 from meterdeck.sources.scratch import materialize
 
 
@@ -29,15 +28,11 @@ def ranked_values(rows: DataFrame, *keys: str) -> DataFrame:
     """Each distinct `value` per `keys`, with the ranks that it occupies in ascending order.
 
     The columns are `occurrences`, `last_rank` (counted from 1), and the group's `value_count` and
-    `mean_value`. Group the result by `keys` and aggregate with `quantile` or `value_at_rank`.
+    `value_sum`. Group the result by `keys` and aggregate with `quantile` or `value_at_rank`.
     """
-    counts = value_counts(rows, *keys)
-    groups = counts.groupBy(*keys).agg(
-        F.sum("occurrences").alias("value_count"),
-        (F.sum(F.col("value") * F.col("occurrences")) / F.sum("occurrences")).alias("mean_value"),
-    )
-    ranked = running(counts, keys, [F.asc("value")], F.sum, {"last_rank": "occurrences"})
-    return join_null_safe(ranked, groups, keys, "inner")
+    counts = value_counts(rows, *keys).withColumn("subtotal", F.col("value") * F.col("occurrences"))
+    totals = {"value_count": "occurrences", "value_sum": "subtotal"}
+    return Running(keys, [F.asc("value")], F.sum, {"last_rank": "occurrences"}, totals).over(counts).drop("subtotal")
 
 
 def value_at_rank(rank: Column) -> Column:

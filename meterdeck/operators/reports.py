@@ -82,7 +82,7 @@ def trips_per_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_analysis(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     """The `k` busiest zones (report `top_zones`) and all boroughs (report `boroughs`), from one scan."""
-    named = with_pickup_names(trip_totals(trips, "pulocationid"), zones)
+    named = with_pickup_names(trips.groupBy("pulocationid").agg(F.count("*").alias("trip_count")), zones)
     by_zone = materialize(named.groupBy("zone", "borough").agg(*sums("trip_count")))
     by_borough = by_zone.groupBy("borough").agg(*sums("trip_count"))
     top_zones = top_k(by_zone, busiest_first("trip_count", "zone", "borough"), k)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.deliveries import common_types
-from meterdeck.operators.joins import join_null_safe
+from meterdeck.operators.joins import broadcast_if_small, join_null_safe
 from meterdeck.schema import TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
 
@@ -39,10 +39,15 @@ def corrections_for(raw: DataFrame, resent: DataFrame) -> DataFrame:
     return materialize(latest_records(resent).select(*columns))
 
 
+def _identities(corrections: DataFrame) -> DataFrame:
+    """The corrected identities. If they are few enough to broadcast, the stored trips are not shuffled."""
+    return broadcast_if_small(corrections.select(*TRIP_IDENTITY))
+
+
 def superseded_trips(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The identities that `corrections` replace, once for each `file_month` that holds them."""
     stored = raw.select(*TRIP_IDENTITY, "file_month")
-    return join_null_safe(stored, corrections, TRIP_IDENTITY, "left_semi").distinct()
+    return join_null_safe(stored, _identities(corrections), TRIP_IDENTITY, "left_semi").distinct()
 
 
 def label_corrections(corrections: DataFrame, superseded: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ def label_corrections(corrections: DataFrame, superseded: DataFrame) -> DataFram
     return join_null_safe(corrections, replaced, TRIP_IDENTITY, "left").fillna({"outcome": "inserted"})
 
 
-def apply_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows of `raw` that no correction replaces, and the corrections."""
-    return join_null_safe(raw, corrections, TRIP_IDENTITY, "left_anti").unionByName(corrections)
+def uncorrected_trips(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The rows of `raw` that no correction replaces."""
+    return join_null_safe(raw, _identities(corrections), TRIP_IDENTITY, "left_anti")
 
 
 def restate_hourly_totals(raw: DataFrame, resent: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -63,7 +68,7 @@ def restate_hourly_totals(raw: DataFrame, resent: DataFrame, limits: Limits = Li
     the report or rescue one. Both sides come from one scan of the trips.
     """
     corrections = corrections_for(raw, resent)
-    corrected = corrections.select(*TRIP_IDENTITY, F.lit(True).alias("corrected"))
+    corrected = _identities(corrections).withColumn("corrected", F.lit(True))
     originals = join_null_safe(clean_trips(raw, limits), corrected, TRIP_IDENTITY, "left")
 
     def counted(trips: DataFrame, before: Column, after: Column) -> DataFrame:

@@ -1,60 +1,85 @@
-"""Running aggregates over groups of any size."""
+"""Running aggregates over groups of any size.
+
+A plain window sorts each group in one task. A large group is therefore cut into ordered slices, each of
+which starts from the combined total of the slices before it.
+"""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterdeck.sources.scratch import materialize
 
 MAX_ROWS_PER_WINDOW = 2_000_000
+MAX_RANGES = 100_000
+
+
+def fits_in_window(row_count: int | None) -> bool:
+    return (row_count or 0) <= MAX_ROWS_PER_WINDOW
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    combine: Callable[[str], Column],
-    columns: Mapping[str, str],
-) -> DataFrame:
-    """Add, for each `new name: source` in `columns`, the source's running `F.sum`, `F.min` or `F.max`.
+@dataclass(frozen=True)
+class Running:
+    """`F.sum`, `F.min` or `F.max` within `keys`, adding one column for each `new name: source` entry.
 
-    A plain window sorts each group in one task, so it is used only after checking that the largest
-    group is small. Otherwise the rows are cut into ordered slices of even size, and each slice starts
-    from the combined total of the slices before it. `rows` is evaluated more than once.
+    Columns of `so_far` cover the rows up to the current one in `order`, those of `overall` the whole group.
     """
-    largest_group = rows.groupBy(*keys).agg(F.count("*").alias("size")).agg(F.max("size"), F.sum("size"))
-    largest, total = largest_group.first()
-    if (largest or 0) <= MAX_ROWS_PER_WINDOW:
-        return _run_within(rows, keys, order, combine, columns)
-
-    # The origin breaks ties, so that even a run of equal rows can be cut.
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        2 * math.ceil(total / MAX_ROWS_PER_WINDOW), *keys, *order, "_origin"
-    )
-    # Range bounds come from a sample. Materializing pins them for the two reads below.
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()).drop("_origin"))
-
-    sources = sorted(set(columns.values()))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[combine(source).alias(source) for source in sources])
-        .withColumns({source: combine(source).over(earlier_slices) for source in sources})
-        .withColumn("_carried", F.lit(True))
-    )
-    seeded = sliced.unionByName(carried, allowMissingColumns=True)
-    result = _run_within(seeded, [*keys, "_slice"], [F.asc_nulls_last("_carried"), *order], combine, columns)
-    return result.where(F.col("_carried").isNull()).drop("_slice", "_carried")
-
-
-def _run_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    combine: Callable[[str], Column],
-    columns: Mapping[str, str],
-) -> DataFrame:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumns({name: combine(source).over(so_far) for name, source in columns.items()})
+
+    keys: Sequence[str]
+    order: Sequence[Column]
+    combine: Callable[[str], Column]
+    so_far: Mapping[str, str]
+    overall: Mapping[str, str] = field(default_factory=dict)
+
+    def over(self, rows: DataFrame) -> DataFrame:
+        """Measure the groups and cut them only if one is large. `rows` is read twice."""
+        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("size"))
+        largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+        if fits_in_window(largest):
+            return self.over_small_groups(rows)
+
+        # The origin breaks ties, so that even a run of equal rows can be cut.
+        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+            min(2 * math.ceil(total / MAX_ROWS_PER_WINDOW), MAX_RANGES), *self.keys, *self.order, "_origin"
+        )
+        # Range bounds come from a sample. Materializing pins them, as the slices are read twice.
+        numbered = materialize(ranges.withColumn("_range", F.spark_partition_id()).drop("_origin"))
+        return self.over_slices(numbered, F.col("_range")).drop("_range")
+
+    def over_small_groups(self, rows: DataFrame) -> DataFrame:
+        """For groups whose size is known to be bounded: one shuffle, one task per group."""
+        group = Window.partitionBy(*self.keys)
+        until_here = group.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns(self._columns(self.so_far, until_here) | self._columns(self.overall, group))
+
+    def over_slices(self, rows: DataFrame, slice_number: Column) -> DataFrame:
+        """One task per slice. `slice_number` must never fall along `order`, and `rows` is read twice."""
+        sliced = rows.withColumn("_slice", slice_number)
+        sources = {source: source for source in (*self.so_far.values(), *self.overall.values())}
+        group = Window.partitionBy(*self.keys)
+        earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        openings = (
+            sliced.groupBy(*self.keys, "_slice")
+            .agg(*[self.combine(source).alias(source) for source in sources])
+            .withColumns(self._columns(sources, earlier_slices) | self._columns(self.overall, group))
+            .withColumn("_is_opening", F.lit(True))
+        )
+
+        until_here = (
+            Window.partitionBy(*self.keys, "_slice")
+            .orderBy(F.asc_nulls_last("_is_opening"), *self.order)
+            .rowsBetween(Window.unboundedPreceding, 0)
+        )
+        from_opening = {name: F.first(name).over(until_here) for name in self.overall}
+        return (
+            sliced.unionByName(openings, allowMissingColumns=True)
+            .withColumns(self._columns(self.so_far, until_here) | from_opening)
+            .where(F.col("_is_opening").isNull())
+            .select(*rows.columns, *self.so_far, *self.overall)
+        )
+
+    def _columns(self, sources: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
+        return {name: self.combine(source).over(window) for name, source in sources.items()}

@@ -1,11 +1,21 @@
-"""A repeatable sample of trips for inspection by eye."""
+"""A repeatable sample of trips for inspection by eye.
+
+Every trip gets an exponential waiting time from a hash of its values, and each location's earliest are
+drawn, so the sample does not depend on the order of the input. Equal rows must not share a waiting time.
+The first of m copies comes m times sooner than a single row would, the next one after a gap that is
+m - 1 times shorter, and so on.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import uniform_hash
+from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.ranking import ascending, top_k_per_group
 from meterdeck.schema import PICKUP_TIME
+from meterdeck.sources.scratch import materialize
 
 SAMPLE_COLUMNS = (
     "pulocationid",
@@ -16,31 +26,42 @@ SAMPLE_COLUMNS = (
     "hour_of_day",
     "speed_mph",
 )
+HASH_BUCKETS = 2048
 
 
-def stratified_sample(trips: DataFrame, per_location: int = 100, seed: int = 42) -> DataFrame:
-    """Up to `per_location` trips of each pickup location, drawn uniformly, with weights that undo the design.
+def _gap(copy: Column, copies: Column) -> Column:
+    """The time between the arrival of a row's copy, numbered from 0, and that of the copy before it."""
+    return -F.log(uniform_hash("row_hash", copy.cast("long"))) / (copies - copy)
+
 
-    Every trip gets an exponential waiting time from a hash of its values, and the earliest are drawn,
-    so the sample does not depend on the order of the input. Equal rows must not share a waiting time:
-    the first few of their times are generated directly, as the sums of ever longer gaps.
+def _contenders(rows: DataFrame, per_location: int) -> DataFrame:
+    """The rows that can be among their location's earliest, with `location_trips`. The rest need no shuffle.
+
+    Copies share a hash bucket, so no row has more of them than the fullest bucket holds. The deadline
+    leaves ten standard deviations to spare for `per_location` trips to arrive.
     """
+    locations = materialize(
+        rows.groupBy("pulocationid", F.pmod("row_hash", F.lit(HASH_BUCKETS)))
+        .count()
+        .groupBy("pulocationid")
+        .agg(F.sum("count").alias("location_trips"), F.max("count").alias("most_copies"))
+    )
+    share_due = (per_location + 10 * math.sqrt(per_location) + 50) / F.col("location_trips")
+    deadline = F.when(share_due < 1, -F.log1p(-share_due)).otherwise(math.inf)
+    return join_lookup(rows, locations, ["pulocationid"]).where(_gap(F.lit(0), F.col("most_copies")) < deadline)
 
-    def gap(copy: Column) -> Column:
-        return -F.log(uniform_hash(F.col("row_hash"), copy)) / (F.col("copies") - copy)
 
-    copy, first = F.col("copy"), F.lit(0).cast("long")
-    later_copy_time = F.aggregate(F.sequence(first, copy), F.lit(0.0), lambda time, each: time + gap(each))
-    candidates = (
-        trips.groupBy(*SAMPLE_COLUMNS)
+def stratified_sample(trips: DataFrame, per_location: int = 100, seed: int = 42) -> DataFrame:
+    """Up to `per_location` trips of each pickup location, drawn uniformly, with weights that undo the design."""
+    rows = trips.select(*SAMPLE_COLUMNS, F.xxhash64(F.lit(seed), *SAMPLE_COLUMNS).alias("row_hash"))
+    copy, copies, size = F.col("copy"), F.col("copies"), F.col("location_trips")
+    gaps_so_far = F.aggregate(F.sequence(F.lit(0), copy), F.lit(0.0), lambda time, each: time + _gap(each, copies))
+    arrivals = (
+        _contenders(rows, per_location)
+        .groupBy(*rows.columns, size)
         .agg(F.count("*").alias("copies"))
-        .withColumn("row_hash", F.xxhash64(F.lit(seed), *SAMPLE_COLUMNS))
-        .withColumn("copy", F.explode(F.sequence(first, F.least("copies", F.lit(per_location)) - 1)))
-        .select(*SAMPLE_COLUMNS, F.when(copy == 0, gap(first)).otherwise(later_copy_time).alias("time"))
-    )
-    drawn = top_k_per_group(candidates, ["pulocationid"], ascending("time", *SAMPLE_COLUMNS), per_location)
-    sizes = trips.groupBy("pulocationid").agg(F.count("*").alias("location_trips"))
-    weight = F.col("location_trips") / F.least("location_trips", F.lit(per_location))
-    return drawn.join(sizes, "pulocationid").select(
-        *SAMPLE_COLUMNS, "location_trips", weight.alias("sample_weight")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(per_location)) - 1)))
+        .withColumn("time", F.when(copy == 0, _gap(copy, copies)).otherwise(gaps_so_far))
     )
+    drawn = top_k_per_group(arrivals, ["pulocationid"], ascending("time", *SAMPLE_COLUMNS), per_location)
+    return drawn.select(*SAMPLE_COLUMNS, size, (size / F.least(size, F.lit(per_location))).alias("sample_weight"))

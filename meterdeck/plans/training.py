@@ -3,7 +3,6 @@
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterdeck.models import evaluation, fare
 from meterdeck.models.fare import FareSettings
@@ -39,22 +38,21 @@ class TrainingReport:
 def train(trips: DataFrame, model_path: str, settings: FareSettings = FareSettings()) -> TrainingReport:
     """Split clean trips, fit the fare model to one part, judge it on the other and save it."""
     split = fare.split_model_rows(trips, settings)
-    is_test = F.col("split_name") == "test"
-    model = fare.fit_fare_model(split.where(~is_test), settings)
+    model = fare.fit_training_part(split, settings)
 
-    predictions = fare.predict_fares(model, split)
-    metrics = {row.split_name: row.asDict() for row in evaluation.regression_metrics(predictions, "split_name").collect()}
-    show("Fares and predictions of test trips", predictions.where(is_test).select(*evaluation.SAMPLE_COLUMNS), 10)
+    predictions = fare.predict_fares(model, split.part("test"))
+    errors = evaluation.regression_metrics(predictions).first()
+    show("Fares and predictions of test trips", predictions.select(*evaluation.SAMPLE_COLUMNS), 10)
 
-    test, formula = metrics.get("test", {}), fare.fare_formula(model)
+    formula = fare.fare_formula(model)
     report = TrainingReport(
         loaded_rows=trips.count(),
-        model_rows=sum(part["trip_count"] for part in metrics.values()),
-        train_rows=metrics["train"]["trip_count"],
-        test_rows=test.get("trip_count", 0),
-        rmse=test.get("rmse"),
-        mae=test.get("mae"),
-        r2=test.get("r2"),
+        model_rows=split.size("train") + split.size("test"),
+        train_rows=split.size("train"),
+        test_rows=split.size("test"),
+        rmse=errors.rmse,
+        mae=errors.mae,
+        r2=errors.r2,
         intercept=formula.intercept,
         coefficients=dict(formula.coefficients),
     )

@@ -35,8 +35,8 @@ def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> Da
     superseded = materialize(resends.superseded_trips(stored, corrections))
 
     months = store.months_of(superseded.select("file_month").union(corrections.select("file_month")))
-    merged = resends.apply_corrections(store.read(months), resends.label_corrections(corrections, superseded))
-    store.replace(merged, months)
+    kept = resends.uncorrected_trips(store.read(months), corrections)
+    store.replace(kept.unionByName(resends.label_corrections(corrections, superseded)), months)
     log.info("Rewrote the months %s of %s", sorted(months), folder)
     return store.read()
 

@@ -1,8 +1,10 @@
 """The data sets of a data folder, in the forms that the queries start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterdeck.models.fare import fit_fare_model, save_fare_model, split_model_rows
+from meterdeck.models.fare import fit_training_part, save_fare_model, split_model_rows
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.sources import files
 from meterdeck.sources.catalog import create_database
@@ -31,10 +33,10 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "zones")
 
 
-def published_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the clean trips by hour."""
+def published_folder(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> str:
+    """A new folder that holds the clean trips by hour, with only the `columns` that its reader needs."""
     folder = scratch_folder(spark, "trips")
-    write_processed_trips(trips(spark, data_dir), folder)
+    write_processed_trips(trips(spark, data_dir).select(*columns), folder)
     return folder
 
 
@@ -48,8 +50,7 @@ def lookup_csv(spark: SparkSession, data_dir: str) -> str:
 def saved_fare_model(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the fare model, fitted to the training split."""
     folder = scratch_folder(spark, "fare-model")
-    train = split_model_rows(trips(spark, data_dir)).where("split_name = 'train'")
-    save_fare_model(fit_fare_model(train), folder)
+    save_fare_model(fit_training_part(split_model_rows(trips(spark, data_dir))), folder)
     return folder
 
 

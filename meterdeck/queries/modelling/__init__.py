@@ -15,13 +15,13 @@ def fare_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows, split repeatably into about 80% training and 20% test rows."""
-    return fare.split_model_rows(inputs.trips(spark, data_dir))
+    return fare.split_model_rows(inputs.trips(spark, data_dir)).rows
 
 
 def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, test errors and coefficients of the fare model, trained on the published trips and saved."""
-    trip_folder, model_path = inputs.published_folder(spark, data_dir), scratch_folder(spark, "fare-model")
-    return training.train_fare_model(spark, trip_folder, model_path).to_frame(spark)
+    trip_folder = inputs.published_folder(spark, data_dir, fare.MODEL_COLUMNS)
+    return training.train_fare_model(spark, trip_folder, scratch_folder(spark, "fare-model")).to_frame(spark)
 
 
 def fare_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,16 +44,16 @@ def trips_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the three dashboard CSV files, exported from the published trips and read back."""
-    trip_folder, lookup = inputs.published_folder(spark, data_dir), inputs.lookup_csv(spark, data_dir)
-    export_folder = scratch_folder(spark, "reports")
-    dashboards.export_dashboard_reports(spark, trip_folder, lookup, export_folder)
+    reported = ["hour_of_day", "pulocationid", "fare_amount", "trip_distance", "trip_duration_mins"]
+    trip_folder, export_folder = inputs.published_folder(spark, data_dir, reported), scratch_folder(spark, "reports")
+    dashboards.export_dashboard_reports(spark, trip_folder, inputs.lookup_csv(spark, data_dir), export_folder)
     return dashboards.read_dashboard_reports(spark, export_folder)
 
 
 def zone_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zones and all boroughs, from the published trips and the CSV lookup."""
-    trip_folder, lookup = inputs.published_folder(spark, data_dir), inputs.lookup_csv(spark, data_dir)
-    return dashboards.zone_analysis_report(spark, trip_folder, lookup)
+    trip_folder = inputs.published_folder(spark, data_dir, ["hour_of_day", "pulocationid"])
+    return dashboards.zone_analysis_report(spark, trip_folder, inputs.lookup_csv(spark, data_dir))
 
 
 def refresh_hourly_report_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +65,15 @@ def refresh_hourly_report_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def query_trip_table_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evening rush by hour and pickup location, asked in SQL of the registered table."""
-    database, folder = inputs.scratch_database(spark), inputs.published_folder(spark, data_dir)
-    return dashboards.trips_between_hours(spark, catalog.register_trips_table(spark, database, "trips", folder))
+    folder = inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
+    table = catalog.register_trips_table(spark, inputs.scratch_database(spark), "trips", folder)
+    return dashboards.trips_between_hours(spark, table)
 
 
 def ad_hoc_trip_sql(spark: SparkSession, data_dir: str, sql: str = FARES_BY_HOUR_AND_PARTY_SIZE) -> DataFrame:
     """Any SQL query over the registered table `trips`; by default, fares by hour and party size."""
-    database = inputs.scratch_database(spark)
-    catalog.register_trips_table(spark, database, "trips", inputs.published_folder(spark, data_dir))
+    database, folder = inputs.scratch_database(spark), inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
+    catalog.register_trips_table(spark, database, "trips", folder)
     return catalog.query_trips_table(spark, database, sql)
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from meterdeck.functions.clock import month_of
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 
-UNDATED = "undated"
+# The month under which rows without a date are filed.
+UNDATED = date(1900, 1, 1)
 
 
 class VersionedTable:
@@ -47,8 +49,9 @@ class VersionedTable:
         return set(self._writes())
 
     def months_of(self, rows: DataFrame) -> set[str]:
-        """The months that `rows` would fall into."""
-        return {month for (month,) in rows.select(self._month()).distinct().collect()}
+        """The months that `rows` would fall into, each named by its first day, as in `2024-03-01`."""
+        months = rows.select(self._month().alias("month")).distinct()
+        return {month for (month,) in months.select(F.col("month").cast("string")).collect()}
 
     def folders(self, months: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows of the given months, or of all."""
@@ -111,10 +114,18 @@ class VersionedTable:
             state["batch_id"] = batch_id
         self._journal.append(self._journal.state | state)
 
+    def compact(self) -> set[str]:
+        """Rewrite each month that appends have spread over several folders, and return those months."""
+        scattered = {month for month, writes in self._writes().items() if len(writes) > 1}
+        if scattered:
+            rows = self.read(scattered).withColumn("_month", self._month()).hint("rebalance", "_month")
+            self.replace(rows.drop("_month"), scattered, notes=self.notes)
+        return scattered
+
     def _writes(self) -> dict[str, list[str]]:
         return self._journal.state.get("writes", {})
 
     def _month(self) -> Column:
         if self._month_column is None:
             return F.lit(UNDATED)
-        return F.coalesce(month_of(self._month_column).cast("string"), F.lit(UNDATED))
+        return F.coalesce(month_of(self._month_column), F.lit(UNDATED))

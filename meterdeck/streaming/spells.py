@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterdeck.functions.clock import duration, month_of
+from meterdeck.functions.clock import duration, month_of, period_number
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.totals import sums
 from meterdeck.schema import PICKUP_TIME
@@ -23,8 +23,7 @@ MAX_GAP = timedelta(minutes=10)
 
 def spell_pieces(trips: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Pickups per location and slot. Those in one slot are closer than `max_gap`, so they share a spell."""
-    slot = F.floor(F.unix_timestamp(PICKUP_TIME) / int(max_gap.total_seconds())).alias("slot")
-    pieces = trips.groupBy("pulocationid", slot).agg(
+    pieces = trips.groupBy("pulocationid", period_number(PICKUP_TIME, max_gap).alias("slot")).agg(
         F.min(PICKUP_TIME).alias("first_pickup"),
         F.max(PICKUP_TIME).alias("last_pickup"),
         F.count("*").alias("trip_count"),
