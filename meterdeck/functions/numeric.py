@@ -6,6 +6,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts that differ by less than this are equal but for floating-point noise.
+HALF_A_CENT = 0.005
+
 
 def round_to_hundredths(value: Column) -> Column:
     """`round(value, 2)` for non-negative doubles, in plain arithmetic.
@@ -44,6 +47,10 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
 
 
+def finite_or_zero(value: Column) -> Column:
+    return F.when(is_finite(value), value).otherwise(0.0)
+
+
 def uniform_hash(*values: Column | str) -> Column:
     """A repeatable pseudo-random number in (0, 1) that depends on nothing but the given values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)

@@ -71,6 +71,16 @@ def plausible_speed(limits: Limits = Limits()) -> Column:
     return rounds_below(unrounded_speed(F.col("trip_distance"), F.col("trip_duration_mins")), limits.max_speed)
 
 
+# Each upper limit and the rule that it belongs to.
+UPPER_LIMITS = {
+    "max_fare": valid_fare,
+    "max_distance": valid_distance,
+    "max_passengers": valid_passengers,
+    "max_duration": plausible_duration,
+    "max_speed": plausible_speed,
+}
+
+
 def field_rules(limits: Limits = Limits()) -> dict[str, Column]:
     """The rules on the delivered columns, by name."""
     return {

@@ -6,15 +6,18 @@ Corrections are shrunk towards zero where trips are few, and a category unseen i
 Fitting takes two scans and shuffles one row per route, whatever the number of trips or locations.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterdeck.functions.rules import Limits
 from meterdeck.models.fare import LABEL, MODEL_COLUMNS, TERM_SCHEMA
 from meterdeck.models.linear import LinearFormula, least_squares
 from meterdeck.models.moments import combined, moments_by
+from meterdeck.operators.cleaning import clean_trips
+from meterdeck.operators.deliveries import delivery_months
 from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.ranking import total_over
 from meterdeck.schema import PICKUP_TIME, ROUTE
@@ -30,36 +33,36 @@ PRIOR_SQUARED_MILES = 3000.0
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """`corrections` holds one table per entry of CORRECTION_KEYS, with its keys, `offset` and `per_mile`."""
+    """`corrections` has a row per category: its `level` in CORRECTION_KEYS, its keys, `offset` and `per_mile`."""
 
     formula: LinearFormula
-    corrections: Mapping[str, DataFrame]
+    corrections: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction`."""
         predicted = rows.withColumn("prediction", self.formula.predict())
         correction = F.coalesce(F.col("offset") + F.col("per_mile") * F.col("trip_distance"), F.lit(0.0))
-        for name, keys in CORRECTION_KEYS.items():
-            joined = join_lookup(predicted, self.corrections[name], keys, "left")
+        for level, keys in CORRECTION_KEYS.items():
+            categories = self.corrections.where(F.col("level") == level).select(*keys, "offset", "per_mile")
+            joined = join_lookup(predicted, categories, keys, "left")
             predicted = joined.select(*rows.columns, (F.col("prediction") + correction).alias("prediction"))
         return predicted
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the formula and the category tables as Parquet, replacing an earlier model."""
-        tables = {"formula": small_frame(spark, self.formula.terms(), TERM_SCHEMA), **self.corrections}
-        for name, table in tables.items():
-            table.write.parquet(files.join(path, name), mode="overwrite")
+    def save(self, path: str) -> None:
+        """Save the formula and the categories as Parquet, replacing an earlier model."""
+        formula = small_frame(self.corrections.sparkSession, self.formula.terms(), TERM_SCHEMA)
+        formula.write.parquet(files.join(path, "formula"), mode="overwrite")
+        self.corrections.write.parquet(files.join(path, "corrections"), mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
         terms = dict(sorted(spark.read.parquet(files.join(path, "formula")).collect()))
-        corrections = {name: spark.read.parquet(files.join(path, name)) for name in CORRECTION_KEYS}
-        return cls(LinearFormula(terms.pop("intercept"), terms), corrections)
+        return cls(LinearFormula(terms.pop("intercept"), terms), spark.read.parquet(files.join(path, "corrections")))
 
 
-def _fit_correction(routes: DataFrame, name: str) -> DataFrame:
+def _fit_correction(routes: DataFrame, level: str) -> DataFrame:
     """Add the ridge fit of the remaining error on distance within each category, and subtract it."""
-    keys = CORRECTION_KEYS[name]
+    keys = CORRECTION_KEYS[level]
     trips = total_over("trips", *keys) + PRIOR_TRIPS
     squared_miles = total_over("squared_miles", *keys) + PRIOR_SQUARED_MILES
     miles, error, miles_error = (total_over(column, *keys) for column in ("miles", "error", "miles_error"))
@@ -68,8 +71,8 @@ def _fit_correction(routes: DataFrame, name: str) -> DataFrame:
         ((error * squared_miles - miles_error * miles) / determinant).alias("offset"),
         ((miles_error * trips - error * miles) / determinant).alias("per_mile"),
     )
-    offset, per_mile = F.col(f"{name}.offset"), F.col(f"{name}.per_mile")
-    return routes.withColumn(name, fit).withColumns(
+    offset, per_mile = F.col(f"{level}.offset"), F.col(f"{level}.per_mile")
+    return routes.withColumn(level, fit).withColumns(
         {
             "error": F.col("error") - offset * F.col("trips") - per_mile * F.col("miles"),
             "miles_error": F.col("miles_error") - offset * F.col("miles") - per_mile * F.col("squared_miles"),
@@ -77,6 +80,16 @@ def _fit_correction(routes: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _fit_places(routes: DataFrame) -> DataFrame:
+    """The corrections by pickup location, drop-off location and route, fitted in that order."""
+    levels = []
+    for level in ("pickup", "dropoff", "route"):
+        routes = _fit_correction(routes, level)
+        keys = [F.when(F.lit(key in CORRECTION_KEYS[level]), F.col(key)).alias(key) for key in ROUTE]
+        levels.append(F.struct(F.lit(level).alias("level"), *keys, f"{level}.offset", f"{level}.per_mile"))
+    return routes.select(F.inline(F.array(*levels))).dropDuplicates(["level", *ROUTE])
+
+
 def fit_category_model(train: DataFrame, label: str, numeric: Sequence[str]) -> CategoryModel:
     """Fit `label` on the `numeric` columns, with corrections by hour, location and route."""
     by_hour = moments_by(train, [label, *sorted(numeric)], "hour_of_day")
@@ -96,18 +109,12 @@ def fit_category_model(train: DataFrame, label: str, numeric: Sequence[str]) ->
         F.sum(error).alias("error"),
         F.sum(miles * error).alias("miles_error"),
     )
-    places = ("pickup", "dropoff", "route")
-    for name in places:
-        routes = _fit_correction(routes, name)
-    routes = materialize(routes)
-
-    corrections = {name: routes.select(*CORRECTION_KEYS[name], f"{name}.*").distinct() for name in places}
-    corrections["hour"] = small_frame(
+    hours = small_frame(
         train.sparkSession,
-        [(hour, offset, 0.0) for hour, offset in enumerate(offsets)],
-        "hour_of_day int, offset double, per_mile double",
+        [("hour", hour, offset, 0.0) for hour, offset in enumerate(offsets)],
+        "level string, hour_of_day int, offset double, per_mile double",
     )
-    return CategoryModel(formula, corrections)
+    return CategoryModel(formula, materialize(hours.unionByName(_fit_places(routes), allowMissingColumns=True)))
 
 
 def fit_categorical_fare_model(train: DataFrame) -> CategoryModel:
@@ -134,29 +141,31 @@ def predict_durations(model: CategoryModel, rows: DataFrame) -> DataFrame:
 
 
 def _test_on_latest_month(
-    trips: DataFrame, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], prediction: str
+    raw: DataFrame, limits: Limits, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], prediction: str
 ) -> DataFrame:
-    """Train on all deliveries but the latest and predict that one; no rows if there are no earlier ones."""
-    month = F.col("file_month")
-    earliest, latest = trips.agg(F.min(month), F.max(month)).first()
-    if earliest == latest:
-        return trips.where(F.lit(False)).withColumn(prediction, F.lit(None).cast("double"))
-    return fit_and_predict(trips.where(month < latest), trips.where(month == latest))
+    """Predict the latest delivery that has clean trips from those before it; no rows if there are none."""
+    trips, month = clean_trips(raw, limits), F.col("file_month")
+    for latest in reversed(delivery_months(raw)):
+        train, test = trips.where(month < latest), trips.where(month == latest)
+        if not test.isEmpty() and not train.isEmpty():
+            return fit_and_predict(train, test)
+    return trips.where(F.lit(False)).withColumn(prediction, F.lit(None).cast("double"))
 
 
-def latest_month_fares(trips: DataFrame, model_path: str) -> DataFrame:
+def latest_month_fares(raw: DataFrame, model_path: str, limits: Limits = Limits()) -> DataFrame:
     """The latest delivery's fares beside the predictions of a model saved from the earlier deliveries."""
 
     def fit_and_predict(train: DataFrame, test: DataFrame) -> DataFrame:
-        fit_categorical_fare_model(train).save(trips.sparkSession, model_path)
-        return CategoryModel.load(trips.sparkSession, model_path).predict(test)
+        model = fit_categorical_fare_model(train)
+        model.save(model_path)
+        return model.predict(test)
 
-    return _test_on_latest_month(trips, fit_and_predict, "prediction").select(*MODEL_COLUMNS, "prediction")
+    return _test_on_latest_month(raw, limits, fit_and_predict, "prediction").select(*MODEL_COLUMNS, "prediction")
 
 
-def latest_month_durations(trips: DataFrame) -> DataFrame:
+def latest_month_durations(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The latest delivery's durations beside those predicted from the earlier deliveries."""
     predicted = _test_on_latest_month(
-        trips, lambda train, test: predict_durations(fit_duration_model(train), test), "predicted_mins"
+        raw, limits, lambda train, test: predict_durations(fit_duration_model(train), test), "predicted_mins"
     )
     return predicted.select(PICKUP_TIME, *ROUTE, "trip_distance", "trip_duration_mins", "predicted_mins")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.functions import derived
@@ -131,7 +131,7 @@ def holdout_predictions(trips: DataFrame, settings: FareSettings = FareSettings(
     return predict_fares(fit_training_part(split, settings), split.rows)
 
 
-def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+def score_requests(model: PipelineModel, requests: DataFrame, *carried: Column | str) -> DataFrame:
     """Price planned trips, in a batch or a stream. One with an unusable feature is marked `incomplete`."""
     formula = fare_formula(model)
     complete = all_of(is_finite(F.col(name)) for name in formula.coefficients)
@@ -140,4 +140,5 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
         "hour_of_day",
         F.when(complete, "scored").otherwise("incomplete").alias("status"),
         F.when(complete, formula.predict()).alias("prediction"),
+        *carried,
     )

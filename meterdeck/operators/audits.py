@@ -1,24 +1,19 @@
-"""What cleaning lets through: repeats, reversed fares, stray dates, unknown ids and drifting measures."""
+"""What cleaning lets through: repeats, reversed fares, stray dates, unknown ids and bills that do not add up."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.clock import month_of
+from meterdeck.functions.numeric import HALF_A_CENT, is_finite
 from meterdeck.functions.rules import Limits, is_clean
 from meterdeck.operators.cleaning import with_derived_columns
 from meterdeck.operators.joins import join_lookup
-from meterdeck.operators.quantiles import measure_values, value_counts
 from meterdeck.operators.ranking import share_within
 from meterdeck.operators.routes import location_traffic
-from meterdeck.operators.running import Running
 from meterdeck.operators.totals import trip_totals
-from meterdeck.schema import PICKUP_TIME, ROUTE, TRIP_IDENTITY
+from meterdeck.schema import CHARGES, PICKUP_TIME, ROUTE, TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
 
-DRIFT_MEASURES = ("fare_amount", "trip_distance", "trip_duration_mins", "passenger_count")
-
 
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The identities that several trips share, with their numbers of copies, fares and deliveries.
@@ -91,42 +86,22 @@ def unmatched_location_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def monthly_drift(trips: DataFrame, measures: Sequence[str] = DRIFT_MEASURES) -> DataFrame:
-    """Each measure's mean and exact Kolmogorov-Smirnov distance against the previous delivery."""
-    keys = ["file_month", "measure"]
-    counts = value_counts(measure_values(trips, measures, "file_month"), *keys)
-
-    in_order = Window.partitionBy("measure").orderBy("file_month")
-    months = materialize(
-        counts.groupBy(*keys)
-        .agg(
-            F.sum("occurrences").alias("trip_count"),
-            (F.sum(F.col("value") * F.col("occurrences")) / F.sum("occurrences")).alias("mean_value"),
-        )
-        .withColumns(
-            {
-                "next_month": F.lead("file_month").over(in_order),
-                "previous_month": F.lag("file_month").over(in_order),
-                "previous_mean": F.lag("mean_value").over(in_order),
-            }
-        )
-    )
+def reconcile_bills(trips: DataFrame) -> DataFrame:
+    """Per delivery and vendor, the trips whose total `matches` their charges, is `over` or `under` them, or `unknown`.
 
-    # A value's share counts for its own month and against the next one, so the running sum of these
-    # steps is the gap between the two months' cumulative distributions.
-    share = F.col("occurrences") / F.col("trip_count")
-    sides = F.stack(F.lit(2), F.col("file_month"), share, F.col("next_month"), -share)
-    steps = materialize(
-        join_lookup(counts, months, keys)
-        .select("measure", "value", sides.alias("file_month", "step"))
-        .where(F.col("file_month").isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.sum("step").alias("step"))
+    A missing charge counts as 0. `gap_sum` is what was billed beyond the charges; null where it is unknown.
+    """
+    gap = F.col("gap")
+    difference = F.col("total_amount") - sum(F.coalesce(name, F.lit(0.0)) for name in CHARGES)
+    verdict = (
+        F.when(~is_finite(gap), "unknown")
+        .when(gap > HALF_A_CENT, "over")
+        .when(gap < -HALF_A_CENT, "under")
+        .otherwise("matches")
     )
-    gaps = Running(keys, [F.asc("value")], F.sum, {"gap": "step"}).over(steps)
-    distances = gaps.groupBy(*keys).agg(F.max(F.abs("gap")).alias("ks_distance"))
     return (
-        months.where(F.col("previous_month").isNotNull())
-        .join(distances, keys)
-        .select(*keys, "previous_month", "mean_value", "previous_mean", "ks_distance")
+        trips.withColumn("gap", difference)
+        .groupBy("file_month", "vendorid", verdict.alias("verdict"))
+        .agg(F.count("*").alias("trip_count"), F.sum(F.when(is_finite(gap), gap)).alias("gap_sum"))
+        .withColumn("trip_share", share_within("trip_count", "file_month", "vendorid"))
     )

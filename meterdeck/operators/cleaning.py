@@ -1,6 +1,9 @@
 """Turning raw records into clean trips, and accounting for the rows that are lost on the way."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions import derived, rules
@@ -75,6 +78,42 @@ def rule_failure_counts(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
 
 
+def limit_sensitivity(
+    raw: DataFrame, factors: Sequence[float] = (0.5, 0.75, 1.5, 2.0), limits: Limits = Limits()
+) -> DataFrame:
+    """How many rows would be clean if one upper limit were multiplied by a factor, and the `change` from now.
+
+    One scan serves every limit and factor: rows are counted by the smallest factor at which they pass each rule.
+    """
+    ladder = sorted({1.0, *map(float, factors)})
+
+    def factor_needed(name: str) -> Column:
+        scaled = {factor: replace(limits, **{name: getattr(limits, name) * factor}) for factor in ladder}
+        passes = [F.when(rules.UPPER_LIMITS[name](variant), factor) for factor, variant in scaled.items()]
+        return F.coalesce(*passes).alias(name)
+
+    def rows_passing(factor: Column) -> Column:
+        allowed = {name: F.when(F.col("limit_name") == name, factor).otherwise(1.0) for name in rules.UPPER_LIMITS}
+        passes = rules.all_of(F.col(name) <= most for name, most in allowed.items())
+        return F.sum(F.when(passes, F.col("count")).otherwise(0))
+
+    current = F.create_map(*[F.lit(item) for name in rules.UPPER_LIMITS for item in (name, getattr(limits, name))])
+    factor = F.col("factor")
+    return (
+        with_derived_columns(raw)
+        .where(rules.valid_amounts() & rules.required_fields())
+        .groupBy(*map(factor_needed, rules.UPPER_LIMITS))
+        .count()
+        .select("*", F.explode(current).alias("limit_name", "current_value"))
+        .withColumn("factor", F.explode(F.lit(ladder)))
+        .groupBy("limit_name", factor, (F.col("current_value") * factor).alias("limit_value"))
+        .agg(
+            rows_passing(factor).alias("clean_rows"),
+            (rows_passing(factor) - rows_passing(F.lit(1.0))).alias("change"),
+        )
+    )
+
+
 def preview_clean_trips(trips: DataFrame, n: int = 5) -> DataFrame:
     """The `n` earliest trips with the columns that show what cleaning derived."""
     return top_k(trips.select(*PREVIEW_COLUMNS), ascending(*PREVIEW_COLUMNS), n)

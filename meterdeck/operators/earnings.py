@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterdeck.functions.numeric import is_finite
+from meterdeck.functions.numeric import finite_or_zero, is_finite
 from meterdeck.operators.ranking import total_over
 from meterdeck.operators.totals import mean, sums, trip_totals, with_pickup_names
 
 
 def zone_hour_earnings(trips: DataFrame) -> DataFrame:
     """Fares plus tips per pickup location and hour, in all, per occupied hour and per mile."""
-    tip = F.col("tip_amount")
-    earnings = F.sum(F.col("fare_amount") + F.when(is_finite(tip), tip).otherwise(0.0))
+    earnings = F.sum(F.col("fare_amount") + finite_or_zero(F.col("tip_amount")))
     return trips.groupBy("pulocationid", "hour_of_day").agg(
         F.count("*").alias("trip_count"),
         earnings.alias("earnings"),

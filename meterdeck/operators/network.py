@@ -4,23 +4,22 @@ Trips are scanned once and reduced to one row per route. The iterations are join
 their state checkpointed, so a lost executor costs one step at most.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterdeck.operators.joins import broadcast_if_small
 from meterdeck.operators.ranking import share_within
 from meterdeck.operators.routes import location_traffic
 from meterdeck.operators.totals import mean, trip_totals
 from meterdeck.schema import ROUTE
 from meterdeck.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+ROUTES_PER_TASK = 500_000
 STEPS_PER_CHECKPOINT = 6
 
 
-def _broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
-
-
 def zone_flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each location's weighted PageRank: where a cab that follows riders spends its time in the long run.
 
@@ -28,11 +27,11 @@ def zone_flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e
     starts there, it jumps to a random location. Steps repeat until the scores, taken together, move
     by less than `tolerance` between two checkpoints.
     """
-    routes = materialize(
-        trip_totals(trips, *ROUTE).select(
-            *ROUTE, "trip_count", (follow * share_within("trip_count", "pulocationid")).alias("chance")
-        )
-    )
+    chance = (follow * share_within("trip_count", "pulocationid")).alias("chance")
+    routes = materialize(trip_totals(trips, *ROUTE).select(*ROUTE, "trip_count", chance))
+    leaving = broadcast_if_small(routes.select(F.col("pulocationid").alias("locationid"), "dolocationid", "chance"))
+    tasks = math.ceil(routes.count() / ROUTES_PER_TASK)
+
     locations = materialize(location_traffic(routes))
     size, origins = locations.agg(F.count("*"), F.count_if(F.col("pickup_count") > 0)).first()
     score = F.col("flow_score")
@@ -45,9 +44,8 @@ def zone_flow_rank(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e
         jumps = locations.select("locationid", F.lit((1 - follow * at_origins) / size).alias("flow_score"))
         scores = ranked
         for _ in range(STEPS_PER_CHECKPOINT):
-            leaving = _broadcast_if_small(scores.select(F.col("locationid").alias("pulocationid"), score), size)
-            rides = routes.join(leaving, "pulocationid").select("dolocationid", score * F.col("chance"))
-            scores = jumps.union(rides).groupBy("locationid").agg(F.sum(score).alias("flow_score"))
+            rides = scores.join(leaving, "locationid").select("dolocationid", score * F.col("chance"))
+            scores = jumps.union(rides).coalesce(tasks).groupBy("locationid").agg(F.sum(score).alias("flow_score"))
 
         stepped = materialize(ranked.withColumnRenamed("flow_score", "before").join(scores, "locationid"))
         total, at_origins, moved = stepped.agg(
@@ -71,7 +69,7 @@ def fastest_zone_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
         .select(*ROUTE, mean("duration"))
         .toDF(*pair, "direct_minutes")
     )
-    onward = _broadcast_if_small(links.toDF("to_locationid", "next_locationid", "leg_minutes"), links.count())
+    onward = broadcast_if_small(links.toDF("to_locationid", "next_locationid", "leg_minutes"))
     tasks = trips.sparkSession.sparkContext.defaultParallelism
 
     paths = links.withColumns({"best_minutes": F.col("direct_minutes"), "improved": F.lit(True)})

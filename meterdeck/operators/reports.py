@@ -4,10 +4,14 @@ The `*_report` functions start from `trip_totals`, so that one scan, a stored su
 feed several of them. Zones are grouped by name: location ids that share both names count together.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import percentage
+from meterdeck.functions.rules import Limits, is_clean
+from meterdeck.operators.cleaning import with_derived_columns
 from meterdeck.operators.joins import zones_by
 from meterdeck.operators.ranking import busiest_first, order_report, top_k, total_over
 from meterdeck.operators.totals import (
@@ -92,16 +96,18 @@ def zone_analysis(trips: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _leading_hour(totals_by_hour: DataFrame, measure: str) -> DataFrame:
+    return hourly_report(totals_by_hour).orderBy(F.desc(measure), "hour_of_day").limit(1)
+
+
 def busiest_hour(trips: DataFrame) -> DataFrame:
     """The hour with the most trips; the earliest wins a tie."""
-    hours = trips_by_hour(trips).select("hour_of_day", "trip_count")
-    return hours.orderBy(F.desc("trip_count"), "hour_of_day").limit(1)
+    return _leading_hour(trip_totals(trips, "hour_of_day"), "trip_count").select("hour_of_day", "trip_count")
 
 
 def highest_fare_hour(trips: DataFrame) -> DataFrame:
     """The hour with the highest rounded mean fare; the earliest wins a tie."""
-    hours = trips_by_hour(trips).select("hour_of_day", "avg_fare", "trip_count")
-    return hours.orderBy(F.desc("avg_fare"), "hour_of_day").limit(1)
+    return _leading_hour(trip_totals(trips, "hour_of_day"), "avg_fare").select("hour_of_day", "avg_fare", "trip_count")
 
 
 def top_pickup_location(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -109,18 +115,46 @@ def top_pickup_location(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return top_pickup_counts(trips, zones, k=1)
 
 
-def borough_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each borough's percentage of all trips. Trips from unlisted locations count only in the divisor."""
+def _borough_shares(totals_by_location: DataFrame, zones: DataFrame) -> DataFrame:
     boroughs = zones_by(zones, "pulocationid", "borough").withColumn("listed", F.lit(True))
-    located = trip_totals(trips, "pulocationid").join(boroughs, "pulocationid", "left")
     return (
-        roll_up(located, "borough", "listed")
+        roll_up(totals_by_location.join(boroughs, "pulocationid", "left"), "borough", "listed")
         .withColumn("share_pct", percentage(F.col("trip_count"), total_over("trip_count")))
         .where("listed")
         .select("borough", "trip_count", "share_pct")
     )
 
 
+def borough_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each borough's percentage of all trips. Trips from unlisted locations count only in the divisor."""
+    return _borough_shares(trip_totals(trips, "pulocationid"), zones)
+
+
+def headline_figures(raw: DataFrame, zones: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The figures for a dashboard's front page from one scan: each `figure`, its `subject` and its `value`."""
+    judged = with_derived_columns(raw).withColumn("is_clean", is_clean(limits).eqNullSafe(True))
+    totals = materialize(trip_totals(judged, "is_clean", "hour_of_day", "pulocationid"))
+    clean, removed = totals.where("is_clean"), totals.where(~F.col("is_clean"))
+    by_hour = roll_up(clean, "hour_of_day")
+    largest_borough = top_k(_borough_shares(clean, zones), busiest_first("trip_count", "borough"), 1)
+
+    nothing, rows = F.lit(None), F.coalesce(F.sum("trip_count"), F.lit(0))
+    figures = {
+        "raw_rows": totals.select(nothing, rows),
+        "clean_rows": clean.select(nothing, rows),
+        "removed_rows": removed.select(nothing, rows),
+        "busiest_hour": _leading_hour(by_hour, "trip_count").select("hour_of_day", "trip_count"),
+        "highest_fare_hour": _leading_hour(by_hour, "avg_fare").select("hour_of_day", "avg_fare"),
+        "top_pickup_zone": top_zone_report(clean, zones, 1).select("zone", "pickup_count"),
+        "largest_borough_share": largest_borough.select("borough", "share_pct"),
+    }
+    typed = F.col("subject").cast("string"), F.col("value").cast("double")
+    return reduce(
+        DataFrame.union,
+        [row.toDF("subject", "value").select(F.lit(name).alias("figure"), *typed) for name, row in figures.items()],
+    )
+
+
 def trip_pattern_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Counts and means by borough, zone and hour with subtotals; `grain` names the columns grouped on."""
     labels = {"borough": "borough", "zone": "zone", "hour_of_day": "hour"}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterdeck.functions.numeric import finite_or_zero
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.deliveries import common_types
@@ -89,3 +90,35 @@ def restate_hourly_totals(raw: DataFrame, resent: DataFrame, limits: Limits = Li
             fares("after"),
         )
     )
+
+
+def resend_changes(raw: DataFrame, resent: DataFrame) -> DataFrame:
+    """Resent trips per month by the first thing that they `change`, with their delay and effect on fares.
+
+    The kinds are `new_trip`, `voided`, `fare`, `tip`, `passengers`, `total` and `nothing`. Where a trip is
+    stored more than once, as with a reversal, the row with the highest total is taken for the original.
+    """
+    compared = {"fare": "fare_amount", "tip": "tip_amount", "passengers": "passenger_count", "total": "total_amount"}
+    values = ["total_amount", "fare_amount", "tip_amount", "passenger_count"]
+    records = resent.select(*TRIP_IDENTITY, "record_id", "received_at", "file_month", *values)
+    latest = materialize(latest_records(records))
+    originals = (
+        join_null_safe(raw.select(*TRIP_IDENTITY, *values), _identities(latest), TRIP_IDENTITY, "left_semi")
+        .groupBy(*TRIP_IDENTITY)
+        .agg(F.max(F.struct(*values)).alias("original"))
+    )
+
+    original = F.col("original")
+    is_voided = (F.col("total_amount") == 0) & (original["total_amount"] != 0)
+    change = F.when(original.isNull(), "new_trip").when(is_voided, "voided")
+    for kind, name in compared.items():
+        change = change.when(~F.col(name).eqNullSafe(original[name]), kind)
+    return (
+        join_null_safe(latest, originals, TRIP_IDENTITY, "left")
+        .groupBy("file_month", change.otherwise("nothing").alias("change"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.avg(F.datediff("received_at", F.last_day("file_month"))).alias("avg_days_late"),
+            F.sum(finite_or_zero(F.col("fare_amount")) - finite_or_zero(original["fare_amount"])).alias("fare_change"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterdeck.functions.numeric import HALF_A_CENT
 from meterdeck.operators.joins import join_lookup, join_pickup_zone, zones_by
 from meterdeck.operators.quantiles import measure_values, quantile, ranked_values, value_at_rank
 from meterdeck.operators.ranking import busiest_first, share_within, top_k
@@ -133,8 +134,7 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: float =
         )
     )
     fare, q1, q3 = F.col("fare_amount"), F.col("q1_fare"), F.col("q3_fare")
-    # Half a cent keeps fares that sit exactly on a fence from being flagged by floating-point noise.
-    margin = spreads * (q3 - q1) + 0.005
+    margin = spreads * (q3 - q1) + HALF_A_CENT
     side = F.when(fare > q3 + margin, "high").when(fare < q1 - margin, "low")
     shown = [PICKUP_TIME, *ROUTE, "trip_distance", "fare_amount"]
     return (
@@ -142,3 +142,18 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: float =
         .select(*shown, "route_trips", "q1_fare", "q3_fare", side.alias("side"))
         .where(F.col("side").isNotNull())
     )
+
+
+def flat_fare_routes(trips: DataFrame, min_trips: int = 20, min_share: float = 0.5) -> DataFrame:
+    """The routes of each delivery on which more than `min_share` of the trips cost one and the same fare."""
+    commonest_then_lowest = F.min(F.struct((-F.col("count")).alias("negated_count"), "fare_amount"))
+    flat_share = -F.col("commonest.negated_count") / F.col("trip_count")
+    return (
+        trips.groupBy("file_month", *ROUTE, "fare_amount")
+        .count()
+        .groupBy("file_month", *ROUTE)
+        .agg(F.sum("count").alias("trip_count"), commonest_then_lowest.alias("commonest"))
+        .where((F.col("trip_count") >= min_trips) & (flat_share > min_share))
+        .withColumns({"flat_fare": F.col("commonest.fare_amount"), "flat_share": flat_share})
+        .drop("commonest")
+    )

@@ -1,10 +1,11 @@
 """Later releases of the zone lookup, which arrive as lines of CSV text of uneven quality."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterdeck.schema import ZONE_NAMES, ZONE_SCHEMA
+from meterdeck.operators.totals import mean, sums, trip_totals
+from meterdeck.schema import PICKUP_TIME, ZONE_NAMES, ZONE_SCHEMA
 
 # Spark's CSV reader repairs stray and unclosed quotes in silence, so lines are checked by pattern.
 # The quantifiers are possessive, which keeps very long names from exhausting the matcher's stack.
@@ -34,17 +35,54 @@ def parse_lookup_lines(lines: DataFrame) -> DataFrame:
     return content.select(*LINE_ORDER, status.alias("status"), *fields)
 
 
+def _latest_names(lookup: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
+    """The last well-formed line for each value of `keys`, or else the lookup's own row."""
+    updates = parse_lookup_lines(lines).where(F.col("status") == "ok").drop("status")
+    return (
+        lookup.unionByName(updates, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max(F.struct(*LINE_ORDER, *ZONE_NAMES)).alias("latest"))
+        .select("locationid", *[F.col("latest")[name].alias(name) for name in (*ZONE_NAMES, *LINE_ORDER)])
+    )
+
+
 def apply_releases(lookup: DataFrame, lines: DataFrame) -> DataFrame:
     """The lookup after the well-formed lines: one row per location, set by its latest line.
 
     The winning line's place is kept in the result, so releases can be applied in any order or twice.
     """
-    updates = parse_lookup_lines(lines).where(F.col("status") == "ok").drop("status")
+    return _latest_names(lookup, lines, "locationid")
+
+
+def lookup_history(zones: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each location's names from `valid_from` to the day before `valid_until`; null is an open end."""
+    in_order = Window.partitionBy("locationid").orderBy(F.asc_nulls_first("release_date"))
+    return _latest_names(zones, lines, "locationid", "release_date").select(
+        "locationid",
+        *ZONE_NAMES,
+        F.col("release_date").alias("valid_from"),
+        F.lead("release_date").over(in_order).alias("valid_until"),
+    )
+
+
+def borough_trips_as_of(trips: DataFrame, zones: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each delivery's trips by the borough that their pickup location was in on the day of the pickup.
+
+    `moved_trips` counts those that `zones` alone would file under another borough or leave out.
+    """
+    day = F.col("pickup_date")
+    versions = lookup_history(zones, lines).withColumnRenamed("locationid", "pulocationid")
+    in_force = (F.coalesce("valid_from", day) <= day) & (day < F.coalesce("valid_until", F.date_add(day, 1)))
+    unchanged = zones.select(F.col("locationid").alias("pulocationid"), F.struct("borough").alias("listed"))
+    moved = F.when(F.col("listed").eqNullSafe(F.struct("borough")), 0).otherwise(F.col("trip_count"))
     return (
-        lookup.unionByName(updates, allowMissingColumns=True)
-        .groupBy("locationid")
-        .agg(F.max(F.struct(*LINE_ORDER, *ZONE_NAMES)).alias("latest"))
-        .select("locationid", *[F.col("latest")[name].alias(name) for name in (*ZONE_NAMES, *LINE_ORDER)])
+        trip_totals(trips, "file_month", "pulocationid", F.to_date(PICKUP_TIME).alias("pickup_date"))
+        .join(versions, "pulocationid")
+        .where(in_force)
+        .join(unchanged, "pulocationid", "left")
+        .groupBy("file_month", "borough")
+        .agg(*sums("trip_count", "fare_sum"), F.sum(moved).alias("moved_trips"))
+        .select("file_month", "borough", "trip_count", "moved_trips", mean("fare"))
     )
 
 

@@ -15,7 +15,7 @@ from meterdeck.plans.publish import publish
 from meterdeck.schema import CLEAN_TRIP_SCHEMA
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
-from meterdeck.sources.trips import read_raw_trips
+from meterdeck.sources.trips import read_deliveries
 from meterdeck.sources.versioned_table import VersionedTable
 
 
@@ -56,7 +56,7 @@ def load_months(
 ) -> list[date]:
     """Load or reload the given months, or else all that are not loaded yet. Returns the months it loaded."""
     files.require_apart(spark, root, raw_path)
-    raw = read_raw_trips(spark, raw_path)
+    raw = read_deliveries(spark, raw_path)
     due = sorted(set(_calendar_months(raw)) - set(loaded_months(spark, root))) if months is None else list(months)
     for month in due:
         load_month(raw, root, month, limits)
@@ -80,7 +80,7 @@ def refresh_hourly_summary(
     The summary holds 24 rows of totals per delivery. A refresh reads only that delivery's trips and
     replaces only its rows, so taking a month in twice does not count it twice.
     """
-    raw = read_raw_trips(spark, raw_path)
+    raw = read_deliveries(spark, raw_path)
     summary = VersionedTable(spark, folder, "file_month")
 
     def totals(delivery: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def require_equal(**counts: int) -> None:
         raise CountMismatch(", ".join(f"{name} = {count}" for name, count in counts.items()))
 
 
-def show(title: str, rows: DataFrame, n: int) -> None:
+def show(title: str, rows: DataFrame, n: int = 100) -> None:
     """Log the first `n` rows as a table."""
     lines = [rows.columns, *([str(value) for value in row] for row in rows.head(n))]
     widths = [max(map(len, column)) for column in zip(*lines)]

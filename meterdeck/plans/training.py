@@ -64,7 +64,7 @@ def train(trips: DataFrame, model_path: str, settings: FareSettings = FareSettin
 def train_fare_model(
     spark: SparkSession, trip_folder: str, model_path: str, settings: FareSettings = FareSettings()
 ) -> TrainingReport:
-    """`train` on a published folder."""
+    """Split the published trips, fit the fare model, judge it on the held-out part and save it."""
     files.require_apart(spark, model_path, trip_folder)
     return train(read_processed_trips(spark, trip_folder), model_path, settings)
 

@@ -1,4 +1,4 @@
-"""Jobs that merge later records into the stored raw trips and the stored zone lookup."""
+"""Jobs that merge later records into the stored raw trips and zone lookup, and look after such tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from meterdeck.operators import resends
 from meterdeck.operators.zone_releases import apply_releases, lookup_changes
 from meterdeck.plans.support import log
 from meterdeck.sources.scratch import materialize
-from meterdeck.sources.trips import read_raw_trips
+from meterdeck.sources.trips import read_deliveries
 from meterdeck.sources.versioned_table import VersionedTable
 
 
@@ -20,7 +20,7 @@ def store_raw_trips(spark: SparkSession, raw_path: str, folder: str) -> None:
     """Fill the store with the raw trips. An existing store is left as it is, with what was merged into it."""
     store = raw_trip_store(spark, folder)
     if not store.exists:
-        store.replace(read_raw_trips(spark, raw_path).withColumn("outcome", F.lit("kept")))
+        store.replace(read_deliveries(spark, raw_path).withColumn("outcome", F.lit("kept")))
 
 
 def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> DataFrame:
@@ -48,3 +48,15 @@ def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str) -> DataF
         store.replace(zones)
     store.replace(apply_releases(store.read(), lines))
     return lookup_changes(zones, store.read())
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a table that a merge or a stream keeps."""
+    return VersionedTable(spark, folder).read()
+
+
+def compact_table(spark: SparkSession, folder: str) -> list[str]:
+    """Gather a table's small appends into large files, and list the folders that it no longer needs."""
+    table = VersionedTable(spark, folder)
+    log.info("Compacted the months %s of %s", sorted(table.compact()), folder)
+    return table.superseded_folders()

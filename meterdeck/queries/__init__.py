@@ -29,6 +29,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
+    """Run one of the ready-made queries over a data folder."""
+    return all_queries()[query](spark, data_dir)
+
+
 def duckdb_sql(query: Query) -> str | None:
     """The SQL that states a query's result over views named after the data sets, if there is any."""
     statement = resources.files(query.__module__) / f"{query.__name__}.sql"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.models.fare import fit_training_part, save_fare_model, split_model_rows
 from meterdeck.operators.cleaning import clean_trips
+from meterdeck.schema import DATA_SETS
 from meterdeck.sources import files
 from meterdeck.sources.catalog import create_database
 from meterdeck.sources.csv_files import write_zones
@@ -18,10 +19,12 @@ def path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(path(data_dir, name))
+    """A data set with its declared schema."""
+    return spark.read.schema(DATA_SETS[name]).parquet(path(data_dir, name))
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw trips with the files' own schema, so that further columns pass through."""
     return read_raw_trips(spark, path(data_dir, "trips"))
 
 

@@ -81,6 +81,11 @@ def restate_report_after_resends(spark: SparkSession, data_dir: str) -> DataFram
     return resends.restate_hourly_totals(inputs.raw(spark, data_dir), inputs.table(spark, data_dir, "resent_trips"))
 
 
+def resend_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's resent records change, how late they come and what they do to the fares."""
+    return resends.resend_changes(inputs.raw(spark, data_dir), inputs.table(spark, data_dir, "resent_trips"))
+
+
 def read_zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the lookup's releases as typed rows, with malformed ones marked."""
     parsed = zone_releases.parse_lookup_lines(inputs.table(spark, data_dir, "zone_lookup_lines"))
@@ -91,3 +96,9 @@ def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lookup after all releases, with what happened to each location."""
     lines = inputs.table(spark, data_dir, "zone_lookup_lines")
     return upserts.upsert_zone_lookup(inputs.zones(spark, data_dir), lines, scratch_folder(spark, "lookup-store"))
+
+
+def borough_trips_as_of_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per delivery and borough under the lookup release that was in force on the day of the pickup."""
+    lines = inputs.table(spark, data_dir, "zone_lookup_lines")
+    return zone_releases.borough_trips_as_of(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir), lines)

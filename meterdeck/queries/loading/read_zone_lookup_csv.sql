@@ -1,18 +1,3 @@
-WITH split_lines AS (
-    SELECT line_id, release_date, line_no,
-        regexp_extract(
-            line_text,
-            '^([0-9]{1,18}|"[0-9]{1,18}")' || repeat(',("(?:[^"]|"")*"|[^",]*)', 3) || '$',
-            ['id', 'borough', 'zone', 'service_zone']
-        ) AS field
-    FROM zone_lookup_lines
-    WHERE line_no <> 1 AND line_text <> ''
-), parsed_lines AS (
-    SELECT line_id, release_date, line_no,
-        [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
-            FOR f IN [field.id, field.borough, field.zone, field.service_zone]] AS value
-    FROM split_lines
-)
 SELECT line_id, release_date, if(value[1] IS NULL, 'malformed', 'ok') AS status,
     value[1]::BIGINT AS locationid, value[2] AS borough, value[3] AS zone, value[4] AS service_zone
 FROM parsed_lines

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterdeck.models import categorical, clustering, evaluation, fare, forecast, meter_rates
+from meterdeck.models import categorical, clustering, evaluation, fare, forecast, meter_rates, quotes
+from meterdeck.operators import drift
 from meterdeck.plans import training
 from meterdeck.queries import inputs
 from meterdeck.sources.scratch import scratch_folder
@@ -50,6 +51,19 @@ def score_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_fare_requests(spark, model_path, requests_path, scratch_folder(spark, "scored"))
 
 
+def quote_fare_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned trips with a range that holds the actual fare nine times in ten, judging by held-out trips."""
+    split = fare.split_model_rows(inputs.trips(spark, data_dir))
+    model = fare.fit_training_part(split)
+    ranges = quotes.error_ranges(model, split.part("test"))
+    return quotes.quote_requests(model, ranges, inputs.table(spark, data_dir, "fare_requests"))
+
+
+def fare_request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the planned trips that the model prices are from the trips that it learned from."""
+    return drift.request_drift(inputs.trips(spark, data_dir), inputs.table(spark, data_dir, "fare_requests"))
+
+
 def fare_formula_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the published fitted formula and meter rates match each month's fares."""
     return meter_rates.formula_metrics(inputs.trips(spark, data_dir))
@@ -93,12 +107,12 @@ def robust_meter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def categorical_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's fares, predicted with locations and hours as categories."""
     model_path = scratch_folder(spark, "categorical-model")
-    return categorical.latest_month_fares(inputs.trips(spark, data_dir), model_path)
+    return categorical.latest_month_fares(inputs.raw(spark, data_dir), model_path)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's durations, predicted from what is known at pickup."""
-    return categorical.latest_month_durations(inputs.trips(spark, data_dir))
+    return categorical.latest_month_durations(inputs.raw(spark, data_dir))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterdeck.operators import audits, cleaning, profiling
+from meterdeck.operators import audits, cleaning, drift, profiling
 from meterdeck.plans import publish
 from meterdeck.plans.support import show
 from meterdeck.queries import inputs
@@ -13,11 +13,12 @@ from meterdeck.sources.scratch import scratch_folder
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, column types and missing values of the raw trips and of the lookup."""
-    trips, zones = (
-        profiling.profile_columns(inputs.table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("trips", "zones")
-    )
-    return trips.unionByName(zones)
+
+    def profile(name: str) -> DataFrame:
+        as_stored = spark.read.parquet(inputs.path(data_dir, name))
+        return profiling.profile_columns(as_stored).select(F.lit(name).alias("table_name"), "*")
+
+    return profile("trips").unionByName(profile("zones"))
 
 
 def describe_raw_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +53,11 @@ def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.rule_failure_counts(inputs.raw(spark, data_dir))
 
 
+def cleaning_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows cleaning would keep if one of its upper limits were tighter or looser."""
+    return cleaning.limit_sensitivity(inputs.raw(spark, data_dir))
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that cleaning removes, stored for review with the rules it breaks."""
     folder = scratch_folder(spark, "quarantine")
@@ -80,4 +86,9 @@ def net_fares_after_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fare and its main predictors move from one delivery to the next."""
-    return audits.monthly_drift(inputs.trips(spark, data_dir))
+    return drift.monthly_drift(inputs.trips(spark, data_dir))
+
+
+def billing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's bills that do and do not equal the sum of their charges, per delivery."""
+    return audits.reconcile_bills(inputs.trips(spark, data_dir))

@@ -72,9 +72,8 @@ def query_trip_table_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_hoc_trip_sql(spark: SparkSession, data_dir: str, sql: str = FARES_BY_HOUR_AND_PARTY_SIZE) -> DataFrame:
     """Any SQL query over the registered table `trips`; by default, fares by hour and party size."""
-    database, folder = inputs.scratch_database(spark), inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
-    catalog.register_trips_table(spark, database, "trips", folder)
-    return catalog.query_trips_table(spark, database, sql)
+    folder = inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
+    return dashboards.answer_sql(spark, folder, sql, inputs.scratch_database(spark))
 
 
 def trips_with_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +108,11 @@ def borough_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.borough_share(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))
 
 
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts, busiest and dearest hour, top zone and largest borough, all from one scan."""
+    return reports.headline_figures(inputs.raw(spark, data_dir), inputs.zones(spark, data_dir))
+
+
 def trip_pattern_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down table by borough, zone and hour, with subtotals and a grand total."""
     return reports.trip_pattern_totals(inputs.trips(spark, data_dir), inputs.zones(spark, data_dir))

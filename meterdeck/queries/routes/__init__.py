@@ -41,6 +41,11 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_fare_outliers(inputs.trips(spark, data_dir))
 
 
+def flat_fare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes on which most riders pay the same fare, which no meter formula can explain."""
+    return routes.flat_fare_routes(inputs.trips(spark, data_dir))
+
+
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations ranked by where a cab that follows riders spends its time."""
     return network.zone_flow_rank(inputs.trips(spark, data_dir))

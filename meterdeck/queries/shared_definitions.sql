@@ -28,4 +28,18 @@ WITH timed_trips AS NOT MATERIALIZED (
     SELECT * EXCLUDE (failed_field_rules, failed_rules) FROM judged_trips WHERE failed_rules = ''
 ), located_trips AS (
     SELECT clean_trips.*, zone, borough, service_zone FROM clean_trips JOIN zones ON pulocationid = locationid
+), split_lines AS (
+    SELECT line_id, release_date, line_no,
+        regexp_extract(
+            line_text,
+            '^([0-9]{1,18}|"[0-9]{1,18}")' || repeat(',("(?:[^"]|"")*"|[^",]*)', 3) || '$',
+            ['id', 'borough', 'zone', 'service_zone']
+        ) AS field
+    FROM zone_lookup_lines
+    WHERE line_no <> 1 AND line_text <> ''
+), parsed_lines AS (
+    SELECT line_id, release_date, line_no,
+        [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
+            FOR f IN [field.id, field.borough, field.zone, field.service_zone]] AS value
+    FROM split_lines
 )

@@ -20,6 +20,17 @@ CHECKED_COLUMNS = (
     "total_amount",
 )
 DERIVED_COLUMNS = ("trip_duration_mins", "speed_mph", "hour_of_day")
+# The amounts that should add up to `total_amount`.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 PROFILED_MEASURES = ("fare_amount", "trip_distance", "passenger_count", "tip_amount")
 
 TRIP_SCHEMA = """
@@ -42,3 +53,12 @@ FARE_REQUEST_SCHEMA = """
     trip_distance double, trip_duration_mins double, passenger_count double
 """
 ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
+LOOKUP_LINE_SCHEMA = "line_id bigint, release_date date, line_no int, line_text string"
+
+DATA_SETS = {
+    "trips": TRIP_SCHEMA,
+    "zones": ZONE_SCHEMA,
+    "resent_trips": RESENT_TRIP_SCHEMA,
+    "fare_requests": FARE_REQUEST_SCHEMA,
+    "zone_lookup_lines": LOOKUP_LINE_SCHEMA,
+}

@@ -45,11 +45,14 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def require_apart(spark: SparkSession, target: str, *inputs: str) -> None:
-    """Refuse to replace `target` if that would destroy one of the job's own inputs."""
+    """Refuse to replace `target` if it holds, or lies within, one of the job's own input paths or patterns."""
     replaced = join(qualified(spark, target), "")
     for path in inputs:
-        if join(qualified(spark, path), "").startswith(replaced):
-            raise ValueError(f"Replacing {target} would destroy the input {path}")
+        file_system, location = _locate(spark, path)
+        for status in file_system.globStatus(location) or []:
+            read = join(status.getPath().toString(), "")
+            if read.startswith(replaced) or replaced.startswith(read):
+                raise ValueError(f"Replacing {target} would change the input {path}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """Raw trip files and the published folder of clean trips."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources import files
 
+_MONTH_FOLDER = "/([0-9]{4}/[0-9]{2})/[^/]+$"
+
 
 def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     """Raw trips with the files' own schema. Fails if a column that cleaning checks is missing."""
@@ -19,6 +22,20 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     return raw
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trips with `file_month`. Files without that column take it from their `yyyy/mm` folder.
+
+    Name such folders with a pattern, as in `raw/*/*`. A filter on the month skips the other months' files.
+    """
+    raw = read_raw_trips(spark, path)
+    if "file_month" in map(str.lower, raw.columns):
+        return raw
+    strays = [name for name in raw.inputFiles() if not re.search(_MONTH_FOLDER, name)]
+    if strays:
+        raise ValueError(f"{strays[0]} has no file_month column and does not lie in a yyyy/mm folder")
+    return raw.withColumn("file_month", F.to_date(F.regexp_extract("_metadata.file_path", _MONTH_FOLDER, 1), "yyyy/MM"))
+
+
 def write_processed_trips(
     trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",), compact: bool = True
 ) -> None:
@@ -29,7 +46,8 @@ def write_processed_trips(
     task writes a file for every hour, which suits only large input splits.
     """
     arranged = trips.hint("rebalance", *partition_by) if compact else trips
-    arranged.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite")
     if all(name.startswith(("_", ".")) for name in files.list_names(trips.sparkSession, folder)):
         # A partitioned write of no rows leaves no file, and readers need one for the schema.
         trips.where(F.lit(False)).write.parquet(folder, mode="append")

@@ -23,15 +23,15 @@ class VersionedTable:
     Here every change writes new folders and then adds one journal entry, so it takes effect whole or
     not at all, and months that it does not touch are neither read nor rewritten.
 
-    `month_column` is the date or time that divides the table into months; without it there is a single
+    `month_column` is the date or time that divides a new table into months; without it there is a single
     part. A change that carries a stream's `batch_id` is ignored if that batch is already in the table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, month_column: str | None = None):
         self._spark = spark
         self._folder = folder
-        self._month_column = month_column
         self._journal = Journal(spark, files.join(folder, "_journal"))
+        self._month_column = self._journal.state.get("month_column", month_column)
 
     @property
     def exists(self) -> bool:
@@ -109,7 +109,12 @@ class VersionedTable:
             if name.startswith("_month="):
                 month = name.removeprefix("_month=")
                 writes[month] = [*writes.get(month, []), write]
-        state = {"schema": rows.schema.jsonValue(), "writes": writes, "notes": notes or {}}
+        state = {
+            "schema": rows.schema.jsonValue(),
+            "month_column": self._month_column,
+            "writes": writes,
+            "notes": notes or {},
+        }
         if batch_id is not None:
             state["batch_id"] = batch_id
         self._journal.append(self._journal.state | state)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import Limits
 from meterdeck.models.fare import load_fare_model, save_fare_model, score_requests
-from meterdeck.operators.joins import join_null_safe
+from meterdeck.operators.joins import fits_in_broadcast, join_null_safe
 from meterdeck.operators.resends import latest_records
 from meterdeck.schema import FARE_REQUEST_SCHEMA, PICKUP_TIME, RESENT_TRIP_SCHEMA, TRIP_IDENTITY, TRIP_SCHEMA
 from meterdeck.sources import files
@@ -40,11 +40,17 @@ def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Lim
 
 
 def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose `keys` are not in `seen`. Copies share their pickup month."""
-    distinct = batch.distinct()
+    """The batch's distinct rows whose `keys` are not in `seen`. Copies share their pickup month.
+
+    A small batch's hashes are sent to the scan of the stored rows, so that only likely copies are shuffled.
+    """
     if not seen.exists:
-        return distinct
-    return join_null_safe(distinct, seen.read(seen.months_of(batch)), keys, "left_anti")
+        return batch.distinct()
+    stored = seen.read(seen.months_of(batch))
+    hashes = batch.select(F.xxhash64(*keys).alias("batch_hash"))
+    if fits_in_broadcast(hashes):
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("batch_hash"), "left_semi")
+    return join_null_safe(batch.distinct(), stored, keys, "left_anti")
 
 
 def append_distinct_trips(spark: SparkSession, feed: Feed, folder: str) -> None:

@@ -24,13 +24,6 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-SCHEMAS = {
-    "trips": schema.TRIP_SCHEMA,
-    "zones": schema.ZONE_SCHEMA,
-    "resent_trips": schema.RESENT_TRIP_SCHEMA,
-    "fare_requests": schema.FARE_REQUEST_SCHEMA,
-    "zone_lookup_lines": "line_id bigint, release_date date, line_no int, line_text string",
-}
 
 ZONES = [
     dict(zip(("locationid", *schema.ZONE_NAMES), values))
@@ -83,12 +76,12 @@ def lookup_lines(release_date, *texts, first_id=0):
 
 
 def arrow_table(rows, name="trips"):
-    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    fields = [field.split() for field in schema.DATA_SETS[name].split(",")]
     return pa.Table.from_pylist(list(rows), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields]))
 
 
 def frame(spark, rows, name="trips"):
-    return spark.createDataFrame(arrow_table(rows, name), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(rows, name), schema.DATA_SETS[name])
 
 
 def cleaned(spark, rows):
@@ -103,7 +96,7 @@ def write_file(path, rows, name="trips"):
 
 def write_data_dir(folder, **tables):
     """A data folder with the given data sets. The lookup defaults to ZONES and the others to no rows."""
-    for name in SCHEMAS:
+    for name in schema.DATA_SETS:
         write_file(Path(folder, f"{name}.parquet"), tables.get(name, ZONES if name == "zones" else []), name)
     return str(folder)
 

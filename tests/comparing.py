@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meterdeck.queries import duckdb_sql, loading
-
-DATA_SETS = ("trips", "zones", "resent_trips", "fare_requests", "zone_lookup_lines")
+from meterdeck.schema import DATA_SETS
 
 
 def run_duckdb(sql, data_dir):
