@@ -8,7 +8,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterdeck.sources.scratch import materialize
@@ -53,18 +53,21 @@ class Running:
         """For groups whose size is known to be bounded: one shuffle, one task per group."""
         group = Window.partitionBy(*self.keys)
         until_here = group.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        return rows.withColumns(self._columns(self.so_far, until_here) | self._columns(self.overall, group))
+        so_far = {name: self.combine(source).over(until_here) for name, source in self.so_far.items()}
+        overall = {name: self.combine(source).over(group) for name, source in self.overall.items()}
+        return rows.withColumns(so_far | overall)
 
     def over_slices(self, rows: DataFrame, slice_number: Column) -> DataFrame:
         """One task per slice. `slice_number` must never fall along `order`, and `rows` is read twice."""
-        sliced = rows.withColumn("_slice", slice_number)
-        sources = {source: source for source in (*self.so_far.values(), *self.overall.values())}
+        sources = {name: F.col(source) for name, source in {**self.so_far, **self.overall}.items()}
+        sliced = rows.withColumns({"_slice": slice_number, **sources})
         group = Window.partitionBy(*self.keys)
         earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         openings = (
             sliced.groupBy(*self.keys, "_slice")
-            .agg(*[self.combine(source).alias(source) for source in sources])
-            .withColumns(self._columns(sources, earlier_slices) | self._columns(self.overall, group))
+            .agg(*[self.combine(name).alias(name) for name in sources])
+            .withColumns({name: self.combine(name).over(earlier_slices) for name in self.so_far})
+            .withColumns({name: self.combine(name).over(group) for name in self.overall})
             .withColumn("_is_opening", F.lit(True))
         )
 
@@ -73,13 +76,10 @@ class Running:
             .orderBy(F.asc_nulls_last("_is_opening"), *self.order)
             .rowsBetween(Window.unboundedPreceding, 0)
         )
-        from_opening = {name: F.first(name).over(until_here) for name in self.overall}
         return (
             sliced.unionByName(openings, allowMissingColumns=True)
-            .withColumns(self._columns(self.so_far, until_here) | from_opening)
+            .withColumns({name: self.combine(name).over(until_here) for name in self.so_far})
+            .withColumns({name: F.first(name).over(until_here) for name in self.overall})
             .where(F.col("_is_opening").isNull())
-            .select(*rows.columns, *self.so_far, *self.overall)
+            .drop("_slice", "_is_opening")
         )
-
-    def _columns(self, sources: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
-        return {name: self.combine(source).over(window) for name, source in sources.items()}

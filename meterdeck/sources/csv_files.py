@@ -27,8 +27,15 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup with its declared types. `N/A` stays text; a wrong header or id fails the read."""
-    return _read_csv(spark, path, ZONE_SCHEMA)
+    """The zone lookup with its declared types. `N/A` stays text; a wrong header or id fails the read.
+
+    So does an id that is listed twice, because every report would count its trips twice.
+    """
+    zones = _read_csv(spark, path, ZONE_SCHEMA)
+    repeated = zones.groupBy("locationid").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"{path} lists location {repeated.locationid} more than once")
+    return zones
 
 
 def write_zones(zones: DataFrame, folder: str) -> None:

@@ -42,6 +42,13 @@ ZONES = [
     ]
 ]
 
+LOOKUP_CSV = '''"LocationID","Borough","Zone","service_zone"
+1,"North","Airfield","Airport"
+2,"North","Market, ""Lower""","Core"
+3,"North","Market, ""Lower""","Core"
+8,"N/A","N/A","N/A"
+'''
+
 
 def trip(pickup=MORNING, seconds=600, **changes):
     """A clean ten-minute trip of two miles, with `changes` applied."""
@@ -94,6 +101,11 @@ def write_file(path, rows, name="trips"):
     return str(path)
 
 
+def write_text(path, text):
+    Path(path).write_text(text)
+    return str(path)
+
+
 def write_data_dir(folder, **tables):
     """A data folder with the given data sets. The lookup defaults to ZONES and the others to no rows."""
     for name in schema.DATA_SETS:

@@ -49,3 +49,32 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(spark, query, data_dir):
     assert_same_rows(query(spark, str(data_dir)), run_duckdb(duckdb_sql(query), data_dir))
+
+
+def column(rows, name):
+    """The values of one column in ascending order."""
+    return sorted(row[name] for row in rows.collect())
+
+
+def file_states(folder):
+    """Every file under a folder with the time of its last change, to tell whether a job touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def design_matrix(trips, features):
+    return np.column_stack([np.ones(len(trips)), trips[list(features)].to_numpy(float)])
+
+
+def least_squares_terms(trips, label, features):
+    """The intercept and the coefficients of the best linear formula, from NumPy."""
+    design = design_matrix(trips, features)
+    scale = np.abs(design).max(axis=0)
+    return np.linalg.lstsq(design / scale, trips[label].to_numpy(float), rcond=1e-13)[0] / scale
+
+
+def least_squares_errors(train, test, label, features):
+    return test[label].to_numpy() - design_matrix(test, features) @ least_squares_terms(train, label, features)
+
+
+def rmse(errors):
+    return float(np.sqrt(np.mean(np.square(errors))))

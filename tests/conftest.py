@@ -2,45 +2,59 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from meterdeck.session import start_session
 from tests.building import awkward_tables, write_data_dir
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session. Its zone has daylight saving, so that any dependence on the zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/Chicago")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        # The tests' jobs are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.log.level": "ERROR",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Chicago",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+    }
+    session = start_session("meterdeck tests", settings)
     yield session
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def test_data():
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    originals = {}
+
+    def change(name, value):
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    """A path for a job's output, at which there is nothing yet."""
+    return str(tmp_path / "output")
 
 
 @pytest.fixture(scope="session")
-def small_dir(test_data):
-    return str(test_data / "sf0.001")
+def small_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="session")
-def medium_dir(test_data):
-    return str(test_data / "sf0.01")
+def medium_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
