@@ -6,7 +6,7 @@ follows from a hash of its values, so it is the same in every run, retry and lay
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import uniform_hash
 from meterdeck.models.moments import Moments, combined, moments_by
+from meterdeck.sources.scratch import materialize
 
+HASH_BUCKETS = 4096
 COPIES_PER_BLOCK = 500_000
 
 
@@ -52,33 +54,44 @@ def _is_balanced(cells: Mapping[tuple, Moments], shares: Sequence[float]) -> boo
 
 def number_copies(rows: DataFrame) -> DataFrame:
     """The same rows, with equal ones told apart by `copy`. A large set of copies is rebuilt by many tasks."""
+    counts = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     last, start = F.col("copies") - 1, F.col("start")
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
+        counts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
         .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, start)
         .select(*rows.columns, F.explode(F.sequence(start, F.least(start + COPIES_PER_BLOCK - 1, last))))
         .toDF(*rows.columns, "copy")
     )
 
 
+def _number_common_copies(rows: DataFrame) -> DataFrame:
+    """`number_copies` for the hash buckets that very common rows make overfull. The rest is not shuffled."""
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(HASH_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    even_size = sum(sizes.values()) / HASH_BUCKETS
+    is_overfull = bucket.isin([number for number, size in sizes.items() if size > 2 * even_size])
+    return rows.where(~is_overfull).withColumn("copy", F.lit(0)).union(number_copies(rows.where(is_overfull)))
+
+
+def _with_ever_fewer_ties(rows: DataFrame) -> Iterator[DataFrame]:
+    yield rows
+    yield _number_common_copies(rows)
+    yield number_copies(rows)
+
+
 def deal(rows: DataFrame, shares: Mapping[str, float], seed: int, stratum: str = "hour_of_day") -> Split:
     """Deal the rows to the named parts, so that each holds about its share, overall and of every stratum.
 
-    Equal rows stay together, which keeps a test row's twin out of the training data. If one row is so
-    common that this upsets the shares, copies are dealt one by one instead. The scan that checks the
+    Equal rows stay together, which keeps a test row's twin out of the training data. If rows are so
+    common that this upsets the shares, their copies are dealt one by one. The scan that checks the
     shares also gathers the moments, so a linear fit needs no further one.
     """
     names, sizes = list(shares), list(shares.values())
-
-    def dealt(candidates: DataFrame) -> tuple[DataFrame, dict[tuple, Moments]]:
+    for candidates in _with_ever_fewer_ties(rows):
         numbered = candidates.withColumn("part", _part_number(sizes, seed, candidates.columns))
-        return numbered, moments_by(numbered, rows.columns, "part", stratum)
-
-    numbered, cells = dealt(rows)
-    if not _is_balanced(cells, sizes):
-        numbered, cells = dealt(number_copies(rows))
+        cells = moments_by(numbered, rows.columns, "part", stratum)
+        if _is_balanced(cells, sizes):
+            break
 
     by_name: dict[str, list[Moments]] = {}
     for part, value in sorted(cells):

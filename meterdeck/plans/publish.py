@@ -34,7 +34,7 @@ def publish(raw: DataFrame, folder: str, limits: Limits = Limits()) -> Publicati
     trips = clean_trips(raw, limits)
     show("Clean trips", trips.select(*PREVIEW_COLUMNS), 5)
 
-    write_processed_trips(trips, folder)
+    write_processed_trips(trips, folder, funnel.clean_rows)
     stored = verify_output(raw.sparkSession, folder).first()
     log.info("%s holds %d rows with the columns %s", folder, *stored)
     require_equal(clean_rows=funnel.clean_rows, stored_rows=stored.row_count)

@@ -38,8 +38,8 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_folder(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> str:
     """A new folder that holds the clean trips by hour, with only the `columns` that its reader needs."""
-    folder = scratch_folder(spark, "trips")
-    write_processed_trips(trips(spark, data_dir).select(*columns), folder)
+    folder, delivered = scratch_folder(spark, "trips"), raw(spark, data_dir)
+    write_processed_trips(clean_trips(delivered).select(*columns), folder, delivered.count())
     return folder
 
 

@@ -1,5 +1,6 @@
 """Raw trip files and the published folder of clean trips."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources import files
 
+MAX_GATHERED_ROWS = 1_000_000
+ROWS_PER_WRITER = 24 * 2_000_000
+
 _MONTH_FOLDER = "/([0-9]{4}/[0-9]{2})/[^/]+$"
 
 
@@ -37,15 +41,19 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_processed_trips(
-    trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",), compact: bool = True
+    trips: DataFrame, folder: str, expected_rows: int | None = None, partition_by: Sequence[str] = ("hour_of_day",)
 ) -> None:
-    """Replace `folder` with partitioned Parquet.
+    """Replace `folder` with partitioned Parquet. The rows are counted unless a rough number is given.
 
-    With `compact`, one shuffle splits busy hours over several tasks and gathers quiet ones, so that
-    files come out near Spark's advisory partition size. Without it there is no shuffle, but every
-    task writes a file for every hour, which suits only large input splits.
+    Few rows are gathered into one file per hour. Many are written by the tasks that read them, with no
+    shuffle for a busy hour to unbalance, and each task takes enough input for its files to be large.
     """
-    arranged = trips.hint("rebalance", *partition_by) if compact else trips
+    row_count = trips.count() if expected_rows is None else expected_rows
+    if row_count <= MAX_GATHERED_ROWS:
+        arranged = trips.hint("rebalance", *partition_by)
+    else:
+        cores = trips.sparkSession.sparkContext.defaultParallelism
+        arranged = trips.coalesce(max(math.ceil(row_count / ROWS_PER_WRITER), 4 * cores))
     writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")
     if all(name.startswith(("_", ".")) for name in files.list_names(trips.sparkSession, folder)):

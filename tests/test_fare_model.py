@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterdeck.models import evaluation, fare, quotes
 from meterdeck.models.fare import FEATURES, LABEL, MODEL_COLUMNS, FareSettings
+from meterdeck.models.split import train_test_split
 from meterdeck.plans import training
 from meterdeck.queries import inputs, modelling, streams
 from meterdeck.schema import PICKUP_TIME
@@ -53,6 +54,21 @@ def test_equal_rows_stay_on_one_side_unless_they_would_upset_the_shares(spark):
     assert fare.split_model_rows(cleaned(spark, [trip()] * 2000)).size("train") == pytest.approx(1600, abs=90)
 
 
+def test_one_very_common_row_does_not_part_the_twins_among_the_others(spark):
+    rows = spark.range(150_000).selectExpr("if(id < 50000, -1, id div 2) AS value", "0 AS hour_of_day")
+    split = train_test_split(rows)
+    assert split.size("train") == pytest.approx(120_000, rel=0.01)
+    assert split.size("train") + split.size("test") == 150_000
+    assert split.part("train").intersect(split.part("test")).count() < 30
+
+
+def test_shares_hold_even_if_every_row_has_many_copies(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 30000 AS value", "int(id % 30000 % 24) AS hour_of_day")
+    share = F.avg((F.col("split_name") == "train").cast("int"))
+    for _, train_share in train_test_split(rows).rows.groupBy("hour_of_day").agg(share).collect():
+        assert train_share == pytest.approx(0.8, abs=0.01)
+
+
 @pytest.mark.parametrize("settings", [FareSettings(), FareSettings(strength=0), FareSettings(strength=1, l1_share=1)])
 def test_fit_equals_mllibs_fit_to_the_rows_themselves(spark, medium_dir, settings):
     rows = fare.model_input(inputs.trips(spark, medium_dir))

@@ -7,6 +7,7 @@ from meterdeck.models import split
 from meterdeck.operators import joins, network, running
 from meterdeck.operators.running import Running
 from meterdeck.queries import all_queries
+from meterdeck.sources import trips
 from tests.comparing import assert_matches_sql, assert_same_rows, column
 
 QUERIES = all_queries()
@@ -95,3 +96,11 @@ def test_large_set_of_copies_is_numbered_by_several_tasks(one_hot_key, monkeypat
     numbered = split.number_copies(one_hot_key.select("key"))
     assert column(numbered, "copy") == list(range(6400))
     assert largest_task_share(numbered) < 0.3
+
+
+def test_large_publication_spreads_a_hot_hour_over_a_bounded_number_of_files(spark, folder):
+    writers = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * writers, numPartitions=5 * writers).withColumn("hour_of_day", F.lit(18))
+    trips.write_processed_trips(rows, folder, expected_rows=trips.MAX_GATHERED_ROWS + 1)
+    by_file = trips.read_processed_trips(spark, folder).groupBy(F.col("_metadata.file_name")).count()
+    assert column(by_file, "count") == [100] * writers

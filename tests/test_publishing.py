@@ -74,7 +74,10 @@ def test_output_that_overlaps_the_input_is_refused(spark, tmp_path, raw_path, so
 
 
 def test_rows_lost_in_the_write_fail_the_job(spark, raw_path, folder, monkeypatch):
-    monkeypatch.setattr(publish, "write_processed_trips", lambda rows, path: write_processed_trips(rows.limit(1), path))
+    def lossy_write(rows, *arguments):
+        write_processed_trips(rows.limit(1), *arguments)
+
+    monkeypatch.setattr(publish, "write_processed_trips", lossy_write)
     with pytest.raises(CountMismatch, match="clean_rows = 2, stored_rows = 1"):
         publish.publish_clean_trips(spark, raw_path, folder)
 
