@@ -56,6 +56,17 @@ def split_model_rows(trips: DataFrame, settings: FareSettings = FareSettings())
     return train_test_split(model_input(trips), settings.train_share, settings.seed)
 
 
+def model_row_counts(trips: DataFrame, split: Split) -> dict[str, int]:
+    """The trips that were loaded, those fit for the model, and their numbers in each part of the split."""
+    train_rows, test_rows = split.size("train"), split.size("test")
+    return {
+        "loaded_rows": trips.count(),
+        "model_rows": train_rows + test_rows,
+        "train_rows": train_rows,
+        "test_rows": test_rows,
+    }
+
+
 def fare_estimator(settings: FareSettings = FareSettings()) -> Pipeline:
     """The MLlib pipeline that packs the features into a vector and fits the elastic net."""
     regression = LinearRegression(

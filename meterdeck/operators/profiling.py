@@ -17,6 +17,17 @@ def _is_missing(name: str, data_type: str) -> Column:
     return value.isNull() | F.isnan(value) if data_type in ("float", "double") else value.isNull()
 
 
+def table_shape(table: DataFrame) -> DataFrame:
+    """The numbers of rows and columns. Parquet files answer this from their footers."""
+    return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
+
+
+def column_types(table: DataFrame) -> DataFrame:
+    """Each column's position, name and type, without reading a row."""
+    columns = [(position, *column) for position, column in enumerate(table.dtypes, start=1)]
+    return small_frame(table.sparkSession, columns, "position int, column_name string, data_type string")
+
+
 def profile_columns(table: DataFrame) -> DataFrame:
     """One row per column with its position, type and null or NaN count, and the table's shape."""
     columns = [
@@ -35,6 +46,13 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def null_counts(table: DataFrame) -> DataFrame:
+    """Each column's number and share of null or NaN values, the emptiest column first."""
+    share = F.try_divide("missing_count", "row_count").alias("missing_share")
+    ordered = profile_columns(table).orderBy(F.desc("missing_count"), "position")
+    return ordered.select("column_name", "missing_count", share)
+
+
 def head_rows(table: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """The first `n` rows in an order that does not depend on how they are stored."""
     return top_k(table, ascending(*order_by), n)

@@ -11,6 +11,9 @@ from meterdeck.operators.joins import broadcast_if_small, join_null_safe
 from meterdeck.schema import TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
 
+# What makes one record of a trip later than another.
+RECORD_ORDER = ("received_at", "record_id")
+
 
 def latest_records(resent: DataFrame, **also: Column) -> DataFrame:
     """Each identity's record with the latest `received_at`, then the highest `record_id`.
@@ -18,7 +21,7 @@ def latest_records(resent: DataFrame, **also: Column) -> DataFrame:
     `also` names further aggregates over the identity's records.
     """
     payload = [name for name in resent.columns if name.lower() not in (*TRIP_IDENTITY, *also)]
-    latest = F.max_by(F.struct(*payload), F.struct("received_at", "record_id"))
+    latest = F.max_by(F.struct(*payload), F.struct(*RECORD_ORDER))
     return (
         resent.groupBy(*TRIP_IDENTITY)
         .agg(latest.alias("latest"), *[aggregate.alias(name) for name, aggregate in also.items()])
@@ -45,16 +48,29 @@ def _identities(corrections: DataFrame) -> DataFrame:
     return broadcast_if_small(corrections.select(*TRIP_IDENTITY))
 
 
-def superseded_trips(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The identities that `corrections` replace, once for each `file_month` that holds them."""
-    stored = raw.select(*TRIP_IDENTITY, "file_month")
-    return join_null_safe(stored, _identities(corrections), TRIP_IDENTITY, "left_semi").distinct()
-
+def due_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The corrections that change what is stored, with their `outcome` and the `stored_months` of their trip.
 
-def label_corrections(corrections: DataFrame, superseded: DataFrame) -> DataFrame:
-    """Add `outcome`: `replaced` for a correction that supersedes stored rows, else `inserted`."""
-    replaced = superseded.select(*TRIP_IDENTITY, F.lit("replaced").alias("outcome")).distinct()
-    return join_null_safe(corrections, replaced, TRIP_IDENTITY, "left").fillna({"outcome": "inserted"})
+    Stored rows carry the RECORD_ORDER of the record that they came from, with nulls for delivered rows. A
+    correction is not due if a later one is stored, or if it is already its trip's only row.
+    """
+    version, oldest, newest = F.struct(*RECORD_ORDER), F.col("oldest"), F.col("newest")
+    found = (
+        join_null_safe(stored, _identities(corrections), TRIP_IDENTITY, "left_semi")
+        .groupBy(*TRIP_IDENTITY)
+        .agg(
+            F.min(version).alias("oldest"),
+            F.max(version).alias("newest"),
+            F.collect_set("file_month").alias("stored_months"),
+        )
+    )
+    outcome = F.when(newest.isNull(), "inserted").when((version > oldest) & (version >= newest), "replaced")
+    return (
+        join_null_safe(corrections, found, TRIP_IDENTITY, "left")
+        .withColumn("outcome", outcome)
+        .where(F.col("outcome").isNotNull())
+        .drop("oldest", "newest")
+    )
 
 
 def uncorrected_trips(raw: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -100,7 +116,7 @@ def resend_changes(raw: DataFrame, resent: DataFrame) -> DataFrame:
     """
     compared = {"fare": "fare_amount", "tip": "tip_amount", "passengers": "passenger_count", "total": "total_amount"}
     values = ["total_amount", "fare_amount", "tip_amount", "passenger_count"]
-    records = resent.select(*TRIP_IDENTITY, "record_id", "received_at", "file_month", *values)
+    records = resent.select(*TRIP_IDENTITY, *RECORD_ORDER, "file_month", *values)
     latest = materialize(latest_records(records))
     originals = (
         join_null_safe(raw.select(*TRIP_IDENTITY, *values), _identities(latest), TRIP_IDENTITY, "left_semi")

@@ -12,7 +12,9 @@ from meterdeck.sources.trips import read_raw_trips
 def profile_delivery(spark: SparkSession, raw_path: str, lookup_path: str) -> None:
     """Log the shape, types, gaps, first rows and distributions of raw trips, and what the lookup holds."""
     raw, zones = read_raw_trips(spark, raw_path), read_zones(spark, lookup_path)
-    show("Columns", profiling.profile_columns(raw), len(raw.columns))
+    show("Shape", profiling.table_shape(raw))
+    show("Types", profiling.column_types(raw), len(raw.columns))
+    show("Missing values", profiling.null_counts(raw), len(raw.columns))
     show("Earliest trips", profiling.head_rows(raw.select(*CHECKED_COLUMNS), 3, CHECKED_COLUMNS))
     show("Measures", profiling.describe_numeric(raw))
     show("Rows left by cleaning", cleaning.cleaning_funnel(raw))

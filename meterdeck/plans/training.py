@@ -46,10 +46,7 @@ def train(trips: DataFrame, model_path: str, settings: FareSettings = FareSettin
 
     formula = fare.fare_formula(model)
     report = TrainingReport(
-        loaded_rows=trips.count(),
-        model_rows=split.size("train") + split.size("test"),
-        train_rows=split.size("train"),
-        test_rows=split.size("test"),
+        **fare.model_row_counts(trips, split),
         rmse=errors.rmse,
         mae=errors.mae,
         r2=errors.r2,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterdeck.functions.clock import month_of
 from meterdeck.operators import resends
 from meterdeck.operators.zone_releases import apply_releases, lookup_changes
 from meterdeck.plans.support import log
@@ -16,29 +17,38 @@ def raw_trip_store(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, "file_month")
 
 
-def store_raw_trips(spark: SparkSession, raw_path: str, folder: str) -> None:
-    """Fill the store with the raw trips. An existing store is left as it is, with what was merged into it."""
-    store = raw_trip_store(spark, folder)
-    if not store.exists:
-        store.replace(read_deliveries(spark, raw_path).withColumn("outcome", F.lit("kept")))
+def store_raw_trips(spark: SparkSession, raw_path: str, folder: str) -> list[str]:
+    """Add the deliveries that the raw store lacks, and return their months. What was merged into it stays."""
+    store, raw = raw_trip_store(spark, folder), read_deliveries(spark, raw_path)
+    delivered = store.notes.get("delivered", [])
+    due = sorted(store.months_of(raw) - set(delivered))
+    if due or not store.exists:
+        as_delivered = {
+            "received_at": F.lit(None).cast("timestamp_ntz"),
+            "record_id": F.lit(None).cast("bigint"),
+            "outcome": F.lit("kept"),
+        }
+        rows = raw.where(month_of("file_month").isin(due)).withColumns(as_delivered)
+        store.append(rows, notes={"delivered": delivered + due})
+    return due
 
 
 def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> DataFrame:
     """Put each resent trip's latest record in the place of its stored rows, and return the merged store.
 
     Only the months that lose or gain a row are rewritten, all in one step, so a merge that was stopped
-    can simply be run again.
+    can simply be run again. Batches can come in any order: an older record never replaces a newer one.
     """
     store = raw_trip_store(spark, folder)
-    stored = store.read().drop("outcome")
-    corrections = resends.corrections_for(stored, spark.read.parquet(resent_path))
-    superseded = materialize(resends.superseded_trips(stored, corrections))
+    stored = store.read()
+    due = materialize(resends.due_corrections(stored, resends.corrections_for(stored, spark.read.parquet(resent_path))))
 
-    months = store.months_of(superseded.select("file_month").union(corrections.select("file_month")))
-    kept = resends.uncorrected_trips(store.read(months), corrections)
-    store.replace(kept.unionByName(resends.label_corrections(corrections, superseded)), months)
+    losing = due.select(F.explode("stored_months"))
+    months = store.months_of(due.select("file_month").union(losing))
+    kept = resends.uncorrected_trips(store.read(months), due)
+    store.replace(kept.unionByName(due.drop("stored_months")), months)
     log.info("Rewrote the months %s of %s", sorted(months), folder)
-    return store.read()
+    return store.read().drop(*resends.RECORD_ORDER)
 
 
 def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from meterdeck.models import categorical, clustering, evaluation, fare, forecast
 from meterdeck.operators import drift
 from meterdeck.plans import training
 from meterdeck.queries import inputs
-from meterdeck.sources.scratch import scratch_folder
+from meterdeck.sources.scratch import scratch_folder, small_frame
 
 
 def fare_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,13 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare.split_model_rows(inputs.trips(spark, data_dir)).rows
 
 
+def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips reach the fare model, and how many it is trained and tested on."""
+    trips = inputs.trips(spark, data_dir)
+    counts = fare.model_row_counts(trips, fare.split_model_rows(trips))
+    return small_frame(spark, list(counts.items()), "stage string, row_count bigint")
+
+
 def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, test errors and coefficients of the fare model, trained on the published trips and saved."""
     trip_folder = inputs.published_folder(spark, data_dir, fare.MODEL_COLUMNS)

@@ -21,6 +21,16 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile("trips").unionByName(profile("zones"))
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of raw rows and columns, as a quick check that a delivery is complete."""
+    return profiling.table_shape(inputs.raw(spark, data_dir))
+
+
+def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and share of missing values in each raw column, the emptiest first."""
+    return profiling.null_counts(inputs.raw(spark, data_dir))
+
+
 def describe_raw_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and exact quartiles of raw fare, distance, passengers and tip."""
     return profiling.describe_numeric(inputs.raw(spark, data_dir))

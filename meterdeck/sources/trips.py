@@ -1,7 +1,6 @@
 """Raw trip files and the published folder of clean trips."""
 
 import math
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +33,11 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     raw = read_raw_trips(spark, path)
     if "file_month" in map(str.lower, raw.columns):
         return raw
-    strays = [name for name in raw.inputFiles() if not re.search(_MONTH_FOLDER, name)]
-    if strays:
-        raise ValueError(f"{strays[0]} has no file_month column and does not lie in a yyyy/mm folder")
-    return raw.withColumn("file_month", F.to_date(F.regexp_extract("_metadata.file_path", _MONTH_FOLDER, 1), "yyyy/MM"))
+    file_path = F.col("_metadata.file_path")
+    stray = raw.where(~file_path.rlike(_MONTH_FOLDER)).select(file_path).first()
+    if stray:
+        raise ValueError(f"{stray.file_path} has no file_month column and does not lie in a yyyy/mm folder")
+    return raw.withColumn("file_month", F.to_date(F.regexp_extract(file_path, _MONTH_FOLDER, 1), "yyyy/MM"))
 
 
 def write_processed_trips(

@@ -39,7 +39,7 @@ class VersionedTable:
 
     @property
     def notes(self) -> dict:
-        """What the writer stored along with the last change."""
+        """What writers have stored along with their changes, in the same step."""
         return self._journal.state.get("notes", {})
 
     def has_batch(self, batch_id: int | None) -> bool:
@@ -78,8 +78,8 @@ class VersionedTable:
         schema = StructType.fromJson(self._journal.state["schema"])
         return self._spark.read.schema(schema).parquet(*self.folders(months))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace(rows, months=(), batch_id=batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
+        self.replace(rows, (), batch_id, notes)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -113,7 +113,7 @@ class VersionedTable:
             "schema": rows.schema.jsonValue(),
             "month_column": self._month_column,
             "writes": writes,
-            "notes": notes or {},
+            "notes": self.notes | (notes or {}),
         }
         if batch_id is not None:
             state["batch_id"] = batch_id
@@ -124,7 +124,7 @@ class VersionedTable:
         scattered = {month for month, writes in self._writes().items() if len(writes) > 1}
         if scattered:
             rows = self.read(scattered).withColumn("_month", self._month()).hint("rebalance", "_month")
-            self.replace(rows.drop("_month"), scattered, notes=self.notes)
+            self.replace(rows.drop("_month"), scattered)
         return scattered
 
     def _writes(self) -> dict[str, list[str]]:

@@ -35,8 +35,7 @@ VERSION_COLUMNS = (
 
 def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
     """Clean arriving trips and append them to a folder partitioned by hour, each exactly once."""
-    writer = feed.read_clean_trips(spark, limits).writeStream
-    feed.run(writer.format("parquet").partitionBy("hour_of_day").option("path", folder))
+    feed.append_to(folder, feed.read_clean_trips(spark, limits), "hour_of_day")
 
 
 def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) -> DataFrame:
@@ -88,5 +87,4 @@ def append_scored_requests(spark: SparkSession, feed: Feed, folder: str, model_p
     Journal(spark, files.join(feed.checkpoint, "fare_model_journal")).run_once(
         {}, lambda: save_fare_model(load_fare_model(spark, model_path), pinned)
     )
-    scored = score_requests(load_fare_model(spark, pinned), feed.read(spark, FARE_REQUEST_SCHEMA))
-    feed.run(scored.writeStream.format("parquet").option("path", folder))
+    feed.append_to(folder, score_requests(load_fare_model(spark, pinned), feed.read(spark, FARE_REQUEST_SCHEMA)))

@@ -123,6 +123,8 @@ def test_rows_with_a_missing_feature_are_loaded_but_not_modelled(spark, folder):
 def test_trained_formula_covers_all_trips_and_is_close_to_the_best_one(spark, data_dir):
     report, trips = modelling.train_fare_model(spark, data_dir).first(), expected_clean_trips(data_dir)
     assert report.loaded_rows == report.model_rows == report.train_rows + report.test_rows == len(trips)
+    for stage, row_count in modelling.model_row_counts(spark, data_dir).collect():
+        assert report[stage] == row_count
     terms = [report.intercept, *(report[f"coef_{name}"] for name in FEATURES)]
     assert_nearly_as_good_as_least_squares(trips, design_matrix(trips, FEATURES) @ terms)
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterdeck.plans import monthly, publish
-from tests.building import FEBRUARY, JANUARY, MARCH, frame, trip, write_file
+from tests.building import FEBRUARY, JANUARY, MARCH, frame, trip, write_file, write_text
 from tests.comparing import column, file_states
 from tests.stopping import stopped_after
 
@@ -62,6 +62,10 @@ def test_files_without_a_month_column_take_it_from_their_folder(spark, tmp_path,
     assert monthly.load_months(spark, f"{tmp_path}/raw/*/*", folder) == [JANUARY, FEBRUARY]
     assert column(spark.read.parquet(f"{folder}/2024/02"), "fare_amount") == [30, 50]
 
+    # Damaged on purpose: reloading January must not open this made-up file.
+    write_text(tmp_path / "raw" / "2024" / "02" / "rest.parquet", "not Parquet")
+    assert monthly.load_months(spark, f"{tmp_path}/raw/*/*", folder, [JANUARY]) == [JANUARY]
+
 
 def test_files_whose_month_is_unknown_are_refused(spark, tmp_path, folder):
     frame(spark, IN_JANUARY).drop("file_month").write.parquet(str(tmp_path / "raw"))

@@ -16,6 +16,7 @@ NEED_A_FARE_MODEL = [
     "train_fare_model",
     "tune_fare_model",
 ]
+ROWS_OF_ZEROS = {"approx_raw_quartiles": [(0, None)] * 12, "model_row_counts": [(0,)] * 4}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
@@ -27,12 +28,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
 def test_query_copes_without_trips(spark, empty_dir, name):
     if name in STATED_IN_SQL:
         assert_matches_sql(spark, QUERIES[name], empty_dir)
-    elif name == "approx_raw_quartiles":
-        assert [(row.value_count, row.approx_value) for row in QUERIES[name](spark, empty_dir).collect()] == [
-            (0, None)
-        ] * 12
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        rows = QUERIES[name](spark, empty_dir).drop("measure", "probability", "stage").collect()
+        assert rows == ROWS_OF_ZEROS.get(name, [])
 
 
 @pytest.mark.parametrize("name", NEED_A_FARE_MODEL)

@@ -1,5 +1,6 @@
 """Streams over several batches, with stops, restarts and rows out of order."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -90,6 +91,15 @@ def test_clean_trips_are_appended_once_across_replays_and_later_runs(spark, awkw
     assert_same_rows(read_processed_trips(spark, folder), expected)
 
 
+def test_file_that_arrives_with_an_old_modification_time_is_taken_in(spark, feed, folder):
+    deliver(feed, [trip()])
+    ingest.append_clean_trips(spark, feed, folder)
+    deliver(feed, [trip()])
+    os.utime(Path(feed.path, "1.parquet"), (0, 86400))
+    ingest.append_clean_trips(spark, feed, folder)
+    assert read_processed_trips(spark, folder).count() == 2
+
+
 def test_restarted_scoring_keeps_the_model_that_it_began_with(spark, tmp_path, feed, folder):
     requests, model_path = awkward_tables()["fare_requests"], str(tmp_path / "model")
     first, retrained = (fare.fit_fare_model(cleaned(spark, metered_trips(50, seed))) for seed in (1, 2))

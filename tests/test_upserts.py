@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from meterdeck.operators.resends import RECORD_ORDER
 from meterdeck.operators.zone_releases import lookup_history, parse_lookup_lines
 from meterdeck.plans import upserts
 from meterdeck.schema import ZONE_NAMES
 from meterdeck.sources.journal import Journal
-from tests.building import FEBRUARY, JANUARY, MARCH, ZONES, frame, lookup_lines, resend, trip, write_file
-from tests.comparing import assert_same_rows
+from tests.building import APRIL, FEBRUARY, JANUARY, MARCH, ZONES, frame, lookup_lines, resend, trip, write_file
+from tests.comparing import assert_same_rows, column
 from tests.stopping import stopped_before
 
 STORED = [
@@ -31,9 +32,9 @@ MERGED = [(1, JANUARY, "kept"), (2, MARCH, "kept"), (15, JANUARY, "replaced"), (
 @pytest.fixture
 def merge(spark, tmp_path, folder):
     upserts.store_raw_trips(spark, write_file(tmp_path / "raw.parquet", STORED), folder)
-    resent_path = write_file(tmp_path / "resent.parquet", RESENT, "resent_trips")
 
-    def run():
+    def run(records=RESENT):
+        resent_path = write_file(tmp_path / "resent.parquet", records, "resent_trips")
         merged = upserts.merge_resent_trips(spark, resent_path, folder)
         return sorted(merged.select("fare_amount", "file_month", "outcome").collect())
 
@@ -46,22 +47,33 @@ def test_latest_record_replaces_all_rows_of_its_trip_and_other_months_stay(spark
     assert upserts.raw_trip_store(spark, folder).folders(["2024-03-01"]) == march
 
 
-def test_merging_again_changes_no_trip_value(merge):
+def test_merging_again_rewrites_nothing(spark, merge, folder):
     merge()
-    assert [row[:2] for row in merge()] == [row[:2] for row in MERGED]
+    current = upserts.raw_trip_store(spark, folder).folders()
+    assert merge() == MERGED
+    assert sorted(upserts.raw_trip_store(spark, folder).folders()) == sorted(current)
+
+
+def test_older_record_in_a_later_merge_does_not_replace_a_newer_one(merge):
+    merge(RESENT[3:])
+    merge(RESENT[1:3])
+    assert merge(RESENT[:1]) == MERGED
 
 
 def test_stopped_merge_leaves_the_store_as_it_was_and_can_be_repeated(spark, merge, folder):
     with stopped_before(Journal, "append"):
         merge()
-    assert_same_rows(upserts.read_table(spark, folder).drop("outcome"), frame(spark, STORED))
+    assert_same_rows(upserts.read_table(spark, folder).drop("outcome", *RECORD_ORDER), frame(spark, STORED))
     assert merge() == MERGED
 
 
-def test_storing_again_keeps_what_was_merged(spark, merge, tmp_path, folder):
+def test_new_delivery_is_added_to_what_was_merged_and_can_be_corrected_too(spark, merge, tmp_path, folder):
     merge()
-    upserts.store_raw_trips(spark, str(tmp_path / "raw.parquet"), folder)
-    assert upserts.read_table(spark, folder).where("outcome = 'inserted'").count() == 1
+    raw_path = write_file(tmp_path / "raw.parquet", STORED + [trip(vendorid=None, file_month=APRIL)])
+    assert upserts.store_raw_trips(spark, raw_path, folder) == ["2024-04-01"]
+    assert upserts.store_raw_trips(spark, raw_path, folder) == []
+    assert column(upserts.read_table(spark, folder), "fare_amount") == [1, 2, 12, 15, 17]
+    assert merge() == MERGED
 
 
 # Made-up lines, many of them damaged on purpose, and their fields. None marks a malformed line.
