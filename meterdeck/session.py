@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts. Library functions work with any session."""
+"""Spark sessions. The command line starts its own; library functions work with any."""
 
 from collections.abc import Mapping
 
@@ -18,3 +18,12 @@ DEFAULT_SETTINGS = {
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `spark-submit` unless `settings` name them."""
     return SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that other jobs in the same application are unaffected."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

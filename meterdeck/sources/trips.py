@@ -49,10 +49,10 @@ def write_processed_trips(
     shuffle for a busy hour to unbalance, and each task takes enough input for its files to be large.
     """
     row_count = trips.count() if expected_rows is None else expected_rows
+    cores = trips.sparkSession.sparkContext.defaultParallelism
     if row_count <= MAX_GATHERED_ROWS:
-        arranged = trips.hint("rebalance", *partition_by)
+        arranged = trips.repartition(min(cores, 24), *partition_by)
     else:
-        cores = trips.sparkSession.sparkContext.defaultParallelism
         arranged = trips.coalesce(max(math.ceil(row_count / ROWS_PER_WRITER), 4 * cores))
     writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
@@ -39,22 +39,20 @@ class Feed:
     def read_clean_trips(self, spark: SparkSession, limits: Limits) -> DataFrame:
         return clean_trips(self.read(spark, TRIP_SCHEMA), limits)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def append_to(self, folder: str, rows: DataFrame, *partition_by: str) -> None:
         """Append `rows` to a Parquet folder, each exactly once for readers that use Spark."""
-        wait_for(self.start(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder)))
+        self._run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder))
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> None:
         """Run `handle(batch, batch_id)`. After a stop the last batch may come again, with the same id."""
-        wait_for(self.start(rows.writeStream.foreachBatch(handle)))
+        self._run(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
-
-def wait_for(query: StreamingQuery) -> None:
-    """Return when the stream has ended, and stop it if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

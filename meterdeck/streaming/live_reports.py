@@ -5,8 +5,7 @@ aggregation. The others gain rows as time goes on, so each batch's totals are ad
 instead, which rewrites only the months that the batch touches.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,41 +16,32 @@ from meterdeck.operators.joins import join_pickup_zone
 from meterdeck.operators.reports import hourly_report, top_zone_report
 from meterdeck.operators.totals import sums, trip_totals
 from meterdeck.schema import CHECKED_COLUMNS, PICKUP_TIME, TRIP_SCHEMA
+from meterdeck.session import sibling_session
 from meterdeck.sources.scratch import materialize
 from meterdeck.sources.versioned_table import VersionedTable
-from meterdeck.streaming.feed import Feed, wait_for
+from meterdeck.streaming.feed import Feed
 
 # Every partition saves its state in every batch, so a few hundred rows must not be spread over thousands.
 STATE_PARTITIONS = 4
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream keeps the settings that it was started with, so they can be put back at once."""
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", count)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
-
-
-def _keep_report(feed: Feed, totals: DataFrame, report: Callable[[DataFrame], DataFrame], folder: str) -> None:
-    """Replace the table in `folder` with `report(totals)` after each batch."""
-    table = VersionedTable(totals.sparkSession, folder)
+def _keep_report(
+    spark: SparkSession, feed: Feed, folder: str, limits: Limits, key: str, report: Callable[[DataFrame], DataFrame]
+) -> None:
+    """After each batch, replace the table in `folder` with the `report` of all trip totals by `key`."""
+    table = VersionedTable(spark, folder)
 
-    def replace(current: DataFrame, batch_id: int) -> None:
+    def replace(totals: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, not skipped: Spark saves the state only as the batch is read.
-        table.replace(report(materialize(current)).coalesce(1))
+        table.replace(report(materialize(totals)).coalesce(1))
 
-    with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
-        query = feed.start(totals.writeStream.outputMode("complete").foreachBatch(replace))
-    wait_for(query)
+    session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+    feed.for_each_batch(trip_totals(feed.read_clean_trips(session, limits), key), replace, "complete")
 
 
 def update_trips_by_hour(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
     """Replace the stored hourly report after each batch."""
-    _keep_report(feed, trip_totals(feed.read_clean_trips(spark, limits), "hour_of_day"), hourly_report, folder)
+    _keep_report(spark, feed, folder, limits, "hour_of_day", hourly_report)
 
 
 def update_top_pickup_zones(
@@ -61,8 +51,7 @@ def update_top_pickup_zones(
 
     State is kept per location id and named afterwards, so a restart with a newer lookup renames all of it.
     """
-    totals = trip_totals(feed.read_clean_trips(spark, limits), "pulocationid")
-    _keep_report(feed, totals, lambda current: top_zone_report(current, zones, k), folder)
+    _keep_report(spark, feed, folder, limits, "pulocationid", lambda totals: top_zone_report(totals, zones, k))
 
 
 def _added_up(rows: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:

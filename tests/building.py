@@ -124,9 +124,8 @@ def metered_trips(count, seed=1, places=(1, 2, 3, 4, 5, 6, 7, 8, 9, 99)):
         origin = generator.choice(places)
         fare = 40.0 if origin == 1 else round(3 + 2.5 * miles + 0.5 * seconds / 60 + generator.gauss(0, 0.3), 2)
         route = {"pulocationid": origin, "dolocationid": generator.choice(places)}
-        rows.append(
-            trip(pickup, seconds, trip_distance=miles, fare_amount=fare, passenger_count=generator.randint(1, 6), **route)
-        )
+        riders = generator.randint(1, 6)
+        rows.append(trip(pickup, seconds, trip_distance=miles, fare_amount=fare, passenger_count=riders, **route))
     return rows
 
 

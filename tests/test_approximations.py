@@ -82,8 +82,8 @@ def test_frequent_routes_stand_out_among_far_more_routes_than_the_sketch_can_cou
 def test_sample_has_the_right_sizes_and_weights_and_only_real_rows(spark, data_dir):
     trips = expected_clean_trips(data_dir)
     sample = approximate.stratified_trip_sample(spark, data_dir).toArrow().to_pandas()
-    drawn, available = (Counter(rows[list(sampling.SAMPLE_COLUMNS)].itertuples(index=False)) for rows in (sample, trips))
-    assert drawn <= available
+    shown = list(sampling.SAMPLE_COLUMNS)
+    assert Counter(sample[shown].itertuples(index=False)) <= Counter(trips[shown].itertuples(index=False))
 
     fares, weights = trips.groupby("pulocationid").fare_amount, sample.groupby("pulocationid").sample_weight
     size, taken = fares.size(), weights.size()

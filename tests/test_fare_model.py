@@ -179,4 +179,5 @@ def test_too_few_held_out_trips_give_no_range(spark):
 def test_every_request_is_quoted_once(spark, medium_dir):
     quoted = modelling.quote_fare_ranges(spark, medium_dir)
     assert_same_rows(quoted.select("request_id"), inputs.table(spark, medium_dir, "fare_requests").select("request_id"))
-    assert set(quoted.selectExpr("status", "low_fare < high_fare").collect()) == {("scored", True), ("incomplete", None)}
+    kinds = set(quoted.selectExpr("status", "low_fare < high_fare").collect())
+    assert kinds == {("scored", True), ("incomplete", None)}

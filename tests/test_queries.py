@@ -1,4 +1,6 @@
-"""Every query that SQL can state, against DuckDB."""
+"""Every query that SQL can state against DuckDB, and every query on empty input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,21 +21,39 @@ NEED_A_FARE_MODEL = [
 ROWS_OF_ZEROS = {"approx_raw_quartiles": [(0, None)] * 12, "model_row_counts": [(0,)] * 4}
 
 
+def check_side_by_side(request, check):
+    """Run `check(name)` for the selected tests that use the calling fixture. One query cannot fill the cores."""
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(check, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def sql_checks(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+    return check_side_by_side(request, lambda name: assert_matches_sql(spark, QUERIES[name], data_dir))
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, QUERIES[name], data_dir)
+def test_query_matches_its_sql(sql_checks, name):
+    sql_checks[name].result()
+
 
+@pytest.fixture(scope="module")
+def empty_input_checks(spark, empty_dir, request):
+    def check(name):
+        if name in NEED_A_FARE_MODEL:
+            with pytest.raises(ValueError, match="(no|too few) trips"):
+                QUERIES[name](spark, empty_dir)
+        elif name in STATED_IN_SQL:
+            assert_matches_sql(spark, QUERIES[name], empty_dir)
+        else:
+            rows = QUERIES[name](spark, empty_dir).drop("measure", "probability", "stage").collect()
+            assert rows == ROWS_OF_ZEROS.get(name, [])
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_FARE_MODEL])
-def test_query_copes_without_trips(spark, empty_dir, name):
-    if name in STATED_IN_SQL:
-        assert_matches_sql(spark, QUERIES[name], empty_dir)
-    else:
-        rows = QUERIES[name](spark, empty_dir).drop("measure", "probability", "stage").collect()
-        assert rows == ROWS_OF_ZEROS.get(name, [])
+    return check_side_by_side(request, check)
 
 
-@pytest.mark.parametrize("name", NEED_A_FARE_MODEL)
-def test_training_without_trips_says_why_it_fails(spark, empty_dir, name):
-    with pytest.raises(ValueError, match="(no|too few) trips"):
-        QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_without_trips_or_says_why_it_cannot(empty_input_checks, name):
+    empty_input_checks[name].result()
