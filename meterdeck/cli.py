@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck import queries
-from meterdeck.plans import dashboards, exploring, monthly, publish, runbook, training, upserts
+from meterdeck.plans import dashboards, exploring, monthly, publish, runbook, summaries, training, upserts
 from meterdeck.plans.support import log
 from meterdeck.session import start_session
 from meterdeck.sources import catalog
@@ -30,8 +30,11 @@ JOBS: dict[str, Callable] = {
     "export-reports": dashboards.export_dashboard_reports,
     "zone-report": dashboards.zone_analysis_report,
     "refresh-hourly": monthly.refresh_hourly_summary,
+    "sketch-durations": summaries.store_duration_sketches,
+    "sketch-routes": summaries.store_route_sketches,
     "train": training.train_fare_model,
     "tune": training.tune_fare_model,
+    "train-durations": training.train_duration_model,
     "score": training.score_fare_requests,
     "store-raw": upserts.store_raw_trips,
     "merge-resent": upserts.merge_resent_trips,
@@ -49,6 +52,8 @@ JOBS: dict[str, Callable] = {
     "stream-close-hours": closing_hours.close_hours,
     "read-table": upserts.read_table,
     "read-hourly": monthly.hourly_report_history,
+    "read-durations": summaries.read_duration_quantiles,
+    "read-routes": summaries.read_route_counts,
     "read-quality": live_reports.read_quality_report,
     "read-spells": spells.read_busy_spells,
     "read-closed-hours": closing_hours.read_hour_ledger,
@@ -97,6 +102,8 @@ ARGUMENTS = {
     "root": {"help": "the folder under which the job keeps its output and progress"},
     "export_folder": {"help": "gets a folder with one CSV file for each report"},
     "model_path": {"help": "the folder of the saved fare model"},
+    "duration_model_path": {"help": "the folder of the saved duration model"},
+    "csv_folder": {"help": "also replace this folder with the merged lookup as CSV"},
     "path": {"help": "the folder or pattern at which Parquet files arrive"},
     "checkpoint": {"help": "the folder in which the stream keeps its progress"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},

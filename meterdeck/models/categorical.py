@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterdeck.functions import derived
+from meterdeck.functions.numeric import is_finite
 from meterdeck.functions.rules import Limits
 from meterdeck.models.fare import LABEL, MODEL_COLUMNS, TERM_SCHEMA
 from meterdeck.models.linear import LinearFormula, least_squares
@@ -140,6 +142,14 @@ def predict_durations(model: CategoryModel, rows: DataFrame) -> DataFrame:
     return predicted.select(*rows.columns, F.exp("prediction").alias("predicted_mins"))
 
 
+def fill_durations(model: CategoryModel, requests: DataFrame) -> DataFrame:
+    """Planned trips, with a predicted `trip_duration_mins` where theirs is null, NaN or infinite."""
+    stated = F.col("trip_duration_mins")
+    predicted = predict_durations(model, requests.withColumn("hour_of_day", derived.hour_of_day("pickup_at")))
+    minutes = F.when(is_finite(stated), stated).otherwise(F.col("predicted_mins"))
+    return predicted.withColumn("trip_duration_mins", minutes).select(*requests.columns)
+
+
 def _test_on_latest_month(
     raw: DataFrame, limits: Limits, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame], prediction: str
 ) -> DataFrame:

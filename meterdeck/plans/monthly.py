@@ -15,7 +15,7 @@ from meterdeck.plans.publish import publish
 from meterdeck.schema import CLEAN_TRIP_SCHEMA
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
-from meterdeck.sources.trips import read_deliveries
+from meterdeck.sources.trips import read_deliveries, read_processed_trips
 from meterdeck.sources.versioned_table import VersionedTable
 
 
@@ -66,10 +66,7 @@ def load_months(
 def read_loaded_months(spark: SparkSession, root: str) -> DataFrame:
     """The trips of all completely loaded months, as one scan that can still skip hours."""
     folders = [month_folder(root, month) for month, trips in loaded_months(spark, root).items() if trips]
-    if not folders:
-        return spark.read.schema(CLEAN_TRIP_SCHEMA).parquet()
-    # Without this option Spark refuses hour folders that have different parents.
-    return spark.read.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+    return read_processed_trips(spark, *folders) if folders else spark.read.schema(CLEAN_TRIP_SCHEMA).parquet()
 
 
 def refresh_hourly_summary(

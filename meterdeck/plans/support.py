@@ -16,8 +16,12 @@ def require_equal(**counts: int) -> None:
         raise CountMismatch(", ".join(f"{name} = {count}" for name, count in counts.items()))
 
 
+def _cell(value: object) -> str:
+    return "null" if value is None else str(round(value, 4) if isinstance(value, float) else value)
+
+
 def show(title: str, rows: DataFrame, n: int = 100) -> None:
     """Log the first `n` rows as a table."""
-    lines = [rows.columns, *([str(value) for value in row] for row in rows.head(n))]
+    lines = [rows.columns, *([_cell(value) for value in row] for row in rows.head(n))]
     widths = [max(map(len, column)) for column in zip(*lines)]
     log.info("%s\n%s", title, "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines))

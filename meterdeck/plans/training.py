@@ -1,10 +1,10 @@
-"""Jobs that train, tune and apply the fare model."""
+"""Jobs that train, tune and apply the fare and duration models."""
 
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterdeck.models import evaluation, fare
+from meterdeck.models import categorical, evaluation, fare
 from meterdeck.models.fare import FareSettings
 from meterdeck.models.moments import combined
 from meterdeck.plans.support import log, show
@@ -84,9 +84,23 @@ def tune_fare_model(
     )
 
 
-def score_fare_requests(spark: SparkSession, model_path: str, requests_path: str, folder: str) -> DataFrame:
-    """Price planned trips with a saved model, replace `folder` with the result and return it as stored."""
-    files.require_apart(spark, folder, model_path, requests_path)
-    scored = fare.score_requests(fare.load_fare_model(spark, model_path), spark.read.parquet(requests_path))
+def train_duration_model(spark: SparkSession, trip_folder: str, duration_model_path: str) -> None:
+    """Fit the model that estimates a trip's duration at pickup to the published trips, and save it."""
+    files.require_apart(spark, duration_model_path, trip_folder)
+    categorical.fit_duration_model(read_processed_trips(spark, trip_folder)).save(duration_model_path)
+
+
+def score_fare_requests(
+    spark: SparkSession, model_path: str, requests_path: str, folder: str, duration_model_path: str | None = None
+) -> DataFrame:
+    """Price planned trips with a saved model, replace `folder` with the result and return it as stored.
+
+    With a duration model, requests that state no duration are priced with an estimated one.
+    """
+    files.require_apart(spark, folder, *filter(None, [model_path, requests_path, duration_model_path]))
+    requests = spark.read.parquet(requests_path)
+    if duration_model_path:
+        requests = categorical.fill_durations(categorical.CategoryModel.load(spark, duration_model_path), requests)
+    scored = fare.score_requests(fare.load_fare_model(spark, model_path), requests)
     scored.write.parquet(folder, mode="overwrite")
     return spark.read.schema(scored.schema).parquet(folder)

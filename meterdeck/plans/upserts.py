@@ -7,6 +7,8 @@ from meterdeck.functions.clock import month_of
 from meterdeck.operators import resends
 from meterdeck.operators.zone_releases import apply_releases, lookup_changes
 from meterdeck.plans.support import log
+from meterdeck.sources import files
+from meterdeck.sources.csv_files import write_zones
 from meterdeck.sources.scratch import materialize
 from meterdeck.sources.trips import read_deliveries
 from meterdeck.sources.versioned_table import VersionedTable
@@ -51,12 +53,15 @@ def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> Da
     return store.read().drop(*resends.RECORD_ORDER)
 
 
-def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str, csv_folder: str | None = None) -> DataFrame:
     """Apply release lines to the stored lookup, which starts as `zones`; return it with what has changed."""
     store = VersionedTable(zones.sparkSession, folder)
     if not store.exists:
         store.replace(zones)
     store.replace(apply_releases(store.read(), lines))
+    if csv_folder:
+        files.require_apart(zones.sparkSession, csv_folder, folder, *zones.inputFiles(), *lines.inputFiles())
+        write_zones(store.read(), csv_folder)
     return lookup_changes(zones, store.read())
 
 

@@ -3,17 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.operators import sampling, sketches
+from meterdeck.plans import summaries
 from meterdeck.queries import inputs
 from meterdeck.sources.scratch import scratch_folder
 
 
-def _stored(summaries: DataFrame) -> DataFrame:
-    spark = summaries.sparkSession
-    folder = scratch_folder(spark, "sketches")
-    summaries.write.parquet(folder)
-    return spark.read.schema(summaries.schema).parquet(folder)
-
-
 def approx_raw_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of raw fare, distance, passengers and tip."""
     return sketches.approx_quartiles(inputs.raw(spark, data_dir))
@@ -21,12 +15,16 @@ def approx_raw_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_zone_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail durations per pickup location, from stored monthly sketches."""
-    return sketches.duration_quantiles(_stored(sketches.duration_sketches(inputs.trips(spark, data_dir))))
+    folder = scratch_folder(spark, "duration-sketches")
+    summaries.store_duration_sketches(inputs.trips(spark, data_dir), folder)
+    return summaries.read_duration_quantiles(spark, folder)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of different routes per day, per month and overall, from stored daily sketches."""
-    return sketches.distinct_routes(_stored(sketches.route_sketches(inputs.trips(spark, data_dir))))
+    folder = scratch_folder(spark, "route-sketches")
+    summaries.store_route_sketches(inputs.trips(spark, data_dir), folder)
+    return summaries.read_route_counts(spark, folder)
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:

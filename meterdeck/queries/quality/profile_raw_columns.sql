@@ -4,7 +4,9 @@ SELECT 'trips' AS table_name, name AS column_name, (cid + 1)::INT AS position,
 FROM pragma_table_info('trips')
 JOIN (
     UNPIVOT (
-        SELECT count(if(COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', 1, NULL))
+        SELECT count(if(
+            COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', 1, NULL
+        ))
         FROM trips
     ) ON COLUMNS(*) INTO NAME name VALUE missing_count
 ) USING (name)
@@ -15,7 +17,9 @@ SELECT 'zones' AS table_name, name AS column_name, (cid + 1)::INT AS position,
 FROM pragma_table_info('zones')
 JOIN (
     UNPIVOT (
-        SELECT count(if(COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', 1, NULL))
+        SELECT count(if(
+            COLUMNS(*) IS NULL OR typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', 1, NULL
+        ))
         FROM zones
     ) ON COLUMNS(*) INTO NAME name VALUE missing_count
 ) USING (name)

@@ -61,9 +61,13 @@ def write_processed_trips(
         trips.where(F.lit(False)).write.parquet(folder, mode="append")
 
 
-def read_processed_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """Published trips. `hour_of_day` is recovered from the folder names, and filters on it skip files."""
-    return spark.read.parquet(folder)
+def read_processed_trips(spark: SparkSession, *folders: str) -> DataFrame:
+    """The trips of one or more published folders or patterns, as one scan.
+
+    `hour_of_day` is recovered from the folder names, and filters on it skip files.
+    """
+    # Without this option Spark refuses hour folders that have different parents.
+    return spark.read.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
 def verify_output(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -7,7 +7,9 @@ import pytest
 
 from meterdeck import cli
 from meterdeck.queries import all_queries
+from meterdeck.sources.csv_files import read_zones
 from tests.building import LOOKUP_CSV, MARCH, lookup_lines, metered_trips, resend, trip, write_file, write_text
+from tests.comparing import column
 
 
 @pytest.fixture
@@ -64,13 +66,28 @@ def test_months_are_given_as_year_and_month(meterdeck):
     assert "2024-02-01" in meterdeck("read-hourly ~/summary")
 
 
-def test_merges_can_be_run_and_read(meterdeck, tmp_path):
+def test_reports_and_sketches_span_several_loaded_months(meterdeck, spark, tmp_path):
+    def result(command):
+        meterdeck(f"{command} --output ~/{command.split()[0]}")
+        return spark.read.parquet(str(tmp_path / command.split()[0]))
+
+    meterdeck("load-months ~/raw ~/months")
+    for month in ("01", "02", "03"):
+        meterdeck(f"sketch-routes ~/months/2024/{month} ~/routes/{month}")
+        meterdeck(f"sketch-durations ~/months/2024/{month} ~/durations/{month}")
+    assert ("boroughs", 1, None, "North", 51) in result("zone-report ~/months/2024/* ~/lookup.csv").collect()
+    assert ("all", None, 51, 4) in result("read-routes ~/routes/*").collect()
+    assert sum(column(result("read-durations ~/durations/*").where("probability = 0.5"), "trip_count")) == 51
+
+
+def test_merges_can_be_run_and_read(meterdeck, spark, tmp_path):
     write_file(tmp_path / "resent.parquet", [resend(1, fare_amount=45)], "resent_trips")
     write_file(tmp_path / "lines.parquet", lookup_lines(MARCH, "9,West,Dock,Outer"), "zone_lookup_lines")
     meterdeck("store-raw ~/raw ~/store")
     assert meterdeck("merge-resent ~/resent.parquet ~/store --show 100").count("replaced") == 1
-    meterdeck("upsert-lookup ~/lookup.csv ~/lines.parquet ~/zones")
+    meterdeck("upsert-lookup ~/lookup.csv ~/lines.parquet ~/zones --csv-folder ~/merged_lookup")
     assert "Dock" in meterdeck("read-table ~/zones")
+    assert column(read_zones(spark, str(tmp_path / "merged_lookup")), "locationid") == [1, 2, 3, 8, 9]
 
 
 def test_stream_takes_in_what_is_new_and_returns(meterdeck):

@@ -8,9 +8,11 @@ import pytest
 
 from meterdeck.models import categorical, clustering, forecast
 from meterdeck.models.fare import FEATURES, LABEL
+from meterdeck.plans import training
 from meterdeck.queries import modelling
 from meterdeck.schema import DROPOFF_TIME, PICKUP_TIME
-from tests.building import APRIL, JANUARY, MARCH, MORNING, ZONES, cleaned, frame, metered_trips, trip
+from meterdeck.sources.trips import write_processed_trips
+from tests.building import APRIL, JANUARY, MARCH, MORNING, ZONES, cleaned, frame, metered_trips, trip, write_file
 from tests.comparing import assert_same_rows, column, expected_clean_trips, least_squares_errors, rmse
 
 
@@ -64,6 +66,22 @@ def test_saved_category_model_predicts_the_same_even_for_unseen_locations(spark,
     assert_same_rows(predicted, model.predict(trips))
 
 
+def test_request_without_a_duration_is_priced_with_an_estimated_one(spark, tmp_path, folder):
+    trip_folder, fare_path, duration_path = (str(tmp_path / name) for name in ("trips", "fares", "durations"))
+    write_processed_trips(cleaned(spark, metered_trips(2000, places=(2, 3))), trip_folder)
+    training.train_fare_model(spark, trip_folder, fare_path)
+    training.train_duration_model(spark, trip_folder, duration_path)
+
+    # By day these five miles take 27 minutes.
+    planned = trip(pulocationid=2, trip_distance=5.0, pickup_at=MORNING)
+    requests = [planned | {"request_id": n, "trip_duration_mins": minutes} for n, minutes in enumerate([27, None, 60])]
+    requests_path = write_file(tmp_path / "requests.parquet", requests, "fare_requests")
+    scored = training.score_fare_requests(spark, fare_path, requests_path, folder, duration_path)
+    usual, estimated, slow = (row.prediction for row in sorted(scored.collect()))
+    assert estimated == pytest.approx(usual, rel=0.06)
+    assert slow > usual + 10
+
+
 def test_forecast_covers_the_week_and_beats_repeating_the_week_before(spark, medium_dir):
     trips = expected_clean_trips(medium_dir)
     counts = trips.groupby(["pulocationid", trips[PICKUP_TIME].dt.floor("h")]).size()
