@@ -41,7 +41,7 @@ def export_dashboard_reports(
 ) -> None:
     """Write the hourly, top-zone and borough reports as one ordered CSV file each, from one scan."""
     for name in REPORT_FILES:
-        files.require_apart(spark, files.join(export_folder, name), trip_folder, lookup_path)
+        files.require_replaceable(spark, files.join(export_folder, name), trip_folder, lookup_path)
     zones = read_zones(spark, lookup_path)
     totals = materialize(trip_totals(read_processed_trips(spark, trip_folder), "hour_of_day", "pulocationid"))
     contents = {

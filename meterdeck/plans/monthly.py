@@ -46,9 +46,9 @@ def loaded_months(spark: SparkSession, root: str) -> dict[date, int]:
 
 def load_month(raw: DataFrame, root: str, month: date, limits: Limits = Limits()) -> None:
     """Publish one delivery under `root/yyyy/mm`, replacing an earlier or half-written load of it."""
-    _load_journal(raw.sparkSession, root, month).run(
-        asdict(limits), lambda: asdict(publish(_delivery(raw, month), month_folder(root, month), limits))
-    )
+    folder, journal = month_folder(root, month), _load_journal(raw.sparkSession, root, month)
+    files.require_replaceable(raw.sparkSession, folder)
+    journal.run(asdict(limits), lambda: asdict(publish(_delivery(raw, month), folder, limits)))
 
 
 def load_months(

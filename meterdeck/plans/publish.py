@@ -43,7 +43,7 @@ def publish(raw: DataFrame, folder: str, limits: Limits = Limits()) -> Publicati
 
 def publish_clean_trips(spark: SparkSession, raw_path: str, folder: str, limits: Limits = Limits()) -> Publication:
     """Validate the raw trips at a path and publish the clean ones as Parquet partitioned by pickup hour."""
-    files.require_apart(spark, folder, raw_path)
+    files.require_replaceable(spark, folder, raw_path)
     return publish(read_raw_trips(spark, raw_path), folder, limits)
 
 
@@ -51,7 +51,7 @@ def quarantine_rejected_trips(
     spark: SparkSession, raw_path: str, folder: str, limits: Limits = Limits()
 ) -> DataFrame:
     """Replace `folder` with the rows that cleaning removes and their reasons; return them as stored."""
-    files.require_apart(spark, folder, raw_path)
+    files.require_replaceable(spark, folder, raw_path)
     raw = read_raw_trips(spark, raw_path)
     rejected_trips(raw, limits).write.parquet(folder, mode="overwrite")
 
@@ -64,7 +64,7 @@ def quarantine_rejected_trips(
 
 def conform_trip_deliveries(spark: SparkSession, paths: Mapping[str, str], folder: str) -> list[Drift]:
     """Replace `folder` with the named deliveries in one schema, and report how they differ from the first."""
-    files.require_apart(spark, folder, *paths.values())
+    files.require_replaceable(spark, folder, *paths.values())
     deliveries = {name: spark.read.parquet(path) for name, path in paths.items()}
     drift = schema_drift(deliveries)
     for difference in drift:

@@ -62,7 +62,7 @@ def train_fare_model(
     spark: SparkSession, trip_folder: str, model_path: str, settings: FareSettings = FareSettings()
 ) -> TrainingReport:
     """Split the published trips, fit the fare model, judge it on the held-out part and save it."""
-    files.require_apart(spark, model_path, trip_folder)
+    files.require_replaceable(spark, model_path, trip_folder)
     return train(read_processed_trips(spark, trip_folder), model_path, settings)
 
 
@@ -86,7 +86,7 @@ def tune_fare_model(
 
 def train_duration_model(spark: SparkSession, trip_folder: str, duration_model_path: str) -> None:
     """Fit the model that estimates a trip's duration at pickup to the published trips, and save it."""
-    files.require_apart(spark, duration_model_path, trip_folder)
+    files.require_replaceable(spark, duration_model_path, trip_folder)
     categorical.fit_duration_model(read_processed_trips(spark, trip_folder)).save(duration_model_path)
 
 
@@ -97,7 +97,7 @@ def score_fare_requests(
 
     With a duration model, requests that state no duration are priced with an estimated one.
     """
-    files.require_apart(spark, folder, *filter(None, [model_path, requests_path, duration_model_path]))
+    files.require_replaceable(spark, folder, *filter(None, [model_path, requests_path, duration_model_path]))
     requests = spark.read.parquet(requests_path)
     if duration_model_path:
         requests = categorical.fill_durations(categorical.CategoryModel.load(spark, duration_model_path), requests)

@@ -60,7 +60,7 @@ def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str, csv_fold
         store.replace(zones)
     store.replace(apply_releases(store.read(), lines))
     if csv_folder:
-        files.require_apart(zones.sparkSession, csv_folder, folder, *zones.inputFiles(), *lines.inputFiles())
+        files.require_replaceable(zones.sparkSession, csv_folder, folder, *zones.inputFiles(), *lines.inputFiles())
         write_zones(store.read(), csv_folder)
     return lookup_changes(zones, store.read())
 

@@ -1,9 +1,13 @@
 """Listings and small files on any Hadoop-compatible file system. Nothing here deletes."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Names that mark a folder as the whole or half-written output of a job: data files or a saved model.
+_JOB_OUTPUT = re.compile(r"_SUCCESS|_temporary|part-.+|hour_of_day=.+|metadata|stages|formula|corrections")
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -55,6 +59,14 @@ def require_apart(spark: SparkSession, target: str, *inputs: str) -> None:
                 raise ValueError(f"Replacing {target} would change the input {path}")
 
 
+def require_replaceable(spark: SparkSession, target: str, *inputs: str) -> None:
+    """Guard against a mistyped path: `target` must be apart from the inputs, and new, empty or earlier output."""
+    require_apart(spark, target, *inputs)
+    names = list_names(spark, target)
+    if names and not any(map(_JOB_OUTPUT.fullmatch, names)):
+        raise ValueError(f"{target} would be replaced, but what it holds is not the output of a job")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -14,6 +14,7 @@ from meterdeck.sources.journal import Journal
 
 # The month under which rows without a date are filed.
 UNDATED = date(1900, 1, 1)
+MAX_FOLDERS_PER_MONTH = 200
 
 
 class VersionedTable:
@@ -79,7 +80,9 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*self.folders(months))
 
     def append(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
+        """Add `rows`. A month that has gathered too many folders is compacted, so a stream can run for good."""
         self.replace(rows, (), batch_id, notes)
+        self.compact(MAX_FOLDERS_PER_MONTH)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -119,9 +122,9 @@ class VersionedTable:
             state["batch_id"] = batch_id
         self._journal.append(self._journal.state | state)
 
-    def compact(self) -> set[str]:
-        """Rewrite each month that appends have spread over several folders, and return those months."""
-        scattered = {month for month, writes in self._writes().items() if len(writes) > 1}
+    def compact(self, max_folders: int = 1) -> set[str]:
+        """Rewrite each month that appends have spread over more folders than that, and return those months."""
+        scattered = {month for month, writes in self._writes().items() if len(writes) > max_folders}
         if scattered:
             rows = self.read(scattered).withColumn("_month", self._month()).hint("rebalance", "_month")
             self.replace(rows.drop("_month"), scattered)

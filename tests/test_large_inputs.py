@@ -68,6 +68,19 @@ def test_running_over_ranges_equals_a_plain_window(spark, treat_as_large, combin
     assert_same_rows(backwards.over(rows), backwards.over_small_groups(rows))
 
 
+@pytest.mark.parametrize("name", ["duplicate_trip_audit", "peak_trips_in_progress", "route_fare_outliers"])
+def test_result_is_recomputed_after_losing_all_that_executors_held(spark, awkward_dir, treat_as_large, name):
+    treat_as_large()
+    result = QUERIES[name](spark, awkward_dir)
+    before = result.toArrow()
+
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)
+
+
 def largest_task_share(rows):
     sizes = column(rows.groupBy(F.spark_partition_id()).count(), "count")
     return sizes[-1] / sum(sizes)

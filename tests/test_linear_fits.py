@@ -4,11 +4,14 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
+from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from meterdeck.models import evaluation, fare, meter_rates
 from meterdeck.models.fare import FEATURES, LABEL, FareSettings
-from meterdeck.models.moments import combined, moments_by
+from meterdeck.models.linear import has_unique_fit, least_squares
+from meterdeck.models.moments import Moments, combined, moments_by
 from meterdeck.models.split import deal
 from meterdeck.plans import training
 from meterdeck.queries import inputs, modelling
@@ -25,6 +28,22 @@ def test_moments_of_groups_add_up_and_keep_their_precision_far_from_zero(spark):
     assert not moments.covariance[2].any()
 
 
+def moments_from(values):
+    return Moments(("y", "a", "b", "c"), len(values), values.mean(axis=0), np.cov(values.T, bias=True))
+
+
+@settings(deadline=None, derandomize=True)
+@given(arrays(float, (12, 4), elements=strategies.integers(-5, 5)))
+def test_fit_from_added_moments_is_the_best_even_with_constant_or_collinear_columns(values):
+    moments = moments_from(values[:5]) + moments_from(values[5:])
+    design = np.column_stack([np.ones(len(values)), values[:, 1:]])
+    best = design @ np.linalg.lstsq(design, values[:, 0], rcond=1e-10)[0]
+    formula = least_squares(moments)
+    np.testing.assert_allclose(design @ [value for _, value in formula.terms()], best, atol=1e-8)
+    assert formula.rmse(moments) == pytest.approx(rmse(values[:, 0] - best), abs=1e-6)
+    assert has_unique_fit(moments) == (np.linalg.matrix_rank(design) == 4)
+
+
 def test_converged_model_meets_the_conditions_for_a_minimum(spark, data_dir):
     trips, terms = expected_clean_trips(data_dir), dict(modelling.converged_fare_model(spark, data_dir).collect())
     features = trips[list(FEATURES)].to_numpy(float)

@@ -73,6 +73,17 @@ def test_output_that_overlaps_the_input_is_refused(spark, tmp_path, raw_path, so
     assert Path(raw_path).is_file()
 
 
+def test_folder_with_unrelated_files_is_refused_but_strays_in_earlier_output_are_not(spark, raw_path, folder):
+    notes = Path(folder, "trips", "notes.txt")
+    publish.publish_clean_trips(spark, raw_path, str(notes.parent))
+    notes.touch()
+    with pytest.raises(ValueError, match="not the output of a job"):
+        publish.publish_clean_trips(spark, raw_path, folder)
+    assert notes.exists()
+    publish.publish_clean_trips(spark, raw_path, str(notes.parent))
+    assert not notes.exists()
+
+
 def test_rows_lost_in_the_write_fail_the_job(spark, raw_path, folder, monkeypatch):
     def lossy_write(rows, *arguments):
         write_processed_trips(rows.limit(1), *arguments)

@@ -7,6 +7,7 @@ import pytest
 
 from meterdeck.plans.upserts import compact_table
 from meterdeck.schema import PICKUP_TIME
+from meterdeck.sources import versioned_table
 from meterdeck.sources.journal import Journal
 from meterdeck.sources.scratch import checkpoint_root, materialize, scratch_folder
 from meterdeck.sources.versioned_table import VersionedTable
@@ -51,6 +52,14 @@ def test_compaction_keeps_rows_and_progress_and_names_the_spare_folders(spark, t
     assert column(compacted.read(), "vendorid") == [1, 2, 3, 4]
 
 
+def test_appends_do_not_pile_up_folders_without_end(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned_table, "MAX_FOLDERS_PER_MONTH", 2)
+    for batch_id in (1, 2, 3):
+        table.append(frame(spark, [trip(vendorid=3 + batch_id)]), batch_id)
+        assert len(table.folders(["2024-01-01"])) <= 2
+    assert column(table.read(), "vendorid") == [1, 2, 3, 4, 5, 6]
+
+
 def test_second_writer_fails_rather_than_losing_the_first_ones_rows(spark, table, folder):
     VersionedTable(spark, folder).append(frame(spark, [trip(vendorid=4)]))
     with pytest.raises(FileExistsError):
