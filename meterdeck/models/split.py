@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import uniform_hash
 from meterdeck.models.moments import Moments, combined, moments_by
+from meterdeck.operators.skew import crowding
 from meterdeck.sources.scratch import materialize
 
-HASH_BUCKETS = 4096
 COPIES_PER_BLOCK = 500_000
 
 
@@ -65,15 +65,13 @@ def number_copies(rows: DataFrame) -> DataFrame:
 
 
 def _number_common_copies(rows: DataFrame) -> DataFrame:
-    """`number_copies` for the hash buckets that very common rows make overfull. The rest is not shuffled."""
-    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(HASH_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    even_size = sum(sizes.values()) / HASH_BUCKETS
-    is_overfull = bucket.isin([number for number, size in sizes.items() if size > 2 * even_size])
-    return rows.where(~is_overfull).withColumn("copy", F.lit(0)).union(number_copies(rows.where(is_overfull)))
+    """`number_copies` for very common rows and the few that hash alike. The rest is not shuffled."""
+    is_common = crowding(rows, rows.columns) > 1
+    return rows.where(~is_common).withColumn("copy", F.lit(0)).union(number_copies(rows.where(is_common)))
 
 
 def _with_ever_fewer_ties(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows with none, the commonest, and then all of their copies told apart. Each costs more."""
     yield rows
     yield _number_common_copies(rows)
     yield number_copies(rows)

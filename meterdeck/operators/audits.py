@@ -7,7 +7,7 @@ from meterdeck.functions.clock import month_of
 from meterdeck.functions.numeric import HALF_A_CENT, is_finite
 from meterdeck.functions.rules import Limits, is_clean
 from meterdeck.operators.cleaning import with_derived_columns
-from meterdeck.operators.joins import broadcast_if_small
+from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.ranking import share_within
 from meterdeck.operators.routes import location_traffic
 from meterdeck.operators.totals import trip_totals
@@ -24,7 +24,7 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     hashed = trips.select(*TRIP_IDENTITY, "fare_amount", "file_month", F.xxhash64(*TRIP_IDENTITY).alias("hash"))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        hashed.join(broadcast_if_small(repeated), "hash", "left_semi")
+        join_lookup(hashed, repeated, ["hash"], "left_semi")
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.count("*").alias("copies"),

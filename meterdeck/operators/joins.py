@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import all_of
+from meterdeck.operators.skew import crowding
 from meterdeck.schema import ZONE_NAMES
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
@@ -26,30 +26,30 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_in_broadcast(table) else table
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of many rows to a table with one row per key.
-
-    The lookup is measured, and broadcast if it is small. Otherwise it is repeated once per salt, and
-    the rows of a hot key spread over the salts by the input partition they come from.
-    """
-    if fits_in_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on `keys` with null matching null, keeping the left side's key columns.
-
-    Unless `right` is broadcast, both sides are shuffled afresh, which lets adaptive execution split a
-    hot key on the left.
-    """
+    """Join on `keys` with null matching null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """Inner, left, semi or anti join of many rows to a table with one row per key.
+
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are spread
+    over salts by the input partition they come from, and its lookup row is repeated for every salt.
+    """
+    join = join_null_safe if nulls_match else DataFrame.join
+    if fits_in_broadcast(lookup):
+        return join(facts, F.broadcast(lookup), list(keys), how)
+    salts = crowding(facts, keys)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def zones_by(zones: DataFrame, key: str, *names: str, prefix: str = "") -> DataFrame:
     """The given name columns of the lookup, with its id renamed to `key` for a join."""
     return zones.select(F.col("locationid").alias(key), *[F.col(name).alias(prefix + name) for name in names])

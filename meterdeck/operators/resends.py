@@ -7,7 +7,7 @@ from meterdeck.functions.numeric import finite_or_zero
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.deliveries import common_types
-from meterdeck.operators.joins import broadcast_if_small, join_null_safe
+from meterdeck.operators.joins import join_lookup, join_null_safe
 from meterdeck.schema import TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
 
@@ -43,9 +43,10 @@ def corrections_for(raw: DataFrame, resent: DataFrame) -> DataFrame:
     return materialize(latest_records(resent).select(*columns))
 
 
-def _identities(corrections: DataFrame) -> DataFrame:
-    """The corrected identities. If they are few enough to broadcast, the stored trips are not shuffled."""
-    return broadcast_if_small(corrections.select(*TRIP_IDENTITY))
+def _join_corrected(trips: DataFrame, corrections: DataFrame, how: str) -> DataFrame:
+    """Join trips to the corrected identities. After a left join, `corrected` is true or null."""
+    identities = corrections.select(*TRIP_IDENTITY, F.lit(True).alias("corrected"))
+    return join_lookup(trips, identities, TRIP_IDENTITY, how, nulls_match=True)
 
 
 def due_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def due_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     version, oldest, newest = F.struct(*RECORD_ORDER), F.col("oldest"), F.col("newest")
     found = (
-        join_null_safe(stored, _identities(corrections), TRIP_IDENTITY, "left_semi")
+        _join_corrected(stored, corrections, "left_semi")
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.min(version).alias("oldest"),
@@ -75,7 +76,7 @@ def due_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def uncorrected_trips(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """The rows of `raw` that no correction replaces."""
-    return join_null_safe(raw, _identities(corrections), TRIP_IDENTITY, "left_anti")
+    return _join_corrected(raw, corrections, "left_anti")
 
 
 def restate_hourly_totals(raw: DataFrame, resent: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -85,8 +86,7 @@ def restate_hourly_totals(raw: DataFrame, resent: DataFrame, limits: Limits = Li
     the report or rescue one. Both sides come from one scan of the trips.
     """
     corrections = corrections_for(raw, resent)
-    corrected = _identities(corrections).withColumn("corrected", F.lit(True))
-    originals = join_null_safe(clean_trips(raw, limits), corrected, TRIP_IDENTITY, "left")
+    originals = _join_corrected(clean_trips(raw, limits), corrections, "left")
 
     def counted(trips: DataFrame, before: Column, after: Column) -> DataFrame:
         sides = before.alias("before"), after.alias("after")
@@ -119,7 +119,7 @@ def resend_changes(raw: DataFrame, resent: DataFrame) -> DataFrame:
     records = resent.select(*TRIP_IDENTITY, *RECORD_ORDER, "file_month", *values)
     latest = materialize(latest_records(records))
     originals = (
-        join_null_safe(raw.select(*TRIP_IDENTITY, *values), _identities(latest), TRIP_IDENTITY, "left_semi")
+        _join_corrected(raw, latest, "left_semi")
         .groupBy(*TRIP_IDENTITY)
         .agg(F.max(F.struct(*values)).alias("original"))
     )

@@ -102,11 +102,13 @@ class VersionedTable:
         """Put `rows` in the place of the given months, or of the whole table."""
         if self.has_batch(batch_id):
             return
+        kept = self.months() - set(months) if months is not None else ()
+        if kept and dict(rows.dtypes) != dict(self.read(()).dtypes):
+            raise ValueError(f"The new rows' columns or types differ from those stored in {self._folder}")
         write = f"write-{self._journal.position + 1}-{uuid.uuid4().hex}"
         target = files.join(self._folder, write)
         rows.withColumn("_month", self._month()).write.partitionBy("_month").parquet(target)
 
-        kept = self.months() - set(months) if months is not None else ()
         writes = {month: self._writes()[month] for month in kept}
         for name in files.list_names(self._spark, target):
             if name.startswith("_month="):

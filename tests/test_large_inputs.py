@@ -93,9 +93,12 @@ def one_hot_key(spark, treat_as_large, configure):
     return spark.range(6400, numPartitions=32).withColumn("key", F.least("id", F.lit(0)))
 
 
-def test_hot_key_of_a_large_lookup_is_spread_over_tasks(spark, one_hot_key):
-    joined = joins.join_lookup(one_hot_key, spark.range(5).toDF("key"), ["key"])
-    assert joined.count() == 6400
+@pytest.mark.parametrize("hot_key, nulls_match", [(7, False), (None, True)])
+def test_hot_key_of_a_large_lookup_is_spread_over_tasks(spark, one_hot_key, hot_key, nulls_match):
+    facts = one_hot_key.withColumn("key", F.when(F.col("id") < 6000, hot_key).otherwise(F.col("id")).cast("int"))
+    lookup = spark.range(6300).select(F.nullif("id", F.lit(0)).alias("key"))
+    joined = joins.join_lookup(facts, lookup, ["key"], nulls_match=nulls_match)
+    assert column(joined, "id") == list(range(6300))
     assert largest_task_share(joined) < 0.3
 
 

@@ -67,6 +67,11 @@ def test_second_writer_fails_rather_than_losing_the_first_ones_rows(spark, table
     assert column(VersionedTable(spark, folder).read(), "vendorid") == [1, 2, 3, 4]
 
 
+def test_rows_of_another_schema_cannot_join_the_stored_ones(spark, table):
+    with pytest.raises(ValueError, match="columns or types differ"):
+        table.append(frame(spark, [trip()]).drop("extra"))
+
+
 def test_reading_a_table_that_was_never_stored_fails(spark, folder):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, folder).read()
