@@ -23,7 +23,6 @@ from meterdeck.operators.deliveries import delivery_months
 from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.ranking import total_over
 from meterdeck.schema import PICKUP_TIME, ROUTE
-from meterdeck.sources import files
 from meterdeck.sources.scratch import materialize, small_frame
 
 CORRECTION_KEYS = {"hour": ("hour_of_day",), "pickup": ROUTE[:1], "dropoff": ROUTE[1:], "route": ROUTE}
@@ -32,6 +31,10 @@ CORRECTION_KEYS = {"hour": ("hour_of_day",), "pickup": ROUTE[:1], "dropoff": ROU
 PRIOR_TRIPS = 30.0
 PRIOR_SQUARED_MILES = 3000.0
 
+# Bounds on predicted durations, which could otherwise run off for distances unlike any seen in training.
+SHORTEST_MINS = 0.01
+LONGEST_MINS = 24 * 60.0
+
 
 @dataclass(frozen=True)
 class CategoryModel:
@@ -51,15 +54,15 @@ class CategoryModel:
         return predicted
 
     def save(self, path: str) -> None:
-        """Save the formula and the categories as Parquet, replacing an earlier model."""
+        """Save the formula's terms and the categories as one Parquet table, replacing an earlier model."""
         formula = small_frame(self.corrections.sparkSession, self.formula.terms(), TERM_SCHEMA)
-        formula.write.parquet(files.join(path, "formula"), mode="overwrite")
-        self.corrections.write.parquet(files.join(path, "corrections"), mode="overwrite")
+        self.corrections.unionByName(formula, allowMissingColumns=True).write.parquet(path, mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
-        terms = dict(sorted(spark.read.parquet(files.join(path, "formula")).collect()))
-        return cls(LinearFormula(terms.pop("intercept"), terms), spark.read.parquet(files.join(path, "corrections")))
+        stored, is_term = spark.read.parquet(path), F.col("term").isNotNull()
+        terms = dict(sorted(stored.where(is_term).select("term", "coefficient").collect()))
+        return cls(LinearFormula(terms.pop("intercept"), terms), stored.where(~is_term).drop("term", "coefficient"))
 
 
 def _fit_correction(routes: DataFrame, level: str) -> DataFrame:
@@ -139,7 +142,8 @@ def fit_duration_model(train: DataFrame) -> CategoryModel:
 def predict_durations(model: CategoryModel, rows: DataFrame) -> DataFrame:
     """Add `predicted_mins` from the pickup hour, both locations and the distance."""
     predicted = model.predict(_with_log_distance(rows))
-    return predicted.select(*rows.columns, F.exp("prediction").alias("predicted_mins"))
+    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(SHORTEST_MINS)), F.lit(LONGEST_MINS))
+    return predicted.select(*rows.columns, minutes.alias("predicted_mins"))
 
 
 def fill_durations(model: CategoryModel, requests: DataFrame) -> DataFrame:

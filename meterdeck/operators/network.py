@@ -1,7 +1,7 @@
 """The city as a graph of locations joined by routes.
 
 Trips are scanned once and reduced to one row per route. The iterations are joins on that table, with
-their state checkpointed, so a lost executor costs one step at most.
+their state checkpointed, so a lost executor costs a few steps at most.
 """
 
 import math

@@ -66,9 +66,7 @@ def train_fare_model(
     return train(read_processed_trips(spark, trip_folder), model_path, settings)
 
 
-def tune_fare_model(
-    trips: DataFrame, model_path: str, folds: int = 5, settings: FareSettings = FareSettings()
-) -> DataFrame:
+def tune(trips: DataFrame, model_path: str, folds: int = 5, settings: FareSettings = FareSettings()) -> DataFrame:
     """Cross-validate a grid of penalties, then refit the best on all trips and save it."""
     by_fold = evaluation.fold_moments(trips, folds, settings.seed)
     trials = evaluation.cross_validate(by_fold)
@@ -84,6 +82,14 @@ def tune_fare_model(
     )
 
 
+def tune_fare_model(
+    spark: SparkSession, trip_folder: str, model_path: str, folds: int = 5, seed: int = 42
+) -> DataFrame:
+    """Choose the fare model's penalty by cross-validation on the published trips, and save the best model."""
+    files.require_replaceable(spark, model_path, trip_folder)
+    return tune(read_processed_trips(spark, trip_folder), model_path, folds, FareSettings(seed=seed))
+
+
 def train_duration_model(spark: SparkSession, trip_folder: str, duration_model_path: str) -> None:
     """Fit the model that estimates a trip's duration at pickup to the published trips, and save it."""
     files.require_replaceable(spark, duration_model_path, trip_folder)

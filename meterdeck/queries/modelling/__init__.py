@@ -93,7 +93,7 @@ def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated errors of nine penalty settings. The best one is refitted and saved."""
-    return training.tune_fare_model(inputs.trips(spark, data_dir), scratch_folder(spark, "tuned-model"))
+    return training.tune(inputs.trips(spark, data_dir), scratch_folder(spark, "tuned-model"))
 
 
 def fare_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Names that mark a folder as the whole or half-written output of a job: data files or a saved model.
-_JOB_OUTPUT = re.compile(r"_SUCCESS|_temporary|part-.+|hour_of_day=.+|metadata|stages|formula|corrections")
+_JOB_OUTPUT = re.compile(r"_SUCCESS|_temporary|part-.+|hour_of_day=.+|metadata|stages")
 
 
 def join(folder: str, *names: str) -> str:

@@ -44,7 +44,11 @@ class VersionedTable:
         return self._journal.state.get("notes", {})
 
     def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._journal.state.get("batch_id", -1)
+        """Spark repeats only a stream's last batch. An earlier id comes from another checkpoint, with other rows."""
+        last_stored = self._journal.state.get("batch_id", -1)
+        if batch_id is not None and batch_id < last_stored:
+            raise ValueError(f"{self._folder} was filled from another checkpoint; start the stream in a new folder")
+        return batch_id == last_stored
 
     def months(self) -> set[str]:
         return set(self._writes())

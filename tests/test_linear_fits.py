@@ -111,7 +111,7 @@ def test_cross_validation_equals_fitting_and_scoring_each_fold_with_mllib(spark)
 
 def test_tuning_marks_and_saves_the_setting_with_the_lowest_error(spark, data_dir, folder):
     trips = inputs.trips(spark, data_dir)
-    trials = training.tune_fare_model(trips, folder).collect()
+    trials = training.tune(trips, folder).collect()
     (best,) = [trial for trial in trials if trial.is_best]
     assert len(trials) == 9
     assert (best.cv_rmse, best.model_rows) == (min(trial.cv_rmse for trial in trials), trips.count())

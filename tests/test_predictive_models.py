@@ -57,6 +57,13 @@ def test_test_month_is_the_latest_with_a_clean_trip_and_needs_an_earlier_one(spa
     assert column(predicted, "predicted_mins") == pytest.approx([10.0])
 
 
+def test_durations_stay_finite_and_positive_far_from_the_training_distances(spark):
+    rows = [trip(seconds=seconds, trip_distance=miles) for seconds, miles in [(9000, 2.0), (90, 2.01), (9000, 2.02)]]
+    model = categorical.fit_duration_model(cleaned(spark, rows))
+    far = cleaned(spark, [trip(seconds=7200, trip_distance=miles) for miles in (0.01, 99.0)])
+    assert all(0 < minutes < np.inf for minutes in column(categorical.predict_durations(model, far), "predicted_mins"))
+
+
 def test_saved_category_model_predicts_the_same_even_for_unseen_locations(spark, folder):
     model = categorical.fit_categorical_fare_model(cleaned(spark, metered_trips(300)))
     model.save(folder)
