@@ -78,7 +78,7 @@ def close_hours(
         # The state moves on last, so a batch that is cut short is repeated from the same state.
         still_open.replace(counts.where(is_open), batch_id=batch_id, notes={"first_open_hour": first_open_hour})
 
-    feed.for_each_batch(feed.read_clean_trips(spark, limits), take_in)
+    feed.for_each_batch(folder, feed.read_clean_trips(spark, limits), take_in)
 
 
 def read_hour_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Where a streaming job's files arrive and where it keeps its progress."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.schema import TRIP_SCHEMA
 from meterdeck.sources import files
+from meterdeck.sources.journal import Journal
 
 
 @dataclass(frozen=True)
@@ -41,14 +43,22 @@ class Feed:
 
     def append_to(self, folder: str, rows: DataFrame, *partition_by: str) -> None:
         """Append `rows` to a Parquet folder, each exactly once for readers that use Spark."""
+        self._claim(rows.sparkSession, folder)
         self._run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder))
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self, folder: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> None:
-        """Run `handle(batch, batch_id)`. After a stop the last batch may come again, with the same id."""
+        """Let `handle(batch, batch_id)` write to `folder`. After a stop the last batch may come again."""
+        self._claim(rows.sparkSession, folder)
         self._run(rows.writeStream.outputMode(output_mode).foreachBatch(handle))
 
+    def _claim(self, spark: SparkSession, folder: str) -> None:
+        """Tie `folder` to the checkpoint. Another one would reuse batch ids, and its batches be taken for repeats."""
+        token = Journal(spark, files.join(self.checkpoint, "token")).run_once({}, lambda: {"id": uuid.uuid4().hex})
+        if Journal(spark, files.join(folder, "_token")).run_once({}, lambda: token) != token:
+            raise ValueError(f"{folder} belongs to another checkpoint; start the stream in a new folder")
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

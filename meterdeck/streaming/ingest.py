@@ -59,7 +59,7 @@ def append_distinct_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
     def take_in(batch: DataFrame, batch_id: int) -> None:
         stored.append(_first_seen(batch, stored, batch.columns), batch_id)
 
-    feed.for_each_batch(feed.read(spark, TRIP_SCHEMA).drop("file_month"), take_in)
+    feed.for_each_batch(folder, feed.read(spark, TRIP_SCHEMA).drop("file_month"), take_in)
 
 
 def upsert_resent_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
@@ -74,7 +74,7 @@ def upsert_resent_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
         # Records are marked as seen last, so a stop between the two writes loses none.
         seen.append(new.select("record_id", PICKUP_TIME), batch_id)
 
-    feed.for_each_batch(feed.read(spark, RESENT_TRIP_SCHEMA).select(*TRIP_IDENTITY, *VERSION_COLUMNS), take_in)
+    feed.for_each_batch(folder, feed.read(spark, RESENT_TRIP_SCHEMA).select(*TRIP_IDENTITY, *VERSION_COLUMNS), take_in)
 
 
 def append_scored_requests(spark: SparkSession, feed: Feed, folder: str, model_path: str) -> None:

@@ -36,7 +36,7 @@ def _keep_report(
         table.replace(report(materialize(totals)).coalesce(1))
 
     session = sibling_session(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
-    feed.for_each_batch(trip_totals(feed.read_clean_trips(session, limits), key), replace, "complete")
+    feed.for_each_batch(folder, trip_totals(feed.read_clean_trips(session, limits), key), replace, "complete")
 
 
 def update_trips_by_hour(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
@@ -91,7 +91,7 @@ def update_borough_windows(
         table.merge(materialize(borough_windows(batch, zones)), add_up, batch_id)
 
     trips = feed.read_clean_trips(spark, limits).select("pulocationid", PICKUP_TIME, "fare_amount")
-    feed.for_each_batch(trips, take_in)
+    feed.for_each_batch(folder, trips, take_in)
 
 
 def update_quality_counts(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
@@ -104,7 +104,7 @@ def update_quality_counts(spark: SparkSession, feed: Feed, folder: str, limits:
         table.merge(funnel, lambda rows: _added_up(rows, keys, funnel.drop(*keys).columns), batch_id)
 
     raw = feed.read(spark, TRIP_SCHEMA).withColumn("pickup_date", F.to_date(PICKUP_TIME))
-    feed.for_each_batch(raw.select(*keys, *CHECKED_COLUMNS), take_in)
+    feed.for_each_batch(folder, raw.select(*keys, *CHECKED_COLUMNS), take_in)
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:

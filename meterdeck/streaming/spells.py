@@ -64,7 +64,7 @@ def update_busy_spells(
         table.merge(materialize(spell_pieces(batch, max_gap)), join_within_months, batch_id)
 
     trips = feed.read_clean_trips(spark, limits).select("pulocationid", PICKUP_TIME, "fare_amount")
-    feed.for_each_batch(trips, take_in)
+    feed.for_each_batch(folder, trips, take_in)
 
 
 def read_busy_spells(spark: SparkSession, folder: str, max_gap: timedelta = MAX_GAP) -> DataFrame:

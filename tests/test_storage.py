@@ -41,12 +41,6 @@ def test_batch_is_stored_once_even_after_a_restart(spark, table, folder):
     assert column(VersionedTable(spark, folder).read(), "vendorid") == [1, 2, 3, 4]
 
 
-def test_stream_that_starts_over_is_refused_rather_than_ignored(spark, table):
-    table.append(frame(spark, [trip(vendorid=4)]), batch_id=1)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        table.append(frame(spark, [trip(vendorid=5)]), batch_id=0)
-
-
 def test_compaction_keeps_rows_and_progress_and_names_the_spare_folders(spark, table, folder):
     table.append(frame(spark, [trip(vendorid=4)]), batch_id=1)
     january = table.folders(["2024-01-01"])

@@ -91,6 +91,14 @@ def test_clean_trips_are_appended_once_across_replays_and_later_runs(spark, awkw
     assert_same_rows(read_processed_trips(spark, folder), expected)
 
 
+@pytest.mark.parametrize("job", [ingest.append_clean_trips, ingest.append_distinct_trips])
+def test_stream_that_starts_over_on_its_old_output_is_refused_rather_than_ignored(spark, tmp_path, feed, folder, job):
+    deliver(feed, [trip()])
+    job(spark, feed, folder)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(spark, Feed(feed.path, str(tmp_path / "new progress")), folder)
+
+
 def test_file_that_arrives_with_an_old_modification_time_is_taken_in(spark, feed, folder):
     deliver(feed, [trip()])
     ingest.append_clean_trips(spark, feed, folder)
