@@ -15,11 +15,11 @@ from meterdeck.schema import ZONE_NAMES
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
+def fits_in_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure a flat table, at eight bytes a field plus its text. Materialize it first if it is costly."""
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
     row_bytes = sum(text, F.lit(8 * (len(table.columns) + 1)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -34,15 +34,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """Inner, left, semi or anti join of many rows to a table with one row per key.
+    """Inner, left, semi or anti join of many rows to a table with one row, or a few, per key.
 
     The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are spread
     over salts by the input partition they come from, and its lookup row is repeated for every salt.
     """
     join = join_null_safe if nulls_match else DataFrame.join
-    if fits_in_broadcast(lookup):
+    if fits_in_broadcast(lookup, max_bytes):
         return join(facts, F.broadcast(lookup), list(keys), how)
     salts = crowding(facts, keys)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)

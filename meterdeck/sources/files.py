@@ -13,7 +13,8 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
@@ -21,18 +22,18 @@ def _locate(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, so that two spellings of it compare equal."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -40,7 +41,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files are added to a path, removed from it or change their size."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     parts = []
     for status in file_system.globStatus(location) or []:
         content = file_system.getContentSummary(status.getPath())
@@ -52,7 +53,7 @@ def require_apart(spark: SparkSession, target: str, *inputs: str) -> None:
     """Refuse to replace `target` if it holds, or lies within, one of the job's own input paths or patterns."""
     replaced = join(qualified(spark, target), "")
     for path in inputs:
-        file_system, location = _locate(spark, path)
+        file_system, location = locate(spark, path)
         for status in file_system.globStatus(location) or []:
             read = join(status.getPath().toString(), "")
             if read.startswith(replaced) or replaced.startswith(read):
@@ -68,7 +69,7 @@ def require_replaceable(spark: SparkSession, target: str, *inputs: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -77,12 +78,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. Fails if the name is taken."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
