@@ -111,7 +111,26 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A rolling hash: 64 bits for every `width` consecutive element hashes."""
-    return sliding(lambda left, right: scramble(left * _ODD_MULTIPLIER + right), hashes, width)
+
+    def combine(left, right):
+        mixed = scramble(left)
+        mixed += right
+        mixed *= _ODD_MULTIPLIER
+        return mixed
+
+    return sliding(combine, hashes, width)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64 bits for each non-empty range of bytes: a sum over its eight-byte pieces, each mixed with its place."""
+    bounds = bounds_of((lengths + 7) >> 3)
+    owner = np.cumsum(np.bincount(bounds[1:-1], minlength=bounds[-1]))
+    offsets = (np.arange(bounds[-1]) - bounds[owner]) << 3
+    remaining = (lengths[owner] - offsets).view(np.uint64)
+    pieces = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))[starts[owner] + offsets]
+    pieces &= ~np.uint64(0) >> (8 - np.minimum(remaining, 8)) * 8
+    sums = np.cumsum(scramble(scramble(scramble(pieces) + remaining)))
+    return np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0))
 
 
 def records(layout: np.dtype, size: int, **fields) -> np.ndarray:

@@ -12,7 +12,6 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,20 +47,18 @@ class Words:
     """The runs of bytes other than ASCII white space in some texts: their byte ranges, and `bounds` per text."""
 
     def __init__(self, data: np.ndarray, text_bounds: np.ndarray):
-        self._data, self._in_word = data, (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = self._in_word[1:] != self._in_word[:-1]
+        is_edge[1:-1] = in_word[1:] != in_word[:-1]
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
-        opens = np.flatnonzero(self._in_word[edges[:-1]])
-        self.starts, self.stops = edges[opens], edges[opens + 1]
+        opens = np.flatnonzero(in_word[edges[:-1]])
+        self._data, self.starts, self.stops = data, edges[opens], edges[opens + 1]
         self.bounds = np.searchsorted(self.starts, text_bounds)
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        words = arrays.pack(self._data[self._in_word], arrays.bounds_of(self.stops - self.starts)).dictionary_encode()
-        spellings = words.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.indices.to_numpy()]
+        return arrays.range_hashes(self._data, self.starts, self.stops - self.starts)
 
 
 class ChunkedCorpus:

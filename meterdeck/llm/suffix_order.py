@@ -41,7 +41,7 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def phrases(data: np.ndarray, bounds: np.ndarray, trigger: int, modulus: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and stops of the phrases of some texts. Neighbours overlap by the `trigger` bytes."""
     hashes = arrays.window_hashes(BYTE_HASHES[data], trigger)
-    triggers = np.flatnonzero(hashes.astype(np.uint32) % np.uint32(modulus) == 0)
+    triggers = np.flatnonzero((hashes >> 32).astype(np.uint32) % np.uint32(modulus) == 0)
     triggers = triggers[triggers + trigger <= bounds[np.searchsorted(bounds, triggers, "right")]]
     edges = arrays.distinct(np.concatenate([triggers, bounds]))
     starts = edges[:-1]
