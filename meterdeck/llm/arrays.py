@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -121,15 +122,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return sliding(combine, hashes, width)
 
 
+def read_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each range as a 64-bit word, filled up with zeros."""
+    words = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    return words[starts.clip(max=len(data))] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def range_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """64 bits for each non-empty range of bytes: a sum over its eight-byte pieces, each mixed with its place."""
     bounds = bounds_of((lengths + 7) >> 3)
     owner = np.cumsum(np.bincount(bounds[1:-1], minlength=bounds[-1]))
     offsets = (np.arange(bounds[-1]) - bounds[owner]) << 3
-    remaining = (lengths[owner] - offsets).view(np.uint64)
-    pieces = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))[starts[owner] + offsets]
-    pieces &= ~np.uint64(0) >> (8 - np.minimum(remaining, 8)) * 8
-    sums = np.cumsum(scramble(scramble(scramble(pieces) + remaining)))
+    remaining = lengths[owner] - offsets
+    pieces = read_words(data, starts[owner] + offsets, remaining)
+    sums = np.cumsum(scramble(scramble(scramble(pieces) + remaining.view(np.uint64))))
     return np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0))
 
 

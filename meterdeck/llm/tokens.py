@@ -1,8 +1,10 @@
 """Turning texts into token ids with a file of the `tokenizers` library."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +14,15 @@ from tokenizers import Tokenizer
 from meterdeck.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
-_MAX_CACHE_BYTES = 96 << 20
-_ENTRY_OVERHEAD_BYTES = 120
-_ENCODE_BATCH = 4096
-# Shows whether a tokenizer ever looks across the space before a word.
-_TRIAL_TEXT = "It's one of the  two,\n in a café: 3.14 % of 2 000  is\t ́odd 東京 <s> . "
+_CACHE_SLOT_BITS = 21
+_CACHE_IDS = 1 << 23
+_KEY_BYTES = 23
+_WORDS_PER_CALL = 128
+_SEPARATOR = " ,"
+# Punctuation that ends a word; the rest also occurs within contractions and special tokens.
+_ENDS_WORD = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;?'))
+# Shows whether a tokenizer ever looks beyond the end of a word.
+_TRIAL_TEXT = "It's one of the  two,\n in a café: e.g. 3.14 % of 2\u00a0000  is\t \u0301odd! 東京 <s> . "
 
 
 @dataclass(frozen=True)
@@ -44,46 +50,89 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes each distinct word once and remembers it, if the tokenizer treats words separately."""
+    """Cuts texts at the ends of words, and asks the tokenizer only about pieces that it has not seen lately.
+
+    The cache has a fixed size. Each slot holds a short piece's bytes and where its ids lie in a pool. A tokenizer
+    whose results would change by such cuts is given whole texts.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._known, self._known_bytes = tokenizer, {}, 0
-        self._by_word = True
-        expected = tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() == expected
+        self._tokenizer = tokenizer
+        self._slots = np.zeros((1 << _CACHE_SLOT_BITS, 4), np.uint64)
+        self._pool, self._used = np.empty(_CACHE_IDS, ID_TYPE), 0
+        self._separator_ids = self._ids_of(_SEPARATOR)
+        self._by_word = len(self._separator_ids) == 1
+        self._by_word &= self.encode(pa.array([_TRIAL_TEXT]))[0].tolist() == self._ids_of(_TRIAL_TEXT)
+        self._slots[:] = 0
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = arrays.unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         if self._by_word:
-            is_cut[3:-1] |= _is_space_after_word(data)
+            is_cut[3:-1] |= _follows_word(data)
         cuts = np.flatnonzero(is_cut)
-        pieces = arrays.pack(data, cuts).dictionary_encode()
-        spellings = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, piece_bounds = arrays.unpack(self._ids_of(spellings).take(pieces.indices), ID_TYPE)
-        return ids, piece_bounds[np.searchsorted(cuts, bounds)]
-
-    def _ids_of(self, spellings: list[bytes]) -> pa.Array:
-        if self._known_bytes > _MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, spellings))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _ENCODE_BATCH):
-            batch = missing[first : first + _ENCODE_BATCH]
-            texts = [spellings[index].decode(errors="replace") for index in batch]
-            for index, encoding in zip(batch, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = self._known[spellings[index]] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._known_bytes += len(found[index]) + len(spellings[index]) + _ENTRY_OVERHEAD_BYTES
-        return pa.array(found, pa.large_binary())
-
-
-def _is_space_after_word(data: np.ndarray) -> np.ndarray:
-    """From the fourth byte on: whether it is a space that follows a character which cannot be white space.
-
-    Beyond ASCII, the UTF-8 form of white space is two bytes from 0xC2, or three from 0xE1, 0xE2 or 0xE3.
+        places = self._look_up(data, cuts).view(np.int64)
+        firsts, counts = places >> 32, places & 0xFFFFFFFF
+        return self._pool[arrays.ranges(firsts, counts)], arrays.bounds_of(counts)[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each piece, the start of its ids in the pool and their number, as the halves of a 64-bit word."""
+        if self._used > _CACHE_IDS:
+            self._slots[:], self._used = 0, 0
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        keys = [arrays.read_words(data, starts + skip, lengths.clip(max=_KEY_BYTES) - skip) for skip in (0, 8, 16)]
+        keys[2] |= lengths.clip(max=_KEY_BYTES + 1).astype(np.uint64) << 56
+        mixed = arrays.scramble(arrays.scramble(arrays.scramble(keys[2]) + keys[1]) + keys[0])
+        slots = (mixed >> (64 - _CACHE_SLOT_BITS)).view(np.int64)
+        *stored, places = self._slots.take(slots, axis=0).T.copy()
+        missing = np.flatnonzero((stored[0] != keys[0]) | (stored[1] != keys[1]) | (stored[2] != keys[2]))
+
+        pieces = arrays.pack(data, cuts).take(missing).dictionary_encode()
+        spellings = [piece.decode(errors="replace") for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+        places[missing] = self._add_to_pool(spellings)[pieces.indices.to_numpy()]
+        short = missing[lengths[missing] <= _KEY_BYTES]
+        self._slots[slots[short]] = np.column_stack([column[short] for column in (*keys, places)])
+        return places
+
+    def _add_to_pool(self, pieces: list[str]) -> np.ndarray:
+        """Encode pieces and give their places. Plain words go many to a call, with a separator after each."""
+        is_plain = np.array([self._by_word and piece[0] == " " and piece[1:].isalpha() for piece in pieces], bool)
+        words, ids = list(compress(pieces, is_plain)), array("I")
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            ids.extend(self._ids_of(_SEPARATOR.join([*words[first : first + _WORDS_PER_CALL], ""])))
+        separators = np.flatnonzero(np.isin(np.array(ids), self._separator_ids))
+        firsts, stops = np.zeros((2, len(pieces)), np.int64)
+        if len(separators) == len(words):
+            firsts[is_plain], stops[is_plain] = np.append(0, separators + 1)[:-1], separators
+        else:
+            is_plain[:] = False
+        for index in np.flatnonzero(~is_plain):
+            firsts[index] = len(ids)
+            ids.extend(self._ids_of(pieces[index]))
+            stops[index] = len(ids)
+
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[start : self._used] = ids
+        return (start + firsts) << 32 | (stops - firsts)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _follows_word(data: np.ndarray) -> np.ndarray:
+    """From the fourth byte on: whether it is punctuation after a Latin letter, or a space after no white space.
+
+    Beyond ASCII, the UTF-8 form of white space is two bytes from 0xC2, or three from 0xE1, 0xE2 or 0xE3. Two bytes
+    from 0xC3 are a letter, but for the signs of multiplication and division.
     """
-    return (data[3:] == 0x20) & (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+    third_last, second_last, last, current = data[:-3], data[1:-2], data[2:-1], data[3:]
+    is_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    lowered = last | 0x20
+    is_letter = ((lowered >= ord("a")) & (lowered <= ord("z"))) | ((second_last == 0xC3) & (lowered != 0xB7))
+    return (is_visible & (current == 0x20)) | (is_letter & _ENDS_WORD[current])
 
 
 @lru_cache(maxsize=1)
