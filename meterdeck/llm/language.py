@@ -50,9 +50,12 @@ class LanguageModel:
     temperature: float = 1.0
 
     def vectors(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The features, values and bounds of the texts' unit-length TF-IDF vectors."""
+        """The features, values and bounds of the texts' unit-length TF-IDF vectors.
+
+        Counts are damped by their square root, which, unlike the logarithm, treats long and short texts alike.
+        """
         features, counts, bounds = _ngram_counts(texts, self.settings)
-        values = (1 + np.log(counts.astype(np.float32))) * self.idf[features]
+        values = np.sqrt(counts, dtype=np.float32) * self.idf[features]
         norms = np.sqrt(np.add.reduceat(values * values, bounds[:-1]))
         return features, values / np.repeat(norms, np.diff(bounds)), bounds
 
