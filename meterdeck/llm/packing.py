@@ -1,5 +1,6 @@
 """Packing tokenised documents into training sequences with little padding, cutting only those that do not fit."""
 
+import math
 from collections import defaultdict
 from functools import partial
 
@@ -13,6 +14,8 @@ from meterdeck.llm.bin_completion import complete_bins
 from meterdeck.llm.tokens import Vocabulary
 
 _BATCH_BYTES = 4 << 20
+# Another round of packing pays only if it has at most this share of the groups of the last.
+_SHRINKAGE = 0.75
 _PLACES = "item long, length long, sequence_id long, offset long, room long"
 
 
@@ -32,7 +35,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 32_76
     """Give each piece a `sequence_id` and its `offset` there, so that few sequences of `capacity` hold them all.
 
     Only the lengths are shuffled. They are dealt evenly into groups of about `group_size`, and each group is
-    packed by bin completion. The sequences that this leaves with room are pooled across groups and packed again.
+    packed by bin completion. The sequences that this leaves with room are pooled across groups and packed again,
+    for as long as the pool shrinks.
 
     All columns pass through, but for earlier ones with the two names. A `length` that is null, below 1 or above
     the capacity is an error.
@@ -51,9 +55,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_size: int = 32_76
     if alone.where(~fits | fits.isNull()).count():
         raise ValueError(f"Every piece needs a length from 1 to {capacity}")
 
-    places = alone
-    for attempt in range(2):
-        places = tasks.settle(_repack(places, capacity, group_size, attempt))
+    places, n_groups = alone, math.inf
+    while (fewer := 1 + places.where(F.col("room") > 0).count() // group_size) <= _SHRINKAGE * n_groups:
+        places, n_groups = tasks.settle(_repack(places, capacity, fewer)), fewer
     return rows.join(places, "item").select("row.*", "sequence_id", "offset")
 
 
@@ -87,11 +91,9 @@ def _cut(batches, vocabulary, capacity: int):
         }
 
 
-def _repack(places: DataFrame, capacity: int, group_size: int, attempt: int) -> DataFrame:
+def _repack(places: DataFrame, capacity: int, n_groups: int) -> DataFrame:
     """Leave the full sequences, and pack the items of the others anew in groups of whole sequences."""
-    loose = places.where(F.col("room") > 0)
-    n_groups = 1 + loose.count() // group_size
-    dealt = loose.withColumn("group", F.pmod(F.xxhash64("sequence_id", F.lit(attempt)), F.lit(n_groups)))
+    dealt = places.where(F.col("room") > 0).withColumn("group", F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)))
     packed = tasks.map_groups(dealt, ["group"], partial(_pack_group, capacity=capacity), _PLACES)
     return places.where(F.col("room") == 0).unionByName(packed)
 
