@@ -41,8 +41,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 42) -> DataFra
     vectors = profiles.withColumn("features", array_to_vector("hour_shares"))
     # Lloyd's algorithm can end with an empty cluster; another start is tried when it does.
     for start in range(seed, seed + MAX_STARTS):
-        kmeans = KMeans(k=wanted, seed=start, tol=1e-9, maxIter=MAX_ITERATIONS)
-        assigned = kmeans.fit(vectors).transform(vectors)
+        model = KMeans(k=wanted, seed=start, tol=1e-9, maxIter=MAX_ITERATIONS).fit(vectors)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise RuntimeError(f"k-means did not converge in {MAX_ITERATIONS} iterations")
+        assigned = model.transform(vectors)
         clusters = assigned.groupBy("prediction").agg(F.min("pulocationid").alias("smallest")).collect()
         if len(clusters) == wanted:
             in_order = [cluster.prediction for cluster in sorted(clusters, key=lambda row: row.smallest)]

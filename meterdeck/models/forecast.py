@@ -1,13 +1,13 @@
 """A week's forecast of hourly pickups per location."""
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.functions.clock import at_hour
+from meterdeck.functions.clock import at_hour, month_of
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.deliveries import delivery_months
@@ -15,39 +15,52 @@ from meterdeck.operators.demand import HOURS_PER_WEEK
 from meterdeck.operators.ranking import total_over
 from meterdeck.schema import PICKUP_TIME
 
-MAX_HISTORY_WEEKS = 8
 # How many weeks of a location's own history the city-wide weekly rhythm is worth.
 RHYTHM_WEEKS = 3
 
 
-def _mean_without_spikes(counts: Column, weeks: int) -> Column:
-    """The mean of weekly counts, each capped so that a one-off event does not recur in the forecast."""
-    median = F.sort_array(counts)[weeks // 2]
+def _mean_without_spikes(counts: Column, weeks: Column) -> Column:
+    """The mean over `weeks` of the non-zero `counts`, each capped so that a one-off event does not recur."""
+    median = F.coalesce(F.get(F.sort_array(counts, asc=False), F.floor((weeks - 1) / 2).cast("int")), F.lit(0))
     return F.aggregate(counts, F.lit(0.0), lambda total, count: total + F.least(count, 3 * median + 3)) / weeks
 
 
-def forecast_week(trips: DataFrame, zones: DataFrame, start: date, weeks: int = MAX_HISTORY_WEEKS) -> DataFrame:
-    """Forecast the 168 hours from `start` for every listed location from the `weeks` before, beside the facts.
+def _delivered_weeks(start: date, months: Collection[date]) -> list[int]:
+    """For each day of the week from `start`, how many earlier such weekdays lie in the delivered months."""
+    days = [month + timedelta(day) for month in months for day in range(_days_in(month))]
+    return [sum(day < start and (day - start).days % 7 == weekday for day in days) for weekday in range(7)]
 
-    The forecast blends a location's own mean for that hour of the week with a steadier estimate: its
-    total for that hour of the day, spread over the weekdays as the whole city's is.
+
+def _days_in(month: date) -> int:
+    return calendar.monthrange(month.year, month.month)[1]
+
+
+def forecast_week(trips: DataFrame, zones: DataFrame, start: date, months: Collection[date]) -> DataFrame:
+    """Forecast the 168 hours from `start` for every listed location, beside the facts.
+
+    The history is every earlier day of the delivered `months`; days of other months must not count as quiet. The
+    forecast blends a location's own mean for that hour of the week with a steadier estimate: its total for that
+    hour of the day, spread over the weekdays as the whole city's is.
     """
+    delivered = sorted({month.replace(day=1) for month in months})
+    weeks = F.lit(_delivered_weeks(start, delivered))[F.floor(F.col("hour_of_week") / 24)]
     hours_in = F.datediff(F.to_date(PICKUP_TIME), F.lit(start)) * 24 + F.col("hour_of_day")
-    week = F.col("week")
+    week, pickups = F.col("week"), F.col("count")
     counts = (
-        trips.where(F.col(PICKUP_TIME) >= F.lit(start - timedelta(weeks=weeks)).cast("timestamp_ntz"))
-        .select(
+        trips.groupBy(
             F.col("pulocationid").alias("locationid"),
             F.pmod(hours_in, F.lit(HOURS_PER_WEEK)).alias("hour_of_week"),
             F.floor(hours_in / HOURS_PER_WEEK).alias("week"),
+            month_of(PICKUP_TIME).isin(delivered).alias("is_delivered"),
         )
+        .count()
         .groupBy("locationid", "hour_of_week")
         .agg(
-            F.count_if(week == 0).alias("actual_pickups"),
-            F.count_if(week == -1).alias("week_before_pickups"),
-            F.array(*[F.count_if(week == past) for past in range(-weeks, 0)]).alias("history"),
+            F.sum(F.when(week == 0, pickups)).alias("actual_pickups"),
+            F.sum(F.when(week == -1, pickups)).alias("week_before_pickups"),
+            F.collect_list(F.when((week < 0) & F.col("is_delivered"), pickups)).alias("history"),
         )
-        .withColumn("own_mean", _mean_without_spikes(F.col("history"), weeks))
+        .withColumn("own_mean", F.when(weeks > 0, _mean_without_spikes(F.col("history"), weeks)))
         .drop("history")
     )
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour_of_week")
@@ -70,20 +83,11 @@ def forecast_week(trips: DataFrame, zones: DataFrame, start: date, weeks: int =
     )
 
 
-def _delivered_weeks_before(start: date, months: Sequence[date]) -> int:
-    """The whole weeks right before `start` that deliveries cover. Missing weeks must not count as quiet."""
-    delivered = {month.replace(day=1) for month in months}
-    days = 0
-    while days < 7 * MAX_HISTORY_WEEKS and (start - timedelta(days + 1)).replace(day=1) in delivered:
-        days += 1
-    return days // 7
-
-
 def forecast_last_week(raw: DataFrame, zones: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """`forecast_week` for the last seven days of the latest delivered month; no rows without a delivery."""
     trips, months = clean_trips(raw, limits), delivery_months(raw)
     if not months:
-        return forecast_week(trips, zones, date.today()).where(F.lit(False))
+        return forecast_week(trips, zones, date.today(), months).where(F.lit(False))
     latest = months[-1]
-    start = latest.replace(day=calendar.monthrange(latest.year, latest.month)[1] - 6)
-    return forecast_week(trips, zones, start, _delivered_weeks_before(start, months))
+    start = latest.replace(day=_days_in(latest) - 6)
+    return forecast_week(trips, zones, start, months)

@@ -72,6 +72,6 @@ def elastic_net(moments: Moments, strength: float, l1_share: float) -> LinearFor
             pull = with_label[j] - among[j] @ weights
             if abs(pull) > lasso:
                 weights[j] = (pull - np.copysign(lasso, pull)) / (1 + ridge)
-        if np.abs(weights - before).max() < 1e-14:
-            break
-    return _in_original_units(moments, weights)
+        if np.abs(weights - before).max() < 1e-14 * max(np.abs(weights).max(), 1):
+            return _in_original_units(moments, weights)
+    raise RuntimeError(f"The elastic net did not converge in {MAX_SWEEPS} sweeps")

@@ -115,6 +115,13 @@ def test_forecast_learns_the_routine_but_neither_a_one_off_crowd_nor_the_week_it
     assert max(forecasts.values()) < 0.5
 
 
+def test_forecast_uses_the_first_delivered_week_and_skips_missing_months(spark):
+    rows = [trip(datetime(2024, 1, 1, 8))] * 2 + [trip(datetime(2024, 3, 30))]
+    week = forecast.forecast_last_week(frame(spark, rows), frame(spark, ZONES[:1], "zones"))
+    # Two pickups over the five Mondays of January and the first three of March.
+    assert week.where("forecast_pickups > 0").collect() == [(1, datetime(2024, 3, 25, 8), 0, 0, 2 / 8)]
+
+
 def test_every_location_is_nearest_to_the_centre_of_its_own_cluster(spark, data_dir):
     trips = expected_clean_trips(data_dir)
     counts = pd.crosstab(trips.pulocationid, trips.hour_of_day).reindex(columns=range(24), fill_value=0)
