@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.models.evaluation import regression_metrics
 from meterdeck.models.linear import COLLINEARITY, LinearFormula, has_unique_fit, least_squares
 from meterdeck.models.moments import moments_by
 from meterdeck.operators.joins import join_pickup_zone
-from meterdeck.sources.scratch import small_frame
+from meterdeck.sources.scratch import materialize, small_frame
 
 FARE, MILES, MINUTES = RATE_COLUMNS = ("fare_amount", "trip_distance", "trip_duration_mins")
 MIN_TRIPS = 10
@@ -85,22 +85,26 @@ class _HuberPoint:
 
 
 def _huber_points(rows: DataFrame, rates: Mapping[date, np.ndarray], threshold: float) -> dict[date, _HuberPoint]:
-    """Evaluate every month at its own rates, in one pass."""
+    """Evaluate every month at its own rates, in one pass over rows that each stand for `count` trips."""
     by_month = F.create_map(*[F.lit(item) for month, values in rates.items() for item in (month, values.tolist())])
     inputs = [F.lit(1.0), F.col(MILES), F.col(MINUTES)]
     predicted = sum(F.col("rates")[index] * value for index, value in enumerate(inputs))
     error, size = F.col("error"), F.abs("error")
     capped = F.greatest(F.least(error, F.lit(threshold)), F.lit(-threshold))
     weights = (size <= threshold).cast("double"), F.when(size > threshold, threshold / size).otherwise(0.0)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / F.sum("count")
+
     months = (
         rows.where(F.col("file_month").isin(list(rates)))
         .withColumn("rates", by_month[F.col("file_month")])
         .withColumn("error", F.col(FARE) - predicted)
         .groupBy("file_month")
         .agg(
-            F.avg(capped * (error - capped / 2)),
-            F.array(*[F.avg(capped * value) for value in inputs]),
-            *[F.array(*[F.avg(weight * (a * b)) for a in inputs for b in inputs]) for weight in weights],
+            mean(capped * (error - capped / 2)),
+            F.array(*[mean(capped * value) for value in inputs]),
+            *[F.array(*[mean(weight * (a * b)) for a in inputs for b in inputs]) for weight in weights],
         )
     )
     return {
@@ -132,21 +136,19 @@ def robust_meter_rates(trips: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Each delivery's rates under the Huber loss, which flat and mistyped fares cannot pull far.
 
     Errors beyond `threshold` dollars count linearly. MLlib's Huber regression is not used because it
-    estimates the threshold's scale and fits one group at a time.
+    estimates the threshold's scale and fits one group at a time. Meters count in steps, so many trips are equal;
+    the passes run over the distinct ones, weighted by their numbers.
     """
-    rows = trips.select("file_month", *RATE_COLUMNS).persist()
-    try:
-        moments = moments_by(rows, RATE_COLUMNS, "file_month")
-        start = {
-            month: np.array([value for _, value in least_squares(summary).terms()])
-            for month, summary in moments.items()
-            if summary.count >= MIN_TRIPS and has_unique_fit(summary)
-        }
-        rates = {month: values.tolist() for month, values in _minimise_huber(rows, start, threshold).items()}
-    finally:
-        rows.unpersist()
+    rows = materialize(trips.groupBy("file_month", *RATE_COLUMNS).count())
+    trip_counts = dict(rows.groupBy("file_month").sum("count").collect())
+    start = {
+        month: np.array([value for _, value in least_squares(summary).terms()])
+        for month, summary in moments_by(rows, RATE_COLUMNS, "file_month").items()
+        if trip_counts[month] >= MIN_TRIPS and has_unique_fit(summary)
+    }
+    rates = {month: values.tolist() for month, values in _minimise_huber(rows, start, threshold).items()}
     return small_frame(
         trips.sparkSession,
-        [(month, summary.count, *rates.get(month, [None] * 3)) for month, summary in moments.items()],
+        [(month, trip_count, *rates.get(month, [None] * 3)) for month, trip_count in trip_counts.items()],
         "file_month date, trip_count bigint, base_fare double, per_mile double, per_minute double",
     )
