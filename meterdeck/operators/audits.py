@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from meterdeck.functions.clock import month_of
 from meterdeck.functions.numeric import HALF_A_CENT, is_finite
 from meterdeck.functions.rules import Limits, is_clean
+from meterdeck.operators.candidates import candidates, mark_candidates
 from meterdeck.operators.cleaning import with_derived_columns
-from meterdeck.operators.joins import join_lookup
 from meterdeck.operators.ranking import share_within
 from meterdeck.operators.routes import location_traffic
 from meterdeck.operators.totals import trip_totals
@@ -19,12 +19,12 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The identities that several trips share, with their numbers of copies, fares and deliveries.
 
     Repeats are rare, so the full shuffle carries only a hash of each identity. The trips whose hash
-    repeats are then grouped by the identity itself, which also sorts out chance collisions.
+    may repeat are then grouped by the identity itself, which sorts out the rest.
     """
     hashed = trips.select(*TRIP_IDENTITY, "fare_amount", "file_month", F.xxhash64(*TRIP_IDENTITY).alias("hash"))
     repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     return (
-        join_lookup(hashed, repeated, ["hash"], "left_semi")
+        candidates(hashed, repeated, ["hash"])
         .groupBy(*TRIP_IDENTITY)
         .agg(
             F.count("*").alias("copies"),
@@ -40,14 +40,20 @@ def net_fares_after_reversals(raw: DataFrame, limits: Limits = Limits()) -> Data
     """Gross and net fares per pickup location.
 
     A reversal, a raw row with a negative fare, cancels one clean trip with the same identity and the
-    opposite fare. Counting both kinds per identity and amount pairs them without a join.
+    opposite fare. Counting both kinds per identity and amount pairs them. Trips that can match no reversal
+    are only added up per location, in the tasks that scan them.
     """
-    is_reversal = F.col("fare_amount") < 0
+    is_reversal, charge = F.col("fare_amount") < 0, [*TRIP_IDENTITY, "fare"]
+    rows = with_derived_columns(raw).withColumn("fare", F.abs("fare_amount"))
+    reversals = materialize(rows.where(is_reversal).select(*charge))
     charges = (
-        with_derived_columns(raw)
-        .where(is_clean(limits) | is_reversal)
-        .groupBy(*TRIP_IDENTITY, F.abs("fare_amount").alias("fare"))
-        .agg(F.count_if(~is_reversal).alias("trips"), F.count_if(is_reversal).alias("reversals"))
+        mark_candidates(rows.where(is_clean(limits) | is_reversal), reversals, charge)
+        .groupBy("pulocationid", *[F.when(F.col("_is_candidate"), F.col(name)) for name in charge])
+        .agg(
+            F.count_if(~is_reversal).alias("trips"),
+            F.count_if(is_reversal).alias("reversals"),
+            F.avg("fare").alias("fare"),
+        )
     )
     trips, cancelled = F.col("trips"), F.least("trips", "reversals")
     return (

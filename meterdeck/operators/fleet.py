@@ -95,10 +95,10 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     """
     events = trip_ends(trips).withColumn("minute", period_number("time", MINUTE))
     candidates = materialize(_minutes_that_may_hold_the_peak(events))
-    instants = (
+    instants = materialize(
         join_lookup(events, candidates, ["minute"]).groupBy(*candidates.columns, "time").agg(*_pickups_and_change())
     )
-    levels = Running(["minute"], [F.asc("time")], F.sum, {"gained": "change"}).over_small_groups(instants)
+    levels = Running(["minute"], [F.asc("time")], F.sum, {"gained": "change"}).over(instants)
     highest_then_earliest = F.struct((-F.col("opening") - F.col("gained")).alias("depth"), "time")
     return (
         levels.where(F.col("pickups") > 0)

@@ -3,12 +3,13 @@
 Most reports need none of this: they aggregate by location first and join the small result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import all_of
+from meterdeck.operators.candidates import mark_candidates
 from meterdeck.operators.skew import crowding
 from meterdeck.schema import ZONE_NAMES
 
@@ -43,12 +44,37 @@ def join_lookup(
 ) -> DataFrame:
     """Inner, left, semi or anti join of many rows to a table with one row, or a few, per key.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of each hot key are spread
-    over salts by the input partition they come from, and its lookup row is repeated for every salt.
+    The lookup is measured, and broadcast if it is small. Otherwise the join is salted.
+    """
+    if not fits_in_broadcast(lookup, max_bytes):
+        return join_salted(facts, lookup, keys, how, nulls_match)
+    join = join_null_safe if nulls_match else DataFrame.join
+    return join(facts, F.broadcast(lookup), list(keys), how)
+
+
+def join_rare_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """`join_lookup` with null matching null, for a lookup that only a small share of the facts can match.
+
+    If the lookup is too large to broadcast, only the candidates for a match are shuffled.
+    """
+    if fits_in_broadcast(lookup):
+        return join_null_safe(facts, F.broadcast(lookup), keys, how)
+    marked, is_candidate = mark_candidates(facts, lookup, keys), F.col("_is_candidate")
+    joined = join_salted(marked.where(is_candidate), lookup, keys, how, nulls_match=True)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(marked.where(~is_candidate), allowMissingColumns=True)
+    return joined.drop("_is_candidate")
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
+    """`join_lookup` by shuffle. `facts` is read twice.
+
+    The rows of each hot key are spread over salts by the input partition they come from, and its lookup row is
+    repeated for every salt.
     """
     join = join_null_safe if nulls_match else DataFrame.join
-    if fits_in_broadcast(lookup, max_bytes):
-        return join(facts, F.broadcast(lookup), list(keys), how)
     salts = crowding(facts, keys)
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

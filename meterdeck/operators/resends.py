@@ -7,7 +7,7 @@ from meterdeck.functions.numeric import finite_or_zero
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.deliveries import common_types
-from meterdeck.operators.joins import join_lookup, join_null_safe
+from meterdeck.operators.joins import join_null_safe, join_rare_keys
 from meterdeck.schema import TRIP_IDENTITY
 from meterdeck.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def corrections_for(raw: DataFrame, resent: DataFrame) -> DataFrame:
 def _join_corrected(trips: DataFrame, corrections: DataFrame, how: str) -> DataFrame:
     """Join trips to the corrected identities. After a left join, `corrected` is true or null."""
     identities = corrections.select(*TRIP_IDENTITY, F.lit(True).alias("corrected"))
-    return join_lookup(trips, identities, TRIP_IDENTITY, how, nulls_match=True)
+    return join_rare_keys(trips, identities, TRIP_IDENTITY, how)
 
 
 def due_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:

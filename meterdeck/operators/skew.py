@@ -19,4 +19,5 @@ def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = max(sum(sizes.values()), 1)
     factors = [max(sizes.get(number, 0) * HASH_BUCKETS // total, 1) for number in range(HASH_BUCKETS)]
-    return F.expr(f"array({', '.join(map(str, factors))})")[bucket]
+    # One text that folds into a constant array is much quicker to plan than thousands of literals.
+    return F.split(F.lit(",".join(map(str, factors))), ",").cast("array<int>")[bucket]
