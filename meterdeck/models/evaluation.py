@@ -5,10 +5,11 @@ from itertools import accumulate, combinations, product
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.models.fare import FEATURES, LABEL, MODEL_COLUMNS, TERM_SCHEMA, model_input
+from meterdeck.models.fare import FEATURES, LABEL, MODEL_COLUMNS, TERM_SCHEMA, FareSettings, formula_model, model_input
 from meterdeck.models.linear import LinearFormula, elastic_net, has_unique_fit, least_squares
 from meterdeck.models.moments import Moments, combined, moments_by, moments_of
 from meterdeck.models.split import deal
@@ -27,16 +28,16 @@ class Trial(NamedTuple):
     cv_rmse: float
 
 
-def regression_metrics(predictions: DataFrame, *keys: str) -> DataFrame:
-    """`trip_count`, `rmse`, `mae`, `bias` and `r2` in one pass. `r2` is null if all fares are equal."""
-    error = F.col(LABEL) - F.col("prediction")
+def regression_metrics(predictions: DataFrame, *keys: str, label: str = LABEL) -> DataFrame:
+    """`trip_count`, `rmse`, `mae`, `bias` and `r2` in one pass. `r2` is null if all labels are equal."""
+    error = F.col(label) - F.col("prediction")
     mean_square = F.avg(error * error)
     return predictions.groupBy(*keys).agg(
         F.count("*").alias("trip_count"),
         F.sqrt(mean_square).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
         F.avg(error).alias("bias"),
-        F.when(F.min(LABEL) < F.max(LABEL), 1 - F.try_divide(mean_square, F.var_pop(LABEL))).alias("r2"),
+        F.when(F.min(label) < F.max(label), 1 - F.try_divide(mean_square, F.var_pop(label))).alias("r2"),
     )
 
 
@@ -70,6 +71,14 @@ def converged_coefficients(trips: DataFrame, strength: float = 0.1, l1_share: fl
     return small_frame(trips.sparkSession, terms, TERM_SCHEMA)
 
 
+def converged_model(trips: DataFrame, settings: FareSettings = FareSettings()) -> PipelineModel:
+    """The formula of `converged_coefficients` as a model that can be saved."""
+    moments = moments_of(trips, (settings.label, *settings.features))
+    if moments is None:
+        raise ValueError("There are no trips to train the fare model on")
+    return formula_model(elastic_net(moments, settings.strength, settings.l1_share), settings)
+
+
 def errors_by_segment(trips: DataFrame, segment: Sequence[str] = ("pulocationid", "ratecodeid")) -> DataFrame:
     """Actual against fitted fares per segment, under one least-squares formula for all trips."""
     moments = moments_of(trips, MODEL_COLUMNS)

@@ -1,11 +1,13 @@
 """The linear fare model: its input, fit, storage and use. It is saved as a standard MLlib pipeline."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from meterdeck.functions import derived
 from meterdeck.functions.numeric import is_finite
 from meterdeck.functions.rules import all_of
 from meterdeck.models.linear import LinearFormula
-from meterdeck.models.moments import Moments, moments_of
+from meterdeck.models.moments import Moments
 from meterdeck.models.split import Split, train_test_split
 from meterdeck.sources.scratch import small_frame
 
@@ -32,28 +34,39 @@ TERM_SCHEMA = "term string, coefficient double"
 
 @dataclass(frozen=True)
 class FareSettings:
-    """The split, and the elastic net's penalty strength, share of L1 penalty and iteration limit."""
+    """The split, the elastic net's penalty strength, share of L1 penalty and iteration limit, and its columns.
+
+    The columns of `key` are carried along with the predictions and decide the split.
+    """
 
     seed: int = 42
     train_share: float = 0.8
     strength: float = 0.1
     l1_share: float = 0.8
     max_iterations: int = 10
+    label: str = LABEL
+    features: Sequence[str] = FEATURES
+    key: Sequence[str] = ()
 
 
-def model_input(trips: DataFrame) -> DataFrame:
-    """The label and the features of the trips that have no null or NaN in any of them."""
-    return trips.select(*MODEL_COLUMNS).dropna()
+def model_input(
+    trips: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The columns to `keep`, the label and the features, of the trips whose label and features are all finite."""
+    usable = trips.where(all_of(is_finite(F.col(name)) for name in (label, *features)))
+    return usable.select(*dict.fromkeys([*keep, label, *features]))
 
 
-def assemble_features(rows: DataFrame) -> DataFrame:
-    """Add `features`, the six features as an array of plain numbers."""
-    return rows.withColumn("features", F.array(*[F.col(name).cast("double") for name in FEATURES]))
+def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add `features`, the named columns as an array of plain numbers."""
+    return rows.withColumn("features", F.array(*[F.col(name).cast("double") for name in features]))
 
 
 def split_model_rows(trips: DataFrame, settings: FareSettings = FareSettings()) -> Split:
     """The model's input, dealt to the parts `train` and `test`."""
-    return train_test_split(model_input(trips), settings.train_share, settings.seed)
+    rows = model_input(trips, settings.label, settings.features, settings.key)
+    measures = (settings.label, *settings.features)
+    return train_test_split(rows, settings.train_share, settings.seed, settings.key, measures)
 
 
 def model_row_counts(trips: DataFrame, split: Split) -> dict[str, int]:
@@ -70,12 +83,23 @@ def model_row_counts(trips: DataFrame, split: Split) -> dict[str, int]:
 def fare_estimator(settings: FareSettings = FareSettings()) -> Pipeline:
     """The MLlib pipeline that packs the features into a vector and fits the elastic net."""
     regression = LinearRegression(
-        labelCol=LABEL,
+        labelCol=settings.label,
         maxIter=settings.max_iterations,
         regParam=settings.strength,
         elasticNetParam=settings.l1_share,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression])
+    return Pipeline(stages=[VectorAssembler(inputCols=list(settings.features), outputCol="features"), regression])
+
+
+def formula_model(formula: LinearFormula, settings: FareSettings = FareSettings()) -> PipelineModel:
+    """A pipeline that predicts by `formula` and is saved like a fitted one. It has no training summary."""
+    assembler, regression = fare_estimator(settings).getStages()
+    slopes = DenseVector([formula.coefficients[name] for name in settings.features])
+    # PySpark has no constructor for a model with given coefficients, so the JVM's is used.
+    given = regression._new_java_obj(
+        "org.apache.spark.ml.regression.LinearRegressionModel", regression.uid, slopes, float(formula.intercept)
+    )
+    return PipelineModel([assembler, regression._copyValues(LinearRegressionModel(given))])
 
 
 def fit_from_moments(
@@ -85,7 +109,8 @@ def fit_from_moments(
 
     MLlib's solver depends on the rows only through their means and covariances, but gathering these
     takes it two passes that build a vector per row. It is given fourteen rows with the same means and
-    covariances instead, two along each principal axis, and arrives at the same model.
+    covariances instead, two along each principal axis, and arrives at the same formula. Only that is kept,
+    as MLlib's training summary would describe the fourteen rows.
     """
     if moments is None:
         raise ValueError("There are no trips to train the fare model on")
@@ -95,16 +120,17 @@ def fit_from_moments(
     # MLlib recognises a constant feature only if its variance comes out as exactly zero.
     points[:, 1:] *= moments.deviation[1:] > 0
     schema = ", ".join(f"{name} double" for name in moments.columns)
-    return fare_estimator(settings).fit(small_frame(spark, points.tolist(), schema).coalesce(1))
+    fitted = fit_fare_model(small_frame(spark, points.tolist(), schema).coalesce(1), settings)
+    return formula_model(fare_formula(fitted), settings)
 
 
 def fit_fare_model(train: DataFrame, settings: FareSettings = FareSettings()) -> PipelineModel:
-    """Fit the standardised elastic net with an intercept, in one scan of the training rows."""
-    return fit_from_moments(train.sparkSession, moments_of(train, MODEL_COLUMNS), settings)
+    """Fit the standardised elastic net with an intercept, and MLlib's summary of the training rows."""
+    return fare_estimator(settings).fit(train)
 
 
 def fit_training_part(split: Split, settings: FareSettings = FareSettings()) -> PipelineModel:
-    """`fit_fare_model` on the training rows of a split, without scanning them again."""
+    """The formula of `fit_fare_model` for the training rows of a split, without scanning them again."""
     return fit_from_moments(split.rows.sparkSession, split.moments.get("train"), settings)
 
 

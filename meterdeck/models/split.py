@@ -1,21 +1,19 @@
-"""Repeatable random splits of rows that have no key.
+"""Repeatable random splits.
 
-`randomSplit` depends on how the input is divided into files, even with a seed. Here a row's part
-follows from a hash of its values, so it is the same in every run, retry and layout, without a shuffle.
+`randomSplit` depends on how the input is divided into files, even with a seed. Here a row's part follows
+from a hash, so it is the same in every run, retry and layout, and adding rows moves no other row.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.functions.numeric import uniform_hash
-from meterdeck.models.moments import Moments, combined, moments_by
-from meterdeck.operators.skew import crowding
+from meterdeck.models.moments import Moments, moments_by
 from meterdeck.sources.scratch import materialize
 
 COPIES_PER_BLOCK = 500_000
@@ -23,10 +21,15 @@ COPIES_PER_BLOCK = 500_000
 
 @dataclass(frozen=True)
 class Split:
-    """Numeric rows with their `split_name`, and the moments of every part that has a row."""
+    """Rows with their `split_name`. `measures` are the numeric columns that a model uses."""
 
     rows: DataFrame
-    moments: Mapping[str, Moments]
+    measures: Sequence[str]
+
+    @cached_property
+    def moments(self) -> Mapping[str, Moments]:
+        """The moments of every part that has a row, from one scan."""
+        return dict(sorted(moments_by(self.rows, self.measures, "split_name").items()))
 
     def part(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split_name") == name).drop("split_name")
@@ -35,71 +38,40 @@ class Split:
         return self.moments[name].count if name in self.moments else 0
 
 
-def _part_number(shares: Sequence[float], seed: int, names: Sequence[str]) -> Column:
-    lot = uniform_hash(F.lit(seed), *names)
-    return sum([(lot >= bound).cast("int") for bound in accumulate(shares[:-1])], F.lit(0))
-
-
-def _is_balanced(cells: Mapping[tuple, Moments], shares: Sequence[float]) -> bool:
-    """Whether every part is within about five standard errors of its share, overall and in every stratum."""
-    strata: dict[object, Counter] = defaultdict(Counter)
-    for (part, stratum), moments in cells.items():
-        strata[stratum][part] = moments.count
-    return all(
-        abs(counts[part] - share * counts.total()) <= 0.01 * counts.total() + 2 * math.sqrt(counts.total())
-        for counts in (*strata.values(), sum(strata.values(), Counter()))
-        for part, share in enumerate(shares)
-    )
-
-
 def number_copies(rows: DataFrame) -> DataFrame:
     """The same rows, with equal ones told apart by `copy`. A large set of copies is rebuilt by many tasks."""
     counts = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    last, start = F.col("copies") - 1, F.col("start")
-    return (
-        counts.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_BLOCK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns, start)
-        .select(*rows.columns, F.explode(F.sequence(start, F.least(start + COPIES_PER_BLOCK - 1, last))))
-        .toDF(*rows.columns, "copy")
+    last, start, block = F.col("copies") - 1, F.col("start"), F.lit(COPIES_PER_BLOCK)
+    further_blocks = (
+        counts.where(last >= block)
+        .withColumn("start", F.explode(F.sequence(block, last, block)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, start)
     )
+    blocks = counts.withColumn("start", F.lit(0)).union(further_blocks)
+    return blocks.select(*rows.columns, F.explode(F.sequence(start, F.least(start + block - 1, last))).alias("copy"))
 
 
-def _number_common_copies(rows: DataFrame) -> DataFrame:
-    """`number_copies` for very common rows and the few that hash alike. The rest is not shuffled."""
-    is_common = crowding(rows, rows.columns) > 1
-    return rows.where(~is_common).withColumn("copy", F.lit(0)).union(number_copies(rows.where(is_common)))
-
+def deal(
+    rows: DataFrame, shares: Mapping[str, float], seed: int, key: Sequence[str] = (), measures: Sequence[str] = ()
+) -> Split:
+    """Deal the rows to the named parts, so that each holds about its share.
 
-def _with_ever_fewer_ties(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows with none, the commonest, and then all of their copies told apart. Each costs more."""
-    yield rows
-    yield _number_common_copies(rows)
-    yield number_copies(rows)
-
-
-def deal(rows: DataFrame, shares: Mapping[str, float], seed: int, stratum: str = "hour_of_day") -> Split:
-    """Deal the rows to the named parts, so that each holds about its share, overall and of every stratum.
-
-    Equal rows stay together, which keeps a test row's twin out of the training data. If rows are so
-    common that this upsets the shares, their copies are dealt one by one. The scan that checks the
-    shares also gathers the moments, so a linear fit needs no further one.
+    With a `key`, the part follows from the seed and the key alone, so rows with equal keys stay together and
+    nothing is shuffled. Without one, each copy of a row is dealt on its own, by the seed, its values and its number
+    among the copies; the shares then hold however common a row is. `measures` default to all columns but the key.
     """
-    names, sizes = list(shares), list(shares.values())
-    for candidates in _with_ever_fewer_ties(rows):
-        numbered = candidates.withColumn("part", _part_number(sizes, seed, candidates.columns))
-        cells = moments_by(numbered, rows.columns, "part", stratum)
-        if _is_balanced(cells, sizes):
-            break
-
-    by_name: dict[str, list[Moments]] = {}
-    for part, value in sorted(cells):
-        by_name.setdefault(names[part], []).append(cells[part, value])
-    return Split(
-        numbered.select(*rows.columns, F.lit(names)[F.col("part")].alias("split_name")),
-        {name: combined(parts) for name, parts in by_name.items()},
-    )
-
-
-def train_test_split(rows: DataFrame, train_share: float = 0.8, seed: int = 42) -> Split:
-    """The parts `train` and `test`, with about `train_share` of every hour's rows in training."""
-    return deal(rows, {"train": train_share, "test": 1 - train_share}, seed)
+    if key:
+        dealt, lot = rows, uniform_hash(F.lit(seed), *key)
+    else:
+        # The hash skips nulls, so the first copy falls where a row without copies does.
+        dealt, lot = number_copies(rows), uniform_hash(F.lit(seed), *rows.columns, F.nullif("copy", F.lit(0)))
+    part = sum([(lot >= bound).cast("int") for bound in accumulate(list(shares.values())[:-1])], F.lit(0))
+    named = dealt.select(*rows.columns, F.lit(list(shares))[part].alias("split_name"))
+    return Split(named, measures or rows.drop(*key).columns)
+
+
+def train_test_split(
+    rows: DataFrame, train_share: float = 0.8, seed: int = 42, key: Sequence[str] = (), measures: Sequence[str] = ()
+) -> Split:
+    """`deal` the rows to the parts `train` and `test`."""
+    return deal(rows, {"train": train_share, "test": 1 - train_share}, seed, key, measures)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.models import categorical, evaluation, fare
 from meterdeck.models.fare import FareSettings
+from meterdeck.models.linear import elastic_net
 from meterdeck.models.moments import combined
 from meterdeck.plans.support import log, show
 from meterdeck.sources import files
@@ -41,8 +42,9 @@ def train(trips: DataFrame, model_path: str, settings: FareSettings = FareSettin
     model = fare.fit_training_part(split, settings)
 
     predictions = fare.predict_fares(model, split.part("test"))
-    errors = evaluation.regression_metrics(predictions).first()
-    show("Fares and predictions of test trips", predictions.select(*evaluation.SAMPLE_COLUMNS), 10)
+    errors = evaluation.regression_metrics(predictions, label=settings.label).first()
+    usual = set(evaluation.SAMPLE_COLUMNS) <= set(predictions.columns) and settings.label == fare.LABEL
+    show("Test trips and predictions", predictions.select(*evaluation.SAMPLE_COLUMNS) if usual else predictions, 10)
 
     formula = fare.fare_formula(model)
     report = TrainingReport(
@@ -67,13 +69,13 @@ def train_fare_model(
 
 
 def tune(trips: DataFrame, model_path: str, folds: int = 5, settings: FareSettings = FareSettings()) -> DataFrame:
-    """Cross-validate a grid of penalties, then refit the best on all trips and save it."""
+    """Cross-validate a grid of penalties, then refit the best on all trips and save it. All fits converge."""
     by_fold = evaluation.fold_moments(trips, folds, settings.seed)
     trials = evaluation.cross_validate(by_fold)
     best, all_trips = trials[0], combined(by_fold)
 
     chosen = replace(settings, strength=best.strength, l1_share=best.l1_share)
-    fare.save_fare_model(fare.fit_from_moments(trips.sparkSession, all_trips, chosen), model_path)
+    fare.save_fare_model(fare.formula_model(elastic_net(all_trips, best.strength, best.l1_share), chosen), model_path)
     log.info("Saved the fare model with %s to %s", chosen, model_path)
     return small_frame(
         trips.sparkSession,

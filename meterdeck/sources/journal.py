@@ -1,6 +1,7 @@
 """A job's durable record of what it has finished."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,19 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        names = [name for name in files.list_names(spark, folder) if name.endswith(".json")]
-        self.position = int(names[-1].removesuffix(".json")) if names else 0
-        self.state: dict = json.loads(files.read_text(spark, self._entry(self.position))) if names else {}
+        self.position = self._last_position()
+        self.state: dict = json.loads(files.read_text(spark, self._entry(self.position))) if self.position else {}
+
+    def _last_position(self) -> int:
+        """Entries are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_free(position: int) -> bool:
+            return not files.is_file(self._spark, self._entry(position))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
 
     def _entry(self, position: int) -> str:
         return files.join(self._folder, f"{position:010d}.json")
@@ -44,6 +55,6 @@ class Journal:
 
     def run_once(self, inputs: dict, work: Callable[[], dict]) -> dict:
         """Like `run`, but reuse the recorded result if the work was finished with the same inputs."""
-        if self.finished and self.state["inputs"] == inputs:
+        if self.finished and self.state["inputs"] == json.loads(json.dumps(inputs)):
             return self.state["result"]
         return self.run(inputs, work)
