@@ -10,23 +10,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck import queries
-from meterdeck.plans import dashboards, exploring, monthly, publish, runbook, summaries, training, upserts
+from meterdeck.plans import dashboards, exploring, monthly, publish, runbook, summaries, training, upserts, warehouse
 from meterdeck.plans.support import log
 from meterdeck.session import start_session
-from meterdeck.sources import catalog
 from meterdeck.sources.csv_files import read_zones
 from meterdeck.sources.trips import read_processed_trips
-from meterdeck.streaming import closing_hours, ingest, live_reports, spells
+from meterdeck.streaming import closing_hours, ingest, live_reports, model_monitor, spells
 
 JOBS: dict[str, Callable] = {
     "run": runbook.run_raw_to_reports_and_model,
     "profile": exploring.profile_delivery,
+    "distinct-values": exploring.list_values,
     "publish": publish.publish_clean_trips,
     "quarantine": publish.quarantine_rejected_trips,
     "conform": publish.conform_trip_deliveries,
     "load-months": monthly.load_months,
-    "register-table": catalog.register_trips_table,
-    "sql": dashboards.answer_sql,
+    "register-table": warehouse.register_table,
+    "sql": warehouse.answer_sql,
+    "inspect-months": warehouse.inspect_months,
     "export-reports": dashboards.export_dashboard_reports,
     "zone-report": dashboards.zone_analysis_report,
     "refresh-hourly": monthly.refresh_hourly_summary,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "stream-quality": live_reports.update_quality_counts,
     "stream-spells": spells.update_busy_spells,
     "stream-close-hours": closing_hours.close_hours,
+    "stream-model-errors": model_monitor.monitor_fare_model,
     "read-table": upserts.read_table,
     "read-hourly": monthly.hourly_report_history,
     "read-durations": summaries.read_duration_quantiles,
@@ -57,6 +59,7 @@ JOBS: dict[str, Callable] = {
     "read-quality": live_reports.read_quality_report,
     "read-spells": spells.read_busy_spells,
     "read-closed-hours": closing_hours.read_hour_ledger,
+    "read-model-errors": model_monitor.read_model_errors,
     "query": queries.run_query,
 }
 
@@ -93,6 +96,7 @@ ARGUMENTS = {
     "raw_path": {"help": "raw trips: a Parquet file, folder or pattern"},
     "resent_path": {"help": "corrected and late records, as Parquet"},
     "requests_path": {"help": "planned trips, as Parquet"},
+    "charges_path": {"help": "the folder or pattern at which charged fares arrive, as Parquet"},
     "lookup_path": {"help": "the zone lookup, as CSV with a header"},
     "zones": {"help": "the zone lookup, as CSV with a header"},
     "lines": {"help": "the lines of later lookup releases, as Parquet"},
@@ -111,6 +115,11 @@ ARGUMENTS = {
     "data_dir": {"help": "the folder that holds trips.parquet, zones.parquet and the other data sets"},
     "query": {"choices": queries.all_queries(), "metavar": "query", "help": "a name from list-queries"},
     "months": {"nargs": "+", "type": month, "metavar": "YYYY-MM", "help": "default: those not taken in yet"},
+    "features": {"nargs": "+", "metavar": "COLUMN", "help": "default: the fare model's six"},
+    "key": {"nargs": "+", "metavar": "COLUMN", "help": "split by these columns; default: each row on its own"},
+    "columns": {"nargs": "+", "metavar": "COLUMN"},
+    "table_path": {"help": "any table, as Parquet"},
+    "infer_lookup": {"help": "take the lookup's columns from its header, so that it may have further ones"},
     "max_gap": {"type": minutes, "metavar": "MINUTES"},
     "lateness": {"type": minutes, "metavar": "MINUTES"},
     "paths": {**_PAIRS, "nargs": "+", "help": "each delivery's name and Parquet path"},
@@ -126,7 +135,8 @@ def _add_arguments(parser: argparse.ArgumentParser, function: Callable) -> None:
     """Required parameters become positional arguments and the others options. Dataclasses are spread out."""
     for name, parameter in inspect.signature(function).parameters.items():
         kind = parameter.annotation
-        details = {"type": kind if kind in (int, float) else str} | ARGUMENTS.get(name, {})
+        parsing = {"action": "store_true"} if kind is bool else {"type": kind if kind in (int, float) else str}
+        details = parsing | ARGUMENTS.get(name, {})
         if is_dataclass(kind):
             _add_arguments(parser, kind)
         elif parameter.default is not parameter.empty:

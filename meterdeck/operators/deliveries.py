@@ -1,8 +1,8 @@
 """Monthly deliveries: which there are, and how to combine those whose schemas have drifted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ WIDER_TYPES = {
     "int": ("bigint", "double"),
     "float": ("double",),
 }
+# Counts come as bigint in one delivery and as double in the next. Each such value is checked as it is read.
+_CHECKED_WIDER_TYPES = WIDER_TYPES | {"bigint": ("double",)}
 
 
 class Drift(NamedTuple):
@@ -49,7 +51,7 @@ def schema_drift(deliveries: Mapping[str, DataFrame]) -> list[Drift]:
     return drift
 
 
-def common_types(deliveries: Mapping[str, DataFrame]) -> dict[str, str]:
+def common_types(deliveries: Mapping[str, DataFrame], wider: Mapping[str, tuple] = WIDER_TYPES) -> dict[str, str]:
     """For every column, the narrowest type that holds its values from all deliveries without loss."""
     seen: dict[str, list[str]] = {}
     for delivery in deliveries.values():
@@ -58,7 +60,7 @@ def common_types(deliveries: Mapping[str, DataFrame]) -> dict[str, str]:
 
     common = {}
     for column, types in seen.items():
-        options = [(data_type, *WIDER_TYPES.get(data_type, ())) for data_type in types]
+        options = [(data_type, *wider.get(data_type, ())) for data_type in types]
         fitting = [candidate for candidate in options[0] if all(candidate in others for others in options)]
         if not fitting:
             raise ValueError(f"Column {column} cannot hold {' and '.join(sorted(set(types)))} without loss")
@@ -79,3 +81,25 @@ def conform_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
         return delivery.select(F.lit(name).alias("source_table"), *columns)
 
     return reduce(DataFrame.unionByName, [conform(name, rows) for name, rows in deliveries.items()])
+
+
+def widen(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give columns the wider `types` named for them in lower case. A value that would change fails the read."""
+    changes = {}
+    for name, found in rows.dtypes:
+        wanted = types.get(name.lower())
+        if wanted in WIDER_TYPES.get(found, ()):
+            changes[name] = F.col(name).cast(wanted)
+        elif wanted in _CHECKED_WIDER_TYPES.get(found, ()):
+            is_exact = F.col(name).cast(wanted).try_cast(found).eqNullSafe(F.col(name))
+            refusal = F.raise_error(f"Column {name} holds a value that {wanted} cannot")
+            changes[name] = F.when(is_exact, F.col(name).cast(wanted)).otherwise(refusal)
+    return rows.withColumns(changes) if changes else rows
+
+
+def unite(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts, with every column that any of them has, in a type that holds all its values."""
+    if len(parts) == 1:
+        return parts[0]
+    types = common_types({str(number): part for number, part in enumerate(parts)}, _CHECKED_WIDER_TYPES)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [widen(part, types) for part in parts])

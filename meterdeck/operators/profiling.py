@@ -11,10 +11,16 @@ from meterdeck.operators.ranking import ascending, top_k, total_over
 from meterdeck.schema import PROFILED_MEASURES
 from meterdeck.sources.scratch import small_frame
 
+_WHOLE_TYPES, _FLOATING_TYPES = ("tinyint", "smallint", "int", "bigint"), ("float", "double")
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
 
 def _is_missing(name: str, data_type: str) -> Column:
-    value = F.col("`" + name.replace("`", "``") + "`")
-    return value.isNull() | F.isnan(value) if data_type in ("float", "double") else value.isNull()
+    value = _column(name)
+    return value.isNull() | F.isnan(value) if data_type in _FLOATING_TYPES else value.isNull()
 
 
 def table_shape(table: DataFrame) -> DataFrame:
@@ -81,6 +87,23 @@ def describe_numeric(table: DataFrame, measures: Sequence[str] = PROFILED_MEASUR
     return every_measure.join(described, "measure", "left").fillna({"value_count": 0})
 
 
+def distinct_values(table: DataFrame, *columns: str) -> DataFrame:
+    """Every distinct value of the named columns with its `row_count`, from one scan.
+
+    A value stands in `whole_value`, `number_value` or, for any other type, `text_value`. Null has all three null.
+    """
+    slots = {"whole_value": "bigint", "number_value": "double", "text_value": "string"}
+
+    def entry(name: str, data_type: str) -> Column:
+        own = "bigint" if data_type in _WHOLE_TYPES else "double" if data_type in _FLOATING_TYPES else "string"
+        values = [(_column(name) if kind == own else F.lit(None)).cast(kind).alias(at) for at, kind in slots.items()]
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    entries = [entry(*column) for column in table.select(*map(_column, dict.fromkeys(columns))).dtypes]
+    values = table.select(F.inline(F.array(*entries)))
+    return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
+
+
 def lookup_boroughs(zones: DataFrame) -> DataFrame:
     """The distinct boroughs of the lookup with their numbers of locations and of zone names."""
     boroughs = zones.groupBy("borough").agg(

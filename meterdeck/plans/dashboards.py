@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterdeck.operators import reports
 from meterdeck.operators.ranking import ascending, busiest_first
 from meterdeck.operators.totals import roll_up, trip_totals
-from meterdeck.sources import catalog, files
+from meterdeck.sources import files
 from meterdeck.sources.csv_files import export_report_csv, read_report_csv, read_zones
 from meterdeck.sources.scratch import materialize
 from meterdeck.sources.trips import read_processed_trips
@@ -37,12 +37,17 @@ TRIPS_BY_HOUR_AND_LOCATION = """
 
 
 def export_dashboard_reports(
-    spark: SparkSession, trip_folder: str, lookup_path: str, export_folder: str, top_zones: int = 50
+    spark: SparkSession,
+    trip_folder: str,
+    lookup_path: str,
+    export_folder: str,
+    top_zones: int = 50,
+    infer_lookup: bool = False,
 ) -> None:
     """Write the hourly, top-zone and borough reports as one ordered CSV file each, from one scan."""
     for name in REPORT_FILES:
         files.require_replaceable(spark, files.join(export_folder, name), trip_folder, lookup_path)
-    zones = read_zones(spark, lookup_path)
+    zones = read_zones(spark, lookup_path, infer_lookup)
     totals = materialize(trip_totals(read_processed_trips(spark, trip_folder), "hour_of_day", "pulocationid"))
     contents = {
         "trips_by_hour": (reports.hourly_report(roll_up(totals, "hour_of_day")), ascending("hour_of_day")),
@@ -72,25 +77,15 @@ def read_dashboard_reports(spark: SparkSession, export_folder: str) -> DataFrame
     )
 
 
-def zone_analysis_report(spark: SparkSession, trip_folder: str, lookup_path: str, top_zones: int = 10) -> DataFrame:
+def zone_analysis_report(
+    spark: SparkSession, trip_folder: str, lookup_path: str, top_zones: int = 10, infer_lookup: bool = False
+) -> DataFrame:
     """The busiest pickup zones and the trips per borough of a published folder."""
-    return reports.zone_analysis(read_processed_trips(spark, trip_folder), read_zones(spark, lookup_path), top_zones)
+    zones = read_zones(spark, lookup_path, infer_lookup)
+    return reports.zone_analysis(read_processed_trips(spark, trip_folder), zones, top_zones)
 
 
 def trips_between_hours(spark: SparkSession, table: str, first_hour: int = 16, last_hour: int = 19) -> DataFrame:
     """Trips, mean fare and mean speed per hour and pickup location. Only those hours' files are read."""
     parameters = {"table": table, "first_hour": first_hour, "last_hour": last_hour}
     return spark.sql(TRIPS_BY_HOUR_AND_LOCATION, args=parameters)
-
-
-def answer_sql(
-    spark: SparkSession,
-    trip_folder: str,
-    sql: str,
-    database: str = "meterdeck",
-    table: str = "trips",
-    parameters: Mapping[str, object] | None = None,
-) -> DataFrame:
-    """Run a SQL query over the published trips, registering their table first if the catalog lacks it."""
-    catalog.register_trips_table(spark, database, table, trip_folder)
-    return catalog.query_trips_table(spark, database, sql, parameters)

@@ -1,6 +1,8 @@
-"""The job to run first on a delivery that nobody has looked at yet."""
+"""The jobs to run first on a delivery that nobody has looked at yet."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.operators import cleaning, profiling
 from meterdeck.plans.support import show
@@ -20,3 +22,8 @@ def profile_delivery(spark: SparkSession, raw_path: str, lookup_path: str) -> No
     show("Rows left by cleaning", cleaning.cleaning_funnel(raw))
     show("Zone lookup", zones.orderBy("locationid"), 20)
     show("Boroughs", profiling.lookup_boroughs(zones).orderBy("borough"))
+
+
+def list_values(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
+    """Count the rows with each value of some columns, to expose unexpected codes and spellings."""
+    return profiling.distinct_values(spark.read.option("mergeSchema", True).parquet(table_path), *columns)

@@ -1,6 +1,6 @@
 """Jobs that take in one monthly delivery at a time and leave the other months alone."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import date
 
@@ -9,26 +9,16 @@ from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import clean_trips
-from meterdeck.operators.deliveries import delivery_months
 from meterdeck.operators.totals import TOTAL_COLUMNS, means, trip_totals
 from meterdeck.plans.publish import publish
 from meterdeck.schema import CLEAN_TRIP_SCHEMA
 from meterdeck.sources import files
+from meterdeck.sources.deliveries import Deliveries
 from meterdeck.sources.journal import Journal
-from meterdeck.sources.trips import read_deliveries, read_processed_trips
+from meterdeck.sources.trips import read_processed_trips
 from meterdeck.sources.versioned_table import VersionedTable
 
 
-def _calendar_months(raw: DataFrame) -> list[date]:
-    return sorted({month.replace(day=1) for month in delivery_months(raw)})
-
-
-def _delivery(raw: DataFrame, month: date) -> DataFrame:
-    """One month's rows. The filter reaches the scan, which skips the files and row groups of other months."""
-    first_day = F.lit(month.replace(day=1))
-    return raw.where(F.col("file_month").between(first_day, F.last_day(first_day)))
-
-
 def month_folder(root: str, month: date) -> str:
     return files.join(root, f"{month.year:04d}", f"{month.month:02d}")
 
@@ -37,6 +27,11 @@ def _load_journal(spark: SparkSession, root: str, month: date) -> Journal:
     return Journal(spark, files.join(root, "_loads", month.replace(day=1).isoformat()))
 
 
+def holds_months(spark: SparkSession, root: str) -> bool:
+    """Whether `load_months` has begun to fill the folder."""
+    return "_loads" in files.list_names(spark, root)
+
+
 def loaded_months(spark: SparkSession, root: str) -> dict[date, int]:
     """The months whose last load ran to its end, with their numbers of trips."""
     started = map(date.fromisoformat, files.list_names(spark, files.join(root, "_loads")))
@@ -44,40 +39,40 @@ def loaded_months(spark: SparkSession, root: str) -> dict[date, int]:
     return {month: journal.state["result"]["clean_rows"] for month, journal in journals.items() if journal.finished}
 
 
-def load_month(raw: DataFrame, root: str, month: date, limits: Limits = Limits()) -> None:
+def load_month(delivery: DataFrame, root: str, month: date, limits: Limits = Limits()) -> None:
     """Publish one delivery under `root/yyyy/mm`, replacing an earlier or half-written load of it."""
-    folder, journal = month_folder(root, month), _load_journal(raw.sparkSession, root, month)
-    files.require_replaceable(raw.sparkSession, folder)
-    journal.run(asdict(limits), lambda: asdict(publish(_delivery(raw, month), folder, limits)))
+    folder, journal = month_folder(root, month), _load_journal(delivery.sparkSession, root, month)
+    files.require_replaceable(delivery.sparkSession, folder)
+    journal.run(asdict(limits), lambda: asdict(publish(delivery, folder, limits)))
 
 
 def load_months(
-    spark: SparkSession, raw_path: str, root: str, months: Iterable[date] | None = None, limits: Limits = Limits()
+    spark: SparkSession, raw_path: str, root: str, months: Sequence[date] | None = None, limits: Limits = Limits()
 ) -> list[date]:
     """Load or reload the given months, or else all that are not loaded yet. Returns the months it loaded."""
     files.require_apart(spark, root, raw_path)
-    raw = read_deliveries(spark, raw_path)
-    due = sorted(set(_calendar_months(raw)) - set(loaded_months(spark, root))) if months is None else list(months)
+    deliveries = Deliveries(spark, raw_path, root, months)
+    due = sorted(set(deliveries.months) - set(loaded_months(spark, root))) if months is None else list(months)
     for month in due:
-        load_month(raw, root, month, limits)
+        load_month(deliveries.read(month), root, month, limits)
     return due
 
 
 def read_loaded_months(spark: SparkSession, root: str) -> DataFrame:
-    """The trips of all completely loaded months, as one scan that can still skip hours."""
+    """The trips of all completely loaded months, with every column that any of them has."""
     folders = [month_folder(root, month) for month, trips in loaded_months(spark, root).items() if trips]
     return read_processed_trips(spark, *folders) if folders else spark.read.schema(CLEAN_TRIP_SCHEMA).parquet()
 
 
 def refresh_hourly_summary(
-    spark: SparkSession, raw_path: str, folder: str, months: Iterable[date] | None = None, limits: Limits = Limits()
+    spark: SparkSession, raw_path: str, folder: str, months: Sequence[date] | None = None, limits: Limits = Limits()
 ) -> list[date]:
     """Take the given months, or else all new ones, into the stored summary. Returns the months it took in.
 
     The summary holds 24 rows of totals per delivery. A refresh reads only that delivery's trips and
     replaces only its rows, so taking a month in twice does not count it twice.
     """
-    raw = read_deliveries(spark, raw_path)
+    deliveries = Deliveries(spark, raw_path, folder, months)
     summary = VersionedTable(spark, folder, "file_month")
 
     def totals(delivery: DataFrame) -> DataFrame:
@@ -86,12 +81,12 @@ def refresh_hourly_summary(
         return grid.join(trip_totals(clean_trips(delivery, limits), *grid.columns), grid.columns, "left").fillna(0)
 
     if months is None:
-        months = [month for month in _calendar_months(raw) if month.isoformat() not in summary.months()]
+        months = [month for month in deliveries.months if month.isoformat() not in summary.periods()]
     due = list(months)
     for month in due:
-        summary.replace(totals(_delivery(raw, month)), [month.replace(day=1).isoformat()])
+        summary.replace(totals(deliveries.read(month)), [month.replace(day=1).isoformat()])
     if not summary.exists:
-        summary.replace(totals(raw.where(F.lit(False))))
+        summary.replace(totals(deliveries.read()))
     return due
 
 

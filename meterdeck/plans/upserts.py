@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterdeck.functions.clock import month_of
 from meterdeck.operators import resends
+from meterdeck.operators.deliveries import unite
 from meterdeck.operators.zone_releases import apply_releases, lookup_changes
 from meterdeck.plans.support import log
 from meterdeck.sources import files
 from meterdeck.sources.csv_files import write_zones
+from meterdeck.sources.deliveries import Deliveries
 from meterdeck.sources.scratch import materialize
-from meterdeck.sources.trips import read_deliveries
 from meterdeck.sources.versioned_table import VersionedTable
 
 
@@ -21,18 +21,18 @@ def raw_trip_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 def store_raw_trips(spark: SparkSession, raw_path: str, folder: str) -> list[str]:
     """Add the deliveries that the raw store lacks, and return their months. What was merged into it stays."""
-    store, raw = raw_trip_store(spark, folder), read_deliveries(spark, raw_path)
+    store, deliveries = raw_trip_store(spark, folder), Deliveries(spark, raw_path, folder)
     delivered = store.notes.get("delivered", [])
-    due = sorted(store.months_of(raw) - set(delivered))
+    due = {month.isoformat(): month for month in deliveries.months if month.isoformat() not in delivered}
     if due or not store.exists:
         as_delivered = {
             "received_at": F.lit(None).cast("timestamp_ntz"),
             "record_id": F.lit(None).cast("bigint"),
             "outcome": F.lit("kept"),
         }
-        rows = raw.where(month_of("file_month").isin(due)).withColumns(as_delivered)
-        store.append(rows, notes={"delivered": delivered + due})
-    return due
+        rows = deliveries.read(*due.values()).withColumns(as_delivered)
+        store.append(unite([store.read(()), rows]) if store.exists else rows, notes={"delivered": [*delivered, *due]})
+    return list(due)
 
 
 def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> Da
     due = materialize(resends.due_corrections(stored, resends.corrections_for(stored, spark.read.parquet(resent_path))))
 
     losing = due.select(F.explode("stored_months"))
-    months = store.months_of(due.select("file_month").union(losing))
+    months = store.periods_of(due.select("file_month").union(losing))
     kept = resends.uncorrected_trips(store.read(months), due)
     store.replace(kept.unionByName(due.drop("stored_months")), months)
     log.info("Rewrote the months %s of %s", sorted(months), folder)
@@ -73,5 +73,5 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 def compact_table(spark: SparkSession, folder: str) -> list[str]:
     """Gather a table's small appends into large files, and list the folders that it no longer needs."""
     table = VersionedTable(spark, folder)
-    log.info("Compacted the months %s of %s", sorted(table.compact()), folder)
+    log.info("Compacted the periods %s of %s", sorted(table.compact()), folder)
     return table.superseded_folders()

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)` that returns a DataFrame.
 
-The folder holds the Parquet data sets `trips`, `zones`, `resent_trips`, `fare_requests` and
+The folder holds the Parquet data sets `trips`, `zones`, `resent_trips`, `fare_requests`, `charged_fares` and
 `zone_lookup_lines`, each as `<name>.parquet`. A query that runs a storing job gives it a new folder
 under `spark.checkpoint.dir` and returns what the job stored there.
 

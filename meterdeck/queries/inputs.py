@@ -1,16 +1,17 @@
 """The data sets of a data folder, in the forms that the queries start from."""
 
-from collections.abc import Sequence
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.models.fare import fit_training_part, save_fare_model, split_model_rows
 from meterdeck.operators.cleaning import clean_trips
+from meterdeck.plans.monthly import load_months
 from meterdeck.schema import DATA_SETS
 from meterdeck.sources import files
 from meterdeck.sources.catalog import create_database
 from meterdeck.sources.csv_files import write_zones
-from meterdeck.sources.scratch import scratch_folder
+from meterdeck.sources.scratch import checkpoint_root, scratch_folder
 from meterdeck.sources.trips import read_raw_trips, write_processed_trips
 
 
@@ -36,13 +37,20 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "zones")
 
 
-def published_folder(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> str:
-    """A new folder that holds the clean trips by hour, with only the `columns` that its reader needs."""
-    folder, delivered = scratch_folder(spark, "trips"), raw(spark, data_dir)
-    write_processed_trips(clean_trips(delivered).select(*columns), folder, delivered.count())
+def published_folder(spark: SparkSession, data_dir: str) -> str:
+    """A new folder that holds the clean trips by hour."""
+    folder = scratch_folder(spark, "trips")
+    write_processed_trips(trips(spark, data_dir), folder)
     return folder
 
 
+def loaded_months(spark: SparkSession, data_dir: str) -> str:
+    """A new folder that holds the clean trips by month and hour."""
+    root = scratch_folder(spark, "months")
+    load_months(spark, path(data_dir, "trips"), root)
+    return root
+
+
 def lookup_csv(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the zone lookup as CSV."""
     folder = scratch_folder(spark, "lookup")
@@ -57,9 +65,12 @@ def saved_fare_model(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def scratch_database(spark: SparkSession) -> str:
-    """The name of a new database, kept out of the session's warehouse."""
-    folder = scratch_folder(spark, "meterdeck")
-    name = folder.rpartition("/")[2].replace("-", "_")
-    create_database(spark, name, folder)
+def scratch_database(spark: SparkSession, data_dir: str, purpose: str) -> str:
+    """The database, outside the session's warehouse, that every run of one query on one data folder reuses.
+
+    The declaration of its external table `trips` is dropped, as each run publishes a new folder.
+    """
+    name = f"meterdeck_{purpose}_{zlib.crc32(data_dir.encode()):08x}"
+    create_database(spark, name, files.join(checkpoint_root(spark), name))
+    spark.sql(f"DROP TABLE IF EXISTS {name}.trips")
     return name

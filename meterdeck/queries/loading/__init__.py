@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.operators import resends, zone_releases
-from meterdeck.plans import monthly, publish, runbook, upserts
+from meterdeck.plans import monthly, publish, runbook, upserts, warehouse
 from meterdeck.queries import inputs
 from meterdeck.schema import PICKUP_TIME, ZONE_NAMES
 from meterdeck.sources import catalog, trips
@@ -30,7 +30,7 @@ def verify_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published trips as SQL users see them through the external table."""
-    database, folder = inputs.scratch_database(spark), inputs.published_folder(spark, data_dir)
+    database, folder = inputs.scratch_database(spark, data_dir, "table"), inputs.published_folder(spark, data_dir)
     return spark.table(catalog.register_trips_table(spark, database, "trips", folder))
 
 
@@ -41,16 +41,14 @@ def run_raw_to_reports_and_model(spark: SparkSession, data_dir: str) -> DataFram
         inputs.path(data_dir, "trips"),
         inputs.lookup_csv(spark, data_dir),
         scratch_folder(spark, "run"),
-        database=inputs.scratch_database(spark),
+        database=inputs.scratch_database(spark, data_dir, "run"),
     )
 
 
 def load_months_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery loaded into a folder of its own, summed up by month and hour as read back."""
-    root = scratch_folder(spark, "months")
-    monthly.load_months(spark, inputs.path(data_dir, "trips"), root)
     return (
-        monthly.read_loaded_months(spark, root)
+        monthly.read_loaded_months(spark, inputs.loaded_months(spark, data_dir))
         .groupBy("file_month", "hour_of_day")
         .agg(
             F.count("*").alias("trip_count"),
@@ -61,6 +59,12 @@ def load_months_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def inspect_trip_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and partitions that SQL users find in the table over all loaded months."""
+    database = inputs.scratch_database(spark, data_dir, "months")
+    return warehouse.inspect_months(spark, inputs.loaded_months(spark, data_dir), database)
+
+
 def conform_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly and the resent records, whose columns and types differ, stored in one schema."""
     folder = scratch_folder(spark, "conformed")

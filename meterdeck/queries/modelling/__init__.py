@@ -6,7 +6,15 @@ from meterdeck.models import categorical, clustering, evaluation, fare, forecast
 from meterdeck.operators import drift
 from meterdeck.plans import training
 from meterdeck.queries import inputs
+from meterdeck.schema import TRIP_IDENTITY
 from meterdeck.sources.scratch import scratch_folder, small_frame
+from meterdeck.sources.trips import read_processed_trips
+
+TOTAL_MODEL = fare.FareSettings(
+    label="total_amount",
+    features=("trip_distance", "trip_duration_mins", "tolls_amount", "airport_fee"),
+    key=TRIP_IDENTITY,
+)
 
 
 def fare_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +36,18 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, test errors and coefficients of the fare model, trained on the published trips and saved."""
-    trip_folder = inputs.published_folder(spark, data_dir, fare.MODEL_COLUMNS)
+    trip_folder = inputs.published_folder(spark, data_dir)
     return training.train_fare_model(spark, trip_folder, scratch_folder(spark, "fare-model")).to_frame(spark)
 
 
+def train_model_on_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's identity and total beside the prediction of a saved model of the total, split by identity."""
+    trip_folder, model_path = inputs.published_folder(spark, data_dir), scratch_folder(spark, "total-model")
+    training.train_fare_model(spark, trip_folder, model_path, TOTAL_MODEL)
+    split = fare.split_model_rows(read_processed_trips(spark, trip_folder), TOTAL_MODEL)
+    return fare.predict_fares(fare.load_fare_model(spark, model_path), split.rows)
+
+
 def fare_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's fare beside its prediction, marking the trips that the model was not trained on."""
     return fare.holdout_predictions(inputs.trips(spark, data_dir))

@@ -21,6 +21,17 @@ def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile("trips").unionByName(profile("zones"))
 
 
+def distinct_column_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code, flag and fare of the raw trips and every name in the lookup, with its number of rows."""
+
+    def values(name: str, table: DataFrame, *columns: str) -> DataFrame:
+        return profiling.distinct_values(table, *columns).select(F.lit(name).alias("table_name"), "*")
+
+    codes = ("vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "payment_type", "fare_amount")
+    of_trips = values("trips", inputs.raw(spark, data_dir), *codes)
+    return of_trips.unionByName(values("zones", inputs.zones(spark, data_dir), "zone", "service_zone"))
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of raw rows and columns, as a quick check that a delivery is complete."""
     return profiling.table_shape(inputs.raw(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterdeck.operators import joins, reports
-from meterdeck.plans import dashboards, monthly
+from meterdeck.plans import dashboards, monthly, warehouse
 from meterdeck.queries import inputs
 from meterdeck.schema import DROPOFF_TIME, PICKUP_TIME, ROUTE
 from meterdeck.sources import catalog
@@ -44,15 +44,14 @@ def trips_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_dashboard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the three dashboard CSV files, exported from the published trips and read back."""
-    reported = ["hour_of_day", "pulocationid", "fare_amount", "trip_distance", "trip_duration_mins"]
-    trip_folder, export_folder = inputs.published_folder(spark, data_dir, reported), scratch_folder(spark, "reports")
+    trip_folder, export_folder = inputs.published_folder(spark, data_dir), scratch_folder(spark, "reports")
     dashboards.export_dashboard_reports(spark, trip_folder, inputs.lookup_csv(spark, data_dir), export_folder)
     return dashboards.read_dashboard_reports(spark, export_folder)
 
 
 def zone_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest zones and all boroughs, from the published trips and the CSV lookup."""
-    trip_folder = inputs.published_folder(spark, data_dir, ["hour_of_day", "pulocationid"])
+    trip_folder = inputs.published_folder(spark, data_dir)
     return dashboards.zone_analysis_report(spark, trip_folder, inputs.lookup_csv(spark, data_dir))
 
 
@@ -65,15 +64,14 @@ def refresh_hourly_report_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 def query_trip_table_by_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evening rush by hour and pickup location, asked in SQL of the registered table."""
-    folder = inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
-    table = catalog.register_trips_table(spark, inputs.scratch_database(spark), "trips", folder)
-    return dashboards.trips_between_hours(spark, table)
+    database, folder = inputs.scratch_database(spark, data_dir, "rush"), inputs.published_folder(spark, data_dir)
+    return dashboards.trips_between_hours(spark, catalog.register_trips_table(spark, database, "trips", folder))
 
 
 def ad_hoc_trip_sql(spark: SparkSession, data_dir: str, sql: str = FARES_BY_HOUR_AND_PARTY_SIZE) -> DataFrame:
     """Any SQL query over the registered table `trips`; by default, fares by hour and party size."""
-    folder = inputs.published_folder(spark, data_dir, catalog.TABLE_COLUMNS)
-    return dashboards.answer_sql(spark, folder, sql, inputs.scratch_database(spark))
+    database, folder = inputs.scratch_database(spark, data_dir, "sql"), inputs.published_folder(spark, data_dir)
+    return warehouse.answer_sql(spark, folder, sql, database)
 
 
 def trips_with_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:

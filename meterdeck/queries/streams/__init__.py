@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterdeck.models.evaluation import converged_model
+from meterdeck.models.fare import save_fare_model
 from meterdeck.queries import inputs
 from meterdeck.schema import CLEAN_TRIP_SCHEMA
 from meterdeck.sources.scratch import scratch_folder
 from meterdeck.sources.versioned_table import VersionedTable
-from meterdeck.streaming import closing_hours, ingest, live_reports, spells
+from meterdeck.streaming import closing_hours, ingest, live_reports, model_monitor, spells
 from meterdeck.streaming.feed import Feed
 
 
@@ -42,6 +44,14 @@ def stream_score_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def stream_fare_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The converged fare model's errors per day, from requests and charges that are matched as they arrive."""
+    (feed, folder), model_path = _feed_and_folder(spark, data_dir, "fare_requests"), scratch_folder(spark, "fare-model")
+    save_fare_model(converged_model(inputs.trips(spark, data_dir)), model_path)
+    model_monitor.monitor_fare_model(spark, feed, inputs.path(data_dir, "charged_fares"), folder, model_path)
+    return model_monitor.read_model_errors(spark, folder)
+
+
 def stream_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report, kept current while trip files arrive."""
     feed, folder = _feed_and_folder(spark, data_dir)

@@ -52,6 +52,7 @@ FARE_REQUEST_SCHEMA = """
     request_id bigint, pickup_at timestamp_ntz, pulocationid bigint, dolocationid bigint,
     trip_distance double, trip_duration_mins double, passenger_count double
 """
+CHARGED_FARE_SCHEMA = "request_id bigint, charged_at timestamp_ntz, charged_fare double"
 ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
 LOOKUP_LINE_SCHEMA = "line_id bigint, release_date date, line_no int, line_text string"
 
@@ -60,5 +61,6 @@ DATA_SETS = {
     "zones": ZONE_SCHEMA,
     "resent_trips": RESENT_TRIP_SCHEMA,
     "fare_requests": FARE_REQUEST_SCHEMA,
+    "charged_fares": CHARGED_FARE_SCHEMA,
     "zone_lookup_lines": LOOKUP_LINE_SCHEMA,
 }

@@ -1,16 +1,23 @@
 """SQL access to the published trips."""
 
+import re
+import threading
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterdeck.schema import CHECKED_COLUMNS, DERIVED_COLUMNS
+from meterdeck.schema import CHECKED_COLUMNS, CLEAN_TRIP_SCHEMA, DERIVED_COLUMNS
 from meterdeck.sources import files
 from meterdeck.sources.trips import read_processed_trips
 
 TABLE_COLUMNS = (*CHECKED_COLUMNS, *DERIVED_COLUMNS)
 
+_INSPECTION = re.compile(r"(\s|--.*\n)*(DESC|DESCRIBE|SHOW|EXPLAIN)\s", re.IGNORECASE)
+# The current database belongs to the whole session, so only one thread at a time may switch it.
+_DATABASE_SWITCH = threading.Lock()
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -39,19 +46,61 @@ def register_trips_table(spark: SparkSession, database: str, table: str, folder:
     64-bit ids stay whole. Calling this again only brings the partitions up to date.
     """
     name = _identifier(database, table)
-    create_database(spark, database)
-    if spark.catalog.tableExists(name):
-        _require_location(spark, name, folder)
-    else:
-        columns = read_processed_trips(spark, folder).select(*TABLE_COLUMNS).schema.toDDL()
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING PARQUET "
-            f"PARTITIONED BY (hour_of_day) {_location(spark, folder)}"
-        )
+    if not _is_declared(spark, database, name, folder):
+        _hour_folders(spark, folder)
+        _declare(spark, name, read_processed_trips(spark, folder).select(*TABLE_COLUMNS), "hour_of_day", folder)
     recover_partitions(spark, name)
     return name
 
 
+def register_months_table(spark: SparkSession, database: str, table: str, root: str, months: Mapping[date, str]) -> str:
+    """Like `register_trips_table`, for one published folder per month, partitioned by `file_month` and hour.
+
+    Afterwards the table shows exactly the given months.
+    """
+    hours = {month: _hour_folders(spark, folder) for month, folder in months.items()}
+    name = _identifier(database, table)
+    if not _is_declared(spark, database, name, root):
+        filled = [folder for month, folder in months.items() if hours[month]]
+        trips = read_processed_trips(spark, *filled) if filled else spark.read.schema(CLEAN_TRIP_SCHEMA).parquet()
+        _declare(spark, name, trips.select("file_month", *TABLE_COLUMNS), "file_month, hour_of_day", root)
+
+    def specification(partition: str) -> str:
+        return "PARTITION (" + re.sub("=([^/]+)", r"='\1'", partition).replace("/", ", ") + ")"
+
+    wanted = {f"file_month={month}/{hour}": files.join(months[month], hour) for month in hours for hour in hours[month]}
+    listed = {partition for (partition,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if gone := listed - set(wanted):
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(specification, gone))}")
+    if new := [f"{specification(key)} {_location(spark, wanted[key])}" for key in wanted if key not in listed]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def _hour_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a published folder's partitions. Fails if its rows lie elsewhere, where no table would see them."""
+    hours = [name for name in files.list_names(spark, folder) if re.fullmatch("hour_of_day=[0-9]+", name)]
+    if not hours and not spark.read.option("recursiveFileLookup", True).parquet(folder).isEmpty():
+        raise ValueError(f"{folder} holds data but no hour_of_day partition")
+    return hours
+
+
+def _is_declared(spark: SparkSession, database: str, name: str, folder: str) -> bool:
+    create_database(spark, database)
+    if not spark.catalog.tableExists(name):
+        return False
+    _require_location(spark, name, folder)
+    return True
+
+
+def _declare(spark: SparkSession, name: str, rows: DataFrame, partition_by: str, folder: str) -> None:
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toDDL()}) USING PARQUET "
+        f"PARTITIONED BY ({partition_by}) {_location(spark, folder)}"
+    )
+
+
 def _require_location(spark: SparkSession, table: str, folder: str) -> None:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
     found = details.where(F.col("col_name") == "Location").first()
@@ -64,12 +113,15 @@ def query_trips_table(
 ) -> DataFrame:
     """Run an analyst's query, with table names resolved in `database` and `:name` markers bound.
 
-    The text is put in parentheses, where Spark's grammar takes only queries, so statements such as
-    DROP or INSERT fail to parse. That guards against accidents; it is no substitute for access control.
+    DESCRIBE, SHOW and EXPLAIN are answered too. Any other text is put in parentheses, where Spark's grammar takes
+    only queries, so statements such as DROP or INSERT fail to parse. That guards against accidents; it is no
+    substitute for access control.
     """
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(_identifier(database))
-    try:
-        return spark.sql(f"(\n{sql.strip().removesuffix(';')}\n)", args=dict(parameters or {}))
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    statement = sql if _INSPECTION.match(sql) else f"(\n{sql.strip().removesuffix(';')}\n)"
+    with _DATABASE_SWITCH:
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(_identifier(database))
+        try:
+            return spark.sql(statement, args=dict(parameters or {}))
+        finally:
+            spark.catalog.setCurrentDatabase(previous)

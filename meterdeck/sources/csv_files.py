@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from meterdeck.schema import ZONE_NAMES, ZONE_SCHEMA
 
@@ -26,12 +27,22 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
-def read_zones(spark: SparkSession, path: str) -> DataFrame:
+def _read_undeclared(spark: SparkSession, path: str) -> DataFrame:
+    """Lower-case names from the header and types from all values. The lookup's own columns keep their types."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    found = {name: "bigint" if kind == "int" else kind for name, kind in reader.csv(path, inferSchema=True).dtypes}
+    declared = dict(field.split() for field in ZONE_SCHEMA.split(","))
+    fields = [StructField(name, DataType.fromDDL(declared.get(name.lower(), kind))) for name, kind in found.items()]
+    return reader.csv(path, schema=StructType(fields), enforceSchema=False).toDF(*map(str.lower, found))
+
+
+def read_zones(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """The zone lookup with its declared types. `N/A` stays text; a wrong header or id fails the read.
 
-    So does an id that is listed twice, because every report would count its trips twice.
+    So does an id that is listed twice, because every report would count its trips twice. With `infer` the columns
+    may come in any order, further ones are kept with the types that their values have, and empty text is null.
     """
-    zones = _read_csv(spark, path, ZONE_SCHEMA)
+    zones = _read_undeclared(spark, path) if infer else _read_csv(spark, path, ZONE_SCHEMA)
     repeated = zones.groupBy("locationid").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"{path} lists location {repeated.locationid} more than once")

@@ -39,6 +39,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or pattern names."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def literal(path: str) -> str:
+    """A pattern that names exactly `path`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when files are added to a path, removed from it or change their size."""
     file_system, location = locate(spark, path)
@@ -53,9 +64,8 @@ def require_apart(spark: SparkSession, target: str, *inputs: str) -> None:
     """Refuse to replace `target` if it holds, or lies within, one of the job's own input paths or patterns."""
     replaced = join(qualified(spark, target), "")
     for path in inputs:
-        file_system, location = locate(spark, path)
-        for status in file_system.globStatus(location) or []:
-            read = join(status.getPath().toString(), "")
+        for found in matching(spark, path):
+            read = join(found, "")
             if read.startswith(replaced) or replaced.startswith(read):
                 raise ValueError(f"Replacing {target} would change the input {path}")
 

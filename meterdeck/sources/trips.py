@@ -1,73 +1,81 @@
 """Raw trip files and the published folder of clean trips."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterdeck.operators.deliveries import unite
 from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources import files
 
-MAX_GATHERED_ROWS = 1_000_000
-ROWS_PER_WRITER = 24 * 2_000_000
+MAX_ROWS_PER_FILE = 20_000_000
+# So many scan tasks feed one file per hour, which keeps the files large.
+TASKS_PER_FILE = 8
 
-_MONTH_FOLDER = "/([0-9]{4}/[0-9]{2})/[^/]+$"
 
+def scans_by_schema(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> list[DataFrame]:
+    """The raw files at `path`, or `only` some of them, as a few scans that each have all their files' columns.
 
-def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips with the files' own schema. Fails if a column that cleaning checks is missing."""
-    raw = spark.read.parquet(path)
-    present = {name.lower() for name in raw.columns}
+    Fails if a column that cleaning checks is missing.
+    """
+    reader = spark.read.option("mergeSchema", True)
+    if only and not files.is_file(spark, path) and files.list_names(spark, path):
+        reader = reader.option("basePath", path)
+    try:
+        scan = reader.parquet(*map(files.literal, only)) if only else reader.parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        names = only or sorted(map(unquote, spark.read.format("binaryFile").load(path).inputFiles()))
+        middle = len(names) // 2
+        return scans_by_schema(spark, path, names[:middle]) + scans_by_schema(spark, path, names[middle:])
+    present = {name.lower() for name in scan.columns}
     missing = [name for name in CHECKED_COLUMNS if name not in present]
     if missing:
         raise ValueError(f"The trips in {path} lack the columns {', '.join(missing)}")
-    return raw
+    return [scan]
+
 
+def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Raw trips with the files' own columns. Where files differ, gaps are null and types are widened."""
+    return unite(scans_by_schema(spark, path))
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Raw trips with `file_month`. Files without that column take it from their `yyyy/mm` folder.
 
-    Name such folders with a pattern, as in `raw/*/*`. A filter on the month skips the other months' files.
-    """
-    raw = read_raw_trips(spark, path)
-    if "file_month" in map(str.lower, raw.columns):
-        return raw
-    file_path = F.col("_metadata.file_path")
-    stray = raw.where(~file_path.rlike(_MONTH_FOLDER)).select(file_path).first()
-    if stray:
-        raise ValueError(f"{stray.file_path} has no file_month column and does not lie in a yyyy/mm folder")
-    return raw.withColumn("file_month", F.to_date(F.regexp_extract(file_path, _MONTH_FOLDER, 1), "yyyy/MM"))
-
-
-def write_processed_trips(
-    trips: DataFrame, folder: str, expected_rows: int | None = None, partition_by: Sequence[str] = ("hour_of_day",)
-) -> None:
-    """Replace `folder` with partitioned Parquet. The rows are counted unless a rough number is given.
-
-    Few rows are gathered into one file per hour. Many are written by the tasks that read them, with no
-    shuffle for a busy hour to unbalance, and each task takes enough input for its files to be large.
+def write_processed_trips(trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",)) -> None:
+    """Replace `folder` with partitioned Parquet.
+
+    Each hour is dealt, by the input partitions that its rows come from, over up to a third of the shuffle
+    partitions. An hour that holds a third of all rows therefore loads no task beyond its share.
     """
-    row_count = trips.count() if expected_rows is None else expected_rows
-    cores = trips.sparkSession.sparkContext.defaultParallelism
-    if row_count <= MAX_GATHERED_ROWS:
-        arranged = trips.repartition(min(cores, 24), *partition_by)
-    else:
-        arranged = trips.coalesce(max(math.ceil(row_count / ROWS_PER_WRITER), 4 * cores))
-    writer = arranged.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite")
+    writers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.floor(F.spark_partition_id() / TASKS_PER_FILE) % math.ceil(writers / 3)
+    arranged = trips.withColumn("_salt", salt).repartition(writers, *partition_by, "_salt").drop("_salt")
+    writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).parquet(folder, mode="overwrite")
     if all(name.startswith(("_", ".")) for name in files.list_names(trips.sparkSession, folder)):
         # A partitioned write of no rows leaves no file, and readers need one for the schema.
         trips.where(F.lit(False)).write.parquet(folder, mode="append")
 
 
 def read_processed_trips(spark: SparkSession, *folders: str) -> DataFrame:
-    """The trips of one or more published folders or patterns, as one scan.
+    """The trips of one or more published folders or patterns. Folders with the same columns share one scan.
 
     `hour_of_day` is recovered from the folder names, and filters on it skip files.
     """
     # Without this option Spark refuses hour folders that have different parents.
-    return spark.read.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+    reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+    found = [path for pattern in folders for path in files.matching(spark, pattern)]
+    if len(found) <= 1 or any(files.is_file(spark, path) for path in found):
+        return reader.parquet(*folders)
+    alike = defaultdict(list)
+    for folder in map(files.literal, found):
+        alike[reader.parquet(folder).schema].append(folder)
+    return unite([reader.parquet(*group) for group in alike.values()])
 
 
 def verify_output(spark: SparkSession, folder: str) -> DataFrame:

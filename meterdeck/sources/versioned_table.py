@@ -12,27 +12,43 @@ from meterdeck.functions.clock import month_of
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 
-# The month under which rows without a date are filed.
+# The period under which rows without a date are filed.
 UNDATED = date(1900, 1, 1)
-MAX_FOLDERS_PER_MONTH = 200
+MAX_FOLDERS_PER_PERIOD = 200
+KEPT_VERSIONS = 20
+_FIRST_DAYS = {"month": month_of, "day": F.to_date}
 
 
 class VersionedTable:
-    """Parquet folders, one per write and month, with a journal that says which of them are current.
+    """Parquet folders, one per write and period, with a journal that says which of them are current.
 
     A plain Parquet folder cannot be overwritten while it is read, and a stop in mid-write loses rows.
     Here every change writes new folders and then adds one journal entry, so it takes effect whole or
-    not at all, and months that it does not touch are neither read nor rewritten.
+    not at all, and periods that it does not touch are neither read nor rewritten.
 
-    `month_column` is the date or time that divides a new table into months; without it there is a single
-    part. A change that carries a stream's `batch_id` is ignored if that batch is already in the table.
+    `time_column` is the date or time that divides a new table by `period`, "month" or "day"; without it there is
+    a single part. A change that carries a stream's `batch_id` is ignored if that batch is already in the table.
+
+    A folder that this object wrote is removed `kept_versions` changes after it was superseded, which gives readers
+    time to finish. Folders of earlier runs are never removed; `superseded_folders` lists them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, month_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        time_column: str | None = None,
+        period: str = "month",
+        kept_versions: int = KEPT_VERSIONS,
+    ):
         self._spark = spark
         self._folder = folder
         self._journal = Journal(spark, files.join(folder, "_journal"))
-        self._month_column = self._journal.state.get("month_column", month_column)
+        self._time_column = self._journal.state.get("month_column", time_column)
+        self._period = self._journal.state.get("period", "month") if self.exists else period
+        self._kept_versions = kept_versions
+        # The folders written through this object, with the last version in which each was current.
+        self._own_folders: dict[str, int] = {}
 
     @property
     def exists(self) -> bool:
@@ -46,96 +62,115 @@ class VersionedTable:
     def has_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._journal.state.get("batch_id", -1)
 
-    def months(self) -> set[str]:
+    def periods(self) -> set[str]:
         return set(self._writes())
 
-    def months_of(self, rows: DataFrame) -> set[str]:
-        """The months that `rows` would fall into, each named by its first day, as in `2024-03-01`."""
-        months = rows.select(self._month().alias("month")).distinct()
-        return {month for (month,) in months.select(F.col("month").cast("string")).collect()}
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods that `rows` would fall into, each named by its first day, as in `2024-03-01`."""
+        periods = rows.select(self._first_day().alias("period")).distinct()
+        return {period for (period,) in periods.select(F.col("period").cast("string")).collect()}
 
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows of the given months, or of all."""
+    def folders(self, periods: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the current rows of the given periods, or of all."""
         return [
-            files.join(self._folder, write, f"_month={month}")
-            for month, writes in self._writes().items()
-            if months is None or month in months
+            files.join(self._folder, write, f"{self._partition}={period}")
+            for period, writes in self._writes().items()
+            if periods is None or period in periods
             for write in writes
         ]
 
     def superseded_folders(self) -> list[str]:
         """Folders that are no longer current, for a retention policy to clear while no job is writing."""
         stored = {
-            files.join(self._folder, write, name)
+            files.join(self._folder, write, f"{self._partition}={period}")
             for write in files.list_names(self._spark, self._folder)
-            for name in files.list_names(self._spark, files.join(self._folder, write))
-            if name.startswith("_month=")
+            for period in self._periods_in(write)
         }
         return sorted(stored - set(self.folders()))
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table has been stored in {self._folder}")
         schema = StructType.fromJson(self._journal.state["schema"])
-        return self._spark.read.schema(schema).parquet(*self.folders(months))
+        return self._spark.read.schema(schema).parquet(*self.folders(periods))
 
     def append(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
-        """Add `rows`. A month that has gathered too many folders is compacted, so a stream can run for good."""
+        """Add `rows`. A period that has gathered too many folders is compacted, so a stream can run for good."""
         self.replace(rows, (), batch_id, notes)
-        self.compact(MAX_FOLDERS_PER_MONTH)
+        self.compact(MAX_FOLDERS_PER_PERIOD)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Rewrite the months that `changes` touch as `combine(their stored rows and the changes)`."""
-        months = self.months_of(changes) if self.exists else ()
-        both = changes.unionByName(self.read(months)) if self.exists else changes
-        self.replace(combine(both), months, batch_id)
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Rewrite the periods that `changes` touch as `combine(their stored rows and the changes)`."""
+        periods = self.periods_of(changes) if self.exists else ()
+        both = changes.unionByName(self.read(periods)) if self.exists else changes
+        self.replace(combine(both), periods, batch_id)
 
     def replace(
         self,
         rows: DataFrame,
-        months: Collection[str] | None = None,
+        periods: Collection[str] | None = None,
         batch_id: int | None = None,
         notes: dict | None = None,
     ) -> None:
-        """Put `rows` in the place of the given months, or of the whole table."""
+        """Put `rows` in the place of the given periods, or of the whole table. New columns are null elsewhere."""
         if self.has_batch(batch_id):
             return
-        kept = self.months() - set(months) if months is not None else ()
-        if kept and dict(rows.dtypes) != dict(self.read(()).dtypes):
+        kept = self.periods() - set(periods) if periods is not None else ()
+        if kept and not set(self.read(()).dtypes) <= set(rows.dtypes):
             raise ValueError(f"The new rows' columns or types differ from those stored in {self._folder}")
         write = f"write-{self._journal.position + 1}-{uuid.uuid4().hex}"
         target = files.join(self._folder, write)
-        rows.withColumn("_month", self._month()).write.partitionBy("_month").parquet(target)
+        rows.withColumn(self._partition, self._first_day()).write.partitionBy(self._partition).parquet(target)
 
-        writes = {month: self._writes()[month] for month in kept}
-        for name in files.list_names(self._spark, target):
-            if name.startswith("_month="):
-                month = name.removeprefix("_month=")
-                writes[month] = [*writes.get(month, []), write]
+        writes = {period: self._writes()[period] for period in kept}
+        for period in self._periods_in(write):
+            writes[period] = [*writes.get(period, []), write]
         state = {
             "schema": rows.schema.jsonValue(),
-            "month_column": self._month_column,
+            "month_column": self._time_column,
+            "period": self._period,
             "writes": writes,
             "notes": self.notes | (notes or {}),
         }
         if batch_id is not None:
             state["batch_id"] = batch_id
         self._journal.append(self._journal.state | state)
+        self._expire_own_folders(target)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """`rows` arranged by period, so that writing them makes a few large files rather than one per task."""
+        return rows.withColumn(self._partition, self._first_day()).hint("rebalance", self._partition)[rows.columns]
 
     def compact(self, max_folders: int = 1) -> set[str]:
-        """Rewrite each month that appends have spread over more folders than that, and return those months."""
-        scattered = {month for month, writes in self._writes().items() if len(writes) > max_folders}
+        """Rewrite each period that appends have spread over more folders than that, and return those periods."""
+        scattered = {period for period, writes in self._writes().items() if len(writes) > max_folders}
         if scattered:
-            rows = self.read(scattered).withColumn("_month", self._month()).hint("rebalance", "_month")
-            self.replace(rows.drop("_month"), scattered)
+            self.replace(self.gathered(self.read(scattered)), scattered)
         return scattered
 
+    def _expire_own_folders(self, just_written: str) -> None:
+        version = self._journal.position
+        for folder in self.folders():
+            if folder in self._own_folders or folder.startswith(just_written):
+                self._own_folders[folder] = version
+        for folder, last_current in list(self._own_folders.items()):
+            if version - last_current > max(self._kept_versions, 0):
+                file_system, location = files.locate(self._spark, folder)
+                file_system.delete(location, True)
+                del self._own_folders[folder]
+
+    @property
+    def _partition(self) -> str:
+        return f"_{self._period}"
+
+    def _periods_in(self, write: str) -> list[str]:
+        names = files.list_names(self._spark, files.join(self._folder, write))
+        return [name.partition("=")[2] for name in names if name.startswith(f"{self._partition}=")]
+
     def _writes(self) -> dict[str, list[str]]:
         return self._journal.state.get("writes", {})
 
-    def _month(self) -> Column:
-        if self._month_column is None:
+    def _first_day(self) -> Column:
+        if self._time_column is None:
             return F.lit(UNDATED)
-        return F.coalesce(month_of(self._month_column), F.lit(UNDATED))
+        return F.coalesce(_FIRST_DAYS[self._period](self._time_column), F.lit(UNDATED))

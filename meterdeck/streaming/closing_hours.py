@@ -5,9 +5,10 @@ watermark is not used, because it drops late rows without a trace and one meter
 months ahead would close every hour until then.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterdeck.functions.clock import hour_number, hour_start, month_of
@@ -19,16 +20,23 @@ from meterdeck.sources.scratch import materialize
 from meterdeck.sources.versioned_table import VersionedTable
 from meterdeck.streaming.feed import Feed
 
-# The stream's time is this quantile of a batch's pickup hours, so a few fast clocks cannot advance it.
-CLOCK_QUANTILE = 0.99
+# The share of the open trips that must lie at or after an hour for the stream's clock to reach it.
+CLOCK_SHARE = 0.05
 
 
-def _tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
-    return (
-        VersionedTable(spark, files.join(folder, "closed"), "hour_start"),
-        VersionedTable(spark, files.join(folder, "open")),
-        VersionedTable(spark, files.join(folder, "set_aside"), "file_month"),
-    )
+def _tables(spark: SparkSession, folder: str, table: Callable = VersionedTable) -> list[VersionedTable]:
+    time_columns = {"closed": "hour_start", "open": None, "set_aside": "file_month"}
+    return [table(spark, files.join(folder, name), time_column) for name, time_column in time_columns.items()]
+
+
+def _clock(open_counts: DataFrame, min_trips: int) -> int | None:
+    """The latest hour that enough of the open trips have reached, whichever batches they came in."""
+    hours = open_counts.groupBy("hour").agg(*sums("pickup_count"))
+    latest_first = Window.orderBy(F.desc("hour"))
+    reached = F.sum("pickup_count").over(latest_first)
+    total = F.sum("pickup_count").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_reached = reached >= F.greatest(total * CLOCK_SHARE, F.lit(min_trips))
+    return hours.select(F.when(is_reached, F.col("hour")).alias("hour")).agg(F.max("hour")).first()[0]
 
 
 def _reason_to_set_aside(first_open_hour: int | None, lateness_hours: int) -> Column:
@@ -47,13 +55,16 @@ def close_hours(
     feed: Feed,
     folder: str,
     lateness: timedelta = timedelta(hours=48),
+    min_trips: int = 20,
     limits: Limits = Limits(),
 ) -> None:
     """Append final pickup counts per location and hour to `closed`, and unusable trips to `set_aside`.
 
-    The only state is `open`: one count per location for each hour that has not closed yet.
+    The only state is `open`: one count per location for each hour that has not closed yet. The stream's clock
+    moves to an hour once `min_trips` of those trips, and a twentieth of them, began in it or later. A few fast
+    meters therefore close nothing, however small the batch that they come in.
     """
-    closed, still_open, set_aside = _tables(spark, folder)
+    closed, still_open, set_aside = _tables(spark, folder, feed.table)
     lateness_hours = -(-lateness // timedelta(hours=1))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -61,17 +72,18 @@ def close_hours(
             return
         first_open_hour = still_open.notes.get("first_open_hour")
         judged = batch.withColumn("reason", _reason_to_set_aside(first_open_hour, lateness_hours))
-        counts = materialize(
+        counts = (
             judged.where(F.col("reason").isNull())
             .groupBy("pulocationid", hour_number(PICKUP_TIME).alias("hour"))
             .agg(F.count("*").alias("pickup_count"))
         )
-        now = F.floor(F.percentile("hour", CLOCK_QUANTILE, F.col("pickup_count")))
-        (first_open_hour,) = counts.agg(F.greatest(now - lateness_hours, F.lit(first_open_hour))).first()
         if still_open.exists:
             counts = counts.unionByName(still_open.read()).groupBy("pulocationid", "hour").agg(*sums("pickup_count"))
+        counts = materialize(counts)
+        if (now := _clock(counts, min_trips)) is not None:
+            first_open_hour = max(hour for hour in (first_open_hour, now - lateness_hours) if hour is not None)
 
-        is_open = F.col("hour") >= F.lit(first_open_hour)
+        is_open = F.lit(True) if first_open_hour is None else F.col("hour") >= first_open_hour
         final = counts.where(~is_open).withColumn("hour_start", hour_start(F.col("hour")))
         set_aside.append(judged.where(F.col("reason").isNotNull()), batch_id)
         closed.append(final.select("pulocationid", "hour_start", "pickup_count"), batch_id)

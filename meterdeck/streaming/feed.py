@@ -12,6 +12,7 @@ from meterdeck.operators.cleaning import clean_trips
 from meterdeck.schema import TRIP_SCHEMA
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
+from meterdeck.sources.versioned_table import KEPT_VERSIONS, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -20,16 +21,28 @@ class Feed:
 
     Without an `interval`, such as "1 minute", the job takes in the files that are new and returns.
     With one it keeps running. A job's output belongs to its checkpoint: start both afresh or neither.
+
+    Spark remembers the names of the files it has read for `max_file_age`, and ignores a file that arrives with a
+    modification time further than that behind the newest. The default ignores none; a stream that takes in
+    millions of files should set the longest delay that it expects, such as "30d". Output that the job has
+    replaced stays readable for `kept_versions` further changes.
     """
 
     path: str
     checkpoint: str
     max_files_per_batch: int | None = None
     interval: str | None = None
+    max_file_age: str = "36500d"
+    kept_versions: int = KEPT_VERSIONS
+
+    def table(
+        self, spark: SparkSession, folder: str, time_column: str | None = None, period: str = "month"
+    ) -> VersionedTable:
+        """A table for the job's output or state."""
+        return VersionedTable(spark, folder, time_column, period, self.kept_versions)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        # By default Spark ignores a file that arrives with a modification time over a week behind the newest.
-        reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = spark.readStream.schema(schema).option("maxFileAge", self.max_file_age)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         if not files.is_file(spark, self.path):

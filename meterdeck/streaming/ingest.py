@@ -1,18 +1,20 @@
 """Streams that store records: cleaned, without repeats, in their latest version, or priced.
 
 No record is ever too late for these jobs, so what they remember grows with the data. They keep it in
-their Parquet output, by pickup month, rather than in the executors' state stores, and a batch consults
-only the months that it touches.
+their Parquet output, by pickup date, rather than in the executors' state stores, and a batch consults
+only the dates that it touches.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import Limits
 from meterdeck.models.fare import load_fare_model, save_fare_model, score_requests
-from meterdeck.operators.joins import fits_in_broadcast, join_null_safe
+from meterdeck.operators.candidates import candidates
+from meterdeck.operators.joins import join_null_safe
 from meterdeck.operators.resends import latest_records
 from meterdeck.schema import FARE_REQUEST_SCHEMA, PICKUP_TIME, RESENT_TRIP_SCHEMA, TRIP_IDENTITY, TRIP_SCHEMA
 from meterdeck.sources import files
@@ -39,52 +41,53 @@ def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Lim
 
 
 def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) -> DataFrame:
-    """The batch's distinct rows whose `keys` are not in `seen`. Copies share their pickup month.
+    """The batch's distinct rows whose `keys` are not in `seen`.
 
-    A small batch's hashes are sent to the scan of the stored rows, so that only likely copies are shuffled.
+    Copies share their pickup date, so only the batch's dates are read, and of those only likely copies are shuffled.
     """
     if not seen.exists:
         return batch.distinct()
-    stored = seen.read(seen.months_of(batch))
-    hashes = batch.select(F.xxhash64(*keys).alias("batch_hash"))
-    if fits_in_broadcast(hashes):
-        stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("batch_hash"), "left_semi")
+    stored = candidates(seen.read(seen.periods_of(batch)), batch, keys)
     return join_null_safe(batch.distinct(), stored, keys, "left_anti")
 
 
 def append_distinct_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
     """Store each raw record when it is first seen, even if its copy comes with a later delivery."""
-    stored = VersionedTable(spark, folder, PICKUP_TIME)
+    stored = feed.table(spark, folder, PICKUP_TIME, "day")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        stored.append(_first_seen(batch, stored, batch.columns), batch_id)
+        stored.append(stored.gathered(_first_seen(batch, stored, batch.columns)), batch_id)
 
     feed.for_each_batch(folder, feed.read(spark, TRIP_SCHEMA).drop("file_month"), take_in)
 
 
 def upsert_resent_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
     """Keep each resent trip's latest record and its number of `versions`, in any order of arrival."""
-    latest = VersionedTable(spark, folder, PICKUP_TIME)
-    seen = VersionedTable(spark, files.join(folder, "_seen_records"), PICKUP_TIME)
+    latest = feed.table(spark, folder, PICKUP_TIME, "day")
+    seen = feed.table(spark, files.join(folder, "_seen_records"), PICKUP_TIME, "day")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         new = materialize(_first_seen(batch, seen, ["record_id"]))
         versions = new.withColumn("versions", F.lit(1).cast("long"))
-        latest.merge(versions, lambda rows: latest_records(rows, versions=F.sum("versions")), batch_id)
+        latest.merge(versions, lambda rows: latest.gathered(latest_records(rows, versions=F.sum("versions"))), batch_id)
         # Records are marked as seen last, so a stop between the two writes loses none.
-        seen.append(new.select("record_id", PICKUP_TIME), batch_id)
+        seen.append(seen.gathered(new.select("record_id", PICKUP_TIME)), batch_id)
 
     feed.for_each_batch(folder, feed.read(spark, RESENT_TRIP_SCHEMA).select(*TRIP_IDENTITY, *VERSION_COLUMNS), take_in)
 
 
-def append_scored_requests(spark: SparkSession, feed: Feed, folder: str, model_path: str) -> None:
-    """Price arriving requests and append them to `folder`, each exactly once.
-
-    The model is copied beside the checkpoint on the first run, so a restart prices with the same one
-    even if `model_path` has been retrained since.
-    """
+def pinned_model(spark: SparkSession, feed: Feed, model_path: str) -> PipelineModel:
+    """The saved model as it was on the stream's first run, which copies it beside the checkpoint."""
     pinned = files.join(feed.checkpoint, "fare_model")
     Journal(spark, files.join(feed.checkpoint, "fare_model_journal")).run_once(
         {}, lambda: save_fare_model(load_fare_model(spark, model_path), pinned)
     )
-    feed.append_to(folder, score_requests(load_fare_model(spark, pinned), feed.read(spark, FARE_REQUEST_SCHEMA)))
+    return load_fare_model(spark, pinned)
+
+
+def append_scored_requests(spark: SparkSession, feed: Feed, folder: str, model_path: str) -> None:
+    """Price arriving requests and append them to `folder`, each exactly once.
+
+    A restart prices with the same model, even if `model_path` has been retrained since.
+    """
+    feed.append_to(folder, score_requests(pinned_model(spark, feed, model_path), feed.read(spark, FARE_REQUEST_SCHEMA)))

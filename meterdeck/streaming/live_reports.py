@@ -29,7 +29,7 @@ def _keep_report(
     spark: SparkSession, feed: Feed, folder: str, limits: Limits, key: str, report: Callable[[DataFrame], DataFrame]
 ) -> None:
     """After each batch, replace the table in `folder` with the `report` of all trip totals by `key`."""
-    table = VersionedTable(spark, folder)
+    table = feed.table(spark, folder)
 
     def replace(totals: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, not skipped: Spark saves the state only as the batch is read.
@@ -82,7 +82,7 @@ def update_borough_windows(
     spark: SparkSession, feed: Feed, folder: str, zones: DataFrame, limits: Limits = Limits()
 ) -> None:
     """Keep demand per borough in one-hour windows that advance every 15 minutes."""
-    table = VersionedTable(spark, folder, "window_start")
+    table = feed.table(spark, folder, "window_start")
 
     def add_up(windows: DataFrame) -> DataFrame:
         return _added_up(windows, ["borough", "window_start", "window_end"], ["trip_count", "fare_sum"])
@@ -96,7 +96,7 @@ def update_borough_windows(
 
 def update_quality_counts(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
     """Keep the cleaning funnel per meter vendor and pickup date. Read it with `read_quality_report`."""
-    table = VersionedTable(spark, folder, "pickup_date")
+    table = feed.table(spark, folder, "pickup_date")
     keys = ["vendorid", "pickup_date"]
 
     def take_in(batch: DataFrame, batch_id: int) -> None:

@@ -55,7 +55,7 @@ def update_busy_spells(
     spark: SparkSession, feed: Feed, folder: str, max_gap: timedelta = MAX_GAP, limits: Limits = Limits()
 ) -> None:
     """Keep the spells of every month. A late trip extends or joins the stored spells around it."""
-    table = VersionedTable(spark, folder, "first_pickup")
+    table = feed.table(spark, folder, "first_pickup")
 
     def join_within_months(pieces: DataFrame) -> DataFrame:
         return join_pieces(pieces, max_gap, month_of("first_pickup"))

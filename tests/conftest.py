@@ -44,14 +44,20 @@ def folder(tmp_path):
     return str(tmp_path / "output")
 
 
+def given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

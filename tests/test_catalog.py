@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from meterdeck.plans.dashboards import trips_between_hours
+from meterdeck.queries import reports
 from meterdeck.sources.catalog import TABLE_COLUMNS, query_trips_table, register_trips_table
 from meterdeck.sources.trips import write_processed_trips
 from tests.building import MORNING, WIDE_ID, cleaned, trip
@@ -76,3 +77,24 @@ def test_ad_hoc_sql_takes_only_queries(spark, table, sql):
         query_trips_table(spark, DATABASE, sql)
     assert spark.table(table).count() == 3
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_columns_partitions_and_plans_can_be_inspected(spark, table):
+    def ask(sql):
+        return str(query_trips_table(spark, DATABASE, sql).collect())
+
+    assert "speed_mph" in ask("-- columns\ndescribe trips;")
+    assert "hour_of_day=16" in ask("SHOW PARTITIONS trips")
+    assert "PartitionFilters" in ask("EXPLAIN SELECT * FROM trips WHERE hour_of_day = 3")
+    ask("EXPLAIN DROP TABLE trips")
+    assert spark.table(table).count() == 3
+
+
+def test_queries_read_the_full_published_folder_and_reuse_their_database(spark, small_dir):
+    databases = []
+    for _ in range(2):
+        reports.ad_hoc_trip_sql(spark, small_dir)
+        databases.append(spark.catalog.listDatabases())
+    assert databases[0] == databases[1]
+    hour_folder = reports.ad_hoc_trip_sql(spark, small_dir, "TABLE trips").inputFiles()[0].rpartition("/")[0]
+    assert len(spark.read.parquet(hour_folder.rpartition("/")[0]).columns) == 23

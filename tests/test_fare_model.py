@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from meterdeck.models import evaluation, fare, quotes
 from meterdeck.models.fare import FEATURES, LABEL, MODEL_COLUMNS, FareSettings
+from meterdeck.models.moments import moments_of
 from meterdeck.models.split import train_test_split
 from meterdeck.plans import training
 from meterdeck.queries import inputs, modelling, streams
-from meterdeck.schema import PICKUP_TIME
+from meterdeck.schema import PICKUP_TIME, TRIP_IDENTITY
 from tests.building import cleaned, metered_trips, trip
 from tests.comparing import (
     assert_same_rows,
@@ -48,18 +49,45 @@ def test_split_follows_the_seed_and_not_the_layout(spark, data_dir):
     assert not fare.split_model_rows(trips, FareSettings(seed=43)).rows.exceptAll(split).isEmpty()
 
 
-def test_equal_rows_stay_on_one_side_unless_they_would_upset_the_shares(spark):
-    split = fare.split_model_rows(cleaned(spark, metered_trips(300) * 2))
-    assert split.part("train").intersect(split.part("test")).isEmpty()
-    assert fare.split_model_rows(cleaned(spark, [trip()] * 2000)).size("train") == pytest.approx(1600, abs=90)
+def test_copies_are_dealt_one_by_one_and_move_no_other_row(spark):
+    rows = metered_trips(300) * 2
+    before, after = (fare.split_model_rows(cleaned(spark, rows + rows[:1] * copies)) for copies in (0, 2000))
+    assert before.rows.exceptAll(after.rows).isEmpty()
+    assert after.size("train") - before.size("train") == pytest.approx(1600, abs=90)
 
 
-def test_one_very_common_row_does_not_part_the_twins_among_the_others(spark):
-    rows = spark.range(150_000).selectExpr("if(id < 50000, -1, id div 2) AS value", "0 AS hour_of_day")
-    split = train_test_split(rows)
+def test_one_very_common_row_does_not_upset_the_shares(spark):
+    split = train_test_split(spark.range(150_000).selectExpr("if(id < 50000, -1, id div 2) AS value"))
     assert split.size("train") == pytest.approx(120_000, rel=0.01)
     assert split.size("train") + split.size("test") == 150_000
-    assert split.part("train").intersect(split.part("test")).count() < 30
+
+
+def test_rows_with_one_key_stay_together(spark):
+    split = train_test_split(spark.range(9000).selectExpr("nullif(id div 3, 0) AS rider", "id"), key=["rider"])
+    assert split.rows.select("rider", "split_name").distinct().count() == 3000
+    assert split.size("train") == pytest.approx(7200, abs=300)
+
+
+def test_model_of_chosen_columns_carries_its_key_and_fits_well(spark, small_dir):
+    label, features = modelling.TOTAL_MODEL.label, modelling.TOTAL_MODEL.features
+    rows = modelling.train_model_on_chosen_columns(spark, small_dir).toArrow().to_pandas()
+    assert list(rows.columns) == [*TRIP_IDENTITY, label, *features, "split_name", "prediction"]
+    assert len(rows) == np.isfinite(expected_clean_trips(small_dir)[[label, *features]]).all(axis=1).sum()
+    train = rows[rows.split_name == "train"]
+    best = rmse(least_squares_errors(train, train, label, features))
+    assert rmse(train[label] - train.prediction) <= 0.2 + 1.05 * best
+
+
+def test_a_model_has_a_true_training_summary_or_none(spark):
+    split = fare.split_model_rows(cleaned(spark, metered_trips(100)))
+    assert fare.fit_fare_model(split.part("train")).stages[-1].summary.numInstances == split.size("train")
+    assert not fare.fit_training_part(split).stages[-1].hasSummary
+
+
+def test_fit_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr("meterdeck.models.linear.MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        evaluation.converged_coefficients(cleaned(spark, metered_trips(100)))
 
 
 def test_shares_hold_even_if_every_row_has_many_copies(spark):
@@ -73,7 +101,8 @@ def test_shares_hold_even_if_every_row_has_many_copies(spark):
 def test_fit_equals_mllibs_fit_to_the_rows_themselves(spark, medium_dir, settings):
     rows = fare.model_input(inputs.trips(spark, medium_dir))
     expected = terms_of(fare.fare_estimator(settings).fit(rows))
-    assert terms_of(fare.fit_fare_model(rows, settings)) == pytest.approx(expected, rel=1e-6, abs=1e-9)
+    from_moments = fare.fit_from_moments(spark, moments_of(rows, MODEL_COLUMNS), settings)
+    assert terms_of(from_moments) == pytest.approx(expected, rel=1e-6, abs=1e-9)
 
 
 def test_constant_features_get_no_weight(spark):

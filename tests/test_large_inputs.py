@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterdeck.models import split
-from meterdeck.operators import joins, network, running
+from meterdeck.operators import candidates, joins, network, running
 from meterdeck.operators.running import Running
 from meterdeck.queries import all_queries
 from meterdeck.sources import trips
@@ -114,9 +114,27 @@ def test_large_set_of_copies_is_numbered_by_several_tasks(one_hot_key, monkeypat
     assert largest_task_share(numbered) < 0.3
 
 
-def test_large_publication_spreads_a_hot_hour_over_a_bounded_number_of_files(spark, folder):
-    writers = 4 * spark.sparkContext.defaultParallelism
-    rows = spark.range(100 * writers, numPartitions=5 * writers).withColumn("hour_of_day", F.lit(18))
-    trips.write_processed_trips(rows, folder, expected_rows=trips.MAX_GATHERED_ROWS + 1)
-    by_file = trips.read_processed_trips(spark, folder).groupBy(F.col("_metadata.file_name")).count()
-    assert column(by_file, "count") == [100] * writers
+def test_publication_spreads_a_hot_hour_over_a_bounded_number_of_files(spark, folder, configure):
+    configure("spark.sql.shuffle.partitions", "24")
+    rows = spark.range(12_800, numPartitions=128).withColumn("hour_of_day", F.lit(18))
+    trips.write_processed_trips(rows, folder)
+    by_file = column(trips.read_processed_trips(spark, folder).groupBy(F.col("_metadata.file_name")).count(), "count")
+    assert sum(by_file) == 12_800 and len(by_file) <= 8 and max(by_file) <= 3200
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_rows_without_a_match_mostly_skip_the_shuffle_of_a_large_lookup(spark, treat_as_large, monkeypatch, how):
+    facts = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)))
+    lookup = facts.where("id % 50 = 0").select(F.col("key").cast("int"), F.lit(True).alias("found"))
+    expected, shuffled = joins.join_null_safe(facts, lookup, ["key"], how).toArrow(), []
+    treat_as_large()
+    monkeypatch.setattr(joins, "crowding", lambda rows, keys: shuffled.append(rows.count()) or F.lit(2))
+    assert_same_rows(joins.join_rare_keys(facts, lookup, ["key"], how), expected)
+    assert 400 <= shuffled[0] < 800
+
+
+def test_an_overfull_candidate_filter_loses_nothing(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(candidates, "MAX_PAGES", 1)
+    monkeypatch.setattr(candidates, "WORDS_PER_PAGE", 1)
+    for name in ("duplicate_trip_audit", "net_fares_after_reversals"):
+        assert_matches_sql(spark, QUERIES[name], awkward_dir)

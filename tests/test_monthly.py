@@ -4,8 +4,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterdeck.plans import monthly, publish
+from meterdeck.plans import monthly, publish, upserts, warehouse
+from meterdeck.sources.trips import read_processed_trips, read_raw_trips
 from tests.building import FEBRUARY, JANUARY, MARCH, frame, trip, write_file, write_text
 from tests.comparing import column, file_states
 from tests.stopping import stopped_after
@@ -85,3 +87,73 @@ def test_refresh_needs_only_the_new_month_and_never_counts_it_twice(spark, raw_p
         (FEBRUARY, 8, 3, 30.0),
         (FEBRUARY, 9, 1, 20.0),
     ]
+
+
+@pytest.fixture
+def drifted_path(spark, tmp_path):
+    """February has a further column, whole-numbered riders and no month column."""
+    frame(spark, IN_JANUARY).coalesce(1).write.parquet(str(tmp_path / "raw files" / "2024" / "01"))
+    changes = {"passenger_count": F.col("passenger_count").cast("bigint"), "toll_gate": F.lit("east")}
+    february = frame(spark, IN_FEBRUARY).withColumns(changes).drop("file_month")
+    february.coalesce(1).write.parquet(str(tmp_path / "raw files" / "2024" / "02"))
+    return f"{tmp_path}/raw files/*/*"
+
+
+@pytest.mark.parametrize(
+    "job, read",
+    [
+        (publish.publish_clean_trips, read_processed_trips),
+        (monthly.load_months, monthly.read_loaded_months),
+        (upserts.store_raw_trips, upserts.read_table),
+    ],
+)
+def test_each_delivery_is_read_with_its_own_columns_and_types(spark, drifted_path, folder, job, read):
+    job(spark, drifted_path, folder)
+    stored = read(spark, folder).select("fare_amount", "passenger_count", "toll_gate")
+    assert sorted(stored.collect()) == [(10, 1, None), (20, 1, None), (30, 1, "east"), (50, 1, "east")]
+
+
+def test_retyped_delivery_loads_alone(spark, drifted_path, folder):
+    monthly.load_months(spark, drifted_path, folder, [FEBRUARY])
+    assert loaded_fares(spark, folder) == [30, 50]
+    with pytest.raises(ValueError, match="no delivery for 2024-03"):
+        monthly.load_months(spark, drifted_path, folder, [MARCH])
+
+
+def test_whole_number_that_a_double_cannot_hold_fails_the_read(spark, raw_path):
+    frame(spark, IN_JANUARY).withColumn("passenger_count", F.lit(2**53 + 1)).write.parquet(raw_path, mode="append")
+    with pytest.raises(Exception, match="passenger_count holds a value"):
+        read_raw_trips(spark, raw_path).collect()
+
+
+@pytest.mark.parametrize("job", [monthly.load_months, monthly.refresh_hourly_summary, upserts.store_raw_trips])
+def test_new_month_is_found_without_opening_earlier_files(spark, raw_path, folder, job):
+    job(spark, raw_path, folder)
+    # Damaged on purpose: taking in March must not open this made-up file.
+    write_text(Path(raw_path, "february.parquet"), "not Parquet")
+    write_file(Path(raw_path, "march.parquet"), [trip(file_month=MARCH)])
+    assert list(map(str, job(spark, raw_path, folder))) == ["2024-03-01"]
+
+
+def test_sql_covers_exactly_the_finished_months_and_skips_other_partitions(spark, raw_path, folder):
+    def fares(condition="true", path=folder):
+        sql = f"SELECT fare_amount FROM trips WHERE {condition}"
+        return column(warehouse.answer_sql(spark, path, sql, "monthly_store"), "fare_amount")
+
+    with stopped_after(publish, "write_processed_trips", call=2):
+        monthly.load_months(spark, raw_path, folder)
+    assert fares() == [10, 20]
+    monthly.load_months(spark, raw_path, folder)
+    assert fares() == fares(path=f"{folder}/2024/*") == loaded_fares(spark, folder)
+
+    for path in Path(folder, "2024", "01", "hour_of_day=9").glob("*.parquet"):
+        # Damaged on purpose: reading this made-up content would fail the query.
+        path.write_text("not Parquet")
+    assert (fares("hour_of_day = 8"), fares("file_month = DATE '2024-02-01'")) == ([10, 30, 50], [30, 50])
+
+    with stopped_after(publish, "write_processed_trips"):
+        monthly.load_months(spark, raw_path, folder, [JANUARY])
+    assert fares() == [30, 50]
+    with pytest.raises(ValueError, match="no hour_of_day partition"):
+        warehouse.register_table(spark, "monthly_store", "misplaced", f"{folder}/2024")
+    spark.sql("DROP DATABASE monthly_store CASCADE")

@@ -14,8 +14,10 @@ NEED_A_FARE_MODEL = [
     "quote_fare_ranges",
     "run_raw_to_reports_and_model",
     "score_fare_requests",
+    "stream_fare_model_monitor",
     "stream_score_fare_requests",
     "train_fare_model",
+    "train_model_on_chosen_columns",
     "tune_fare_model",
 ]
 ROWS_OF_ZEROS = {"approx_raw_quartiles": [(0, None)] * 12, "model_row_counts": [(0,)] * 4}

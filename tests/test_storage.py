@@ -53,13 +53,30 @@ def test_compaction_keeps_rows_and_progress_and_names_the_spare_folders(spark, t
 
 
 def test_appends_do_not_pile_up_folders_without_end(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned_table, "MAX_FOLDERS_PER_MONTH", 2)
+    monkeypatch.setattr(versioned_table, "MAX_FOLDERS_PER_PERIOD", 2)
     for batch_id in (1, 2, 3):
         table.append(frame(spark, [trip(vendorid=3 + batch_id)]), batch_id)
         assert len(table.folders(["2024-01-01"])) <= 2
     assert column(table.read(), "vendorid") == [1, 2, 3, 4, 5, 6]
 
 
+def test_retention_removes_only_superseded_folders_of_the_same_run(spark, table, folder):
+    from_earlier_run = table.folders(["2024-01-01"])
+    writer = VersionedTable(spark, folder, kept_versions=1)
+    for vendor in (4, 5, 6):
+        previous = writer.folders(["2024-01-01"])
+        writer.replace(frame(spark, [trip(vendorid=vendor)]), ["2024-01-01"])
+    assert writer.superseded_folders() == from_earlier_run + previous
+    assert column(writer.read(), "vendorid") == [2, 3, 6]
+
+
+def test_journal_finds_its_last_entry_at_every_length(spark, folder):
+    for position in range(10):
+        journal = Journal(spark, folder)
+        assert journal.position == journal.state.get("position", 0) == position
+        journal.append({"position": position + 1})
+
+
 def test_second_writer_fails_rather_than_losing_the_first_ones_rows(spark, table, folder):
     VersionedTable(spark, folder).append(frame(spark, [trip(vendorid=4)]))
     with pytest.raises(FileExistsError):

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from meterdeck.models import fare
+from meterdeck.models.linear import LinearFormula
 from meterdeck.plans.upserts import read_table
 from meterdeck.queries import duckdb_sql, streams
 from meterdeck.sources.journal import Journal
 from meterdeck.sources.trips import read_processed_trips
-from meterdeck.streaming import closing_hours, ingest, live_reports, spells
+from meterdeck.sources.versioned_table import VersionedTable
+from meterdeck.streaming import closing_hours, ingest, live_reports, model_monitor, spells
 from meterdeck.streaming.feed import Feed
 from tests.building import (
     JANUARY,
@@ -21,10 +23,11 @@ from tests.building import (
     cleaned,
     frame,
     metered_trips,
+    resend,
     trip,
     write_file,
 )
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import assert_same_rows, column, run_duckdb
 from tests.stopping import stopped_after, stopped_before
 
 
@@ -139,7 +142,7 @@ def test_closed_hours_never_change_and_every_other_trip_is_accounted_for(spark,
     wrong_clock = datetime(2024, 9, 1)
 
     def take_in():
-        closing_hours.close_hours(spark, feed, folder, lateness=timedelta(hours=2))
+        closing_hours.close_hours(spark, feed, folder, lateness=timedelta(hours=2), min_trips=2)
         return sorted(closing_hours.read_hour_ledger(spark, folder).drop("pulocationid").collect())
 
     deliver(feed, [trip(eight), trip(eleven), trip(eleven), trip(wrong_clock, file_month=JANUARY)])
@@ -155,3 +158,49 @@ def test_closed_hours_never_change_and_every_other_trip_is_accounted_for(spark,
         (fifteen, "open", 2),
         (wrong_clock, "future", 1),
     ]
+
+
+def test_fast_clocks_in_small_batches_close_no_hour_early(spark, feed, folder):
+    def hourly(first, count):
+        return [trip(MORNING + timedelta(hours=first + number // 5)) for number in range(count)]
+
+    fast = trip(datetime(2024, 1, 31))
+    for rows in (hourly(0, 50) + [fast], [fast], hourly(10, 400)):
+        deliver(feed, rows)
+        closing_hours.close_hours(spark, feed, folder)
+    ledger = closing_hours.read_hour_ledger(spark, folder)
+    # The 23 latest of the 452 trips reach back to hour 85, so the 37 hours before hour 85 - 48 are closed.
+    assert dict(ledger.groupBy("status").sum("pickup_count").collect()) == {"closed": 185, "open": 267}
+
+
+@pytest.mark.parametrize(
+    "job, name", [(ingest.append_distinct_trips, "trips"), (ingest.upsert_resent_trips, "resent_trips")]
+)
+def test_batch_of_one_day_reads_and_rewrites_only_that_day(spark, feed, folder, job, name):
+    deliver(feed, [resend(1), resend(2, pickup=MORNING + timedelta(days=1))], name)
+    job(spark, feed, folder)
+    other_day = VersionedTable(spark, folder).folders(["2024-01-11"])
+    for path in Path(folder).rglob("_day=2024-01-11/*.parquet"):
+        # Damaged on purpose: reading this made-up content would fail the batch.
+        path.write_text("not Parquet")
+    deliver(feed, [resend(1), resend(3, vendorid=2)], name)
+    job(spark, feed, folder)
+    assert VersionedTable(spark, folder).folders(["2024-01-11"]) == other_day != []
+    assert column(VersionedTable(spark, folder).read(["2024-01-10"]), "vendorid") == [1, 2]
+
+
+def test_requests_and_charges_are_matched_once_whichever_comes_first(spark, tmp_path, feed, folder):
+    model_path, charges = str(tmp_path / "model"), Feed(str(tmp_path / "charges"), feed.checkpoint)
+    fare.save_fare_model(fare.formula_model(LinearFormula(10, dict.fromkeys(fare.FEATURES, 0.0))), model_path)
+    planned = trip(pickup_at=MORNING, trip_duration_mins=10.0)
+
+    def take_in(requests, fares):
+        deliver(feed, [planned | request for request in requests], "fare_requests")
+        deliver(charges, [{"request_id": key, "charged_fare": amount} for key, amount in fares], "charged_fares")
+        model_monitor.monitor_fare_model(spark, feed, charges.path, folder, model_path)
+
+    take_in([{"request_id": 1}, {"request_id": 3, "trip_distance": None}], [(2, 6), (3, 9), (3, 9), (4, 0), (9, 1)])
+    forget_that_batch_finished(feed, 0)
+    take_in([{"request_id": key} for key in (2, 4, 5)], [(1, 13), (2, 6), (3, 9)])
+    (report,) = model_monitor.read_model_errors(spark, folder).collect()
+    assert report == (MORNING.date(), 5, 4, 4, 2, 9.5, 10, 3.5, pytest.approx(12.5**0.5))
