@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterdeck.llm import arrays, tasks
+from meterdeck.operators.joins import join_salted
 
 CHUNK_BYTES = 2 << 20
 KEY_ROWS = "bucket long, chunk long, keys binary, counts binary"
@@ -182,6 +183,6 @@ def confirmed_windows(rows: DataFrame) -> DataFrame:
     """The (chunk, start, stop) of those `WINDOW_ROWS` that are certain or share their fingerprint."""
     rows = tasks.settle(rows)
     doubtful = rows.where(F.col("high").isNotNull())
-    shared = tasks.settle(doubtful.groupBy("high", "low").count().where(F.col("count") > 1).drop("count"))
-    confirmed = tasks.attach(doubtful, shared, ["high", "low"], "left_semi")
+    shared = doubtful.groupBy("high", "low").count().where(F.col("count") > 1).drop("count")
+    confirmed = join_salted(doubtful, shared, ["high", "low"], "left_semi")
     return rows.where(F.col("high").isNull()).unionByName(confirmed).select("chunk", "start", "stop")

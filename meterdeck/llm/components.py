@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.llm import tasks
+from meterdeck.operators.joins import join_salted
 from meterdeck.sources import files
 from meterdeck.sources.scratch import temporary_folder
 
@@ -42,12 +43,12 @@ def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    moved = tasks.attach(edges, _least_neighbours(edges, "root"), ["root"], "left")
+    moved = join_salted(edges, _least_neighbours(edges, "root"), ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    moved = tasks.attach(edges, _least_neighbours(edges, "node"), ["node"])
+    moved = join_salted(edges, _least_neighbours(edges, "node"), ["node"])
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return moved.select(node.alias("node"), F.col("least").alias("root"))
 

@@ -7,8 +7,10 @@ parts of it that can hold a link are computed:
    few columns, how many following from their sizes. Most rows have only unique shingles there and drop out.
 2. Equal rows are merged into one.
 3. Every such leading column names one of its rows, and the columns that name the same row form a block.
-4. A block is multiplied in tiles of bounded size. A tile accumulates the overlaps, discards pairs below the
-   overlap that their sizes demand, and reports one line per row, never the pairs.
+4. In a large block, the rows within half the allowed distance of a common centre are all linked to each other,
+   by the triangle inequality. Such a clique is counted, not multiplied.
+5. The rest of a block is multiplied in tiles of bounded size. A tile accumulates the overlaps, discards pairs
+   below the overlap that their sizes demand, and reports one line per row, never the pairs.
 """
 
 from fractions import Fraction
@@ -18,12 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.llm import arrays, chunks, tasks
 from meterdeck.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus, Words
 from meterdeck.llm.components import local_roots, smallest_reachable
+from meterdeck.operators.joins import join_salted
 
 _BYTES_PER_WORD = 6
 _ENTRIES_PER_ROW = 512
@@ -49,6 +52,9 @@ def jaccard_components(
     A text with fewer than `shingle_words` words is one shingle. One without words, or null, has none and no links.
     Repeated rows link to each other, and rows with one id share their component. A row without an id has no
     links and no component. Further columns are ignored.
+
+    Exact copies and close ones cost linear work. Texts that are alike, yet too far apart for a clique, cost the
+    square of their number in arithmetic, spread over tiles of about `tile_rows` by `tile_rows`.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
@@ -60,13 +66,16 @@ def jaccard_components(
     alike = [F.first(name).alias(name) for name in ("n_shingles", "n_leading", "columns")]
     sets = rows.where(F.col("set_id").isNotNull()).groupBy("set_id")
     sets = tasks.settle(sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), *alike))
-    linked = tasks.map_groups(
-        _tiles(sets, tile_rows),
+    members = _with_blocks(sets)
+    cliques = _cliques(members, ratio, tile_rows)
+    multiplied = tasks.map_groups(
+        _tiles(members, cliques, tile_rows),
         ["block", "upper", "lower"],
         partial(_multiply_tile, ratio=ratio),
         "set_id string, first_id long, partner_id long, n_links long",
     )
-    return _per_document(rows.select("doc_id", "n_shingles", "set_id"), sets, tasks.settle(linked))
+    linked = tasks.settle(multiplied.unionByName(_links_within(cliques)))
+    return _per_document(rows.select("doc_id", "n_shingles", "set_id"), sets, linked)
 
 
 def keep_one_per_component(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,10 +89,11 @@ def keep_one_per_component(docs: DataFrame, shingle_words: int = 5, threshold: f
     verdicts = tasks.settle(verdicts.where(~F.col("is_first") | (F.col("n_rows") > 1)).drop("n_rows"))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    untouched = tasks.attach(rows, verdicts, ["doc_id"], "left_anti")
-    repeated = tasks.attach(rows, verdicts.where("is_first"), ["doc_id"], "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return untouched.unionByName(once).select("row.*")
+    kept = join_salted(rows, verdicts, ["doc_id"], "left_anti")
+    if verdicts.where("is_first").count():
+        repeated = join_salted(rows, verdicts.where("is_first"), ["doc_id"], "left_semi")
+        kept = kept.unionByName(repeated.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return kept.select("row.*")
 
 
 def _incidence(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,25 +144,82 @@ def _matrix_rows(chunk: Chunk, counted: pa.Table, width: int, ratio: Fraction) -
     }
 
 
-def _tiles(sets: DataFrame, tile_rows: int) -> DataFrame:
-    """Each set once for every tile that it takes part in. A tile pairs two stripes of a block's rows."""
+def _with_blocks(sets: DataFrame) -> DataFrame:
+    """The sets that share a leading column with another, and the `blocks` that they are in."""
     leading = sets.select("set_id", F.explode(F.slice("columns", 1, F.col("n_leading"))).alias("column"))
     named = leading.groupBy("column").agg(F.min(F.xxhash64("set_id")).alias("block"), F.count("*").alias("n_sets"))
-    named = tasks.settle(named.where(F.col("n_sets") > 1).drop("n_sets"))
-    blocks = tasks.attach(leading, named, ["column"]).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
-    members = tasks.settle(sets.drop("n_leading").join(blocks, "set_id")).withColumn("block", F.explode("blocks"))
-
-    height = F.sum(F.greatest(F.size("columns") / _ENTRIES_PER_ROW, F.lit(1)))
-    stripes = members.groupBy("block").agg(F.least(F.ceil(height / tile_rows), F.count("*")).alias("n_stripes"))
-    stripes = tasks.settle(stripes.where(F.col("n_stripes") > 1))
-    n_stripes = F.coalesce("n_stripes", F.lit(1))
+    placed = join_salted(leading, named.where(F.col("n_sets") > 1), ["column"])
+    blocks = placed.groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
+    return tasks.settle(sets.drop("n_leading").join(blocks, "set_id"))
+
+
+def _entries() -> Column:
+    """A row's weight in a tile. Short rows count as longer, so that a tile has neither many rows nor many entries."""
+    return F.greatest(F.size("columns"), F.lit(_ENTRIES_PER_ROW))
+
+
+def _stripe(n_stripes: Column | str) -> Column:
+    return F.pmod(F.xxhash64("set_id", "block"), n_stripes)
+
+
+def _cliques(members: DataFrame, ratio: Fraction, tile_rows: int) -> DataFrame:
+    """One `clique` for each set that lies close to the centre of a stripe of a large block."""
+    placed = members.withColumn("block", F.explode("blocks")).drop("blocks")
+    stripes = placed.groupBy("block").agg(F.ceil(F.sum(_entries()) / (_ENTRIES_PER_ROW * tile_rows)).alias("n_stripes"))
+    large = tasks.attach(placed, stripes.where(F.col("n_stripes") > 1), ["block"])
+    found = tasks.map_groups(
+        large.withColumn("stripe", _stripe("n_stripes")),
+        ["block", "stripe"],
+        partial(_near_centre, ratio=ratio),
+        "set_id string, first_id long, copies long, clique string",
+    )
+    return tasks.settle(found.groupBy("set_id", "first_id", "copies").agg(F.min("clique").alias("clique")))
+
+
+def _near_centre(stripe: pa.Table, ratio: Fraction) -> dict:
+    """The centre is the columns that most rows have, so the stripes of a group of near copies agree on it."""
+    columns, bounds = arrays.unlist(stripe["columns"])
+    keys, inverse, counts = np.unique(columns, return_inverse=True, return_counts=True)
+    in_centre = 2 * counts > len(stripe)
+    shared = np.diff(arrays.bounds_of(in_centre[inverse])[bounds])
+    union = stripe["n_shingles"].to_numpy() + in_centre.sum() - shared
+    near = stripe.filter(2 * (union - shared) * ratio.denominator <= union * (ratio.denominator - ratio.numerator))
+    found = {name: near[name] for name in ("set_id", "first_id", "copies")}
+    return {**found, "clique": [xxhash.xxh3_128_hexdigest(keys[in_centre])] * len(near)}
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("first_id").alias("partner_id"), F.sum("copies").alias("n_docs"))
+    n_links = (F.col("n_docs") - F.col("copies")).alias("n_links")
+    return tasks.attach(cliques, totals, ["clique"]).select("set_id", "first_id", "partner_id", n_links)
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, tile_rows: int) -> DataFrame:
+    """Each set once for every tile that it takes part in. A tile pairs two stripes of a block's rows.
+
+    The largest clique of a large block has the last stripes to itself, and these are not paired with each other.
+    """
+    members = tasks.settle(members.join(cliques.select("set_id", "clique"), "set_id", "left"))
+    placed, capacity = members.withColumn("block", F.explode("blocks")), _ENTRIES_PER_ROW * tile_rows
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("entries", "clique")))
+    layouts = (
+        placed.groupBy("block", "clique")
+        .agg(F.sum(F.least(_entries(), F.lit(capacity))).alias("entries"))
+        .groupBy("block")
+        .agg(F.sum("entries").alias("total"), largest["entries"].alias("inner"), largest["clique"].alias("largest"))
+        .where(F.col("total") > capacity)
+    )
+    inner = F.zeroifnull("inner")
+    n_inner, n_outer = F.ceil(inner / capacity), F.ceil((F.coalesce("total", F.lit(1)) - inner) / capacity)
+    is_inner = F.col("clique") == F.col("largest")
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
     return (
-        tasks.attach(members, stripes, ["block"], "left")
-        .withColumn("stripe", F.pmod(F.xxhash64("set_id", "block"), n_stripes))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_stripes - 1)))
+        tasks.attach(placed, tasks.settle(layouts), ["block"], "left")
+        .withColumn("stripe", F.when(is_inner, n_outer + _stripe(n_inner)).otherwise(_stripe(n_outer)))
+        .withColumn("other", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"upper": F.least("stripe", "other"), "lower": F.greatest("stripe", "other")})
         .withColumn("earlier_blocks", F.filter("blocks", lambda block: block < F.col("block")))
-        .drop("blocks", "n_stripes", "other")
+        .drop("blocks", "total", "inner", "largest", "other")
     )
 
 
@@ -212,6 +279,8 @@ def _multiply_tile(tile: pa.Table, ratio: Fraction) -> dict:
     a, b = sizes[left, None], sizes[right]
     least_overlap = -(-(a + b) * ratio.numerator // (ratio.numerator + ratio.denominator))
     is_link = (least_overlap <= np.minimum(a, b)) & ((left[:, None] < right) | ~in_left[right])
+    cliques = arrays.whole(tile["clique"]).dictionary_encode().indices.fill_null(-1).to_numpy()
+    is_link &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
     if is_link.any():
         # A pair that shares several blocks is counted in the first.
         is_link &= overlaps(tile["earlier_blocks"], in_left, in_right) == 0
@@ -235,11 +304,11 @@ def _multiply_tile(tile: pa.Table, ratio: Fraction) -> dict:
 def _per_document(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
     own_copies = sets.select("set_id", "first_id", (F.col("copies") - 1).alias("n_links"))
     links = own_copies.unionByName(linked.drop("partner_id")).groupBy("set_id", "first_id")
-    links = tasks.settle(links.agg(F.sum("n_links").alias("n_links")))
-    rows = tasks.settle(tasks.attach(rows, links, ["set_id"], "left").drop("set_id"))
+    links = links.agg(F.sum("n_links").alias("n_links"))
+    rows = tasks.settle(join_salted(rows, links, ["set_id"], "left").drop("set_id"))
 
     roots = smallest_reachable(rows.select("doc_id", "first_id").union(linked.select("first_id", "partner_id")))
-    return tasks.attach(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left").select(
+    return join_salted(rows, roots.withColumnRenamed("node", "doc_id"), ["doc_id"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
