@@ -112,3 +112,17 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow each page. Pages that no rule fits are allowed."""
     return url_rules.judge_urls(table(spark, data_dir, "pages"), url_rules.rule_table(spark, URL_RULES))
+
+
+ALL = (
+    repaired_chats,
+    repeated_byte_removal,
+    repeated_word_removal,
+    predicted_languages,
+    benchmark_contamination,
+    token_file_round_trip,
+    nearest_embeddings,
+    packed_sequences,
+    near_duplicate_components,
+    url_verdicts,
+)
