@@ -10,14 +10,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterdeck.llm import arrays, chunks, tasks
 from meterdeck.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus
-from meterdeck.llm.suffix_order import BYTE_HASHES, sort_suffixes
+from meterdeck.llm.suffix_order import sort_suffixes
 
+_BYTE_HASHES = arrays.scramble(arrays.scramble(np.arange(1, 257, dtype=np.uint64)))
 _SLAB = 1 << 15
 _EXCERPTS = "chunk long, start long, stop long, anchor long, total long, is_twin boolean, excerpt binary"
 _RESULT = f"text binary, n_bytes long, n_removed long, removed_spans {chunks.SPANS}"
@@ -60,7 +62,7 @@ def _stretches(chunk: Chunk, window: int) -> list[np.ndarray]:
     is_window = arrays.covered(chunk.bounds[:-1], chunk.bounds[1:] - window + 1, len(chunk.data))
     found = [[np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64)]]
     for first in range(0, len(chunk.data) - window + 1, _SLAB):
-        hashes = arrays.window_hashes(BYTE_HASHES[chunk.data[first : first + _SLAB + window - 1]], gram)
+        hashes = arrays.window_hashes(_BYTE_HASHES[chunk.data[first : first + _SLAB + window - 1]], gram)
         anchors = arrays.sliding(np.minimum, hashes, choices)
         inside = is_window[first : first + len(anchors)]
         anchors *= inside
@@ -104,7 +106,8 @@ def _equal_neighbours(shard: pa.Table, window: int) -> dict:
     as_previous = np.zeros(len(order) + 1, bool)
     for first in range(0, len(order), _SLAB):
         slab = windows[positions[order[first : first + _SLAB + 1]]]
-        as_previous[first + 1 : first + len(slab)] = slab[1:] == slab[:-1]
+        slab = arrays.pack(slab, np.arange(len(slab) + 1))
+        as_previous[first + 1 : first + len(slab)] = pc.equal(slab[1:], slab[:-1]).to_numpy(zero_copy_only=False)
     is_repeated = np.empty(len(order), bool)
     is_repeated[order] = as_previous[:-1] | as_previous[1:]
 

@@ -1,16 +1,17 @@
 """The suffix array of a shard of texts, by prefix-free parsing (Boucher et al., 2019).
 
-Wherever the rolling hash of a few bytes is a multiple of a modulus, those bytes are a trigger: they end one phrase
+Wherever the rolling hash of a few bytes falls below a bound, those bytes are a trigger: they end one phrase
 and begin the next. No phrase suffix that is longer than a trigger is a proper prefix of another, so two suffixes
 of the text compare as the rests of their phrases do, and, where those are equal, as the following phrases do.
 Only the distinct phrases and the short sequence of phrase numbers are sorted, which is little for repetitive text.
 """
 
 import numpy as np
+import pyarrow.compute as pc
 
 from meterdeck.llm import arrays
 
-BYTE_HASHES = arrays.scramble(arrays.scramble(np.arange(1, 257, dtype=np.uint64)))
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -38,10 +39,10 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return ranks
 
 
-def phrases(data: np.ndarray, bounds: np.ndarray, trigger: int, modulus: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and stops of the phrases of some texts. Neighbours overlap by the `trigger` bytes."""
-    hashes = arrays.window_hashes(BYTE_HASHES[data], trigger)
-    triggers = np.flatnonzero((hashes >> 32).astype(np.uint32) % np.uint32(modulus) == 0)
+def phrases(data: np.ndarray, bounds: np.ndarray, trigger: int, spacing: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of some texts' phrases, about `spacing` apart. Neighbours overlap by `trigger` bytes."""
+    hashes = arrays.sliding(lambda left, right: (left ^ left >> 15) * _MULTIPLIER + right, data * _MULTIPLIER, trigger)
+    triggers = np.flatnonzero(hashes <= 0xFFFFFFFF // spacing)
     triggers = triggers[triggers + trigger <= bounds[np.searchsorted(bounds, triggers, "right")]]
     edges = arrays.distinct(np.concatenate([triggers, bounds]))
     starts = edges[:-1]
@@ -49,21 +50,23 @@ def phrases(data: np.ndarray, bounds: np.ndarray, trigger: int, modulus: int) ->
 
 
 def sort_suffixes(
-    data: np.ndarray, bounds: np.ndarray, positions: np.ndarray, trigger: int = 4, modulus: int = 24
+    data: np.ndarray, bounds: np.ndarray, positions: np.ndarray, trigger: int = 4, spacing: int = 24
 ) -> np.ndarray:
-    """The permutation that orders `positions` by the suffix that starts there and runs to the end of its text."""
-    starts, stops = phrases(data, bounds, trigger, modulus)
+    """The permutation that orders ascending `positions` by the suffix from there to the end of its text."""
+    starts, stops = phrases(data, bounds, trigger, spacing)
     lengths = stops - starts
     encoded = arrays.pack(data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths)).dictionary_encode()
-    dictionary, entry_bounds = arrays.unpack(encoded.dictionary)
-    entries = entry_bounds[encoded.indices.to_numpy()]
-
-    dictionary_ranks = suffix_ranks(dictionary, entry_bounds)
-    parse_bounds = np.searchsorted(starts, bounds)
+    parse, parse_bounds = encoded.indices.to_numpy(), np.searchsorted(starts, bounds)
+    parse_ranks = np.append(suffix_ranks(pc.rank(encoded.dictionary).to_numpy()[parse], parse_bounds) + 1, 0)
     # A phrase that begins a text follows none, so the phrase before it is followed by nothing.
-    parse_ranks = np.append(suffix_ranks(dictionary_ranks[entries], parse_bounds) + 1, 0)
     parse_ranks[parse_bounds] = 0
 
-    phrase = arrays.owners(np.append(starts, len(data)))[positions]
-    rest_of_phrase = dictionary_ranks[entries[phrase] + positions - starts[phrase]]
-    return arrays.sort_with_order(rest_of_phrase * len(parse_ranks) + parse_ranks[phrase + 1])[1]
+    # Of the dictionary's suffixes, only those of phrases that hold one of the positions are needed.
+    counts = np.diff(np.searchsorted(positions, np.append(starts, len(data))))
+    holding = np.flatnonzero(counts)
+    entries, entry = np.unique(parse[holding], return_inverse=True)
+    dictionary, entry_bounds = arrays.unpack(encoded.dictionary.take(entries))
+    in_dictionary = positions + np.repeat(entry_bounds[entry] - starts[holding], counts[holding])
+    rest_of_phrase = suffix_ranks(dictionary, entry_bounds)[in_dictionary]
+    following = np.repeat(parse_ranks[holding + 1], counts[holding])
+    return arrays.sort_with_order(rest_of_phrase * len(parse_ranks) + following)[1]
