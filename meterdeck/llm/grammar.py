@@ -16,7 +16,7 @@ from meterdeck.llm.tokens import ID_TYPE
 
 _HEADER, _MAGIC = struct.Struct("<4s4I"), b"RPR1"
 # One pass replaces the pairs that are at least this share as frequent as the most frequent.
-_PASS_SHARE = 1 / 32
+_PASS_SHARE = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -93,23 +93,25 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     while True:
         n_symbols = first_rule + len(rules)
         places = _countable_places(symbols, is_live)
-        pairs, order = arrays.sort_with_order(symbols[places] * n_symbols + symbols[places + 1])
-        places, runs = places[order], arrays.run_bounds(pairs)
+        pairs, order = arrays.sort_with_order((symbols[:-1] * n_symbols + symbols[1:])[places])
+        runs = arrays.run_bounds(pairs)
         counts = np.diff(runs)
         if counts.max(initial=0) < min_count:
             return Grammar(first_rule, rules, lengths, symbols)
-        is_live[places[np.repeat(counts < min_count, counts)]] = False
 
         # Scrambled ties keep the chains short in which each occurrence waits for its neighbour.
         frequent = np.flatnonzero(counts >= max(min_count, counts.max() * _PASS_SHARE))
-        frequent = frequent[np.lexsort((arrays.scramble(frequent.astype(np.uint64)), counts[frequent]))]
+        frequent = frequent[np.argsort(counts[frequent] << 16 | frequent * 0x9E37 & 0xFFFF)]
+        ranks = np.where(counts < min_count, np.int32(-1), np.int32(0))
+        ranks[frequent] = np.arange(1, len(frequent) + 1)
         priorities = np.zeros(len(symbols), np.int32)
-        occurrences = places[arrays.ranges(runs[frequent], counts[frequent])]
-        priorities[occurrences] = np.repeat(np.arange(1, len(frequent) + 1), counts[frequent])
+        priorities[places[order]] = np.repeat(ranks, counts)
+        is_live &= priorities >= 0
         chosen = _without_overlaps(priorities)
-        kinds = priorities[chosen] - 1
+        kinds = priorities[chosen].astype(np.intp) - 1
         is_worthwhile = np.bincount(kinds, minlength=len(frequent)) >= min_count
-        chosen, kinds = chosen[is_worthwhile[kinds]], kinds[is_worthwhile[kinds]]
+        kept = np.flatnonzero(is_worthwhile[kinds])
+        chosen, kinds = chosen[kept], kinds[kept]
 
         added = np.column_stack(np.divmod(pairs[runs[frequent[is_worthwhile]]], n_symbols))
         rules = np.concatenate([rules, added])
@@ -136,14 +138,14 @@ def _countable_places(symbols: np.ndarray, is_live: np.ndarray) -> np.ndarray:
 
 
 def _without_overlaps(priorities: np.ndarray) -> np.ndarray:
-    """The places that replacing pairs one after another, by falling priority, would take. Priority 0 is no pair."""
-    waiting, is_taken = np.pad(priorities, 1), np.zeros(len(priorities), bool)
+    """The places that replacing the pairs of positive priority one after another, the highest first, would take."""
+    padded = np.pad(priorities, 1)
+    behind_left, behind_right = priorities < padded[:-2], priorities < padded[2:]
+    waiting, is_taken = padded > 0, np.zeros(len(padded), bool)
     while waiting.any():
-        wins = (waiting[1:-1] > waiting[:-2]) & (waiting[1:-1] > waiting[2:])
-        is_taken |= wins
-        for neighbours in (waiting[:-2], waiting[1:-1], waiting[2:]):
-            neighbours *= ~wins
-    return np.flatnonzero(is_taken)
+        is_taken[1:-1] |= waiting[1:-1] & ~(behind_left & waiting[:-2] | behind_right & waiting[2:])
+        waiting[1:-1] &= ~(is_taken[:-2] | is_taken[1:-1] | is_taken[2:])
+    return np.flatnonzero(is_taken[1:-1])
 
 
 def _pack_bits(values: np.ndarray, bits: int) -> bytes:
