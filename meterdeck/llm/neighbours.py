@@ -25,6 +25,7 @@ _ENTRIES_PER_CELL = 32
 _FITTING_PASSES = 10
 _QUERIES_PER_TASK = 4096
 _ROWS_PER_PRODUCT = 256
+_FOUND = "query_id long, vec_id long, score double, cell int"
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFra
     visits = tasks.map_rows(rows, route, "shard long, query_id long, vector array<double>, cells array<int>")
     sides = tasks.spread(index.entries, tasks.settle(visits), "shard", "query_id", F.lit(1), _QUERIES_PER_TASK)
     rerank = partial(_rerank, dimensions=index.dimensions, k=k)
-    found = tasks.map_group_pairs(*sides, ["shard", "salt"], rerank, "query_id long, vec_id long, score double, cell int")
+    found = tasks.map_group_pairs(*sides, ["shard", "salt"], rerank, _FOUND)
 
     best = (F.max("score").alias("score"), F.max_by("cell", "score").alias("cell"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -6,8 +6,8 @@ WITH split AS (
     FROM split
 ), windows AS (
     SELECT doc_id, place, word,
-        CASE WHEN place + 34 <= n_words
-            THEN string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+        CASE WHEN place + 34 <= n_words THEN string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
         END AS passage
     FROM words
 ), judged AS (

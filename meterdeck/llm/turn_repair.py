@@ -87,8 +87,10 @@ class Automaton:
         if current is not None:
             state, merge = self.role_of.index(current), Move(rules.merge, (), True)
             moves[state] = min(moves.get(state, merge), merge)
-        endings = [()] if current in rules.final else [(*between[role], role) for role in rules.final if role in between]
-        if endings:
+        endings = [(*between[role], role) for role in rules.final if role in between]
+        if current in rules.final:
+            moves[END] = Move(0, (), False)
+        elif endings:
             shortest = min(endings, key=len)
             moves[END] = Move(rules.insert * len(shortest), shortest, False)
         return moves

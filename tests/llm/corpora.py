@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\n", "one", "One", "two words", "\x00", "12 34 !!", "naïve\u00a0café 東京 😀", None, ""]
+ODD_TEXTS = [None, "", " \t\n", "one", "One", "two words", "\x00", "12 34 !!", "né\u00a0café 東京 😀", None, ""]
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

@@ -15,6 +15,8 @@ from tests.llm.corpora import frame
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
 LEGAL = re.compile(r"s?ua(ua|t+a)*")
+ORDERS = ["".join(roles) for size in range(2, 8) for roles in product("suat", repeat=size)]
+LEGAL_RESULTS = list(filter(LEGAL.fullmatch, ORDERS))
 BRIEF = Template(opening="<{role}>", closing="</>", joint="+")
 
 
@@ -27,14 +29,12 @@ def brute_force(given):
         if not result:
             return float("inf")
         label = 1 if rest[0] == "?" else 3 * (rest[0] != result[0])
-        return min(label + is_open + placed(rest[1:], result, True), 2 * (not is_open) + placed(rest, result[1:], False))
+        into_this_turn = label + is_open + placed(rest[1:], result, True)
+        return min(into_this_turn, 2 * (not is_open) + placed(rest, result[1:], False))
 
     return min(placed(given, result, False) for result in LEGAL_RESULTS)
 
 
-LEGAL_RESULTS = [text for size in range(2, 8) for text in map("".join, product("suat", repeat=size)) if LEGAL.fullmatch(text)]
-
-
 def least_cost(roles):
     return cheapest_path(Automaton(TurnRules()).steps(roles, True), START, END)[0]
 
@@ -70,8 +70,8 @@ def test_conversations_cut_into_parts_are_repaired_as_cheaply_as_whole(spark, mo
     rng = random.Random(0)
     chats = [rng.choices(list(ROLES.values()), k=size) for size in [*range(1, 20), 120]]
     rows = [(chat, turn, role, f"[{turn}]") for chat, roles in enumerate(chats) for turn, role in enumerate(roles)]
-    parts = defaultdict(list)
-    for row in sorted(format_chats(frame(spark, rng.sample(rows, len(rows)), TURNS), template=BRIEF, part_turns=5).collect()):
+    turns, parts = frame(spark, rng.sample(rows, len(rows)), TURNS), defaultdict(list)
+    for row in sorted(format_chats(turns, template=BRIEF, part_turns=5).collect()):
         parts[row.conv_id].append(row)
 
     for chat, roles in enumerate(chats):

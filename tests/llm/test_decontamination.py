@@ -70,7 +70,8 @@ def test_the_default_radius_finds_all_verbatim_and_most_edited_passages(spark):
 def test_the_multi_index_misses_no_fingerprint_within_the_radius(spark):
     rng = random.Random(1)
     prints = [rng.getrandbits(64) for _ in range(8)]
-    near = [rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(13, 17))) for _ in range(400)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(13, 17))) for _ in range(400)]
+    near = [rng.choice(prints) ^ flip for flip in flips]
 
     def table(values, name):
         rows = [(index, 9, 1, value - (value >> 63 << 64)) for index, value in enumerate(values)]
@@ -85,10 +86,11 @@ def test_odd_rows_a_long_text_and_clashing_columns(spark):
     rng = random.Random(2)
     item = prose(rng, 20)
     benchmark = frame(spark, [(5, item), (3, item.upper()), (3, item), (6, None), (7, "?!"), (None, "b " * 9)], ITEMS)
-    rows = [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, f"{prose(rng, 50_000)} {item}"), (4, "b " * 30)]
+    long_text = f"{prose(rng, 50_000)} {item}"
+    rows = [(1, item), (1, item), (1, "clean"), (None, item), (2, None), (3, long_text), (4, "b " * 30)]
     docs = frame(spark, rows, "doc_id long, text string").withColumns({"item_id": F.lit("x"), "words": F.lit("kept")})
     found = flag_contaminated(docs, benchmark).select("doc_id", "words", "contaminated", "item_id").collect()
-    expected = [(1, True, 3), (1, True, 3), (1, False, None), (None, True, 3), (2, False, None), (3, True, 3), (4, True, None)]
+    expected = [*[(key, True, 3) for key in (1, 1, None, 3)], (1, False, None), (2, False, None), (4, True, None)]
     assert Counter(map(tuple, found)) == Counter((doc_id, "kept", *rest) for doc_id, *rest in expected)
 
 

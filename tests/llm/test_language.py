@@ -16,7 +16,7 @@ LABELLED = "text string, lang string"
 
 def labelled(seed, count, lengths):
     rng = random.Random(seed)
-    return [(prose(rng, rng.choice(lengths), letters), lang) for lang, letters in ALPHABETS.items() for _ in range(count)]
+    return [(prose(rng, rng.choice(lengths), ALPHABETS[lang]), lang) for lang in ALPHABETS for _ in range(count)]
 
 
 @pytest.fixture(scope="module")

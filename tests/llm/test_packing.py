@@ -50,7 +50,8 @@ def test_a_large_group_needs_fewer_bins_than_by_best_fit():
 
 def test_sequences_hold_every_id_once_and_without_gaps(spark):
     vocabulary, rng = Vocabulary.load("word_bpe_49k.json", end_id=1), random.Random(1)
-    texts = [*(prose(rng, rng.randint(1, 40)) for _ in range(300)), *ODD_TEXTS, "a " * 127, "a " * 128, prose(rng, 9000)]
+    texts = [prose(rng, rng.randint(1, 40)) for _ in range(300)]
+    texts += [*ODD_TEXTS, "a " * 127, "a " * 128, prose(rng, 9000)]
     docs = documents(spark, texts).withColumn("length", F.lit("clash"))
     packed = pack_pieces(cut_pieces(docs, vocabulary, 128), 128, group_size=100)
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed).collect()}

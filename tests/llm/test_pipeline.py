@@ -20,7 +20,8 @@ def corpus_dir(spark, tmp_path_factory):
     docs = [(prose(rng, 150, letters), lang) for _ in range(20) for lang, letters in alphabets.items()]
     passage, item, *fresh = (prose(rng, size, alphabets["aa"]) for size in (60, 25, 9000, 80, 80, 80))
     docs += [(None, "aa"), ("12 34", None), (fresh[0], None), docs[0], (docs[2][0] + " abc", "aa")]
-    docs += [(text, "aa") for text in (f"{fresh[1]}\n{passage}", f"{passage} {fresh[2]}", passage, f"{item} {fresh[3]}")]
+    quoting = (f"{fresh[1]}\n{passage}", f"{passage} {fresh[2]}", passage, f"{item} {fresh[3]}")
+    docs += [(text, "aa") for text in quoting]
     rows = [(index, text, lang, None, text and len(text)) for index, (text, lang) in enumerate(docs)]
     clashing = {name: F.lit(name) for name in ("score", "n_removed", "contaminated", "others", "row", "length")}
     frame(spark, [*rows, rows[5]], DOCUMENTS).withColumns(clashing).write.parquet(str(folder / "documents.parquet"))

@@ -25,7 +25,7 @@ def token_ids(folder, vocabulary):
     return {doc_id: np.array([*tokenizer.encode(text).ids, vocabulary.end_id], ID_TYPE) for doc_id, text in docs}
 
 
-@pytest.mark.parametrize("query", [queries.repeated_word_removal, queries.near_duplicate_components, queries.url_verdicts])
+@pytest.mark.parametrize("query", [query for query in queries.ALL if queries.duckdb_sql(query)])
 def test_query_equals_its_sql(spark, small_dir, query):
     database = duckdb.connect()
     for name in ("documents", "pages"):

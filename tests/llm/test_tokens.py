@@ -17,7 +17,8 @@ from meterdeck.llm.token_files import read_token_files, read_token_range, write_
 from meterdeck.llm.tokens import ID_TYPE, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301aZ7.,!'é×÷ßΣ東😀", " ", "  ", "'s", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+FRAGMENTS = [*SPACES, *"\u0301aZ7.,!'é×÷ßΣ東😀", " ", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache

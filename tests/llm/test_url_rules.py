@@ -48,7 +48,8 @@ def test_nested_rules_and_a_hot_address_across_ranges(spark, without_broadcasts,
 
 
 def test_conflicts_odd_rules_and_clashing_columns(spark):
-    rules = [("allow", "A.org", "/"), ("block", "a.org", "/"), ("allow", "b.org", None), (None, "c.org", "/"), ("allow", None, "")]
+    rules = [("allow", "A.org", "/"), ("block", "a.org", "/"), ("allow", "b.org", None)]
+    rules += [(None, "c.org", "/"), ("allow", None, "")]
     pages = frame(spark, enumerate(["x://w.a.org/", "x://b.org", "x://c.org/"]), PAGES)
     pages = pages.withColumns({"host": F.lit(1), "key": F.lit(2)})
     rule_rows = frame(spark, rules, "verdict string, host string, path string")
