@@ -53,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     items = settle(items.withColumns({"n_words": F.size("words"), "item": F.monotonically_increasing_id()}))
     items = items.where(F.col("n_words") > 0)
     n_items = items.count()
-    shingles = items.select("item", "item_id", "n_words", _explode_shingles(F.lit(0), matching))
+    shingles = items.select("item", "item_id", "n_words", _explode_shingles(matching))
     rarity = F.ceil(_WEIGHT_UNIT * F.log1p(n_items / F.count("*")))
     top_weight = math.ceil(_WEIGHT_UNIT * math.log1p(max(n_items, 1)))
     weights = settle(shingles.groupBy("shingle").agg(F.least(rarity, F.lit(top_weight)).alias("weight")))
@@ -64,7 +64,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     least_hits = F.greatest(F.ceil(F.col("total") * matching.threshold / top_weight - 1e-9), F.lit(1)).cast("int")
     wanted = item_shingles.join(item_prints.select("item", least_hits.alias("least_hits")), "item")
     wanted = settle(wanted.groupBy("shingle", "n_words").agg(F.min("least_hits").alias("least_hits")))
-    windows = _promising_windows(texts, wanted, matching).select(*_WINDOW, _explode_shingles(F.col("start"), matching))
+    windows = _promising_windows(texts, wanted, matching).select(*_WINDOW, _explode_shingles(matching))
     # A shingle that no item has is as rare as can be.
     window_shingles = settle(attach(windows, weights, ["shingle"], "left").fillna(top_weight, "weight"))
 
@@ -142,15 +142,15 @@ def _shingle(position: Column, width: Column, matching: Matching) -> Column:
     return F.xxhash64(width, *[F.when(width > step, F.col("words")[position + step]) for step in steps])
 
 
-def _explode_shingles(start: Column, matching: Matching) -> Column:
-    """The distinct shingles of the `n_words` words from `start` on."""
-    positions = F.sequence(start, start + F.col("n_words") - _width(matching))
+def _explode_shingles(matching: Matching) -> Column:
+    """The distinct shingles of an item's or a window's `words`."""
+    positions = F.sequence(F.lit(0), F.col("n_words") - _width(matching))
     shingles = F.transform(positions, lambda position: _shingle(position, _width(matching), matching))
     return F.explode(F.array_distinct(shingles)).alias("shingle")
 
 
 def _promising_windows(texts: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
-    """The windows, with their documents' words, that hold `least_hits` shingles of the items of their size."""
+    """The windows, with their `words`, that hold `least_hits` shingles of the items of their size."""
     widths = wanted.agg(F.collect_set(_width(matching))).first()[0] or [matching.shingle_words]
     last = F.size("words") - F.col("width")
     shingles = (
@@ -176,7 +176,8 @@ def _promising_windows(texts: DataFrame, wanted: DataFrame, matching: Matching)
     suspects = attach(texts, places.select(*_DOCUMENT), _DOCUMENT, "left_semi", nulls_match=True)
     document = F.struct(*_DOCUMENT).alias("document")
     found = suspects.select(document, _words().alias("words")).join(places.select(document, "windows"), "document")
-    return found.select("document.*", "words", F.inline("windows"))
+    windows = found.select("document.*", "words", F.inline("windows"))
+    return windows.withColumn("words", F.slice("words", F.col("start") + 1, F.col("n_words")))
 
 
 def _verify(candidates: DataFrame, window_shingles: DataFrame, item_shingles: DataFrame, threshold: float) -> DataFrame:
