@@ -130,7 +130,8 @@ def depth_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: floa
     any structure most of it.
     """
     rows = _usable(queries).where(F.size("vector") == index.dimensions)
-    sample = tasks.settle(_sample(rows, rows.count(), trials)).withColumnRenamed("vector", "embedding")
+    sample = _sample(rows, rows.count(), trials).withColumnRenamed("vector", "embedding")
+    sample = tasks.settle(sample.repartition(min(trials, 1 + len(index) // index.shard_rows), "vec_id"))
     truth = search(index, sample, k, len(index)).groupBy("query_id").agg(F.collect_list("cell"))
     vectors, sizes, depths = dict(sample.collect()), np.diff(index.cell_bounds), []
     for query_id, cells in truth.collect():

@@ -7,6 +7,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ from meterdeck.sources.scratch import materialize, scratch_folder
 MAX_BROADCAST_BYTES = 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_OVERHEAD_BYTES = 32
+_ROWS_PER_BATCH = 1024
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -98,8 +100,9 @@ def map_rows(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: st
     struct, layout = _prepare(rows, schema)
 
     def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([made for row in batch.to_pylist() for made in work(row)], layout)
+        made = (result for batch in batches for row in batch.to_pylist() for result in work(row))
+        while some := list(islice(made, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
     return rows.mapInArrow(run, struct)
 
