@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterdeck.llm import arrays, tasks
@@ -110,7 +110,16 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("lang_pred", found).withColumns(parts)
 
 
-def _has_letter():
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose `text` is in one of the model's languages with a probability of `min_score`.
+
+    Texts that are null or have no letter always go. A model that knows no language rejects nothing else.
+    """
+    judged = identify_language(docs.where(_has_letter()).select("text", F.struct("*").alias("row")), model)
+    return judged.where(F.col("score") >= (min_score if model.languages else 0)).select("row.*")
+
+
+def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterdeck.llm.language import Training, fit_language_model, identify_language
+from meterdeck.llm.language import Training, fit_language_model, identify_language, keep_identified
 from tests.llm.corpora import documents, frame, prose
 
 # The alphabets overlap, so that single words are often ambiguous.
@@ -59,4 +59,5 @@ def test_one_example_is_enough_and_none_gives_no_language(spark):
     for rows, expected in [([("word", "xx")], ("xx", 1)), ([], ("und", 0))]:
         model = fit_language_model(frame(spark, rows, LABELLED), small)
         assert identify_language(docs, model).first()[2:] == expected
+        assert keep_identified(documents(spark, ["some text", "42", None]), model).collect() == [(0, "some text")]
         assert identify_language(docs.limit(0), model).collect() == []
