@@ -5,15 +5,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with
 whatever their names. A stage given no documents returns none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.llm.decontamination import flag_contaminated
 from meterdeck.llm.jaccard import keep_one_per_component
-from meterdeck.llm.language import UNDETERMINED, fit_language_model, identify_language
+from meterdeck.llm.language import fit_language_model, keep_identified
 from meterdeck.llm.packing import cut_pieces, pack_pieces
 from meterdeck.llm.queries import SEQUENCE_TOKENS, packing_vocabulary, table
 from meterdeck.llm.repeated_words import remove_repeated_words
+from meterdeck.session import start_session
 from meterdeck.sources import files
 from meterdeck.sources.scratch import scratch_folder, temporary_folder
 
@@ -33,11 +36,10 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are not likely to be in any one of them.
 
-    Texts that are null or have no letter go. A null `lang` is no reason to go, and is left as it is; but if no
-    document has a label, no language is known and none stays.
+    Texts that are null or have no letter go; if no document has a label, only those. A null `lang` is no reason to
+    go, and is left as it is.
     """
-    judged = identify_language(_wrapped(docs), fit_language_model(docs))
-    return _unwrapped(judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)), docs)
+    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,15 +83,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet files of the one before.
 
-    The result lies in a new folder under `spark.checkpoint.dir`. The files between the stages are removed.
+    The result goes to the new folder `output`, by default one under `spark.checkpoint.dir`. The files between the
+    stages are removed.
     """
     docs = table(spark, sf_dir, "documents")
     with temporary_folder(spark, "stages") as folder:
-        paths = [files.join(folder, name) for name, _ in STAGES[:-1]] + [scratch_folder(spark, "sequences")]
+        paths = [files.join(folder, name) for name, _ in STAGES[:-1]] + [output or scratch_folder(spark, "sequences")]
         for (_, stage), path in zip(STAGES, paths):
             stage(spark, docs, sf_dir).write.parquet(path)
             docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.data_dir, arguments.output)
