@@ -91,3 +91,12 @@ def test_pieces_fill_the_fewest_sequences(spark, small_dir):
     found = sorted(queries.packed_sequences(spark, small_dir).collect())
     assert [row[:5] for row in found] == expected
     assert len({row.sequence_id for row in found}) == -(-sum(row.length for row in found) // 4096)
+
+
+@pytest.mark.parametrize("query", [queries.repeated_word_removal, queries.packed_sequences, queries.url_verdicts])
+def test_result_is_recomputed_after_losing_all_that_executors_held(spark, small_dir, without_broadcasts, query):
+    result = query(spark, small_dir)
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
