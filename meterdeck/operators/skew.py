@@ -1,11 +1,14 @@
-"""Finding hot keys without counting every key."""
+"""Finding hot keys without counting every key, and spreading them over tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 4096
+# So many input partitions feed one file per key, which keeps the files large.
+PARTITIONS_PER_FILE = 8
 
 
 def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,3 +24,14 @@ def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
     factors = [max(sizes.get(number, 0) * HASH_BUCKETS // total, 1) for number in range(HASH_BUCKETS)]
     # One text that folds into a constant array is much quicker to plan than thousands of literals.
     return F.split(F.lit(",".join(map(str, factors))), ",").cast("array<int>")[bucket]
+
+
+def gather_for_writing(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Arrange rows so that a write partitioned by `keys` makes few files, without giving a hot key to one task.
+
+    Each key is dealt, by the input partitions that its rows come from, over up to a third of the shuffle
+    partitions. A key that holds a third of all rows therefore gives its tasks about an even share.
+    """
+    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.floor(F.spark_partition_id() / PARTITIONS_PER_FILE) % math.ceil(writers / 3)
+    return rows.withColumn("_salt", salt).repartition(writers, *keys, "_salt").drop("_salt")

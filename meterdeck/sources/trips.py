@@ -1,6 +1,5 @@
 """Raw trip files and the published folder of clean trips."""
 
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -10,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.operators.deliveries import unite
+from meterdeck.operators.skew import gather_for_writing
 from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources import files
 
 MAX_ROWS_PER_FILE = 20_000_000
-# So many scan tasks feed one file per hour, which keeps the files large.
-TASKS_PER_FILE = 8
 
 
 def scans_by_schema(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> list[DataFrame]:
@@ -47,14 +45,8 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_processed_trips(trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",)) -> None:
-    """Replace `folder` with partitioned Parquet.
-
-    Each hour is dealt, by the input partitions that its rows come from, over up to a third of the shuffle
-    partitions. An hour that holds a third of all rows therefore loads no task beyond its share.
-    """
-    writers = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.floor(F.spark_partition_id() / TASKS_PER_FILE) % math.ceil(writers / 3)
-    arranged = trips.withColumn("_salt", salt).repartition(writers, *partition_by, "_salt").drop("_salt")
+    """Replace `folder` with partitioned Parquet, in large files that several tasks write for a busy hour."""
+    arranged = gather_for_writing(trips, *partition_by)
     writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.partitionBy(*partition_by).parquet(folder, mode="overwrite")
     if all(name.startswith(("_", ".")) for name in files.list_names(trips.sparkSession, folder)):

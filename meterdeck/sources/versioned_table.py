@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterdeck.functions.clock import month_of
+from meterdeck.operators.skew import gather_for_writing
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 
@@ -139,7 +140,7 @@ class VersionedTable:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged by period, so that writing them makes a few large files rather than one per task."""
-        return rows.withColumn(self._partition, self._first_day()).hint("rebalance", self._partition)[rows.columns]
+        return gather_for_writing(rows, self._first_day())
 
     def compact(self, max_folders: int = 1) -> set[str]:
         """Rewrite each period that appends have spread over more folders than that, and return those periods."""
