@@ -34,7 +34,8 @@ def holds_months(spark: SparkSession, root: str) -> bool:
 
 def loaded_months(spark: SparkSession, root: str) -> dict[date, int]:
     """The months whose last load ran to its end, with their numbers of trips."""
-    started = map(date.fromisoformat, files.list_names(spark, files.join(root, "_loads")))
+    names = files.list_names(spark, files.join(root, "_loads"))
+    started = [date.fromisoformat(name) for name in names if not name.startswith("_")]
     journals = {month: _load_journal(spark, root, month) for month in started}
     return {month: journal.state["result"]["clean_rows"] for month, journal in journals.items() if journal.finished}
 
@@ -51,7 +52,7 @@ def load_months(
 ) -> list[date]:
     """Load or reload the given months, or else all that are not loaded yet. Returns the months it loaded."""
     files.require_apart(spark, root, raw_path)
-    deliveries = Deliveries(spark, raw_path, root, months)
+    deliveries = Deliveries(spark, raw_path, files.join(root, "_loads"), months)
     due = sorted(set(deliveries.months) - set(loaded_months(spark, root))) if months is None else list(months)
     for month in due:
         load_month(deliveries.read(month), root, month, limits)
