@@ -32,13 +32,24 @@ def test_held_out_documents_are_recognised(spark, model):
     assert np.mean([row.lang_pred == row.lang for row in rows]) > 0.99
 
 
-def test_scores_tell_how_often_a_prediction_is_right(spark, model):
+def assert_calibrated(spark, model):
     rows = identify_language(frame(spark, labelled(2, 500, [2, 8]), LABELLED), model).collect()
     accuracy = np.mean([row.lang_pred == row.lang for row in rows])
-    assert 0.6 < accuracy < 0.98 and model.temperature != 1
+    assert 0.6 < accuracy < 0.98
     assert np.mean([row.score for row in rows]) == pytest.approx(accuracy, abs=0.05)
 
 
+def test_scores_tell_how_often_a_prediction_is_right(spark, model):
+    assert_calibrated(spark, model)
+
+
+def test_the_temperature_corrects_a_timid_model(spark):
+    slow_learning = Training(feature_bits=14, epochs=1, workers=2, alpha=0.1)
+    timid = fit_language_model(frame(spark, labelled(0, 200, [30]), LABELLED), slow_learning)
+    assert timid.temperature < 0.5
+    assert_calibrated(spark, timid)
+
+
 def test_the_penalty_zeroes_weights_of_features_that_occur(model):
     seen = model.weights[model.idf < model.idf.max()]
     assert 0.05 < np.mean(seen == 0) < 1
