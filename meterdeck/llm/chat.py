@@ -63,14 +63,18 @@ def format_chats(
         F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"),
         F.bool_or(F.col("place") == F.col("n_places")).alias("is_last"),
     )
-    parts = tasks.settle(parts.select(*_PART, "is_last", "turns.role", "turns.text"))
+    parts = parts.select(*_PART, "is_last", "turns.role", "turns.text")
+    longest = rows.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 1
+    last_part = (longest - 1) // part_turns
+    if last_part:
+        parts = tasks.settle(parts)
 
     def costs_of(part):
         yield {**part, "costs": chain(automaton.steps(part["role"], part["is_last"])).tolist()}
 
     is_whole = F.col("is_last") & (F.col("part") == 0)
     bounded = parts.where(is_whole).withColumns({"first": F.lit(START), "last": F.lit(END)})
-    if last_part := parts.agg(F.max("part")).first()[0]:
+    if last_part:
         cut = parts.where(~is_whole)
         states = _states_at_cuts(tasks.map_rows(cut.drop("text"), costs_of, _COSTS), last_part, part_turns)
         bounded = bounded.unionByName(join_null_safe(cut, states, _PART, "inner"))
