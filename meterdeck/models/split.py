@@ -42,12 +42,11 @@ def number_copies(rows: DataFrame) -> DataFrame:
     """The same rows, with equal ones told apart by `copy`. A large set of copies is rebuilt by many tasks."""
     counts = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     last, start, block = F.col("copies") - 1, F.col("start"), F.lit(COPIES_PER_BLOCK)
-    further_blocks = (
-        counts.where(last >= block)
-        .withColumn("start", F.explode(F.sequence(block, last, block)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, start)
-    )
-    blocks = counts.withColumn("start", F.lit(0)).union(further_blocks)
+    blocks, very_common = counts.withColumn("start", F.lit(0)), counts.where(last >= block)
+    if very_common.count():
+        further = very_common.withColumn("start", F.explode(F.sequence(block, last, block)))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        blocks = blocks.union(further.repartition(cores, *rows.columns, start))
     return blocks.select(*rows.columns, F.explode(F.sequence(start, F.least(start + block - 1, last))).alias("copy"))
 
 

@@ -39,15 +39,9 @@ def test_top_zones_read_only_checked_columns_and_join_after_aggregating(plan_of)
     assert plan.index("TakeOrderedAndProject") < plan.index("Join") < plan.index("HashAggregate(keys=[pulocationid")
 
 
-def test_naming_the_zones_does_not_shuffle_the_trips(plan_of):
-    assert not re.search(r"\bExchange", plan_of("trips_with_pickup_zone"))
-
-
-@pytest.mark.parametrize("name", ["split_train_test", "fare_holdout_predictions"])
-def test_once_copies_are_counted_only_blocks_of_very_common_rows_are_shuffled(plan_of, name):
-    plan = plan_of(name)
-    (exchange,) = re.findall(r"\bExchange.*", plan)
-    assert "start" in exchange and not trip_scans(plan)
+@pytest.mark.parametrize("name", ["trips_with_pickup_zone", "split_train_test", "fare_holdout_predictions"])
+def test_row_level_results_need_no_shuffle_beyond_the_count_of_copies(plan_of, name):
+    assert not re.search(r"\bExchange", plan_of(name))
 
 
 @pytest.mark.parametrize(
