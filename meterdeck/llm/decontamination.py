@@ -175,7 +175,9 @@ def _promising_windows(texts: DataFrame, wanted: DataFrame, matching: Matching)
 
     suspects = attach(texts, places.select(*_DOCUMENT), _DOCUMENT, "left_semi", nulls_match=True)
     document = F.struct(*_DOCUMENT).alias("document")
-    found = suspects.select(document, _words().alias("words")).join(places.select(document, "windows"), "document")
+    # The copies of a repeated row would add up their shingles' weights in one window.
+    suspects = suspects.select(document, "text").dropDuplicates(["document"])
+    found = suspects.select("document", _words().alias("words")).join(places.select(document, "windows"), "document")
     windows = found.select("document.*", "words", F.inline("windows"))
     return windows.withColumn("words", F.slice("words", F.col("start") + 1, F.col("n_words")))
 

@@ -94,6 +94,17 @@ def test_odd_rows_a_long_text_and_clashing_columns(spark):
     assert Counter(map(tuple, found)) == Counter((doc_id, "kept", *rest) for doc_id, *rest in expected)
 
 
+def test_repeating_a_row_does_not_change_its_similarity(spark):
+    item = words(random.Random(3), 60)
+    texts = [" ".join(item[:kept] + [f"x{index}" for index in range(60 - kept)]) for kept in (60, 58, 53, 52, 51, 50)]
+    expected = brute_force(texts, [" ".join(item)], 0.8)
+    docs = frame(spark, [*enumerate(texts)] * 3, "doc_id long, text string")
+    flagged = flag_contaminated(docs, frame(spark, [(0, " ".join(item))], ITEMS), Matching(radius=31, blocks=16))
+    found = [row.similarity for row in sorted(flagged.collect())]
+    assert len(expected) == 2
+    assert found == pytest.approx([expected.get((doc_id, 0), 0) for doc_id in range(len(texts)) for _ in range(3)])
+
+
 @pytest.mark.parametrize("texts, items", [([], ["an item"]), (["a text"], [])])
 def test_no_documents_or_no_items(spark, texts, items):
     flagged = flag_contaminated(documents(spark, texts), frame(spark, enumerate(items), ITEMS))
