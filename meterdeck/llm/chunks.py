@@ -1,8 +1,7 @@
 """A corpus checkpointed in chunks of whole documents, for operators that read it several times.
 
 A chunk is the unit of pre-aggregation: it reports each distinct key once, however many of its documents hold
-it, so no passage or group of copies makes a hot key. It is also an address: findings are sent back to a
-(chunk, position), and the text never travels with them.
+it. It is also an address: findings are sent back to a (chunk, position), and the text never travels with them.
 """
 
 from collections.abc import Callable
@@ -20,7 +19,6 @@ from meterdeck.llm import arrays, tasks
 from meterdeck.operators.joins import join_salted
 
 CHUNK_BYTES = 2 << 20
-KEY_ROWS = "bucket long, chunk long, keys binary, counts binary"
 # Window starts in [start, stop) that are repeated: for certain, or, given a fingerprint, if another row has it too.
 WINDOW_ROWS = "chunk long, start long, stop long, high long, low long"
 SPANS = "array<struct<start: long, stop: long>>"
@@ -74,10 +72,6 @@ class ChunkedCorpus:
         self.chunk_bytes = chunk_bytes
         self.n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
 
-    def buckets(self, bytes_per_key: int) -> int:
-        """Among how many buckets to deal keys, so that a bucket takes about as much memory as a chunk's work."""
-        return 1 + 2 * self.n_bytes // (bytes_per_key * self.chunk_bytes)
-
     def scan(self, work: Callable[[Chunk], dict], schema: str) -> DataFrame:
         def run(batches):
             for batch in batches:
@@ -109,15 +103,6 @@ class ChunkedCorpus:
         columns = ["text" if name.lower() == "text" else F.col("row")[name].alias(name) for name in kept]
         return rows.select(*columns, *added)
 
-    def count_keys(self, keys_of: Callable[[Chunk], np.ndarray], bytes_per_key: int) -> DataFrame:
-        """Count hashes over the corpus. `key_totals` reads a chunk's share of the result.
-
-        Only the bucket and 32 more bits of a key travel, so a total is now and then too high, but never too low.
-        """
-        n_buckets = self.buckets(bytes_per_key)
-        dealt = self.scan(lambda chunk: deal_keys(chunk, keys_of(chunk), n_buckets), KEY_ROWS)
-        return tasks.settle(tasks.map_groups(dealt, ["bucket"], _total_keys, "bucket long, chunk long, totals binary"))
-
 
 def _compress(batches, chunk_bytes: int):
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -132,40 +117,6 @@ def _visit(work, stored: pa.Table, rows: pa.Table) -> dict:
     return work(Chunk.load(stored["chunk"][0], stored["payload"][0]), rows)
 
 
-def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Buckets are ranges of keys, so sorted keys are sorted by bucket too."""
-    return ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-
-
-def deal_keys(chunk: Chunk, keys: np.ndarray, n_buckets: int) -> dict:
-    """`KEY_ROWS`: per bucket, the low halves of the chunk's distinct keys and how often it holds each."""
-    keys, counts = np.unique(keys, return_counts=True)
-    buckets = bucket_of(keys, n_buckets)
-    bounds = arrays.run_bounds(buckets)
-    return {
-        "bucket": buckets[bounds[:-1]],
-        "chunk": np.full(len(bounds) - 1, chunk.number),
-        "keys": arrays.pack(keys.astype(np.uint32), bounds),
-        "counts": arrays.pack(counts.astype(np.uint32), bounds),
-    }
-
-
-def _total_keys(bucket: pa.Table) -> dict:
-    keys, bounds = arrays.unpack(bucket["keys"], np.uint32)
-    counts, _ = arrays.unpack(bucket["counts"], np.uint32)
-    ordered, order = arrays.sort_with_order(keys)
-    runs = arrays.run_bounds(ordered)
-    sums = np.diff(arrays.bounds_of(counts[order])[runs]).clip(max=np.iinfo(np.uint32).max).astype(np.uint32)
-    totals = np.empty_like(counts)
-    totals[order] = np.repeat(sums, np.diff(runs))
-    return {"bucket": bucket["bucket"], "chunk": bucket["chunk"], "totals": arrays.pack(totals, bounds)}
-
-
-def key_totals(counted: pa.Table) -> np.ndarray:
-    """How often the corpus holds each of a chunk's distinct keys, in the keys' ascending order."""
-    return arrays.unpack(counted.sort_by("bucket")["totals"], np.uint32)[0]
-
-
 def window_rows(chunk, start: np.ndarray, stop: np.ndarray, fingerprints: np.ndarray | None = None) -> pa.Table:
     """`WINDOW_ROWS`, with `fingerprints` as two 64-bit words per row."""
     unset = [pa.nulls(len(start), pa.int64())] * 2

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.llm import arrays, chunks, tasks
+from meterdeck.llm import arrays, exchange, tasks
 from meterdeck.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus, Words
 from meterdeck.llm.components import local_roots, smallest_reachable
 from meterdeck.operators.joins import join_salted
@@ -60,7 +60,7 @@ def jaccard_components(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     corpus = ChunkedCorpus(docs.select(F.col("doc_id").alias("doc_id"), "text"), chunk_bytes)
-    totals = corpus.count_keys(partial(_shingles_once_per_text, width=shingle_words), _BYTES_PER_WORD)
+    totals = exchange.count_keys(corpus, partial(_shingles_once_per_text, width=shingle_words), _BYTES_PER_WORD)
     rows = tasks.settle(corpus.scan_with(totals, partial(_matrix_rows, width=shingle_words, ratio=ratio), _ROWS))
 
     alike = [F.first(name).alias(name) for name in ("n_shingles", "n_leading", "columns")]
@@ -119,7 +119,7 @@ def _shingles_once_per_text(chunk: Chunk, width: int) -> np.ndarray:
 def _matrix_rows(chunk: Chunk, counted: pa.Table, width: int, ratio: Fraction) -> dict:
     """Each document's size and, if it can have a link, the shingles that it shares with any other, rarest first."""
     keys, rows, columns = _incidence(chunk, width)
-    doc_ids, totals = arrays.whole(chunk.table["row"]).field("doc_id"), chunks.key_totals(counted)
+    doc_ids, totals = arrays.whole(chunk.table["row"]).field("doc_id"), exchange.key_totals(counted)
     is_shared = totals[columns] > 1
     sizes = np.bincount(rows, minlength=len(doc_ids))
     n_shared = np.bincount(rows[is_shared], minlength=len(doc_ids))

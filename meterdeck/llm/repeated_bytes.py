@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.llm import arrays, chunks, tasks
+from meterdeck.llm import arrays, chunks, exchange, tasks
 from meterdeck.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus
 from meterdeck.llm.suffix_order import sort_suffixes
 
@@ -39,7 +39,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200, chunk_bytes: int =
     if window < 3:
         raise ValueError("window must be at least 3 bytes")
     corpus = ChunkedCorpus(docs, chunk_bytes)
-    totals = corpus.count_keys(lambda chunk: _stretches(chunk, window)[3], window // 3)
+    totals = exchange.count_keys(corpus, lambda chunk: _stretches(chunk, window)[3], window // 3)
     found = tasks.settle(corpus.scan_with(totals, partial(_excerpts, window=window), _EXCERPTS))
 
     excerpts = found.where(F.col("excerpt").isNotNull())
@@ -77,7 +77,7 @@ def _stretches(chunk: Chunk, window: int) -> list[np.ndarray]:
 def _excerpts(chunk: Chunk, counted: pa.Table, window: int) -> dict:
     """The stretches whose anchor recurs. Of twins, which have the same text, only the first carries it."""
     starts, stops, anchors, occurrences = _stretches(chunk, window)
-    totals = chunks.key_totals(counted)[np.searchsorted(arrays.distinct(occurrences), anchors)]
+    totals = exchange.key_totals(counted)[np.searchsorted(arrays.distinct(occurrences), anchors)]
     starts, stops, anchors, totals = (column[totals > 1] for column in (starts, stops, anchors, totals))
     lengths = stops - starts + window - 1
     texts = arrays.pack(chunk.data[arrays.ranges(starts, lengths)], arrays.bounds_of(lengths))

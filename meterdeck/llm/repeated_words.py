@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.llm import arrays, chunks, tasks
+from meterdeck.llm import arrays, chunks, exchange, tasks
 from meterdeck.llm.chunks import CHUNK_BYTES, Chunk, ChunkedCorpus, Words
 
 _BYTES_PER_WORD = 6
-_BLOCK = np.dtype([("key", np.uint64), ("chunk", np.int64), ("slot", np.int32)])
 _RESULT = f"text binary, n_words long, n_removed long, removed_spans {chunks.SPANS}"
 
 
@@ -40,9 +39,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, chunk_bytes: int =
     if window < 2:
         raise ValueError("window must be at least 2 words")
     corpus = ChunkedCorpus(docs, chunk_bytes)
-    announce = partial(_blocks_and_probes, window=window, n_buckets=corpus.buckets(_BYTES_PER_WORD))
-    dealt = corpus.scan(announce, f"{chunks.KEY_ROWS}, blocks binary")
-    anchors = tasks.settle(tasks.map_groups(dealt, ["bucket"], _probe, "chunk long, blocks binary"))
+    anchors = exchange.probe_index(corpus, partial(_probes_and_blocks, window=window), _BYTES_PER_WORD)
 
     chains = corpus.scan_with(anchors, partial(_chains, window=window), "chunk long, sender long, body binary")
     repeats = corpus.serve(tasks.settle(chains), partial(_extend, window=window), "chunk long, start long, stop long")
@@ -82,7 +79,7 @@ class _Layout:
 
     def hits(self, hashes: np.ndarray, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The slots that repeat an indexed block, and those blocks."""
-        blocks, _ = arrays.unpack(anchors["blocks"], _BLOCK)
+        blocks, _ = arrays.unpack(anchors["entries"], exchange.ENTRY)
         keys, firsts = np.unique(blocks["key"], return_index=True)
         starts = self.starts(self.block)
         probe, match = arrays.equal_pairs(arrays.window_hashes(hashes, self.block)[starts], keys)
@@ -91,34 +88,14 @@ class _Layout:
         return slots[elsewhere], blocks[elsewhere]
 
 
-def _blocks_and_probes(chunk: Chunk, window: int, n_buckets: int) -> dict:
+def _probes_and_blocks(chunk: Chunk, window: int) -> exchange.Tally:
+    """The hash of every rolling block-sized window, and an index entry for each of the non-overlapping blocks."""
     layout = _Layout(chunk, window)
     rolling = arrays.window_hashes(layout.hashes(), layout.block)
-    rows = chunks.deal_keys(chunk, rolling[layout.starts(layout.block)], n_buckets)
-
     counts = layout.lengths // layout.block
     slots = np.repeat(layout.firsts, counts) + layout.block * arrays.ranges(np.zeros_like(counts), counts)
-    keys, firsts = np.unique(rolling[slots], return_index=True)
-    blocks = arrays.records(_BLOCK, len(keys), key=keys, chunk=chunk.number, slot=slots[firsts])
-    bounds = np.append(np.searchsorted(chunks.bucket_of(keys, n_buckets), rows["bucket"]), len(keys))
-    return {**rows, "blocks": arrays.pack(blocks, bounds)}
-
-
-def _probe(bucket: pa.Table) -> dict:
-    """Tell each chunk which indexed blocks its probes hit. It will compare the full hashes itself."""
-    bucket = bucket.sort_by("chunk")
-    blocks, _ = arrays.unpack(bucket["blocks"], _BLOCK)
-    index = blocks[np.unique(blocks["key"], return_index=True)[1]]
-    index = index[np.argsort(index["key"].astype(np.uint32))]
-    probes, bounds = arrays.unpack(bucket["keys"], np.uint32)
-    counts, _ = arrays.unpack(bucket["counts"], np.uint32)
-
-    probe, match = arrays.equal_pairs(probes, index["key"].astype(np.uint32))
-    senders = bucket["chunk"].to_numpy()[np.searchsorted(bounds, probe, "right") - 1]
-    not_itself = (index["chunk"][match] != senders) | (counts[probe] > 1)
-    senders, hit = senders[not_itself], index[match[not_itself]]
-    runs = arrays.run_bounds(senders)
-    return {"chunk": senders[runs[:-1]], "blocks": arrays.pack(hit, runs)}
+    blocks = arrays.records(exchange.ENTRY, len(slots), key=rolling[slots], chunk=chunk.number, slot=slots)
+    return exchange.Tally.of(rolling[layout.starts(layout.block)], blocks)
 
 
 def _chains(chunk: Chunk, anchors: pa.Table, window: int) -> dict:
