@@ -3,7 +3,8 @@
 The two halves of a vector are quantised separately, and the pair of centroids is its cell. A query visits cells
 in the order of their summed distances, here negated inner products, until they hold enough entries. Those entries
 are then ranked by their exact scores. Cells are laid end to end and cut into shards of equal size, so a crowded
-cell spans several tasks, and a query is sent only to the shards of the cells that it visits.
+cell spans several tasks. A query is sent only to the shards of the cells that it visits, with one bit for each of
+a shard's cells. Vectors are stored and shuffled in the precision that they came in, and multiplied as doubles.
 """
 
 import heapq
@@ -60,7 +61,10 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """`entries` holds every indexed row. `cell_bounds` counts them by cell, of which there are a million at most."""
+    """`entries` holds every indexed row with its `cell`, that cell's `place` among the filled ones, and its `shard`.
+
+    `cell_bounds` counts the rows by cell, of which there are a million at most.
+    """
 
     dimensions: int
     codebooks: Codebooks
@@ -91,15 +95,18 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, shard_rows: int =
             cells = codebooks.cells_of(_matrix(batch["vector"], dimensions))
             yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "cell": cells}
 
-    entries = tasks.settle(tasks.map_batches(rows, assign, "vec_id long, vector array<double>, cell int"))
+    entries = tasks.settle(tasks.map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"))
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     bounds = arrays.bounds_of(sizes)
-    cells = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "first": bounds[:-1], "size": sizes})
+    filled = np.flatnonzero(sizes).astype(np.int32)
+    places = np.arange(len(filled), dtype=np.int32)
+    cells = pa.table({"cell": filled, "place": places, "first": bounds[filled], "size": sizes[filled]})
     shard = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_rows).alias("shard")
     placed = tasks.attach(entries, vectors.sparkSession.createDataFrame(cells), ["cell"])
-    return MultiIndex(dimensions, codebooks, bounds, shard_rows, placed.select(shard, "cell", "vec_id", "vector"))
+    sharded = placed.select(shard, "cell", "place", "vec_id", "vector")
+    return MultiIndex(dimensions, codebooks, bounds, shard_rows, sharded)
 
 
 def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFrame:
@@ -110,9 +117,11 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFra
     is returned once, with its best score. A `depth` of the index's size is an exhaustive search.
     """
     rows = _usable(queries).where(F.size("vector") == index.dimensions)
-    layout = queries.sparkSession.sparkContext.broadcast((index.codebooks, index.cell_bounds.tolist()))
+    places = arrays.bounds_of(np.diff(index.cell_bounds) > 0)
+    layout = queries.sparkSession.sparkContext.broadcast((index.codebooks, index.cell_bounds.tolist(), places))
     route = partial(_route, layout=layout, shard_rows=index.shard_rows, depth=max(depth, k + 1))
-    visits = tasks.map_rows(rows, route, "shard long, query_id long, vector array<double>, cells array<int>")
+    rows = rows.withColumnRenamed("vec_id", "query_id")
+    visits = tasks.map_rows(rows, route, f"{rows.schema.toDDL()}, shard long, first_place int, visited binary")
     sides = tasks.spread(index.entries, tasks.settle(visits), "shard", "query_id", F.lit(1), _QUERIES_PER_TASK)
     rerank = partial(_rerank, dimensions=index.dimensions, k=k)
     found = tasks.map_group_pairs(*sides, ["shard", "salt"], rerank, _FOUND)
@@ -144,7 +153,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return value.isNotNull() & (F.abs(value) < math.inf)
 
-    vector = F.col("embedding").cast("array<double>").alias("vector")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector).where(F.col("vec_id").isNotNull())
     return rows.where(F.forall("vector", is_finite) & F.exists("vector", lambda value: value != 0))
 
@@ -155,7 +165,7 @@ def _sample(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
 
 
 def _matrix(vectors, dimensions: int) -> np.ndarray:
-    return arrays.unlist(vectors)[0].reshape(-1, dimensions)
+    return arrays.unlist(vectors)[0].astype(np.float64, copy=False).reshape(-1, dimensions)
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -178,7 +188,8 @@ def _fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
 
 
 def _route(query: dict, layout, shard_rows: int, depth: int) -> Iterator[dict]:
-    codebooks, bounds = layout.value
+    """The query once for each shard that it visits, with a bit for each filled cell from `first_place` on."""
+    codebooks, bounds, places = layout.value
     visits, reached = defaultdict(list), 0
     for cell in codebooks.traverse(np.array(query["vector"])):
         first, stop = bounds[cell], bounds[cell + 1]
@@ -189,7 +200,17 @@ def _route(query: dict, layout, shard_rows: int, depth: int) -> Iterator[dict]:
         if reached >= depth:
             break
     for shard, cells in visits.items():
-        yield {"shard": shard, "query_id": query["vec_id"], "vector": query["vector"], "cells": cells}
+        first_place = places[min(cells)]
+        visited = np.packbits(np.bincount(places[cells] - first_place)).tobytes()
+        yield {**query, "shard": shard, "first_place": first_place, "visited": visited}
+
+
+def _visited(visits: pa.Table, places: np.ndarray) -> np.ndarray:
+    """For each visit and each of the filled cells at `places`, whether its bit is set."""
+    packed, bounds = arrays.unpack(visits["visited"])
+    offsets = places - visits["first_place"].to_numpy()[:, None]
+    has_bit = (offsets >= 0) & (offsets < 8 * np.diff(bounds)[:, None])
+    return has_bit & np.unpackbits(packed).view(bool).take(8 * bounds[:-1, None] + offsets, mode="clip")
 
 
 def _rerank(entries: pa.Table, visits: pa.Table, dimensions: int, k: int) -> dict:
@@ -197,17 +218,15 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimensions: int, k: int) -> dic
     found = {"query_id": [], "vec_id": [], "score": [], "cell": []}
     if len(entries) == 0 or len(visits) == 0:
         return found
-    ids, cells, vectors = _contenders(entries, dimensions, k)
-    shard_cells, cell_of_entry = np.unique(cells, return_inverse=True)
+    entries = _contenders(entries, dimensions, k)
+    ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    vectors = _matrix(entries["vector"], dimensions)
+    places, place_of_entry = np.unique(entries["place"].to_numpy(), return_inverse=True)
     largest = np.abs(vectors).max()
     for first in range(0, len(visits), _ROWS_PER_PRODUCT):
         block = visits.slice(first, _ROWS_PER_PRODUCT)
         query_ids, queries = block["query_id"].to_numpy(), _matrix(block["vector"], dimensions)
-        asked, bounds = arrays.unlist(block["cells"])
-        visit, cell = arrays.equal_pairs(asked, shard_cells)
-        is_visited = np.zeros((len(block), len(shard_cells)), bool)
-        is_visited[arrays.owners(bounds)[visit], cell] = True
-        is_candidate = is_visited[:, cell_of_entry] & (query_ids[:, None] != ids)
+        is_candidate = _visited(block, places)[:, place_of_entry] & (query_ids[:, None] != ids)
 
         # A matrix product rounds differently from place to place, so it only narrows the field.
         rough = np.where(is_candidate, queries @ vectors.T, -np.inf)
@@ -222,11 +241,10 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimensions: int, k: int) -> dic
     return {name: np.concatenate(parts) for name, parts in found.items()}
 
 
-def _contenders(entries: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, cells and vectors of the entries that can be returned: of equal vectors, those with the k + 1 least ids."""
+def _contenders(entries: pa.Table, dimensions: int, k: int) -> pa.Table:
+    """The entries that can be returned: of equal vectors, those with the k + 1 least ids."""
     ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], dimensions)
     kinds = arrays.pack(vectors.ravel(), np.arange(len(ids) + 1) * dimensions).dictionary_encode().indices.to_numpy()
     order = np.lexsort((ids, kinds))
     order = order[arrays.run_bounds(kinds[order], ids[order])[:-1]]
-    kept = order[np.arange(len(order)) - arrays.run_firsts(kinds[order]) <= k]
-    return ids[kept], entries["cell"].to_numpy()[kept], vectors[kept]
+    return entries.take(order[np.arange(len(order)) - arrays.run_firsts(kinds[order]) <= k])

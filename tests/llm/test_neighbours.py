@@ -50,6 +50,15 @@ def test_a_full_search_is_exact_with_ties_copies_and_unusable_rows(spark, withou
     assert sorted(found) == list(brute_force(vectors, range(0, 300, 7), 6))
 
 
+def test_single_precision_vectors_stay_small_and_are_scored_as_doubles(spark):
+    vectors = np.random.default_rng(3).normal(size=(400, 6)).astype(np.float32).astype(np.float64)
+    rows = frame(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    index = build_index(rows, shard_rows=150)
+    found = search(index, rows.where("vec_id % 20 = 0"), 5, len(index)).drop("cell").collect()
+    assert ("vector", "array<float>") in index.entries.dtypes
+    assert sorted(found) == list(brute_force(vectors, range(0, 400, 20), 5))
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_wanted(spark, count):
     vectors = np.arange(1.0, count + 1).reshape(-1, 1)
