@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterdeck.llm.tasks import attach, settle
+from meterdeck.llm.tasks import attach, attach_rare, settle
 
 _BITS = 64
 # Weights are whole numbers, so that sums do not depend on their order.
@@ -160,7 +160,7 @@ def _promising_windows(texts: DataFrame, wanted: DataFrame, matching: Matching)
         .withColumn("shingle", _shingle(F.col("position"), F.col("width"), matching))
         .select(*_DOCUMENT, F.size("words").alias("doc_words"), "position", "shingle")
     )
-    hits = attach(shingles, wanted, ["shingle"]).groupBy(*_DOCUMENT, "doc_words", "n_words")
+    hits = attach_rare(shingles, wanted, ["shingle"]).groupBy(*_DOCUMENT, "doc_words", "n_words")
     hits = hits.agg(F.sort_array(F.collect_set("position")).alias("hits"), F.min("least_hits").alias("least_hits"))
 
     def starts_with_first_hit(hit: Column, index: Column) -> Column:

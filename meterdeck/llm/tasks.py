@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterdeck.llm.arrays import run_bounds
-from meterdeck.operators.joins import join_lookup
+from meterdeck.operators.candidates import candidates
+from meterdeck.operators.joins import fits_in_broadcast, join_lookup, join_salted
 from meterdeck.sources import files
 from meterdeck.sources.scratch import materialize, scratch_folder
 
@@ -48,8 +49,15 @@ def attach(
     return join_lookup(rows, lookup, keys, how, nulls_match, MAX_BROADCAST_BYTES)
 
 
+def attach_rare(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `attach` that few rows survive. If it has to shuffle, a Bloom filter first sheds most of the others."""
+    if fits_in_broadcast(lookup, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return join_salted(settle(candidates(rows, lookup, keys)), lookup, keys)
+
+
 def spread(
-    stored: DataFrame, requests: DataFrame, key: str, sender: str, load: Column, limit: int
+    stored: DataFrame, requests: DataFrame, key: str, sender: Column | str, load: Column, limit: int
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `salt` to both sides, so that the requests for one key and salt have a `load` of about `limit` at most.
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from meterdeck.llm import tasks
 from meterdeck.llm.decontamination import Matching, find_contamination, flag_contaminated, within_radius
 from tests.llm.corpora import ODD_TEXTS, documents, frame, prose, words
 
@@ -60,6 +61,16 @@ def test_a_wide_radius_finds_exactly_the_similar_windows(spark, without_broadcas
     assert matches(spark, texts, items, Matching(threshold=0.7, radius=47, blocks=16)) == pytest.approx(expected)
 
 
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark, without_broadcasts, monkeypatch):
+    shuffled, join = [], tasks.join_salted
+    monkeypatch.setattr(tasks, "join_salted", lambda rows, *rest: shuffled.append(rows.count()) or join(rows, *rest))
+    rng = random.Random(4)
+    item = prose(rng, 30)
+    texts = [f"{prose(rng, 100)} {item}", *(prose(rng, 500) for _ in range(40))]
+    assert matches(spark, texts, [item], Matching()) == {(0, 0): 1}
+    assert 26 <= sum(shuffled) < 400
+
+
 def test_the_default_radius_finds_all_verbatim_and_most_edited_passages(spark):
     texts, items = leaky_corpus()
     found, expected = matches(spark, texts, items, Matching()), brute_force(texts, items, 0.8)
