@@ -5,17 +5,19 @@ them zero. Several tasks each train on a share of the examples, and their states
 A temperature, fitted to documents that were kept out of training, turns the outputs into honest probabilities.
 """
 
+import json
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterdeck.llm import tasks
+from meterdeck.llm import arrays, tasks
+from meterdeck.sources import files
 from meterdeck.sources.scratch import small_frame
 
 UNDETERMINED = "und"
@@ -74,11 +76,13 @@ def fit_language_model(labelled: DataFrame, settings: Training = Training()) ->
     rows = labelled.where(F.col("lang").isNotNull() & _has_letter())
     rows = rows.select(F.col("text").cast("binary").alias("text"), F.col("lang").cast("string").alias("lang"))
     n_features = 1 << settings.feature_bits
-    sizes = dict(rows.groupBy("lang").count().limit(MAX_WEIGHTS // n_features + 1).collect())
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n_rows"), F.approx_count_distinct("text").alias("n_texts"))
+    sizes = sorted(sizes.limit(MAX_WEIGHTS // n_features + 1).collect())
     if len(sizes) * n_features > MAX_WEIGHTS:
         raise ValueError(f"More than {MAX_WEIGHTS // n_features} languages need fewer feature_bits")
     weights = np.zeros((n_features, len(sizes)), np.float32)
-    model = LanguageModel(tuple(sorted(sizes)), settings, _idf(rows, sum(sizes.values()), settings), weights)
+    idf = _idf(rows, sum(size.n_rows for size in sizes), settings)
+    model = LanguageModel(tuple(size.lang for size in sizes), settings, idf, weights)
     if not sizes:
         return model
 
@@ -88,6 +92,24 @@ def fit_language_model(labelled: DataFrame, settings: Training = Training()) ->
     return replace(model, temperature=_calibrate(sample.where(is_kept_out), model))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model in the new folder `path`: its features as Parquet, and last the rest as `model.json`."""
+    weights = arrays.lists(model.weights.ravel(), np.arange(len(model.idf) + 1) * len(model.languages))
+    features = pa.table({"feature": np.arange(len(model.idf)), "idf": model.idf, "weights": weights})
+    spark.createDataFrame(features).write.parquet(files.join(path, "features"))
+    details = {"languages": model.languages, "settings": asdict(model.settings), "temperature": model.temperature}
+    files.create_text(spark, files.join(path, "model.json"), json.dumps(details))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `save_language_model` stored, for use on corpora that have no labels of their own."""
+    details = json.loads(files.read_text(spark, files.join(path, "model.json")))
+    features = spark.read.parquet(files.join(path, "features")).toArrow().sort_by("feature")
+    languages, settings = tuple(details["languages"]), Training(**details["settings"])
+    weights = arrays.unlist(features["weights"])[0].reshape(len(features), len(languages))
+    return LanguageModel(languages, settings, features["idf"].to_numpy(), weights, details["temperature"])
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and `score`, its probability.
 
@@ -162,10 +184,13 @@ def _idf(rows: DataFrame, n_rows: int, settings: Training) -> np.ndarray:
     return (1 + np.log((1 + n_rows) / (1 + n_docs))).astype(np.float32)
 
 
-def _sample(rows: DataFrame, sizes: dict[str, int], settings: Training) -> DataFrame:
-    """At most `sample_per_language` distinct texts of each language, numbered by `place`."""
+def _sample(rows: DataFrame, sizes: list[Row], settings: Training) -> DataFrame:
+    """At most `sample_per_language` distinct texts of each language, numbered by `place`.
+
+    The share drawn follows from the number of distinct texts, so a large group of copies does not thin the sample.
+    """
     bound = settings.sample_per_language
-    shares = [(lang, label, 1.5 * bound / sizes[lang]) for label, lang in enumerate(sorted(sizes))]
+    shares = [(size.lang, label, 1.5 * bound / size.n_texts) for label, size in enumerate(sizes)]
     languages = small_frame(rows.sparkSession, shares, "lang string, label long, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     drawn = rows.join(F.broadcast(languages), "lang").where(draw < F.col("share")).select("label", "text").distinct()

@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterdeck.llm.language import Training, fit_language_model, identify_language, keep_identified
+from meterdeck.llm.language import (
+    Training,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    load_language_model,
+    save_language_model,
+)
 from tests.llm.corpora import documents, frame, prose
 
 # The alphabets overlap, so that single words are often ambiguous.
@@ -65,6 +72,19 @@ def test_the_whole_of_a_long_text_counts_and_odd_rows_get_an_answer(spark, model
     assert rows[5].lang_pred in ALPHABETS and 0 < rows[5].score < 0.6
 
 
+def test_a_language_is_learned_although_nearly_all_its_rows_are_copies(spark):
+    rows = frame(spark, labelled(0, 60, [40]) + [("hhh", "aa")] * 30_000, LABELLED)
+    model = fit_language_model(rows, Training(feature_bits=14, sample_per_language=60, workers=1))
+    found = identify_language(frame(spark, labelled(1, 50, [40]), LABELLED), model).collect()
+    assert np.mean([row.lang_pred == row.lang for row in found]) > 0.97
+
+
+def test_a_saved_model_predicts_the_same(spark, model, folder):
+    save_language_model(spark, model, folder)
+    docs, loaded = frame(spark, labelled(4, 20, [2, 40]), LABELLED), load_language_model(spark, folder)
+    assert identify_language(docs, loaded).collect() == identify_language(docs, model).collect()
+
+
 def test_one_example_is_enough_and_none_gives_no_language(spark):
     docs, small = documents(spark, ["some text"]), Training(feature_bits=10, epochs=1)
     for rows, expected in [([("word", "xx")], ("xx", 1)), ([], ("und", 0))]:
