@@ -80,7 +80,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, shard_rows: int =
     """Index every usable (`vec_id`, `embedding`) row, with centroids fitted to at most `sample_size` of them.
 
     Rows without an id are not usable, nor are vectors that are null, zero, hold a null or non-finite component,
-    or differ from the commonest length. Further columns are ignored.
+    or differ from the commonest length. A repeated row is indexed once. Further columns are ignored.
     """
     rows = _usable(vectors)
     commonest = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -95,7 +95,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, shard_rows: int =
             cells = codebooks.cells_of(_matrix(batch["vector"], dimensions))
             yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "cell": cells}
 
-    entries = tasks.settle(tasks.map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"))
+    entries = tasks.settle(tasks.map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int").distinct())
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -103,7 +103,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000, shard_rows: int =
     filled = np.flatnonzero(sizes).astype(np.int32)
     places = np.arange(len(filled), dtype=np.int32)
     cells = pa.table({"cell": filled, "place": places, "first": bounds[filled], "size": sizes[filled]})
-    shard = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_rows).alias("shard")
+    shard = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id", "vector"), "size")) / shard_rows).alias("shard")
     placed = tasks.attach(entries, vectors.sparkSession.createDataFrame(cells), ["cell"])
     sharded = placed.select(shard, "cell", "place", "vec_id", "vector")
     return MultiIndex(dimensions, codebooks, bounds, shard_rows, sharded)
@@ -120,9 +120,12 @@ def search(index: MultiIndex, queries: DataFrame, k: int, depth: int) -> DataFra
     places = arrays.bounds_of(np.diff(index.cell_bounds) > 0)
     layout = queries.sparkSession.sparkContext.broadcast((index.codebooks, index.cell_bounds.tolist(), places))
     route = partial(_route, layout=layout, shard_rows=index.shard_rows, depth=max(depth, k + 1))
-    rows = rows.withColumnRenamed("vec_id", "query_id")
+    # A query is small but costly to route, so Spark must not merge these partitions by their size.
+    n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumnRenamed("vec_id", "query_id").distinct().repartition(n_tasks)
     visits = tasks.map_rows(rows, route, f"{rows.schema.toDDL()}, shard long, first_place int, visited binary")
-    sides = tasks.spread(index.entries, tasks.settle(visits), "shard", "query_id", F.lit(1), _QUERIES_PER_TASK)
+    query = F.struct("query_id", "vector")
+    sides = tasks.spread(index.entries, tasks.settle(visits), "shard", query, F.lit(1), _QUERIES_PER_TASK)
     rerank = partial(_rerank, dimensions=index.dimensions, k=k)
     found = tasks.map_group_pairs(*sides, ["shard", "salt"], rerank, _FOUND)
 
@@ -139,8 +142,7 @@ def depth_for_recall(index: MultiIndex, queries: DataFrame, k: int, recall: floa
     any structure most of it.
     """
     rows = _usable(queries).where(F.size("vector") == index.dimensions)
-    sample = _sample(rows, rows.count(), trials).withColumnRenamed("vector", "embedding")
-    sample = tasks.settle(sample.repartition(min(trials, 1 + len(index) // index.shard_rows), "vec_id"))
+    sample = tasks.settle(_sample(rows, rows.count(), trials).withColumnRenamed("vector", "embedding"))
     truth = search(index, sample, k, len(index)).groupBy("query_id").agg(F.collect_list("cell"))
     vectors, sizes, depths = dict(sample.collect()), np.diff(index.cell_bounds), []
     for query_id, cells in truth.collect():

@@ -59,6 +59,14 @@ def test_single_precision_vectors_stay_small_and_are_scored_as_doubles(spark):
     assert sorted(found) == list(brute_force(vectors, range(0, 400, 20), 5))
 
 
+def test_a_much_repeated_row_does_not_use_up_the_depth(spark):
+    vectors = np.random.default_rng(4).normal(size=(200, 4)).tolist()
+    rows = frame(spark, [*enumerate(vectors), *[(200, [50.0] * 4)] * 500], VECTORS)
+    index = build_index(rows)
+    assert len(index) == 201
+    assert sorted(row.rank for row in search(index, rows.where("vec_id = 200"), 10, 11).collect()) == [*range(1, 11)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_wanted(spark, count):
     vectors = np.arange(1.0, count + 1).reshape(-1, 1)
