@@ -17,6 +17,7 @@ from meterdeck.llm.tokens import Vocabulary
 from meterdeck.operators.running import Running
 from meterdeck.sources import files
 
+_ORDERED_BYTES = 64
 _SHARDS = "doc_ids array<long>, doc_lengths array<long>, n_tokens long, grammar binary"
 _INDEX = "shard long, start long, stop long"
 # Rows are about a megabyte each, so the writer has to look at its buffers after every one.
@@ -34,11 +35,15 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, shard_
 
     A shard takes whole documents, about `shard_bytes` of text or one longer document. A null text counts as
     empty and gives the end id alone. Every row is written: null ids come first, and rows with one id are ordered
-    by their text. Further columns are ignored, and no documents give a folder without shards.
+    by the start of their text, then by its hash. Further columns are ignored, and no documents give a folder
+    without shards.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Short keys keep the sample of range bounds small, and the origin lets even equal rows span several ranges.
+    order = [F.col("doc_id"), F.substring("text", 1, _ORDERED_BYTES), F.xxhash64("text")]
+    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranges.drop("origin").sortWithinPartitions(*order)
     encode = partial(_encode_shards, vocabulary=spark.sparkContext.broadcast(vocabulary), shard_bytes=shard_bytes)
     shards = tasks.map_batches(ordered, encode, _SHARDS).withColumn("shard", F.monotonically_increasing_id())
     shards.write.options(**_WRITE_OPTIONS).parquet(files.join(path, "shards"))

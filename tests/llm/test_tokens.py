@@ -92,6 +92,14 @@ def test_token_files_hold_the_documents_in_id_order(spark, without_broadcasts, f
         assert np.frombuffer(content, ID_TYPE).tolist() == stream[start:stop]
 
 
+def test_the_copies_of_one_row_are_encoded_by_several_tasks(spark, without_broadcasts, folder):
+    vocabulary, tokenizer = loaded("byte_bpe_50k.json")
+    write_token_files(spark.range(0, 600, 1, 6).selectExpr("7 AS doc_id", "'once more' AS text"), folder, vocabulary)
+    length = len(expected_ids(tokenizer, "once more"))
+    assert spark.read.parquet(f"{folder}/index").count() == 3
+    assert sorted(row.start for row in read_token_files(spark, folder).collect()) == [*range(0, 600 * length, length)]
+
+
 def test_no_documents(spark, folder):
     write_token_files(documents(spark, []), folder, loaded("byte_bpe_50k.json")[0])
     assert read_token_files(spark, folder).collect() == []
