@@ -17,6 +17,7 @@ from meterdeck.operators.candidates import candidates
 from meterdeck.operators.joins import join_null_safe
 from meterdeck.operators.resends import latest_records
 from meterdeck.schema import FARE_REQUEST_SCHEMA, PICKUP_TIME, RESENT_TRIP_SCHEMA, TRIP_IDENTITY, TRIP_SCHEMA
+from meterdeck.session import sibling_session
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 from meterdeck.sources.scratch import materialize
@@ -33,11 +34,20 @@ VERSION_COLUMNS = (
     "total_amount",
     "remark",
 )
+# One more than a day has hours, since a task that reaches this number sorts the rest of its rows after all.
+MAX_OPEN_FILES = 25
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
-    """Clean arriving trips and append them to a folder partitioned by hour, each exactly once."""
-    feed.append_to(folder, feed.read_clean_trips(spark, limits), "hour_of_day")
+    """Clean arriving trips and append them to a folder partitioned by hour, each exactly once.
+
+    A task keeps a file open for every hour and passes its trips straight on, instead of holding them to sort by hour.
+    """
+    session = sibling_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+    # Each open file buffers one row group, so this bounds what a task holds, however much it reads.
+    session.conf.set("parquet.block.size", ROW_GROUP_BYTES)
+    feed.append_to(folder, feed.read_clean_trips(session, limits), "hour_of_day")
 
 
 def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterdeck.models import fare
@@ -28,6 +29,7 @@ from tests.building import (
     write_file,
 )
 from tests.comparing import assert_same_rows, column, run_duckdb
+from tests.measuring import recorded_tasks
 from tests.stopping import stopped_after, stopped_before
 
 
@@ -94,6 +96,23 @@ def test_clean_trips_are_appended_once_across_replays_and_later_runs(spark, awkw
     assert_same_rows(read_processed_trips(spark, folder), expected)
 
 
+def test_clean_trips_of_all_hours_are_appended_without_being_held_for_a_sort(spark, feed, folder):
+    deliver(feed, [trip(MORNING + timedelta(hours=number)) for number in range(72)])
+    with recorded_tasks(spark) as tasks:
+        ingest.append_clean_trips(spark, feed, folder)
+    assert [task for task in tasks if task.rows_read] == [(72, 0)]
+    assert column(read_processed_trips(spark, folder), "hour_of_day") == sorted([*range(24)] * 3)
+    assert len(list(Path(folder).glob("hour_of_day=*/*.parquet"))) == 24
+
+
+def test_open_files_of_clean_trips_are_flushed_in_bounded_row_groups(spark, feed, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "ROW_GROUP_BYTES", 8192)
+    deliver(feed, [trip(vendorid=number) for number in range(3000)])
+    ingest.append_clean_trips(spark, feed, folder)
+    (written,) = map(pq.read_metadata, Path(folder).glob("hour_of_day=*/*.parquet"))
+    assert written.num_rows == 3000 and written.num_row_groups > 1
+
+
 @pytest.mark.parametrize("job", [ingest.append_clean_trips, ingest.append_distinct_trips])
 def test_stream_that_starts_over_on_its_old_output_is_refused_rather_than_ignored(spark, tmp_path, feed, folder, job):
     deliver(feed, [trip()])
