@@ -1,6 +1,7 @@
 """Finding hot keys without counting every key, and spreading them over tasks."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 HASH_BUCKETS = 4096
 # So many input partitions feed one file per key, which keeps the files large.
 PARTITIONS_PER_FILE = 8
+# A task holds the rows that it sorts or groups. So many trips take about 200 MB.
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -22,16 +25,44 @@ def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
     sizes = dict(rows.groupBy(bucket).count().collect())
     total = max(sum(sizes.values()), 1)
     factors = [max(sizes.get(number, 0) * HASH_BUCKETS // total, 1) for number in range(HASH_BUCKETS)]
-    # One text that folds into a constant array is much quicker to plan than thousands of literals.
-    return F.split(F.lit(",".join(map(str, factors))), ",").cast("array<int>")[bucket]
+    return _constant_array(factors)[bucket]
 
 
-def gather_for_writing(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Arrange rows so that a write partitioned by `keys` makes few files, without giving a hot key to one task.
+def gather_for_writing(rows: DataFrame, *keys: Column | str, sized_by: DataFrame | None = None) -> DataFrame:
+    """Arrange rows so that a write partitioned by `keys` makes few files, in tasks of bounded size.
 
-    Each key is dealt, by the input partitions that its rows come from, over up to a third of the shuffle
-    partitions. A key that holds a third of all rows therefore gives its tasks about an even share.
+    One scan counts the rows per hash bucket of the keys. Small buckets share a task, and a large one is dealt over
+    as many as keep each to about `MAX_ROWS_PER_TASK`, so more rows make more tasks rather than larger ones.
+    If `rows` are costly, `sized_by` is counted instead: rows with the same keys, and no fewer of any.
     """
+    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
+    counted = (rows if sized_by is None else sized_by).select(bucket, F.spark_partition_id()).toDF("bucket", "origin")
+    sizes = counted.groupBy("bucket").agg(F.count("*"), F.max("origin") - F.min("origin") + 1).collect()
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.floor(F.spark_partition_id() / PARTITIONS_PER_FILE) % math.ceil(writers / 3)
-    return rows.withColumn("_salt", salt).repartition(writers, *keys, "_salt").drop("_salt")
+    first_tasks, spreads, n_tasks = _deal_buckets(sorted(sizes), writers)
+    # Values and input partition decide, so a repeated task deals its rows as before and copies still spread.
+    hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), _constant_array(spreads)[bucket])
+    return rows.repartitionById(n_tasks, _constant_array(first_tasks)[bucket] + salt)
+
+
+def _deal_buckets(sizes: Sequence[tuple[int, int, int]], writers: int) -> tuple[list[int], list[int], int]:
+    """Each bucket's first task and number of tasks, and the number of all tasks.
+
+    `sizes` holds bucket, rows and input partitions. A bucket with more than an even share for `writers` tasks is
+    spread over up to a third of them even while it is small, provided that it comes from many input partitions.
+    """
+    share = min(math.ceil(sum(size for _, size, _ in sizes) / writers), MAX_ROWS_PER_TASK)
+    first_tasks, spreads, n_tasks, room = [0] * HASH_BUCKETS, [1] * HASH_BUCKETS, 0, 0
+    for bucket, size, origins in sizes:
+        for_balance = min(size / share, origins / PARTITIONS_PER_FILE, writers / 3)
+        spreads[bucket] = math.ceil(max(size / MAX_ROWS_PER_TASK, for_balance))
+        if size > room:
+            n_tasks, room = n_tasks + spreads[bucket], share
+        first_tasks[bucket], room = n_tasks - spreads[bucket], room - size
+    return first_tasks, spreads, max(n_tasks, 1)
+
+
+def _constant_array(numbers: Sequence[int]) -> Column:
+    # One text that folds into a constant array is much quicker to plan than thousands of literals.
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>")

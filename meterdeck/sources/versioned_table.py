@@ -138,9 +138,12 @@ class VersionedTable:
         self._journal.append(self._journal.state | state)
         self._expire_own_folders(target)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """`rows` arranged by period, so that writing them makes a few large files rather than one per task."""
-        return gather_for_writing(rows, self._first_day())
+    def gathered(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+        """`rows` arranged by period, so that writing them makes a few large files rather than one per task.
+
+        The periods are counted first, in `sized_by` if it is given: the cheaper rows from which these were picked.
+        """
+        return gather_for_writing(rows, self._first_day(), sized_by=sized_by)
 
     def compact(self, max_folders: int = 1) -> set[str]:
         """Rewrite each period that appends have spread over more folders than that, and return those periods."""

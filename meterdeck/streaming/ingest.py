@@ -5,6 +5,7 @@ their Parquet output, by pickup date, rather than in the executors' state stores
 only the dates that it touches.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import Limits
 from meterdeck.models.fare import load_fare_model, save_fare_model, score_requests
+from meterdeck.operators import skew
 from meterdeck.operators.candidates import candidates
 from meterdeck.operators.joins import join_null_safe
 from meterdeck.operators.resends import latest_records
@@ -37,6 +39,8 @@ VERSION_COLUMNS = (
 # One more than a day has hours, since a task that reaches this number sorts the rest of its rows after all.
 MAX_OPEN_FILES = 25
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Trips take ten times as much room in memory as in Parquet, and a task that drops repeats holds all that it reads.
+MAX_SCAN_BYTES = 16 * 1024 * 1024
 
 
 def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:
@@ -62,13 +66,20 @@ def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) ->
 
 
 def append_distinct_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
-    """Store each raw record when it is first seen, even if its copy comes with a later delivery."""
-    stored = feed.table(spark, folder, PICKUP_TIME, "day")
+    """Store each raw record when it is first seen, even if its copy comes with a later delivery.
+
+    A large batch is read, compared and written by more tasks, not by larger ones.
+    """
+    session = sibling_session(spark, {"spark.sql.files.maxPartitionBytes": str(MAX_SCAN_BYTES)})
+    stored = feed.table(session, folder, PICKUP_TIME, "day")
+    min_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        stored.append(stored.gathered(_first_seen(batch, stored, batch.columns)), batch_id)
+        tasks = max(min_tasks, math.ceil(batch.count() / skew.MAX_ROWS_PER_TASK))
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
+        stored.append(stored.gathered(_first_seen(batch, stored, batch.columns), batch), batch_id)
 
-    feed.for_each_batch(folder, feed.read(spark, TRIP_SCHEMA).drop("file_month"), take_in)
+    feed.for_each_batch(folder, feed.read(session, TRIP_SCHEMA).drop("file_month"), take_in)
 
 
 def upsert_resent_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
@@ -76,10 +87,13 @@ def upsert_resent_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
     latest = feed.table(spark, folder, PICKUP_TIME, "day")
     seen = feed.table(spark, files.join(folder, "_seen_records"), PICKUP_TIME, "day")
 
+    def keep_latest(records: DataFrame) -> DataFrame:
+        return latest.gathered(latest_records(records, versions=F.sum("versions")), records)
+
     def take_in(batch: DataFrame, batch_id: int) -> None:
         new = materialize(_first_seen(batch, seen, ["record_id"]))
         versions = new.withColumn("versions", F.lit(1).cast("long"))
-        latest.merge(versions, lambda rows: latest.gathered(latest_records(rows, versions=F.sum("versions"))), batch_id)
+        latest.merge(versions, keep_latest, batch_id)
         # Records are marked as seen last, so a stop between the two writes loses none.
         seen.append(seen.gathered(new.select("record_id", PICKUP_TIME)), batch_id)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterdeck.models import split
-from meterdeck.operators import candidates, joins, network, running
+from meterdeck.operators import candidates, joins, network, running, skew
 from meterdeck.operators.running import Running
 from meterdeck.queries import all_queries
 from meterdeck.sources import trips
@@ -122,6 +122,23 @@ def test_publication_spreads_a_hot_hour_over_a_bounded_number_of_files(spark, fo
     assert sum(by_file) == 12_800 and len(by_file) <= 8 and max(by_file) <= 3200
 
 
+@pytest.mark.parametrize("n_rows", [4000, 20_000])
+@pytest.mark.parametrize("key", ["18", "id % 24", "IF(id % 3 = 0, NULL, id % 500)"])
+def test_more_rows_to_write_make_more_tasks_rather_than_larger_ones(spark, monkeypatch, key, n_rows):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500)
+    rows = spark.range(n_rows, numPartitions=2).withColumn("key", F.expr(key))
+    gathered = skew.gather_for_writing(rows, "key")
+    assert column(gathered, "id") == list(range(n_rows))
+    assert largest_task_share(gathered) * n_rows <= 600
+
+
+def test_columns_of_any_name_and_type_are_gathered_for_writing(spark):
+    rows = spark.range(3).selectExpr("id AS _task", "id AS `a.b`", "map(id, id) AS tags", "parse_json('1') AS extra")
+    gathered = skew.gather_for_writing(rows, "_task")
+    assert gathered.dtypes == rows.dtypes
+    assert column(gathered, "_task") == [0, 1, 2]
+
+
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_rows_without_a_match_mostly_skip_the_shuffle_of_a_large_lookup(spark, treat_as_large, monkeypatch, how):
     facts = spark.range(20_000).withColumn("key", F.nullif("id", F.lit(0)))

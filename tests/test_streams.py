@@ -9,8 +9,10 @@ import pytest
 
 from meterdeck.models import fare
 from meterdeck.models.linear import LinearFormula
+from meterdeck.operators import skew
 from meterdeck.plans.upserts import read_table
 from meterdeck.queries import duckdb_sql, streams
+from meterdeck.session import sibling_session
 from meterdeck.sources.journal import Journal
 from meterdeck.sources.trips import read_processed_trips
 from meterdeck.sources.versioned_table import VersionedTable
@@ -113,6 +115,27 @@ def test_open_files_of_clean_trips_are_flushed_in_bounded_row_groups(spark, feed
     assert written.num_rows == 3000 and written.num_row_groups > 1
 
 
+def test_large_batches_of_one_day_lose_their_repeats_in_tasks_of_bounded_size(
+    spark, feed, folder, configure, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(ingest, "MAX_SCAN_BYTES", 1024 * 1024)
+    configure("spark.sql.shuffle.partitions", "2")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    one_core = sibling_session(spark, {"spark.sql.files.minPartitionNum": "1"})
+    all_at_once = Feed(feed.path, feed.checkpoint)
+
+    # In the second batch a task also reads the stored copies of its rows.
+    for first, most_rows in [(0, 600), (3000, 800)]:
+        for start in range(first, first + 4000, 500):
+            deliver(feed, [trip(vendorid=number) for number in range(start, start + 500)])
+        with recorded_tasks(spark) as tasks:
+            ingest.append_distinct_trips(one_core, all_at_once, folder)
+        assert max(task.rows_read for task in tasks) <= most_rows
+    assert column(read_table(spark, folder), "vendorid") == list(range(7000))
+    assert one_core.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 @pytest.mark.parametrize("job", [ingest.append_clean_trips, ingest.append_distinct_trips])
 def test_stream_that_starts_over_on_its_old_output_is_refused_rather_than_ignored(spark, tmp_path, feed, folder, job):
     deliver(feed, [trip()])
