@@ -14,6 +14,7 @@ PUBLISHING_QUERIES = [
     "ad_hoc_trip_sql",
     "export_dashboard_reports",
     "publish_clean_trips",
+    "query_trip_table_by_hours",
 ]
 
 
