@@ -17,6 +17,7 @@ PUBLISHING_QUERIES = [
     "query_trip_table_by_hours",
     "register_trip_table",
     "train_model_on_chosen_columns",
+    "verify_output",
 ]
 
 
