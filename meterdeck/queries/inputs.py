@@ -8,6 +8,7 @@ from meterdeck.models.fare import fit_training_part, save_fare_model, split_mode
 from meterdeck.operators.cleaning import clean_trips
 from meterdeck.plans.monthly import load_months
 from meterdeck.schema import DATA_SETS
+from meterdeck.session import publishing_session
 from meterdeck.sources import files
 from meterdeck.sources.catalog import create_database
 from meterdeck.sources.csv_files import write_zones
@@ -40,7 +41,7 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the clean trips by hour."""
     folder = scratch_folder(spark, "trips")
-    write_processed_trips(trips(spark, data_dir), folder)
+    write_processed_trips(trips(publishing_session(spark), data_dir), folder)
     return folder
 
 

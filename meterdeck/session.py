@@ -1,5 +1,6 @@
 """Spark sessions. The command line starts its own; library functions work with any."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# One more than a day has hours, since a task that reaches this number sorts the rest of its rows after all.
+MAX_OPEN_FILES = 25
+# Trips take ten times as much room in memory as in Parquet, and a task that groups or shuffles them may hold them all.
+MAX_SCAN_BYTES = 16 * 1024 * 1024
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,6 +30,26 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     """A session like `spark` but for `settings`, so that other jobs in the same application are unaffected."""
     sibling = spark.newSession()
     for name, value in (spark.conf.getAll | dict(settings)).items():
-        if sibling.conf.isModifiable(name):
+        # Spark calls only its own settings modifiable, but readers and writers also need those of Hadoop and Parquet.
+        if sibling.conf.isModifiable(name) or not name.startswith("spark."):
             sibling.conf.set(name, value)
     return sibling
+
+
+def publishing_session(spark: SparkSession) -> SparkSession:
+    """A sibling session for reading trips that are to be written by hour, in which a task's memory is bounded.
+
+    A shuffle to hundreds of writers holds all that a task has read, so a task reads up to `MAX_SCAN_BYTES`, rounded
+    to whole row groups. Writers pass trips straight on to their hour's file instead of sorting them.
+    """
+    scan_bytes = min(_size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")), MAX_SCAN_BYTES)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(scan_bytes),
+        "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+    }
+    return sibling_session(spark, settings)
+
+
+def _size_in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

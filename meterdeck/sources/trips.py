@@ -45,7 +45,10 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_processed_trips(trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",)) -> None:
-    """Replace `folder` with partitioned Parquet, in large files that several tasks write for a busy hour."""
+    """Replace `folder` with partitioned Parquet, in large files that several tasks write for a busy hour.
+
+    Tasks hold least if `trips` were read in a `publishing_session`.
+    """
     arranged = gather_for_writing(trips, *partition_by)
     writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.partitionBy(*partition_by).parquet(folder, mode="overwrite")

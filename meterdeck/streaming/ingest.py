@@ -19,7 +19,7 @@ from meterdeck.operators.candidates import candidates
 from meterdeck.operators.joins import join_null_safe
 from meterdeck.operators.resends import latest_records
 from meterdeck.schema import FARE_REQUEST_SCHEMA, PICKUP_TIME, RESENT_TRIP_SCHEMA, TRIP_IDENTITY, TRIP_SCHEMA
-from meterdeck.session import sibling_session
+from meterdeck.session import MAX_OPEN_FILES, MAX_SCAN_BYTES, sibling_session
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 from meterdeck.sources.scratch import materialize
@@ -36,11 +36,7 @@ VERSION_COLUMNS = (
     "total_amount",
     "remark",
 )
-# One more than a day has hours, since a task that reaches this number sorts the rest of its rows after all.
-MAX_OPEN_FILES = 25
 ROW_GROUP_BYTES = 16 * 1024 * 1024
-# Trips take ten times as much room in memory as in Parquet, and a task that drops repeats holds all that it reads.
-MAX_SCAN_BYTES = 16 * 1024 * 1024
 
 
 def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Limits = Limits()) -> None:

@@ -17,9 +17,13 @@ def logged_task(metrics):
     return Task(rows_read, metrics["Peak Execution Memory"])
 
 
+def rows_written(metrics):
+    return metrics["Output Metrics"]["Records Written"] + metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
-def recorded_tasks(spark):
-    """A list that holds, once the block has ended, the tasks that ran in it."""
+def recorded_tasks(spark, min_rows_written=0):
+    """A list that holds, once the block has ended, the tasks that ran in it and wrote or shuffled so many rows."""
     context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -36,4 +40,5 @@ def recorded_tasks(spark):
             context.removeSparkListener(listener)
             listener.stop()
         events = map(json.loads, Path(folder, "tasks").read_text().splitlines())
-        tasks.extend(logged_task(event["Task Metrics"]) for event in events if "Task Metrics" in event)
+        logged = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        tasks.extend(logged_task(metrics) for metrics in logged if rows_written(metrics) >= min_rows_written)

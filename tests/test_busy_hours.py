@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from meterdeck import session
 from meterdeck.operators import skew
 from meterdeck.queries import all_queries
 from tests.building import MORNING, ZONES, trip, write_file
@@ -55,3 +56,32 @@ def test_no_task_takes_the_whole_of_a_busy_hour(spark, rush_hour_dir, configure,
     assert max(task.rows_read for task in tasks) <= 500
     assert undivided.num_rows > 0
     assert_same_rows(result, undivided)
+
+
+@pytest.fixture
+def assert_bounded_memory(spark, monkeypatch):
+    """Checks a job that publishes the rush hour, in a session that would give all eight files to one task."""
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr(session, "MAX_SCAN_BYTES", 1024 * 1024)
+    one_core = session.sibling_session(spark, {"spark.sql.files.minPartitionNum": "1"})
+
+    def check(job, *arguments):
+        settings = one_core.conf.getAll
+        with recorded_tasks(spark, min_rows_written=100) as tasks:
+            job(one_core, *arguments)
+        # Each trip is read twice: from its raw file, then from the shuffle.
+        assert sum(task.rows_read for task in tasks) == 2 * 3200
+        assert [task for task in tasks if task.rows_read > 500 or task.peak_bytes] == []
+        assert one_core.conf.getAll == settings
+
+    return check
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ad_hoc_trip_sql",
+    ],
+)
+def test_trips_are_read_in_small_parts_and_written_without_a_sort(assert_bounded_memory, rush_hour_dir, name):
+    assert_bounded_memory(all_queries()[name], rush_hour_dir)
