@@ -12,6 +12,7 @@ from meterdeck.operators.cleaning import clean_trips
 from meterdeck.operators.totals import TOTAL_COLUMNS, means, trip_totals
 from meterdeck.plans.publish import publish
 from meterdeck.schema import CLEAN_TRIP_SCHEMA
+from meterdeck.session import publishing_session
 from meterdeck.sources import files
 from meterdeck.sources.deliveries import Deliveries
 from meterdeck.sources.journal import Journal
@@ -52,7 +53,7 @@ def load_months(
 ) -> list[date]:
     """Load or reload the given months, or else all that are not loaded yet. Returns the months it loaded."""
     files.require_apart(spark, root, raw_path)
-    deliveries = Deliveries(spark, raw_path, files.join(root, "_loads"), months)
+    deliveries = Deliveries(publishing_session(spark), raw_path, files.join(root, "_loads"), months)
     due = sorted(set(deliveries.months) - set(loaded_months(spark, root))) if months is None else list(months)
     for month in due:
         load_month(deliveries.read(month), root, month, limits)

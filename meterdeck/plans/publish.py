@@ -9,6 +9,7 @@ from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import PREVIEW_COLUMNS, clean_trips, cleaning_funnel, rejected_trips
 from meterdeck.operators.deliveries import Drift, conform_deliveries, schema_drift
 from meterdeck.plans.support import log, require_equal, show
+from meterdeck.session import publishing_session
 from meterdeck.sources import files
 from meterdeck.sources.trips import read_raw_trips, verify_output, write_processed_trips
 
@@ -44,7 +45,7 @@ def publish(raw: DataFrame, folder: str, limits: Limits = Limits()) -> Publicati
 def publish_clean_trips(spark: SparkSession, raw_path: str, folder: str, limits: Limits = Limits()) -> Publication:
     """Validate the raw trips at a path and publish the clean ones as Parquet partitioned by pickup hour."""
     files.require_replaceable(spark, folder, raw_path)
-    return publish(read_raw_trips(spark, raw_path), folder, limits)
+    return publish(read_raw_trips(publishing_session(spark), raw_path), folder, limits)
 
 
 def quarantine_rejected_trips(

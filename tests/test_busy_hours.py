@@ -6,6 +6,7 @@ import pytest
 
 from meterdeck import session
 from meterdeck.operators import skew
+from meterdeck.plans.monthly import load_months
 from meterdeck.queries import all_queries
 from tests.building import MORNING, ZONES, trip, write_file
 from tests.comparing import assert_same_rows
@@ -82,7 +83,12 @@ def assert_bounded_memory(spark, monkeypatch):
     [
         "ad_hoc_trip_sql",
         "export_dashboard_reports",
+        "publish_clean_trips",
     ],
 )
 def test_trips_are_read_in_small_parts_and_written_without_a_sort(assert_bounded_memory, rush_hour_dir, name):
     assert_bounded_memory(all_queries()[name], rush_hour_dir)
+
+
+def test_a_month_is_loaded_in_small_parts_and_written_without_a_sort(assert_bounded_memory, rush_hour_dir, folder):
+    assert_bounded_memory(load_months, f"{rush_hour_dir}/trips.parquet", folder)
