@@ -87,6 +87,7 @@ def assert_bounded_memory(spark, monkeypatch):
         "query_trip_table_by_hours",
         "register_trip_table",
         "train_model_on_chosen_columns",
+        "verify_output",
     ],
 )
 def test_trips_are_read_in_small_parts_and_written_without_a_sort(assert_bounded_memory, rush_hour_dir, name):
