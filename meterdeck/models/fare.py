@@ -156,8 +156,13 @@ def model_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def predict_fares(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `prediction`, neither rounded nor clamped. It equals `model.transform` but builds no vectors."""
-    return rows.withColumn("prediction", fare_formula(model).predict())
+    """Add the `prediction` of `model.transform`, neither rounded nor clamped. It is null if a feature is."""
+    assembler, regression = model.stages
+    # How MLlib rounds its sum depends on the processor, so a column formula can differ from it in the last bit.
+    packed = assembler.transform(rows, {assembler.handleInvalid: "keep", assembler.outputCol: "_features"})
+    scored = regression.transform(packed, {regression.featuresCol: "_features", regression.predictionCol: "_score"})
+    complete = all_of(F.col(name).isNotNull() for name in assembler.getInputCols())
+    return scored.withColumn("prediction", F.when(complete, F.col("_score"))).drop("_features", "_score")
 
 
 def holdout_predictions(trips: DataFrame, settings: FareSettings = FareSettings()) -> DataFrame:

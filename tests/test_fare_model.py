@@ -127,6 +127,16 @@ def test_reloaded_model_predicts_exactly_what_mllib_did_before_saving(spark, sma
     assert reloaded.collect() == model.transform(rows).drop("features").collect()
 
 
+def test_predicting_passes_on_missing_features_and_other_columns(spark):
+    model = fare.formula_model(fare.LinearFormula(1.0, {"miles": 2.0}), FareSettings(features=("miles",)))
+    rows = spark.sql("SELECT *, 'own' AS features, 0 AS prediction FROM VALUES (3D), (NULL), (double('NaN')) t(miles)")
+    predicted = fare.predict_fares(model, rows)
+    assert predicted.columns == rows.columns
+    found = [(row.features, str(row.prediction)) for row in predicted.collect()]
+    assert found == [("own", "7.0"), ("own", "None"), ("own", "nan")]
+    assert model.transform(rows.select("miles")).columns == ["miles", "features", "prediction"]
+
+
 def test_training_report_matches_mllib_on_the_same_split(spark, medium_dir, folder, caplog):
     trips = inputs.trips(spark, medium_dir)
     with caplog.at_level(logging.INFO, "meterdeck"):
