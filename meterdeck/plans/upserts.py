merge_resent_trips: write months without sorting them

Symptom: Storing raw trips and merging resent ones held every row that a task had read, so large inputs spilled to disk.
Evidence: Both writes sorted whole trips by month first. At 4 million trips one task held 134 MB while storing and 176 MB while merging, and no other stage more than 42 MB.
Fix: Both jobs now run in the publishing session, where a task reads about 16 MB and passes its trips straight to one open file per month. The merged table still comes back in the caller's session.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1181 -> 1175 s, shuffle 0.54 -> 0.55 GB, spill 0.20 -> 0.00 GB, read 5.05 -> 5.21 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 910 -> 75 MB; at 6 GB of input CPU 4504 -> 4674 s, shuffle 3.21 -> 3.30 GB, spill 10.34 -> 0.00 GB, read 30.23 -> 31.22 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 906 -> 252 MB; with hot keys, at 1 GB of input CPU 1150 -> 1186 s, shuffle 0.52 -> 0.53 GB, spill 0.20 -> 0.00 GB, read 5.07 -> 5.22 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 911 -> 73 MB.

@@ -7,10 +7,11 @@ from meterdeck.operators import resends
 from meterdeck.operators.deliveries import unite
 from meterdeck.operators.zone_releases import apply_releases, lookup_changes
 from meterdeck.plans.support import log
+from meterdeck.session import publishing_session
 from meterdeck.sources import files
 from meterdeck.sources.csv_files import write_zones
 from meterdeck.sources.deliveries import Deliveries
-from meterdeck.sources.scratch import materialize
+from meterdeck.sources.scratch import checkpoint_root, materialize
 from meterdeck.sources.versioned_table import VersionedTable
 
 
@@ -21,6 +22,7 @@ def raw_trip_store(spark: SparkSession, folder: str) -> VersionedTable:
 
 def store_raw_trips(spark: SparkSession, raw_path: str, folder: str) -> list[str]:
     """Add the deliveries that the raw store lacks, and return their months. What was merged into it stays."""
+    spark = publishing_session(spark)
     store, deliveries = raw_trip_store(spark, folder), Deliveries(spark, raw_path, folder)
     delivered = store.notes.get("delivered", [])
     due = {month.isoformat(): month for month in deliveries.months if month.isoformat() not in delivered}
@@ -41,6 +43,9 @@ def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> Da
     Only the months that lose or gain a row are rewritten, all in one step, so a merge that was stopped
     can simply be run again. Batches can come in any order: an older record never replaces a newer one.
     """
+    # Settled first, because a sibling does not inherit a checkpoint folder that only the caller's session names.
+    checkpoint_root(spark)
+    caller, spark = spark, publishing_session(spark)
     store = raw_trip_store(spark, folder)
     stored = store.read()
     due = materialize(resends.due_corrections(stored, resends.corrections_for(stored, spark.read.parquet(resent_path))))
@@ -50,7 +55,7 @@ def merge_resent_trips(spark: SparkSession, resent_path: str, folder: str) -> Da
     kept = resends.uncorrected_trips(store.read(months), due)
     store.replace(kept.unionByName(due.drop("stored_months")), months)
     log.info("Rewrote the months %s of %s", sorted(months), folder)
-    return store.read().drop(*resends.RECORD_ORDER)
+    return raw_trip_store(caller, folder).read().drop(*resends.RECORD_ORDER)
 
 
 def upsert_zone_lookup(zones: DataFrame, lines: DataFrame, folder: str, csv_folder: str | None = None) -> DataFrame:

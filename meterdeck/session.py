@@ -37,10 +37,10 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
 
 def publishing_session(spark: SparkSession) -> SparkSession:
-    """A sibling session for reading trips that are to be written by hour, in which a task's memory is bounded.
+    """A sibling session for reading trips that are to be written by hour or month, in which a task's memory is bounded.
 
     A shuffle to hundreds of writers holds all that a task has read, so a task reads up to `MAX_SCAN_BYTES`, rounded
-    to whole row groups. Writers pass trips straight on to their hour's file instead of sorting them.
+    to whole row groups. Writers pass trips straight on to their hour's or month's file instead of sorting them.
     """
     scan_bytes = min(_size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")), MAX_SCAN_BYTES)
     settings = {

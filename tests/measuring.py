@@ -22,9 +22,9 @@ def rows_written(metrics):
 
 
 @contextmanager
-def recorded_tasks(spark, min_rows_written=0):
-    """A list that holds, once the block has ended, the tasks that ran in it and wrote or shuffled so many rows."""
-    context, jvm, tasks = spark.sparkContext._jsc.sc(), spark._jvm, []
+def recorded_events(spark):
+    """A list that holds, once the block has ended, the events that Spark logged in it."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
         listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -34,11 +34,19 @@ def recorded_tasks(spark, min_rows_written=0):
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(listener)
         try:
-            yield tasks
+            yield events
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(listener)
             listener.stop()
-        events = map(json.loads, Path(folder, "tasks").read_text().splitlines())
-        logged = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-        tasks.extend(logged_task(metrics) for metrics in logged if rows_written(metrics) >= min_rows_written)
+        events.extend(map(json.loads, Path(folder, "tasks").read_text().splitlines()))
+
+
+@contextmanager
+def recorded_tasks(spark, min_rows_written=0):
+    """A list that holds, once the block has ended, the tasks that ran in it and wrote or shuffled so many rows."""
+    tasks = []
+    with recorded_events(spark) as events:
+        yield tasks
+    logged = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    tasks.extend(logged_task(metrics) for metrics in logged if rows_written(metrics) >= min_rows_written)

@@ -1,16 +1,33 @@
 """Merging resent trips and lookup releases into what is stored."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
+from meterdeck import session
+from meterdeck.operators import joins
 from meterdeck.operators.resends import RECORD_ORDER
 from meterdeck.operators.zone_releases import lookup_history, parse_lookup_lines
 from meterdeck.plans import upserts
+from meterdeck.queries import loading
 from meterdeck.schema import ZONE_NAMES
 from meterdeck.sources.journal import Journal
-from tests.building import APRIL, FEBRUARY, JANUARY, MARCH, ZONES, frame, lookup_lines, resend, trip, write_file
-from tests.comparing import assert_same_rows, column
+from tests.building import (
+    APRIL,
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    ZONES,
+    frame,
+    lookup_lines,
+    resend,
+    trip,
+    write_data_dir,
+    write_file,
+)
+from tests.comparing import assert_matches_sql, assert_same_rows, column
+from tests.measuring import recorded_events, recorded_tasks
 from tests.stopping import stopped_before
 
 STORED = [
@@ -76,6 +93,36 @@ def test_new_delivery_is_added_to_what_was_merged_and_can_be_corrected_too(spark
     assert merge() == MERGED
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_months_are_stored_and_rewritten_in_small_parts_without_a_sort(
+    spark, tmp_path, folder, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    monkeypatch.setattr(session, "MAX_SCAN_BYTES", 1024 * 1024)
+    one_core = session.sibling_session(spark, {"spark.sql.files.minPartitionNum": "1"})
+    rows = [trip(vendorid=number, file_month=(JANUARY, FEBRUARY, MARCH)[number % 3]) for number in range(1200)]
+    for part in range(4):
+        write_file(tmp_path / "raw" / f"{part}.parquet", rows[part::4])
+    resent_path = write_file(tmp_path / "resent.parquet", [resend(n, vendorid=n) for n in range(3)], "resent_trips")
+
+    with recorded_events(spark) as events, recorded_tasks(spark, min_rows_written=50) as tasks:
+        upserts.store_raw_trips(one_core, str(tmp_path / "raw"), folder)
+        merged = upserts.merge_resent_trips(one_core, resent_path, folder)
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events)
+    assert "WriteFiles" in plans and not re.findall(r"\b_month#\d+ ASC", plans)
+    assert max(task.rows_read for task in tasks) <= 300
+    assert column(merged, "vendorid") == list(range(1200))
+    assert merged.sparkSession is one_core
+
+
+@pytest.mark.parametrize("records", [RESENT + [resend(8, tpep_pickup_datetime=None, fare_amount=None)], []])
+def test_nulls_and_repeats_are_merged_in_more_months_than_a_task_keeps_open(spark, tmp_path, records):
+    months = [date(2020 + number // 12, 1 + number % 12, 1) for number in range(session.MAX_OPEN_FILES + 3)]
+    odd = [*STORED, trip(tpep_pickup_datetime=None), trip(store_and_fwd_flag=""), dict.fromkeys(trip())]
+    rows = [row | {"file_month": month} for row in odd * 2 for month in months]
+    assert_matches_sql(spark, loading.merge_resent_trips, write_data_dir(tmp_path, trips=rows, resent_trips=records))
+
+
 # Made-up lines, many of them damaged on purpose, and their fields. None marks a malformed line.
 LINES = {
     '1,"North","Mill, ""Old""","Core"': (1, "North", 'Mill, "Old"', "Core"),
