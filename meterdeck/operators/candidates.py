@@ -12,15 +12,15 @@ KEYS_PER_PAGE = 64
 MAX_PAGES = 1 << 19
 
 
-def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None) -> DataFrame:
     """Add `_is_candidate`: true for every row whose `keys` occur in `wanted`, null matching null, and for few others.
 
     The keys are summarised in a Bloom filter of at most `MAX_PAGES` rows, and only that is broadcast.
-    `wanted` is read twice.
+    `wanted` is read twice, or once if `n_wanted` gives its number of rows.
     """
     # Equal numbers of different types hash differently, so both sides get the types of `rows`.
     hashed = F.xxhash64(*[F.col(name).try_cast(data_type) for name, data_type in rows.select(*keys).dtypes])
-    n_pages = min(1 + wanted.count() // KEYS_PER_PAGE, MAX_PAGES)
+    n_pages = min(1 + (wanted.count() if n_wanted is None else n_wanted) // KEYS_PER_PAGE, MAX_PAGES)
 
     def digit(skipped_bits: int, base: int) -> Column:
         return (F.shiftrightunsigned("_hash", skipped_bits) % base).cast("int")
@@ -37,6 +37,6 @@ def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return marked.drop("_hash", "_words", *place)
 
 
-def candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int | None = None) -> DataFrame:
     """The rows that `mark_candidates` marks."""
-    return mark_candidates(rows, wanted, keys).where("_is_candidate").drop("_is_candidate")
+    return mark_candidates(rows, wanted, keys, n_wanted).where("_is_candidate").drop("_is_candidate")

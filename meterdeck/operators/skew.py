@@ -2,7 +2,9 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,15 @@ PARTITIONS_PER_FILE = 8
 MAX_ROWS_PER_TASK = 1_000_000
 
 
+class Size(NamedTuple):
+    """A count of rows whose keys share a `write_bucket`, and the range of input partitions that they come from."""
+
+    bucket: int
+    n_rows: int
+    first_origin: int
+    last_origin: int
+
+
 def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
     """How many times its even share of `rows` a key's hash bucket holds: 1 for most keys, more for hot ones.
 
@@ -28,24 +39,54 @@ def crowding(rows: DataFrame, keys: Sequence[str]) -> Column:
     return _constant_array(factors)[bucket]
 
 
-def gather_for_writing(rows: DataFrame, *keys: Column | str, sized_by: DataFrame | None = None) -> DataFrame:
+def write_bucket(*keys: Column | str) -> Column:
+    """The hash bucket by which `gather_for_writing` deals out the rows with these keys."""
+    return F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
+
+
+def key_sizes(rows: DataFrame, key: Column) -> dict[str, Size]:
+    """The values of a key that has few, as text, with the size of each. This takes one scan."""
+    sizes = _count_by(rows, key).select(F.col("key").cast("string"), write_bucket("key"), *Size._fields[1:])
+    return {value: Size(*size) for value, *size in sizes.collect()}
+
+
+def gather_for_writing(
+    rows: DataFrame, *keys: Column | str, sized_by: DataFrame | None = None, sizes: Collection[Size] | None = None
+) -> DataFrame:
     """Arrange rows so that a write partitioned by `keys` makes few files, in tasks of bounded size.
 
     One scan counts the rows per hash bucket of the keys. Small buckets share a task, and a large one is dealt over
     as many as keep each to about `MAX_ROWS_PER_TASK`, so more rows make more tasks rather than larger ones.
     If `rows` are costly, `sized_by` is counted instead: rows with the same keys, and no fewer of any.
+    A caller that has counted the keys already gives their `sizes`, and nothing is scanned.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(0), *keys), F.lit(HASH_BUCKETS))
-    counted = (rows if sized_by is None else sized_by).select(bucket, F.spark_partition_id()).toDF("bucket", "origin")
-    sizes = counted.groupBy("bucket").agg(F.count("*"), F.max("origin") - F.min("origin") + 1).collect()
+    bucket = write_bucket(*keys)
+    if sizes is None:
+        sizes = [Size(*size) for size in _count_by(rows if sized_by is None else sized_by, bucket).collect()]
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first_tasks, spreads, n_tasks = _deal_buckets(sorted(sizes), writers)
+    first_tasks, spreads, n_tasks = _deal_buckets(_bucket_totals(sizes), writers)
     # Values and input partition decide, so a repeated task deals its rows as before and copies still spread.
     hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
     salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), _constant_array(spreads)[bucket])
     return rows.repartitionById(n_tasks, _constant_array(first_tasks)[bucket] + salt)
 
 
+def _count_by(rows: DataFrame, key: Column) -> DataFrame:
+    counted = rows.select(key.alias("key"), F.spark_partition_id().alias("origin"))
+    return counted.groupBy("key").agg(
+        F.count("*").alias("n_rows"), F.min("origin").alias("first_origin"), F.max("origin").alias("last_origin")
+    )
+
+
+def _bucket_totals(sizes: Collection[Size]) -> list[tuple[int, int, int]]:
+    """Bucket, rows and input partitions, in order of bucket. Keys that were counted apart may share one."""
+    totals = []
+    for bucket, parts in groupby(sorted(sizes), key=lambda size: size.bucket):
+        _, counts, first_origins, last_origins = zip(*parts)
+        totals.append((bucket, sum(counts), max(last_origins) - min(first_origins) + 1))
+    return totals
+
+
 def _deal_buckets(sizes: Sequence[tuple[int, int, int]], writers: int) -> tuple[list[int], list[int], int]:
     """Each bucket's first task and number of tasks, and the number of all tasks.
 

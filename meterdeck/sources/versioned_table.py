@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterdeck.functions.clock import month_of
-from meterdeck.operators.skew import gather_for_writing
+from meterdeck.operators.skew import Size, gather_for_writing, key_sizes
 from meterdeck.sources import files
 from meterdeck.sources.journal import Journal
 
@@ -71,6 +71,10 @@ class VersionedTable:
         periods = rows.select(self._first_day().alias("period")).distinct()
         return {period for (period,) in periods.select(F.col("period").cast("string")).collect()}
 
+    def period_sizes(self, rows: DataFrame) -> dict[str, Size]:
+        """The periods that `periods_of` names, with the sizes that `gathered` needs, from a single scan."""
+        return key_sizes(rows, self._first_day())
+
     def folders(self, periods: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows of the given periods, or of all."""
         return [
@@ -138,12 +142,15 @@ class VersionedTable:
         self._journal.append(self._journal.state | state)
         self._expire_own_folders(target)
 
-    def gathered(self, rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    def gathered(
+        self, rows: DataFrame, sized_by: DataFrame | None = None, sizes: Collection[Size] | None = None
+    ) -> DataFrame:
         """`rows` arranged by period, so that writing them makes a few large files rather than one per task.
 
         The periods are counted first, in `sized_by` if it is given: the cheaper rows from which these were picked.
+        Known `sizes` take the place of that count.
         """
-        return gather_for_writing(rows, self._first_day(), sized_by=sized_by)
+        return gather_for_writing(rows, self._first_day(), sized_by=sized_by, sizes=sizes)
 
     def compact(self, max_folders: int = 1) -> set[str]:
         """Rewrite each period that appends have spread over more folders than that, and return those periods."""

@@ -6,7 +6,7 @@ only the dates that it touches.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +50,21 @@ def append_clean_trips(spark: SparkSession, feed: Feed, folder: str, limits: Lim
     feed.append_to(folder, feed.read_clean_trips(session, limits), "hour_of_day")
 
 
-def _first_seen(batch: DataFrame, seen: VersionedTable, keys: Sequence[str]) -> DataFrame:
+def _first_seen(
+    batch: DataFrame,
+    seen: VersionedTable,
+    keys: Sequence[str],
+    dates: Collection[str] | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
     """The batch's distinct rows whose `keys` are not in `seen`.
 
     Copies share their pickup date, so only the batch's dates are read, and of those only likely copies are shuffled.
+    The batch's `dates` and `n_rows` each cost a scan unless they are given.
     """
     if not seen.exists:
         return batch.distinct()
-    stored = candidates(seen.read(seen.periods_of(batch)), batch, keys)
+    stored = candidates(seen.read(seen.periods_of(batch) if dates is None else dates), batch, keys, n_rows)
     return join_null_safe(batch.distinct(), stored, keys, "left_anti")
 
 
@@ -71,9 +78,13 @@ def append_distinct_trips(spark: SparkSession, feed: Feed, folder: str) -> None:
     min_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        tasks = max(min_tasks, math.ceil(batch.count() / skew.MAX_ROWS_PER_TASK))
+        # Every pass over a batch reads all its columns again, so one count by date serves all the steps below.
+        dates = stored.period_sizes(batch)
+        n_rows = sum(size.n_rows for size in dates.values())
+        tasks = max(min_tasks, math.ceil(n_rows / skew.MAX_ROWS_PER_TASK))
         batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
-        stored.append(stored.gathered(_first_seen(batch, stored, batch.columns), batch), batch_id)
+        new = _first_seen(batch, stored, batch.columns, dates, n_rows)
+        stored.append(stored.gathered(new, sizes=dates.values()), batch_id)
 
     feed.for_each_batch(folder, feed.read(session, TRIP_SCHEMA).drop("file_month"), take_in)
 

@@ -21,6 +21,11 @@ def rows_written(metrics):
     return metrics["Output Metrics"]["Records Written"] + metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
+def rows_scanned(events):
+    """The rows that all logged tasks together read from files."""
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
 @contextmanager
 def recorded_events(spark):
     """A list that holds, once the block has ended, the events that Spark logged in it."""

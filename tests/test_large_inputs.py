@@ -132,6 +132,15 @@ def test_more_rows_to_write_make_more_tasks_rather_than_larger_ones(spark, monke
     assert largest_task_share(gathered) * n_rows <= 600
 
 
+def test_known_sizes_deal_rows_out_as_a_count_would_even_if_keys_share_buckets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(skew, "HASH_BUCKETS", 16)
+    rows = spark.range(4000, numPartitions=20).withColumn("key", F.expr("IF(id % 3 = 0, 0, id DIV 100)"))
+    counted = skew.gather_for_writing(rows, "key")
+    known = skew.gather_for_writing(rows, "key", sizes=skew.key_sizes(rows, F.col("key")).values())
+    assert_same_rows(*(gathered.withColumn("task", F.spark_partition_id()) for gathered in (known, counted)))
+
+
 def test_columns_of_any_name_and_type_are_gathered_for_writing(spark):
     rows = spark.range(3).selectExpr("id AS _task", "id AS `a.b`", "map(id, id) AS tags", "parse_json('1') AS extra")
     gathered = skew.gather_for_writing(rows, "_task")

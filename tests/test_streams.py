@@ -20,7 +20,9 @@ from meterdeck.streaming import closing_hours, ingest, live_reports, model_monit
 from meterdeck.streaming.feed import Feed
 from tests.building import (
     JANUARY,
+    MARCH,
     MORNING,
+    NAN,
     ZONES,
     awkward_tables,
     cleaned,
@@ -31,7 +33,7 @@ from tests.building import (
     write_file,
 )
 from tests.comparing import assert_same_rows, column, run_duckdb
-from tests.measuring import recorded_tasks
+from tests.measuring import recorded_events, recorded_tasks, rows_scanned
 from tests.stopping import stopped_after, stopped_before
 
 
@@ -136,6 +138,36 @@ def test_large_batches_of_one_day_lose_their_repeats_in_tasks_of_bounded_size(
     assert one_core.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
+def test_batch_is_counted_only_once_before_it_loses_its_repeats(spark, feed, folder):
+    def scanned_for(vendors):
+        deliver(feed, [trip(vendorid=vendor) for vendor in vendors])
+        with recorded_events(spark) as events:
+            ingest.append_distinct_trips(spark, feed, folder)
+        return rows_scanned(events)
+
+    assert scanned_for(range(10)) == 2 * 10
+    # A later batch is also read for the filter that picks its likely copies from the ten stored rows.
+    assert scanned_for(range(5, 105)) == 3 * 100 + 10
+    assert column(read_table(spark, folder), "vendorid") == list(range(105))
+
+
+def test_copies_with_nulls_and_odd_values_are_recognised_across_empty_batches(spark, feed, folder):
+    rows = [
+        trip(),
+        trip(store_and_fwd_flag=None),
+        trip(store_and_fwd_flag=""),
+        trip(fare_amount=NAN),
+        trip(tpep_pickup_datetime=None),
+        trip(datetime(1900, 1, 1)),
+        dict.fromkeys(trip()) | {"file_month": JANUARY},
+    ]
+    late = trip(vendorid=2, tpep_pickup_datetime=None)
+    for batch in ([], rows * 2, [], [row | {"file_month": MARCH} for row in rows] + [late] * 2):
+        deliver(feed, batch)
+        ingest.append_distinct_trips(spark, feed, folder)
+    assert_same_rows(read_table(spark, folder), frame(spark, [*rows, late]).drop("file_month"))
+
+
 @pytest.mark.parametrize("job", [ingest.append_clean_trips, ingest.append_distinct_trips])
 def test_stream_that_starts_over_on_its_old_output_is_refused_rather_than_ignored(spark, tmp_path, feed, folder, job):
     deliver(feed, [trip()])
