load_months_incrementally: count each month only once

Symptom: Every month was read and cleaned three times: for the cleaning counts, to size the write, and to write it.
Evidence: At 4 million trips the load read 25,004,456 rows. Each of the three months had two counting scans of 1.5 million rows that applied the same rules to the same columns.
Fix: The cleaning counts are now taken by hour bucket and also size the write, so the second counting scan is gone. Written rows are still compared with the clean count. Publishing a single delivery shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 665 -> 586 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2112 -> 2091 s, shuffle 15.76 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 12.81 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 660 -> 632 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,8 +47,11 @@ def rejected_trips(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return rejected.withColumn("failed_rules", rules.failed_rules(limits)).drop(*DERIVED_COLUMNS)
 
 
-def cleaning_funnel(raw: DataFrame, *keys: str, limits: Limits = Limits()) -> DataFrame:
-    """The rows left after each cleaning stage, per `keys` or overall, counted in one pass."""
+def cleaning_funnel(raw: DataFrame, *keys: Column | str, limits: Limits = Limits(), **also: Column) -> DataFrame:
+    """The rows left after each cleaning stage, per `keys` or overall, counted in one pass.
+
+    `also` names further aggregates over the raw rows.
+    """
     counts = (
         with_derived_columns(raw)
         .groupBy(*keys)
@@ -56,6 +59,7 @@ def cleaning_funnel(raw: DataFrame, *keys: str, limits: Limits = Limits()) -> Da
             F.count("*").alias("raw_rows"),
             F.count_if(rules.has_valid_fields(limits)).alias("after_field_rules"),
             F.count_if(rules.is_clean(limits)).alias("clean_rows"),
+            *[aggregate.alias(name) for name, aggregate in also.items()],
         )
     )
     return counts.withColumn("removed_rows", F.col("raw_rows") - F.col("clean_rows"))

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterdeck.functions.rules import Limits
 from meterdeck.operators.cleaning import PREVIEW_COLUMNS, clean_trips, cleaning_funnel, rejected_trips
 from meterdeck.operators.deliveries import Drift, conform_deliveries, schema_drift
+from meterdeck.operators.skew import Size, write_bucket
 from meterdeck.plans.support import log, require_equal, show
 from meterdeck.session import publishing_session
 from meterdeck.sources import files
@@ -24,22 +26,33 @@ class Publication:
     column_names: str
 
 
+def _funnel_and_sizes(raw: DataFrame, key: str, limits: Limits) -> tuple[list[int], list[Size]]:
+    """The rows left after each cleaning stage, and the sizes of the clean trips by `key`, from one scan."""
+    located = raw.withColumn("_origin", F.spark_partition_id())
+    origins = {"first_origin": F.min("_origin"), "last_origin": F.max("_origin")}
+    parts = cleaning_funnel(located, write_bucket(key).alias("bucket"), limits=limits, **origins).collect()
+    totals = [sum(part[stage] for part in parts) for stage in ("raw_rows", "after_field_rules", "clean_rows")]
+    sizes = [Size(part.bucket, part.clean_rows, part.first_origin, part.last_origin) for part in parts]
+    return totals, [size for size in sizes if size.n_rows]
+
+
 def publish(raw: DataFrame, folder: str, limits: Limits = Limits()) -> Publication:
     """Replace `folder` with the clean trips of `raw`, by hour, and check that all of them can be read back.
 
-    The counts come from a narrow scan of their own. Metrics observed during the write would be
+    The counts come from the narrow scan that also sizes the write. Metrics observed during the write would be
     counted twice if a lost executor's tasks were repeated, and the check would fail for no reason.
     """
-    funnel = cleaning_funnel(raw, limits=limits).first()
-    log.info("%d raw rows, %d after the field rules, %d clean, %d removed", *funnel)
+    funnel, sizes = _funnel_and_sizes(raw, "hour_of_day", limits)
+    raw_rows, _, clean_rows = funnel
+    log.info("%d raw rows, %d after the field rules, %d clean, %d removed", *funnel, raw_rows - clean_rows)
     trips = clean_trips(raw, limits)
     show("Clean trips", trips.select(*PREVIEW_COLUMNS), 5)
 
-    write_processed_trips(trips, folder)
+    write_processed_trips(trips, folder, ["hour_of_day"], sizes)
     stored = verify_output(raw.sparkSession, folder).first()
     log.info("%s holds %d rows with the columns %s", folder, *stored)
-    require_equal(clean_rows=funnel.clean_rows, stored_rows=stored.row_count)
-    return Publication(funnel.raw_rows, funnel.after_field_rules, funnel.clean_rows, stored.column_names)
+    require_equal(clean_rows=clean_rows, stored_rows=stored.row_count)
+    return Publication(*funnel, stored.column_names)
 
 
 def publish_clean_trips(spark: SparkSession, raw_path: str, folder: str, limits: Limits = Limits()) -> Publication:

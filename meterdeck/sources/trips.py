@@ -1,7 +1,7 @@
 """Raw trip files and the published folder of clean trips."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterdeck.operators.deliveries import unite
-from meterdeck.operators.skew import gather_for_writing
+from meterdeck.operators.skew import Size, gather_for_writing
 from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources import files
 
@@ -44,12 +44,15 @@ def read_raw_trips(spark: SparkSession, path: str) -> DataFrame:
     return unite(scans_by_schema(spark, path))
 
 
-def write_processed_trips(trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",)) -> None:
+def write_processed_trips(
+    trips: DataFrame, folder: str, partition_by: Sequence[str] = ("hour_of_day",), sizes: Collection[Size] | None = None
+) -> None:
     """Replace `folder` with partitioned Parquet, in large files that several tasks write for a busy hour.
 
-    Tasks hold least if `trips` were read in a `publishing_session`.
+    Tasks hold least if `trips` were read in a `publishing_session`. The partitions are counted first, unless their
+    `sizes` are given.
     """
-    arranged = gather_for_writing(trips, *partition_by)
+    arranged = gather_for_writing(trips, *partition_by, sizes=sizes)
     writer = arranged.write.options(partitionOverwriteMode="static", maxRecordsPerFile=MAX_ROWS_PER_FILE)
     writer.partitionBy(*partition_by).parquet(folder, mode="overwrite")
     if all(name.startswith(("_", ".")) for name in files.list_names(trips.sparkSession, folder)):

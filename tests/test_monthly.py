@@ -1,5 +1,6 @@
 """Taking in deliveries one month at a time."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -7,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterdeck.plans import monthly, publish, upserts, warehouse
+from meterdeck.queries import loading
+from meterdeck.schema import CHECKED_COLUMNS
 from meterdeck.sources.trips import read_processed_trips, read_raw_trips
-from tests.building import FEBRUARY, JANUARY, MARCH, frame, trip, write_file, write_text
-from tests.comparing import column, file_states
+from tests.building import FEBRUARY, JANUARY, MARCH, NAN, frame, trip, write_data_dir, write_file, write_text
+from tests.comparing import assert_matches_sql, column, file_states
+from tests.measuring import recorded_events, rows_scanned
 from tests.stopping import stopped_after
 
 IN_JANUARY = [trip(fare_amount=10), trip(datetime(2024, 1, 20, 9), fare_amount=20)]
@@ -58,6 +62,37 @@ def test_month_without_a_clean_trip_counts_as_loaded(spark, raw_path, folder):
     assert monthly.loaded_months(spark, folder) == {JANUARY: 2, FEBRUARY: 2, MARCH: 0}
 
 
+def test_one_narrow_count_of_a_month_serves_both_its_write_and_its_check(spark, tmp_path, folder, configure):
+    configure("spark.sql.parquet.columnarReaderBatchSize", "10")
+    raw_path = write_file(tmp_path / "raw.parquet", IN_JANUARY * 500)
+    with recorded_events(spark) as events:
+        monthly.load_months(spark, raw_path, folder)
+    # Finding the month, counting it, writing it and reading it back. The preview adds a few rows.
+    assert rows_scanned(events) // 1000 == 4
+    plans = [event.get("physicalPlanDescription", "") for event in events]
+    counting = next(plan for plan in plans if "clean_rows" in plan)
+    read_schema = re.search("ReadSchema: struct<(.*)>", counting).group(1)
+    assert set(re.findall(r"(\w+):", read_schema)) == {*CHECKED_COLUMNS, "file_month"}
+    assert "GreaterThanOrEqual(file_month" in counting
+
+
+ODD_ROWS = [
+    trip(vendorid=None, store_and_fwd_flag=None, tip_amount=NAN),
+    trip(tpep_pickup_datetime=None),
+    trip(datetime(2024, 1, 20, 9), seconds=0),
+    trip(datetime(2009, 1, 1, 23), store_and_fwd_flag="", file_month=FEBRUARY),
+    dict.fromkeys(trip()) | {"file_month": MARCH},
+]
+
+
+@pytest.mark.parametrize("rows, funnel", [(ODD_ROWS * 2, (10, 6, 4)), (ODD_ROWS[1:3], (2, 1, 0)), ([], (0, 0, 0))])
+def test_nulls_repeats_and_hours_without_a_clean_trip_are_counted_and_loaded(spark, tmp_path, folder, rows, funnel):
+    data_dir = write_data_dir(tmp_path / "data", trips=rows)
+    result = publish.publish_clean_trips(spark, f"{data_dir}/trips.parquet", folder)
+    assert (result.raw_rows, result.after_field_rules, result.clean_rows) == funnel
+    assert_matches_sql(spark, loading.load_months_incrementally, data_dir)
+
+
 def test_files_without_a_month_column_take_it_from_their_folder(spark, tmp_path, folder):
     for name, rows in {"2024/01": IN_JANUARY, "2024/02": IN_FEBRUARY}.items():
         frame(spark, rows).drop("file_month").write.parquet(str(tmp_path / "raw" / name))
